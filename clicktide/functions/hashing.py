@@ -1,9 +1,13 @@
 """The hash that places an id in a visitor bitmap."""
 
+from collections.abc import Iterable
+from itertools import accumulate
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clicktide.functions.columns import ColumnLike, as_column
+from clicktide.functions.times import truncated_div
 
 # Bitmaps can be compared or merged only if they share this size and hash base.
 BITMAP_BITS = 1 << 29
@@ -13,16 +17,22 @@ LONGEST_ID = len(str(-(2**63)))
 
 
 def bitmap_offset(identifier: ColumnLike, bits: int = BITMAP_BITS) -> Column:
-    """The characters of a 64-bit id in decimal, read as a number in base 61, modulo ``bits``.
+    """The character codes of a 64-bit id in decimal, read as a number in base 61, modulo ``bits``.
 
-    Each position's weight is reduced beforehand, which leaves one flat sum that cannot overflow
-    and stays in generated code.
+    The digits are taken by division and each position's weight is reduced beforehand, which
+    leaves one flat sum that stays in generated code and cannot overflow.
     """
     if not 0 < bits <= 1 << 52:
         raise ValueError("a bitmap has from 1 to 2**52 bits")
-    backwards = F.reverse(as_column(identifier).cast("string"))
-    terms = (
-        F.ascii(F.substring(backwards, place + 1, 1)).cast("bigint") * pow(HASH_BASE, place, bits)
-        for place in range(LONGEST_ID)
+    value = as_column(identifier).cast("bigint")
+    weights = [pow(HASH_BASE, place, bits) for place in range(LONGEST_ID)]
+    digits = sum(
+        F.abs(truncated_div(value, F.lit(10**place)) % 10) * weight
+        for place, weight in enumerate(weights[:-1])
     )
-    return sum(terms) % bits
+
+    def by_length(values: Iterable[int]) -> Column:
+        return F.element_at(F.lit(list(values)).cast("array<bigint>"), F.length(value.cast("string")))
+
+    minus_sign = F.when(value < 0, (ord("-") - ord("0")) * by_length(weights)).otherwise(0)
+    return F.pmod(digits + ord("0") * by_length(accumulate(weights)) + minus_sign, F.lit(bits))

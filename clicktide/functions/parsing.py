@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from clicktide.functions.columns import ColumnLike, as_column
+from clicktide.functions.times import zoneless_epoch
 
 # Space and the control characters below it.
 BLANKS = "".join(chr(code) for code in range(0x21))
@@ -31,14 +32,12 @@ def parse_integer(text: ColumnLike, sql_type: str = "bigint") -> Column:
 
 def parse_log_time(text: ColumnLike, zone: str = "UTC") -> Column:
     """Epoch seconds of a real time written exactly ``dd/MM/yyyy:HH:mm:ss`` in ``zone``."""
-
-    def digits(start: int, length: int = 2) -> Column:
-        return F.substring(text, start, length).cast("int")
-
-    instant = F.try_make_timestamp_ltz(
-        digits(7, 4), digits(4), digits(1), digits(12), digits(15), digits(18), F.lit(zone)
-    )
-    return F.when(as_column(text).rlike(LOG_TIME), F.unix_seconds(instant))
+    year, month, day, time = (F.substring(text, *part) for part in ((7, 4), (4, 2), (1, 2), (12, 8)))
+    written = F.concat_ws(" ", F.concat_ws("-", year, month, day), time)
+    instant = F.when(as_column(text).rlike(LOG_TIME), written.try_cast("timestamp_ntz"))
+    if zone != "UTC":
+        instant = F.convert_timezone(F.lit(zone), F.lit("UTC"), instant)
+    return (instant - zoneless_epoch()).cast("bigint")
 
 
 def json_integer(document: ColumnLike, key: str) -> Column:

@@ -49,10 +49,14 @@ def epoch_seconds(time: ColumnLike, data_type: DataType) -> Column:
     return F.floor(time).cast("bigint")
 
 
+def zoneless_epoch() -> Column:
+    """The start of 1970 as a timestamp that no session time zone shifts."""
+    return F.lit("1970-01-01").cast("timestamp_ntz")
+
+
 def format_instant(seconds: ColumnLike) -> Column:
     """An instant as UTC text in the form ``2024-02-28 13:05:00.0``."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    instant = epoch + F.make_dt_interval(
+    instant = zoneless_epoch() + F.make_dt_interval(
         days=floor_div(seconds, DAY).cast("int"), secs=F.pmod(seconds, F.lit(DAY))
     )
     return F.concat(instant.cast("string"), F.lit(".0"))

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from clicktide.operators.joins import splittable
 from clicktide.session import materialize, scratch_folder, temporary_folder
 
-STEPS_PER_PASS = 6
+STEPS_PER_PASS = 3
+# Up to this many nodes their scores are broadcast, and the edges never move.
+MAX_BROADCAST_NODES = 1_000_000
 
 
 def connected_groups(memberships: DataFrame) -> DataFrame:
@@ -103,26 +105,29 @@ def page_rank(
         raise ValueError("damping must be at least 0 and below 1")
     with temporary_folder(nodes.sparkSession) as folder:
         flows = _flows(nodes, materialize(edges, f"{folder}/edges"), damping)
-        flows = materialize(flows, f"{folder}/flows")
+        flows = materialize(flows.hint("rebalance", "target"), f"{folder}/flows")
         scores = flows.where("stays").select(F.col("source").alias("node"), F.lit(1.0).alias("score"))
-        base = 1.0
+        size, passed_on = flows.agg(F.count_if("stays"), F.sum("share")).first()
+        if size == 0:
+            return materialize(scores)
+        base = 1 - passed_on / size
+        strategy = "broadcast" if size <= MAX_BROADCAST_NODES else "shuffle_hash"
         for number in count():
             for _ in range(STEPS_PER_PASS):
-                scores = _spread(scores, flows, base)
+                scores = _spread(scores.hint(strategy), flows, base)
             seen = Observation()
             watched = scores.observe(
                 seen,
-                F.count("*").alias("nodes"),
                 F.sum("score").alias("total"),
                 F.sum("before").alias("total_before"),
                 F.max(F.abs(F.col("score") - F.col("before"))).alias("moved"),
             )
             scores = materialize(watched.select("node", "score"), f"{folder}/{number}")
             stats = seen.get
-            if not stats["nodes"] or stats["moved"] <= base * tolerance / (2 + tolerance):
+            if stats["moved"] <= base * tolerance / (2 + tolerance):
                 return materialize(scores.withColumn("score", F.col("score") / stats["total"]))
             # The base that holds the total steady, which removes the slowest part of the error.
-            base -= (stats["total"] - stats["total_before"]) / stats["nodes"]
+            base -= (stats["total"] - stats["total_before"]) / size
 
 
 def _flows(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.columns import ColumnLike, join_null_safe, or_zero
 from clicktide.functions.times import format_instant
-from clicktide.operators.windows import Windows, cut_into_blocks, sum_blocks
+from clicktide.operators.joins import splittable
+from clicktide.operators.windows import Windows, cut_into_blocks, sum_blocks, sum_spans
 
 # Up to this many windows per row, counting every item is cheaper than finding contenders first.
 DIRECT_OVERLAP = 16
@@ -39,14 +40,7 @@ def rank_spans(
     """The exact top ``n`` per sliding window: ``window_end, groups, rnk, item, cnt``."""
     keys = [*groups, item]
     if windows.overlap <= DIRECT_OVERLAP:
-        # An item has one span per slide at most. Gathering those first keeps the copies that
-        # each window needs out of the shuffle.
-        counts = (
-            spans.repartition(*keys)
-            .select(*keys, "cnt", windows.each_end())
-            .groupBy("window_end", *keys)
-            .agg(F.sum("cnt").alias("cnt"))
-        )
+        counts = sum_spans(spans, windows, keys)
     else:
         counts = sum_blocks(contending_spans(spans, windows, item, n, groups), windows, keys)
     return rank_counts(counts, item, n, groups)
@@ -73,17 +67,16 @@ def contending_spans(
     covers = F.col("last_end") - F.col("first_end") == block_s - windows.slide_s
     if assured is not None:
         covers &= assured
-    bounds = pieces.groupBy(*blocks, item).agg(
-        F.sum("cnt").alias("at_most"), F.sum(F.when(covers, F.col("cnt"))).alias("at_least")
-    )
-    leaders = top_n(bounds.where("at_least > 0"), blocks, [F.desc("at_least"), "at_most"], n)
-    bar = leaders.where(F.col("rnk") == n).select(*blocks, F.col("at_least").alias("bar"))
-    contenders = (
-        join_null_safe(bounds, bar, blocks, "left")
-        .where(F.col("at_most") >= or_zero("bar"))
-        .select(*blocks, item)
+    lower_bounds = pieces.where(covers).groupBy(*blocks, item).agg(F.sum("cnt").alias("bar"))
+    bar = top_n(lower_bounds.drop(item), blocks, [F.desc("bar")], n).where(F.col("rnk") == n)
+    # An item has a bounded number of spans in a block, as they are counted per slide.
+    upper_bound = F.sum("cnt").over(Window.partitionBy(*blocks, item))
+    return (
+        join_null_safe(pieces, splittable(bar), blocks, "left")
+        .withColumn("contends", upper_bound >= or_zero("bar"))
+        .where("contends")
+        .select(*pieces.columns)
     )
-    return join_null_safe(pieces, contenders, [*blocks, item], "left_semi")
 
 
 def ranking_changes(before: DataFrame, after: DataFrame) -> DataFrame:

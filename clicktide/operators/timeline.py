@@ -65,13 +65,10 @@ class Timeline:
         ``spread_like`` is a cheaper frame with about the same keys and order, such as the lines
         that ``rows`` are parsed from. The cuts are then placed from it.
         """
-        positions = (rows if spread_like is None else spread_like).select(*keys, *order)
-        slicing = _plan_slices(positions, keys, order)
-        if slicing is None:
+        cuts = _Cuts.place(rows if spread_like is None else spread_like, keys, order)
+        if cuts is None:
             return cls(rows, tuple(keys), tuple(order))
-        is_heavy, slice_number = slicing
-        sliced = rows.withColumn(SLICE, F.when(is_heavy, slice_number))
-        return cls(sliced, tuple(keys), tuple(order), is_heavy)
+        return cls(cuts.number(rows, SLICE), tuple(keys), tuple(order), cuts.is_heavy)
 
     @property
     def rows(self) -> DataFrame:
@@ -149,46 +146,58 @@ def split_heavy_keys(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
     """Add a column ``name`` that cuts each heavy key into ranges of ``order``."""
-    slicing = _plan_slices(rows.select(*keys, *order), keys, order)
-    return rows.withColumn(name, F.lit(0) if slicing is None else F.when(*slicing).otherwise(0))
-
-
-def _plan_slices(
-    positions: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> tuple[Column, Column] | None:
-    """Whether a row's key is heavy, and its slice number if so; None if no key is."""
-    spark = positions.sparkSession
-    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    total = positions.count()
-    slices = min(total // min_rows, SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_CUTS)
-    if slices < 2:
-        return None
-
-    stride = min(SAMPLES_PER_SLICE, total // slices)
-    fingerprint = F.xxhash64(*keys) if keys else F.lit(0)
-    by_key = Window.partitionBy(*keys).orderBy(*order)
-    whole_key = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    found = (
-        positions.sample(fraction=stride * slices / total, seed=0)
-        .withColumns({"_nth": F.row_number().over(by_key), "_size": F.count("*").over(whole_key)})
-        .where((F.col("_size") >= 2 * stride) & (F.col("_nth") % stride == 0))
-        .agg(
-            F.to_json(F.sort_array(F.collect_list(F.struct(*keys, *order)))).alias("cuts"),
-            F.collect_set(fingerprint).alias("heavy"),
-            F.count("*").alias("n"),
+    cuts = _Cuts.place(rows, keys, order)
+    return rows.withColumn(name, F.lit(0)) if cuts is None else cuts.number(rows, name)
+
+
+@dataclass(frozen=True)
+class _Cuts:
+    """A sorted array of the ``position`` values at which the heavy keys are cut."""
+
+    position: Column
+    points: Column
+    size: int
+    is_heavy: Column
+
+    @classmethod
+    def place(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+        """Cuts for the keys that fill two slices or more; None if no key does."""
+        spark, positions = rows.sparkSession, rows.select(*keys, *order)
+        min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+        total = positions.count()
+        slices = min(total // min_rows, SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_CUTS)
+        if slices < 2:
+            return None
+
+        stride = min(SAMPLES_PER_SLICE, total // slices)
+        position, fingerprint = F.struct(*keys, *order), F.xxhash64(*keys) if keys else F.lit(0)
+        by_key = Window.partitionBy(*keys).orderBy(*order)
+        whole_key = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        points, size, heavy = (
+            positions.sample(fraction=stride * slices / total, seed=0)
+            .withColumns({"_nth": F.row_number().over(by_key), "_of": F.count("*").over(whole_key)})
+            .where((F.col("_of") >= 2 * stride) & (F.col("_nth") % stride == 0))
+            .agg(
+                F.to_json(F.sort_array(F.collect_list(position))),
+                F.count("*"),
+                F.collect_set(fingerprint),
+            )
+            .first()
         )
-        .first()
-    )
-    if found.n == 0:
-        return None
-
-    # A binary search for the number of cuts at or before the row.
-    cuts = F.from_json(F.lit(found.cuts), ArrayType(positions.schema))
-    position = F.struct(*keys, *order)
-    steps = F.lit([1 << power for power in reversed(range(found.n.bit_length()))])
-    slice_number = F.aggregate(
-        steps,
-        F.lit(0),
-        lambda low, step: F.when(F.get(cuts, low + step - 1) <= position, low + step).otherwise(low),
-    )
-    return fingerprint.isin(found.heavy), slice_number
+        if size == 0:
+            return None
+        literal = F.from_json(F.lit(points), ArrayType(positions.schema))
+        return cls(position, literal, size, fingerprint.isin(heavy))
+
+    def number(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add how many cuts lie at or before each row of a heavy key; null for other keys.
+
+        This is a binary search, unrolled so that it stays in generated code.
+        """
+        rows = rows.withColumns({"_position": self.position, name: F.when(self.is_heavy, 0)})
+        found = F.col(name)
+        for power in reversed(range(self.size.bit_length())):
+            probe = found + (1 << power)
+            passed = F.try_element_at(self.points, probe) <= F.col("_position")
+            rows = rows.withColumn(name, F.when(passed, probe).otherwise(found))
+        return rows.drop("_position")

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from clicktide.operators.timeline import split_heavy_keys
 from clicktide.operators.windows import Windows, count_per_window
+from clicktide.session import materialize
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,7 @@ def apply_per_window(
 ) -> DataFrame:
     """One row per window and key: ``window_end, keys`` and the function's outputs."""
     groups = ["window_end", *keys]
-    distinct = count_per_window(events, windows, [*keys, *function.columns])
+    distinct = materialize(count_per_window(events, windows, [*keys, *function.columns]))
     parts = split_heavy_keys(distinct, groups, function.columns, "_part")
 
     schema = StructType([*distinct.select(*groups).schema, *StructType.fromDDL(function.summary_schema)])

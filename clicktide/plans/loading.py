@@ -52,7 +52,7 @@ def load_access_log(
     invalid = parse_log(read_lines(spark, source), zone).where(~is_request())
     _set_aside(invalid, f"{output}/quarantine/{ACCESS_LOG.name}", F.lit("no time or no url"), strict)
     requests = parse_log(read_numbered_lines(spark, source), zone).where(is_request())
-    return replace_table(requests.drop("line"), REQUESTS.path(output))
+    return replace_table(requests.select(*REQUESTS.columns), REQUESTS.path(output))
 
 
 def store_access_log(spark: SparkSession, source: str, output: str) -> DataFrame:

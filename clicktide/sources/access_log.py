@@ -11,6 +11,9 @@ from clicktide.functions.columns import evaluated_once, present
 from clicktide.functions.parsing import empty_as_null, parse_log_time, strip_blanks
 from clicktide.sources.tables import Table
 
+# The position, from 0, of each token that is used.
+TOKENS = {"ip": 0, "user_id": 1, "time": 3, "method": 5, "url": 6}
+
 REQUESTS = Table(
     "requests", "seq bigint, ip string, user_id string, epoch_s bigint, method string, url string"
 )
@@ -18,20 +21,13 @@ REQUESTS = Table(
 
 def parse_log(lines: DataFrame, zone: str = "UTC") -> DataFrame:
     """Add the fields of ``line``, reading its time as local to ``zone``."""
-
-    def token(position: int) -> Column:
-        return empty_as_null(strip_blanks(F.get("_tokens", position)))
-
-    tokens = lines.withColumn("_tokens", F.split("line", " ")).withColumn("_time", token(3))
+    tokens = lines.withColumn("_tokens", F.split("line", " ")).withColumns(
+        {name: strip_blanks(F.get("_tokens", position)) for name, position in TOKENS.items()}
+    )
     return tokens.select(
         *lines.columns,
-        evaluated_once(
-            ip=token(0),
-            user_id=token(1),
-            epoch_s=parse_log_time("_time", zone),
-            method=token(5),
-            url=token(6),
-        ),
+        *(empty_as_null(name).alias(name) for name in ("ip", "user_id", "method")),
+        evaluated_once(epoch_s=parse_log_time("time", zone), url=empty_as_null("url")),
     )
 
 

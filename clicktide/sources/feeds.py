@@ -31,15 +31,21 @@ class Feed:
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """Add the typed fields of ``line``, and ``fault``: null, or ``bad_field`` and ``reason``."""
-        typed = {name: self._value(position) for position, name in enumerate(self.fields)}
-        parsed = _split(lines).select("*", evaluated_once(**typed))
+        texts = _split(lines).withColumns(self._texts())
+        typed = {name: self._convert(name, F.col(name)) for name in self.fields}
+        parsed = texts.select(*lines.columns, "_fields", evaluated_once(**typed))
         return parsed.withColumn("fault", self._fault(list(map(F.col, typed)))).drop("_fields")
 
-    def _value(self, position: int) -> Column:
-        text = F.get("_fields", position)
-        if self.trims:
-            text = strip_blanks(text)
-        sql_type = list(self.fields.values())[position]
+    def find_fault(self) -> Column:
+        """The ``fault`` of a line that is already split into ``_fields``."""
+        return self._fault([self._convert(name, text) for name, text in self._texts().items()])
+
+    def _texts(self) -> dict[str, Column]:
+        raw = {name: F.get("_fields", position) for position, name in enumerate(self.fields)}
+        return {name: strip_blanks(text) for name, text in raw.items()} if self.trims else raw
+
+    def _convert(self, name: str, text: Column) -> Column:
+        sql_type = self.fields[name]
         return empty_as_null(text) if sql_type == "string" else parse_integer(text, sql_type)
 
     def _fault(self, values: list[Column]) -> Column:
@@ -70,8 +76,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     """
     fault = _fault(None, "the feed is unknown")
     for feed in FEEDS.values():
-        values = [feed._value(position) for position in range(len(feed.fields))]
-        fault = F.when(F.col("feed") == feed.name, feed._fault(values)).otherwise(fault)
+        fault = F.when(F.col("feed") == feed.name, feed.find_fault()).otherwise(fault)
     judged = _split(lines).select(*lines.columns, evaluated_once(fault=fault))
     return judged.where(F.col("fault").isNotNull()).select(*lines.columns, "fault.*")
 

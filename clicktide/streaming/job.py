@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from clicktide.functions.times import CALENDAR_LIMIT_S, MINUTE, floor_to
 from clicktide.session import cached, settings
@@ -32,22 +32,26 @@ class StreamJob:
     A function from ``clicktide.streaming.jobs`` declares the queries. Then ``start`` runs them for
     good, ``drain`` works off the files that are there, and ``finish`` also closes whatever is
     still pending. Declaring the same job on the same folders resumes it, and no output is lost or
-    written twice.
+    written twice. A job without an ``output`` folder prints its results.
     """
 
     spark: SparkSession
-    output: str
+    output: str | None
     checkpoint: str
     files_per_trigger: int | None = None
-    console: bool = False
     spark_settings: dict[str, object] = field(default_factory=dict)
     _queries: list[DataStreamWriter] = field(default_factory=list, init=False, repr=False)
 
+    @property
+    def console(self) -> bool:
+        """Whether results are printed instead of written."""
+        return self.output is None
+
     def read(self, folder: str, table: Table) -> DataFrame:
         """The Parquet files that land in ``folder``, as a stream with the table's schema."""
         return self.reader().schema(table.schema).parquet(folder)
 
-    def reader(self):
+    def reader(self) -> DataStreamReader:
         """A stream reader for an input folder and its subfolders."""
         reader = self.spark.readStream.option("recursiveFileLookup", True)
         if self.files_per_trigger is not None:
@@ -55,7 +59,10 @@ class StreamJob:
         return reader
 
     def with_end_of_input(self, stream: DataFrame) -> DataFrame:
-        """Add a row that has only ``END_OF_INPUT`` set, which arrives when ``finish`` is called."""
+        """Add a row with only ``END_OF_INPUT`` set, which ``finish`` sends to the next query added.
+
+        It comes from a folder inside the checkpoint, so nothing is ever written to the input.
+        """
         signals = self._signal_folder(len(self._queries))
         folders.make_folder(self.spark, signals)
         signal = self.spark.readStream.text(signals).select(F.lit(True).alias(END_OF_INPUT))
