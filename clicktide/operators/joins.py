@@ -10,6 +10,7 @@ from clicktide.operators.timeline import EVENT_ORDER
 
 # Wider buckets copy fewer left rows; narrower ones compare fewer rows of a busy key.
 INTERVALS_PER_BUCKET = 4
+MAX_BROADCAST_ROWS = 500_000
 
 
 def interval_join(
@@ -62,6 +63,11 @@ def first_per_key(
     return first.select(*keys, "_first.*")
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Count cached or stored narrow rows, and mark them for broadcast only if they are few."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
 def splittable(aggregated: DataFrame) -> DataFrame:
     """Prepare an aggregate to be joined, on its grouping key, to rows that have a hot key.
 

@@ -8,9 +8,10 @@ not depend on how the input was batched, and they let late rows be kept and coun
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicktide.functions.times import floor_to, period_end
 from clicktide.operators.timeline import Timeline
 from clicktide.operators.windows import Windows
 
@@ -23,6 +24,22 @@ def with_mark(
     return timeline.max_before(mark_s=F.col("epoch_s")).rows
 
 
+def closing_arrivals(events: DataFrame, size_s: int, delay_s: int) -> DataFrame:
+    """For each tumbling window, the first row that moved the mark ``delay_s`` past its end.
+
+    The result is ``window_end, closing_seq``. It tells which rows missed their window as well as
+    their marks would, and takes no sorting of the events.
+    """
+    own_end, reached_end = period_end(size_s), floor_to(F.col("epoch_s") - delay_s, size_s)
+    entries = F.array(
+        F.struct(own_end.alias("window_end"), F.lit(None).cast("bigint").alias("seq")),
+        F.struct(reached_end.alias("window_end"), "seq"),
+    )
+    ends = events.select(F.inline(entries)).groupBy("window_end").agg(F.min("seq").alias("seq"))
+    this_or_later = Window.orderBy(F.desc("window_end"))
+    return ends.select("window_end", F.min("seq").over(this_or_later).alias("closing_seq"))
+
+
 @dataclass(frozen=True)
 class LatenessPolicy:
     """When windows are published, and for how long late rows may still revise them.

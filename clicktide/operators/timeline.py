@@ -9,6 +9,7 @@ never the result. Without a heavy key the plan is the plain window.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -25,8 +26,8 @@ MIN_SLICE_ROWS_SETTING = "spark.clicktide.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 2000
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 50
-# Bounds the cuts held in the plan. The broadcast summaries have at most twice as many rows.
-MAX_CUTS = 16384
+# Bounds the sample, the cuts held in the plan, and the broadcast summaries (one row per slice).
+MAX_SLICES = 8192
 # Each stitched scan reads its input twice, so a longer chain stores its summaries.
 LAZY_SCANS = 2
 
@@ -60,7 +61,7 @@ class Timeline:
         order: Sequence[str] = EVENT_ORDER,
         spread_like: DataFrame | None = None,
     ) -> Timeline:
-        """Order ``rows`` by ``order`` within ``keys``; without keys, as one sequence.
+        """Order ``rows`` by the non-null columns ``order`` within ``keys``, or as one sequence.
 
         ``spread_like`` is a cheaper frame with about the same keys and order, such as the lines
         that ``rows`` are parsed from. The cuts are then placed from it.
@@ -165,29 +166,22 @@ class _Cuts:
         spark, positions = rows.sparkSession, rows.select(*keys, *order)
         min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
         total = positions.count()
-        slices = min(total // min_rows, SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_CUTS)
+        slices = min(total // min_rows, SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
         if slices < 2:
             return None
 
         stride = min(SAMPLES_PER_SLICE, total // slices)
         position, fingerprint = F.struct(*keys, *order), F.xxhash64(*keys) if keys else F.lit(0)
-        by_key = Window.partitionBy(*keys).orderBy(*order)
-        whole_key = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        points, size, heavy = (
-            positions.sample(fraction=stride * slices / total, seed=0)
-            .withColumns({"_nth": F.row_number().over(by_key), "_of": F.count("*").over(whole_key)})
-            .where((F.col("_of") >= 2 * stride) & (F.col("_nth") % stride == 0))
-            .agg(
-                F.to_json(F.sort_array(F.collect_list(position))),
-                F.count("*"),
-                F.collect_set(fingerprint),
-            )
-            .first()
-        )
-        if size == 0:
+        sample = positions.sample(fraction=stride * slices / total, seed=0)
+        by_key = defaultdict(list)
+        for key, *ordered in sample.select(fingerprint, *order, F.to_json(position)).collect():
+            by_key[key].append(ordered)
+        heavy = {key: sorted(seen) for key, seen in by_key.items() if len(seen) >= 2 * stride}
+        points = [point for seen in heavy.values() for *_, point in seen[stride::stride]]
+        if not points:
             return None
-        literal = F.from_json(F.lit(points), ArrayType(positions.schema))
-        return cls(position, literal, size, fingerprint.isin(heavy))
+        literal = F.from_json(F.lit(f"[{','.join(points)}]"), ArrayType(positions.schema))
+        return cls(position, F.sort_array(literal), len(points), fingerprint.isin(*heavy))
 
     def number(self, rows: DataFrame, name: str) -> DataFrame:
         """Add how many cuts lie at or before each row of a heavy key; null for other keys.

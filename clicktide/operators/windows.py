@@ -64,6 +64,18 @@ def count_spans(events: DataFrame, windows: Windows, keys: Sequence[str] = ()) -
     )
 
 
+def clip_spans(spans: DataFrame, windows: Windows, after_s: int, until_s: int) -> DataFrame:
+    """The parts of spans whose windows end after ``after_s`` and no later than ``until_s``."""
+    slide_s = windows.slide_s
+    clipped = spans.withColumns(
+        {
+            "first_end": F.greatest("first_end", F.lit((after_s // slide_s + 1) * slide_s)),
+            "last_end": F.least("last_end", F.lit(until_s // slide_s * slide_s)),
+        }
+    )
+    return clipped.where(F.col("first_end") <= F.col("last_end"))
+
+
 def cut_into_blocks(spans: DataFrame, windows: Windows, block_s: int) -> DataFrame:
     """Cut spans so that each lies in one ``block`` of ``block_s`` seconds of window ends."""
     blocks = F.sequence(

@@ -13,7 +13,7 @@ from clicktide.functions.columns import or_zero, present
 from clicktide.operators.timeline import Timeline
 from clicktide.session import scratch_folder
 from clicktide.sources.access_log import REQUESTS, is_request, parse_log
-from clicktide.sources.feeds import FEEDS, rejected_lines
+from clicktide.sources.feeds import FEEDS, is_valid, rejected_lines
 from clicktide.sources.sinks import replace_lines, replace_table
 from clicktide.sources.tables import ACCESS_LOG, FEED_LINES, MARKETING_EVENTS, Table
 from clicktide.sources.text_files import read_lines, read_numbered_lines
@@ -36,10 +36,10 @@ def load_feed(
     if feed not in FEEDS:
         raise ValueError(f"unknown feed {feed!r}; expected one of {', '.join(FEEDS)}")
     layout = FEEDS[feed]
-    invalid = layout.parse(read_lines(spark, source)).where(present("fault"))
-    _set_aside(invalid, f"{output}/quarantine/{feed}", F.col("fault.reason"), strict)
-    records = layout.parse(read_numbered_lines(spark, source)).where(~present("fault"))
-    return replace_table(records.drop("line", "fault"), layout.table.path(output))
+    invalid = layout.parse(read_lines(spark, source)).where(~is_valid())
+    _set_aside(invalid, f"{output}/quarantine/{feed}", layout.reason(), strict)
+    records = layout.parse(read_numbered_lines(spark, source)).where(is_valid())
+    return replace_table(records.select(*layout.table.columns), layout.table.path(output))
 
 
 def load_access_log(

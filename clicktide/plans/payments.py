@@ -13,7 +13,7 @@ from clicktide.functions.times import HOUR, period_end
 from clicktide.operators.joins import first_per_key, interval_join
 from clicktide.operators.timeline import EVENT_ORDER
 from clicktide.plans import orders
-from clicktide.sources.feeds import ORDER_FEED, RECEIPT_FEED, Feed
+from clicktide.sources.feeds import ORDER_FEED, RECEIPT_FEED, Feed, is_valid
 from clicktide.sources.sinks import replace_by_tag, replace_lines
 from clicktide.sources.tables import ORDER_EVENTS, PAY_RECEIPTS
 from clicktide.sources.text_files import read_lines
@@ -108,8 +108,8 @@ def reconcile_from_files(
 
     def first_lines(feed: Feed, source: str, tie_break: str) -> DataFrame:
         parsed = feed.parse(read_lines(spark, source))
-        replace_lines(parsed.where(present("fault")), f"{output}/quarantine/{feed.name}")
-        records = with_transaction(parsed.where(~present("fault")))
+        replace_lines(parsed.where(~is_valid()), f"{output}/quarantine/{feed.name}")
+        records = with_transaction(parsed.where(is_valid()))
         order = ["epoch_s", tie_break]
         return first_per_key(records.select("tx_id", *order), ["tx_id"], order)
 

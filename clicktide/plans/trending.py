@@ -21,7 +21,7 @@ from clicktide.operators.sketches import frequent_items
 from clicktide.operators.window_functions import WindowFunction, apply_per_window
 from clicktide.operators.windows import Windows, count_per_window, count_spans
 from clicktide.plans.behavior import VIEW, did, read_views
-from clicktide.sources.feeds import BEHAVIOR_FEED
+from clicktide.sources.feeds import BEHAVIOR_FEED, is_valid
 from clicktide.sources.sinks import replace_lines, replace_table
 from clicktide.sources.tables import BEHAVIOR_EVENTS
 from clicktide.sources.text_files import read_lines
@@ -143,7 +143,7 @@ def hot_items_from_files(
     are set aside in <output>/quarantine.
     """
     parsed = BEHAVIOR_FEED.parse(read_lines(spark, source))
-    usable = F.col("fault").isNull() & F.col("epoch_s").between(-CALENDAR_LIMIT_S, CALENDAR_LIMIT_S)
+    usable = is_valid() & F.col("epoch_s").between(-CALENDAR_LIMIT_S, CALENDAR_LIMIT_S)
     replace_lines(parsed.where(~usable), f"{output}/quarantine/{BEHAVIOR_FEED.name}")
     ranked = trending(
         parsed, "item_id", "epoch_s", usable & did(VIEW), Windows(window_s, slide_s), top

@@ -6,6 +6,7 @@ digits that fit its type. Spark's CSV reader is more forgiving than that and can
 at fault, so lines are read as text and taken apart with column expressions.
 """
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -30,31 +31,36 @@ class Feed:
         return {name: sql_type for name, sql_type in self.table.columns.items() if name != "seq"}
 
     def parse(self, lines: DataFrame) -> DataFrame:
-        """Add the typed fields of ``line``, and ``fault``: null, or ``bad_field`` and ``reason``."""
+        """Add the typed fields of ``line``, and ``bad_field``, which is null if it is valid."""
         texts = _split(lines).withColumns(self._texts())
-        typed = {name: self._convert(name, F.col(name)) for name in self.fields}
-        parsed = texts.select(*lines.columns, "_fields", evaluated_once(**typed))
-        return parsed.withColumn("fault", self._fault(list(map(F.col, typed)))).drop("_fields")
-
-    def find_fault(self) -> Column:
-        """The ``fault`` of a line that is already split into ``_fields``."""
-        return self._fault([self._convert(name, text) for name, text in self._texts().items()])
+        integers = {name: parse_integer(name, sql_type) for name, sql_type in self._integers()}
+        strings = [name for name in self.fields if name not in integers]
+        return texts.select(*lines.columns, *strings, evaluated_once(**integers)).select(
+            *lines.columns,
+            *(name if name in integers else empty_as_null(name).alias(name) for name in self.fields),
+            _first_null(map(F.col, self.fields)).alias("bad_field"),
+        )
+
+    def bad_field(self) -> Column:
+        """The position, from 1, of the first of a split line's fields that is missing or bad."""
+        texts = self._texts()
+        integers = {name: parse_integer(texts[name], sql_type) for name, sql_type in self._integers()}
+        return _first_null((texts | integers).values())
+
+    def reason(self) -> Column:
+        """What is wrong with the field that ``bad_field`` points to."""
+        reasons = [
+            f"{name} is missing" + ("" if sql_type == "string" else f" or no valid {sql_type}")
+            for name, sql_type in self.fields.items()
+        ]
+        return F.try_element_at(F.lit(reasons), "bad_field")
 
     def _texts(self) -> dict[str, Column]:
         raw = {name: F.get("_fields", position) for position, name in enumerate(self.fields)}
         return {name: strip_blanks(text) for name, text in raw.items()} if self.trims else raw
 
-    def _convert(self, name: str, text: Column) -> Column:
-        sql_type = self.fields[name]
-        return empty_as_null(text) if sql_type == "string" else parse_integer(text, sql_type)
-
-    def _fault(self, values: list[Column]) -> Column:
-        checks = []
-        for position, ((name, sql_type), value) in enumerate(zip(self.fields.items(), values), 1):
-            checks.append(F.when(F.size("_fields") < position, _fault(position, f"{name} is missing")))
-            if sql_type != "string":
-                checks.append(F.when(value.isNull(), _fault(position, f"{name} is no valid {sql_type}")))
-        return F.coalesce(*checks)
+    def _integers(self) -> list[tuple[str, str]]:
+        return [field for field in self.fields.items() if field[1] != "string"]
 
 
 BEHAVIOR_FEED = Feed("behavior", tables.BEHAVIOR_EVENTS, trims=True)
@@ -68,22 +74,29 @@ FEEDS = {
 }
 
 
+def is_valid() -> Column:
+    """Whether a parsed line is a record."""
+    return F.isnull("bad_field")
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The invalid ones among ``feed, line`` rows of any feeds, with ``bad_field`` and ``reason``.
 
     ``bad_field`` is the position, from 1, of the first field that is missing or a bad integer.
     It is null if the feed is unknown.
     """
-    fault = _fault(None, "the feed is unknown")
-    for feed in FEEDS.values():
-        fault = F.when(F.col("feed") == feed.name, feed.find_fault()).otherwise(fault)
-    judged = _split(lines).select(*lines.columns, evaluated_once(fault=fault))
-    return judged.where(F.col("fault").isNotNull()).select(*lines.columns, "fault.*")
+
+    def by_feed(value: Callable[[Feed], Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("feed") == name, value(FEEDS[name])) for name in FEEDS))
+
+    reason = F.when(F.col("feed").isin(*FEEDS), by_feed(Feed.reason)).otherwise("unknown feed")
+    judged = _split(lines).select(*lines.columns, evaluated_once(bad_field=by_feed(Feed.bad_field)))
+    return judged.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
 def _split(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_fields", F.split("line", ","))
 
 
-def _fault(position: int | None, reason: str) -> Column:
-    return F.struct(F.lit(position).cast("int").alias("bad_field"), F.lit(reason).alias("reason"))
+def _first_null(values: Iterable[Column]) -> Column:
+    return F.coalesce(*(F.when(F.isnull(value), place) for place, value in enumerate(values, 1)))

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,8 +18,8 @@ from clicktide.streaming.job import StreamJob
 class Carry:
     """A clock reading and some rows, kept in ``folder`` from each micro-batch to the next.
 
-    Batches write to two subfolders in turn. A replayed batch thus finds the same input as on its
-    first try, and the checkpoint does not grow.
+    New rows never overwrite the ones their batch started from: two subfolders take turns. A
+    replayed batch thus finds the same input as on its first try, and the checkpoint does not grow.
     """
 
     folder: str
@@ -27,19 +27,31 @@ class Carry:
 
     def into(self, batch: DataFrame, batch_id: int) -> tuple[int, DataFrame]:
         """What the batch before left, in the session of ``batch``."""
-        spark, slot = batch.sparkSession, self._slot(batch_id - 1)
-        if batch_id == 0:
-            folders.make_folder(spark, f"{slot}/rows")
-        clock_s = BEGINNING_S if batch_id == 0 else int(folders.read_note(spark, f"{slot}/clock"))
-        return clock_s, spark.read.schema(self.schema).parquet(f"{slot}/rows")
+        spark = batch.sparkSession
+        clock_s, slot = self._note_before(spark, batch_id)
+        if clock_s == BEGINNING_S:
+            folders.make_folder(spark, f"{self.folder}/rows-{slot}")
+        return clock_s, spark.read.schema(self.schema).parquet(f"{self.folder}/rows-{slot}")
 
     def leave(self, batch_id: int, clock_s: int, rows: DataFrame) -> None:
         """Store what the next batch needs."""
-        replace_table(rows, f"{self._slot(batch_id)}/rows")
-        folders.write_note(rows.sparkSession, f"{self._slot(batch_id)}/clock", str(clock_s))
+        spark = rows.sparkSession
+        slot = 1 - self._note_before(spark, batch_id)[1]
+        replace_table(rows, f"{self.folder}/rows-{slot}")
+        self._write_note(spark, batch_id, clock_s, slot)
+
+    def pass_on(self, spark: SparkSession, batch_id: int) -> None:
+        """Leave the next batch what this one was given."""
+        self._write_note(spark, batch_id, *self._note_before(spark, batch_id))
+
+    def _note_before(self, spark: SparkSession, batch_id: int) -> tuple[int, int]:
+        if batch_id == 0:
+            return BEGINNING_S, 0
+        clock_s, slot = folders.read_note(spark, f"{self.folder}/note-{(batch_id - 1) % 2}").split()
+        return int(clock_s), int(slot)
 
-    def _slot(self, batch_id: int) -> str:
-        return f"{self.folder}/{batch_id % 2}"
+    def _write_note(self, spark: SparkSession, batch_id: int, clock_s: int, slot: int) -> None:
+        folders.write_note(spark, f"{self.folder}/note-{batch_id % 2}", f"{clock_s} {slot}")
 
 
 def summarize_open_windows(

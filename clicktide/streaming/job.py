@@ -131,11 +131,12 @@ class StreamJob:
     def publish(self, table: Table, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch's rows to an output table exactly once, or print them."""
         rows = rows.select(*table.columns)
-        path = f"{table.path(self.output)}/batch={batch_id}"
         if self.console:
             print(f"{table.name}, batch {batch_id}")
             rows.show(CONSOLE_ROWS, truncate=False)
-        elif not folders.is_complete(self.spark, path):
+            return
+        path = f"{table.path(self.output)}/batch={batch_id}"
+        if not folders.is_complete(self.spark, path):
             replace_table(rows, path)
 
     def route(self, routes: Mapping[Table, Column], rows: DataFrame, batch_id: int) -> None:

@@ -5,8 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.functions.columns import present
-from clicktide.sources.feeds import FEEDS, rejected_lines
+from clicktide.sources.feeds import FEEDS, is_valid, rejected_lines
 from clicktide.sources.tables import FEED_LINES, Table
 from clicktide.streaming.job import StreamJob
 from clicktide.streaming.replay import replay
@@ -24,7 +23,7 @@ def feed_ingest(job: StreamJob, source: str) -> None:
         job.publish(QUARANTINE, rejected_lines(lines), batch_id)
         for feed in FEEDS.values():
             parsed = feed.parse(lines.where(F.col("feed") == feed.name))
-            job.publish(feed.table, parsed.where(~present("fault")), batch_id)
+            job.publish(feed.table, parsed.where(is_valid()), batch_id)
 
     job.each_batch("ingest", job.read(source, FEED_LINES), route)
 

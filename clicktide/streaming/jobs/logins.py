@@ -23,6 +23,7 @@ from clicktide.streaming.ordered import (
     each_burst,
     each_match,
     in_arrival_order,
+    with_marks,
 )
 from clicktide.streaming.replay import replay
 
@@ -90,6 +91,7 @@ def login_fail_pattern(
     pattern = repeated_failures(2, within_s, consecutive=True)
     is_late = F.col("mark_s") > F.col("epoch_s") + disorder_s
 
+    @with_marks
     def handle(turn: Turn) -> DataFrame:
         job.publish(LATE_LOGINS, turn.rows.where(is_late), turn.batch_id)
         settled = replace(
@@ -103,7 +105,7 @@ def login_fail_pattern(
         return recent
 
     attempts = _attempts(job, source)
-    in_arrival_order(job, "pattern", attempts, handle, attempts.schema)
+    in_arrival_order(job, attempts, handle, attempts.schema)
 
 
 def login_attack_sources(

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from clicktide.functions.columns import or_zero, present
 from clicktide.functions.hashing import BITMAP_BITS
 from clicktide.functions.times import DAY, HOUR, period_end
-from clicktide.operators.lateness import LatenessPolicy
+from clicktide.operators.joins import broadcast_if_small
+from clicktide.operators.lateness import closing_arrivals
 from clicktide.operators.sketches import bits_set, distinct_sketch, with_bitmap_word
 from clicktide.operators.windows import Windows
 from clicktide.plans.behavior import views_in
@@ -33,19 +34,24 @@ def page_views(
 
 def page_views_on_time(job: StreamJob, source: str, *, window_s: int = HOUR, delay_s: int = 0) -> None:
     """Close each hour as soon as any later event arrives, and set aside the views that miss it."""
-    policy = LatenessPolicy(Windows.tumbling(window_s), delay_s)
+    end = F.col("window_end")
 
     def handle(turn: Turn) -> DataFrame:
+        closings = broadcast_if_small(turn.reuse(closing_arrivals(turn.rows, window_s, delay_s)))
         views = views_in(turn.rows).withColumn("window_end", period_end(window_s))
-        job.publish(LATE_VIEWS, views.where(policy.is_too_late()), turn.batch_id)
-        on_time = views.where(~policy.is_too_late()).select("window_end", F.lit(1).alias("cnt"))
-        counts = turn.carried.union(on_time).groupBy("window_end").agg(F.sum("cnt").alias("cnt"))
-        closed = F.col("window_end") <= turn.clock_s - delay_s
+        views = views.join(closings, "window_end")
+        overtaken = (F.col("seq") > F.col("closing_seq")).eqNullSafe(True)
+        is_late = overtaken | (end <= turn.previous_clock_s - delay_s)
+        job.publish(LATE_VIEWS, views.where(is_late), turn.batch_id)
+
+        on_time = turn.carried.union(views.where(~is_late).select("window_end", F.lit(1)))
+        counts = turn.reuse(on_time.groupBy("window_end").agg(F.sum("cnt").alias("cnt")))
+        closed = end <= turn.clock_s - delay_s
         job.publish(PAGE_VIEWS, counts.where(closed), turn.batch_id)
         return counts.where(~closed)
 
     events = job.read(source, BEHAVIOR_EVENTS).where(present("epoch_s"))
-    in_arrival_order(job, "page_views", events, handle, PAGE_VIEWS.schema)
+    in_arrival_order(job, events, handle, PAGE_VIEWS.schema)
 
 
 def unique_visitors(

@@ -4,19 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.functions.times import HOUR
-from clicktide.operators.ranking import rank_counts, ranking_changes
-from clicktide.operators.windows import Windows
+from clicktide.operators.ranking import rank_counts, rank_spans, ranking_changes
+from clicktide.operators.windows import Windows, clip_spans
 from clicktide.plans.behavior import views_in
 from clicktide.plans.trending import SLIDE_S, rank_through_view
 from clicktide.sources.tables import BEHAVIOR_EVENTS, Table
 from clicktide.streaming.carry import summarize_open_windows
 from clicktide.streaming.event_time import DUE, count_per_window, group_by_window
 from clicktide.streaming.job import DEFAULT_DELAY_S, StreamJob
+from clicktide.streaming.ordered import Turn, in_time_order
 from clicktide.streaming.replay import replay
 
 RANKINGS = Table("item_rankings", "window_end bigint, rnk bigint, item_id bigint, cnt bigint")
 CHANGELOG = Table("item_ranking_changes", f"revision bigint, is_insert boolean, {RANKINGS.schema}")
 
+SPANS_SCHEMA = "item_id bigint, first_end bigint, last_end bigint, cnt bigint"
+
 
 def hot_items(
     job: StreamJob,
@@ -27,15 +30,23 @@ def hot_items(
     top: int = 3,
     delay_s: int = DEFAULT_DELAY_S,
 ) -> None:
-    """Publish the most viewed items of the past hour, once for each window that closes."""
-    views = job.watermarked(views_in(job.read(source, BEHAVIOR_EVENTS), "item_id"), delay_s)
-    counts = count_per_window(views, Windows(window_s, slide_s), ["item_id"])
+    """Publish the most viewed items of the past hour, once for each window that closes.
+
+    Spark's state holds one count per item and open slide, not one per item and window. The closed
+    slides of the past hour are carried along and summed when a window closes.
+    """
+    windows = Windows(window_s, slide_s)
 
-    def rank(closed: DataFrame, batch_id: int) -> None:
-        # All counts of a window leave the state in the same micro-batch.
-        job.publish(RANKINGS, rank_counts(closed, "item_id", top), batch_id)
+    def rank(turn: Turn) -> DataFrame:
+        slides = turn.rows.select("item_id", windows.first_end(), windows.last_end(), "cnt")
+        spans = turn.carried.union(slides)
+        closing = clip_spans(spans, windows, turn.previous_clock_s, turn.clock_s)
+        job.publish(RANKINGS, rank_spans(closing, windows, "item_id", top), turn.batch_id)
+        return spans.where(F.col("last_end") > turn.clock_s)
 
-    job.each_batch("rankings", counts, rank, read_once=True)
+    views = views_in(job.read(source, BEHAVIOR_EVENTS), "item_id").select("item_id", "epoch_s")
+    later_ends = range(2 * slide_s, window_s + 1, slide_s)
+    in_time_order(job, views, delay_s, rank, SPANS_SCHEMA, later_ends, grain_s=slide_s)
 
 
 def hot_items_changelog(

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from clicktide.functions.times import HOUR
 from clicktide.operators.lateness import LatenessPolicy
 from clicktide.operators.ranking import board_text, gather_ranking, rank_spans
-from clicktide.operators.windows import Windows
+from clicktide.operators.windows import Windows, clip_spans
 from clicktide.plans import urls
 from clicktide.sources.access_log import requests_in
 from clicktide.sources.tables import ACCESS_LOG, Table
 from clicktide.streaming.job import StreamJob
-from clicktide.streaming.ordered import Turn, in_arrival_order
+from clicktide.streaming.ordered import Turn, in_arrival_order, with_marks
 from clicktide.streaming.replay import replay
 
 LEADERBOARDS = Table(
@@ -49,6 +49,7 @@ def hot_urls(
     """
     policy = LatenessPolicy(Windows(window_s, slide_s), delay_s, lateness_s)
 
+    @with_marks
     def handle(turn: Turn) -> DataFrame:
         job.publish(LATE_REQUESTS, urls.too_late(turn.rows, policy), turn.batch_id)
         spans = turn.carried.unionByName(urls.counted_spans(turn.rows, policy))
@@ -57,7 +58,7 @@ def hot_urls(
         job.upsert_windows(LEADERBOARDS, boards, turn.batch_id, LEADERBOARD_PARTITION_S)
         return _still_open(spans, turn, policy)
 
-    in_arrival_order(job, "leaderboards", _requests(job, source, zone), handle, SPANS_SCHEMA)
+    in_arrival_order(job, _requests(job, source, zone), handle, SPANS_SCHEMA)
 
 
 def hot_urls_revision_feed(
@@ -78,6 +79,7 @@ def hot_urls_revision_feed(
     """
     policy = LatenessPolicy(Windows(window_s, slide_s), delay_s, lateness_s)
 
+    @with_marks
     def handle(turn: Turn) -> DataFrame:
         spans = turn.carried.unionByName(urls.revising_spans(turn.rows, policy))
         versions = urls.leaderboard_versions(_revisable(spans, turn, policy), policy, top)
@@ -86,7 +88,7 @@ def hot_urls_revision_feed(
         return _still_open(spans, turn, policy)
 
     carry_schema = f"{SPANS_SCHEMA}, revised_s bigint"
-    in_arrival_order(job, "versions", _requests(job, source, zone), handle, carry_schema)
+    in_arrival_order(job, _requests(job, source, zone), handle, carry_schema)
 
 
 def _requests(job: StreamJob, source: str, zone: str) -> DataFrame:
@@ -95,12 +97,8 @@ def _requests(job: StreamJob, source: str, zone: str) -> DataFrame:
 
 def _revisable(spans: DataFrame, turn: Turn, policy: LatenessPolicy) -> DataFrame:
     """The spans clipped to the windows that are published now and were not final before."""
-    first = policy.windows.first_end(F.lit(turn.previous_clock_s - policy.grace_s).cast("bigint"))
-    last = (turn.clock_s - policy.delay_s) // policy.windows.slide_s * policy.windows.slide_s
-    clipped = spans.withColumns(
-        {"first_end": F.greatest("first_end", first), "last_end": F.least("last_end", F.lit(last))}
-    )
-    return clipped.where(F.col("first_end") <= F.col("last_end"))
+    final_s, published_s = turn.previous_clock_s - policy.grace_s, turn.clock_s - policy.delay_s
+    return clip_spans(spans, policy.windows, final_s, published_s)
 
 
 def _still_open(spans: DataFrame, turn: Turn, policy: LatenessPolicy) -> DataFrame:

@@ -25,6 +25,8 @@ from clicktide.streaming.job import StreamJob
 
 SHARDS_PER_PARTITION_SETTING = "spark.clicktide.shardsPerPartition"
 DEFAULT_SHARDS_PER_PARTITION = 16
+# Arriving Arrow batches are thinned out again whenever this many have piled up.
+FRAMES_PER_MERGE = 50
 
 
 @dataclass(frozen=True)
@@ -101,17 +103,20 @@ def judge_earliest(
     slots, columns = [*keys, *sides], [*streams[0].columns, "reported"]
     reported_columns = StructType.fromDDL(output_schema).names
 
-    def earliest(frames: Iterator[pd.DataFrame], rows: pd.DataFrame | None = None) -> pd.DataFrame:
-        for frame in frames:
-            rows = pd.concat([rows, frame], ignore_index=True)
-            rows = rows.sort_values(list(EVENT_ORDER)).groupby(slots, sort=False).head(keep)
-        return rows
+    def earliest(frames: list[pd.DataFrame]) -> pd.DataFrame:
+        rows = pd.concat(frames, ignore_index=True).sort_values(list(EVENT_ORDER))
+        return rows.groupby(slots, sort=False).head(keep)
 
     def thin_out(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return (earliest([frame]) for frame in frames)
 
     def advance(held: pd.DataFrame | None, arrived: Iterator[pd.DataFrame], clock_s: int) -> Advance:
-        rows = judge(earliest((frame.assign(reported=False) for frame in arrived), held))
+        frames = [] if held is None else [held]
+        for frame in arrived:
+            frames.append(frame.assign(reported=False))
+            if len(frames) > FRAMES_PER_MERGE:
+                frames = [earliest(frames)]
+        rows = judge(earliest(frames))
         due = ~rows["reported"] & (rows["due_s"] <= clock_s)
         output = rows.loc[due, reported_columns].drop_duplicates()
         rows = rows.assign(reported=rows["reported"] | due)

@@ -7,17 +7,19 @@ has one implementation for history and for live data.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from contextlib import ExitStack
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clicktide.functions.columns import present
+from clicktide.functions.times import floor_to
 from clicktide.operators.bursts import find_bursts
 from clicktide.operators.lateness import with_mark
 from clicktide.operators.patterns import Pattern, match_pattern
 from clicktide.session import cached
-from clicktide.sources.sinks import replace_table
 from clicktide.streaming.carry import Carry
 from clicktide.streaming.event_time import DUE, END_S, due_at
 from clicktide.streaming.job import END_OF_INPUT, StreamJob
@@ -32,6 +34,16 @@ class Turn:
     carried: DataFrame
     previous_clock_s: int
     clock_s: int
+    _caches: ExitStack = field(default_factory=ExitStack)
+
+    def reuse(self, rows: DataFrame) -> DataFrame:
+        """Cache ``rows`` until the turn is over."""
+        return self._caches.enter_context(cached(rows))
+
+    def take(self, handle: "TurnHandler", carry: Carry) -> None:
+        """Run a handler, and store what it wants carried."""
+        with self._caches:
+            carry.leave(self.batch_id, self.clock_s, handle(self))
 
 
 # Publishes what a turn decided, and returns the rows to carry into the next one.
@@ -40,70 +52,81 @@ TurnHandler = Callable[[Turn], DataFrame]
 
 def in_time_order(
     job: StreamJob,
-    name: str,
     events: DataFrame,
     delay_s: int,
-    wake_after_s: int,
     handle: TurnHandler,
-    carry_schema: StructType | str | None = None,
+    carry_schema: StructType | str,
+    wake_after_s: Sequence[int],
+    grain_s: int = 1,
 ) -> None:
     """Hold events in Spark's state until the watermark passes them, then hand them over.
 
+    Times are rounded down to ``grain_s``, and equal rows are handed over as one with their number
+    in ``cnt``. The state is keyed by that whole row, which spreads a hot key over all tasks.
+
     By a turn's end, every event before its ``clock_s`` has been handed over. A turn also comes
-    when the watermark is ``wake_after_s`` past any event, so deadlines fire for silent keys. The
-    state is keyed by the whole row, which spreads a hot key evenly and drops redelivered rows.
+    when the watermark is any of ``wake_after_s`` past an event, so deadlines fire for silent keys.
     """
-    carry = Carry(job.state_folder(name), carry_schema or events.schema)
-    is_event = F.col("is_event")
+    carry = Carry(job.state_folder("time_order"), carry_schema)
+    is_event = F.col("alarm") == 0
     with_alarms = (
         job.watermarked(events, delay_s)
-        .withColumn("is_event", F.explode(F.lit([True, False])))
+        .withColumn("epoch_s", floor_to("epoch_s", grain_s))
+        .select("*", F.posexplode(F.lit([grain_s, *wake_after_s])).alias("alarm", "after_s"))
         .select(
             DUE,
-            is_event,
-            (F.col("epoch_s") + F.when(is_event, 1).otherwise(wake_after_s)).alias("due_s"),
+            (F.col("epoch_s") + F.col("after_s")).alias("due_s"),
             *(F.when(is_event, F.col(column)).alias(column) for column in events.columns),
         )
     )
-    held = due_at(with_alarms, "due_s").groupBy(*with_alarms.columns).count()
+    held = due_at(with_alarms, "due_s").groupBy(*with_alarms.columns).agg(F.count("*").alias("cnt"))
 
     def take_turn(released: DataFrame, batch_id: int) -> None:
-        previous_s, carried = carry.into(released, batch_id)
         clock_s = released.agg(F.max("due_s")).first()[0]
         if clock_s is None:
-            carry.leave(batch_id, previous_s, carried)
+            carry.pass_on(released.sparkSession, batch_id)
             return
-        rows = released.where(is_event).select(*events.columns)
-        carry.leave(batch_id, clock_s, handle(Turn(batch_id, rows, carried, previous_s, clock_s)))
+        previous_s, carried = carry.into(released, batch_id)
+        rows = released.where(present("epoch_s")).select(*events.columns, "cnt")
+        Turn(batch_id, rows, carried, previous_s, clock_s).take(handle, carry)
 
-    job.each_batch(name, held, take_turn)
+    job.each_batch("time_order", held, take_turn)
 
 
 def in_arrival_order(
-    job: StreamJob, name: str, events: DataFrame, handle: TurnHandler, carry_schema: StructType | str
+    job: StreamJob, events: DataFrame, handle: TurnHandler, carry_schema: StructType | str
 ) -> None:
-    """Hand events over as they come, each with its ``mark_s`` across all batches so far.
+    """Hand events over as they come. The clock is the newest event time seen so far.
 
-    The clock is the newest event time seen. Files must land in the order of their ``seq``.
+    Files must land in the order of their ``seq``.
     """
-    carry = Carry(job.state_folder(name), carry_schema)
+    carry = Carry(job.state_folder("arrival_order"), carry_schema)
 
     def take_turn(arrived: DataFrame, batch_id: int) -> None:
         previous_s, carried = carry.into(arrived, batch_id)
         time_s = F.when(F.col(END_OF_INPUT), END_S).otherwise(F.col("epoch_s"))
         clock_s = arrived.agg(F.greatest(F.max(time_s), F.lit(previous_s))).first()[0]
-        marked = with_mark(arrived.where(F.col(END_OF_INPUT).isNull()).drop(END_OF_INPUT))
-        with cached(marked.withColumn("mark_s", F.greatest("mark_s", F.lit(previous_s)))) as rows:
-            carry.leave(batch_id, clock_s, handle(Turn(batch_id, rows, carried, previous_s, clock_s)))
+        rows = arrived.where(F.isnull(END_OF_INPUT)).drop(END_OF_INPUT)
+        Turn(batch_id, rows, carried, previous_s, clock_s).take(handle, carry)
+
+    job.each_batch("arrival_order", job.with_end_of_input(events), take_turn)
+
+
+def with_marks(handle: TurnHandler) -> TurnHandler:
+    """Give the rows of an ``in_arrival_order`` handler their ``mark_s`` across all batches."""
+
+    def handle_marked(turn: Turn) -> DataFrame:
+        mark_s = F.greatest("mark_s", F.lit(turn.previous_clock_s))
+        return handle(replace(turn, rows=turn.reuse(with_mark(turn.rows).withColumn("mark_s", mark_s))))
 
-    job.each_batch(name, job.with_end_of_input(events), take_turn)
+    return handle_marked
 
 
 def advance_pattern(
     turn: Turn, keys: Sequence[str], pattern: Pattern, fields: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """The ``match_pattern`` rows that a turn decides, and the events later turns still need."""
-    events = turn.carried.unionByName(turn.rows)
+    events = turn.carried.union(turn.rows.select(*turn.carried.columns))
     attempts = match_pattern(events, keys, pattern, fields)
     decided = attempts.where(F.col("decided_s").between(turn.previous_clock_s, turn.clock_s - 1))
     return decided, events.where(F.col("epoch_s") > turn.clock_s - pattern.within_s)
@@ -127,7 +150,7 @@ def each_match(
         publish(decided, turn.batch_id)
         return recent
 
-    in_time_order(job, "pattern", events, delay_s, pattern.within_s, handle)
+    in_time_order(job, events, delay_s, handle, events.schema, [pattern.within_s])
 
 
 def each_burst(
@@ -152,10 +175,9 @@ def each_burst(
 
     def handle(turn: Turn) -> DataFrame:
         rows = turn.rows.unionByName(turn.carried, allowMissingColumns=True)
-        found = find_bursts(rows, keys, weight.isNotNull(), horizon_s, weight)
-        bursts = replace_table(found, job.state_folder("current_bursts"))
+        bursts = turn.reuse(find_bursts(rows, keys, weight.isNotNull(), horizon_s, weight))
         is_over = F.col("first_s") + horizon_s < turn.clock_s
         publish(bursts.where(is_over), turn.batch_id)
         return bursts.where(~is_over).select(*keys, F.inline(outline))
 
-    in_time_order(job, "bursts", weighted, delay_s, horizon_s + 1, handle, weighted.drop("seq").schema)
+    in_time_order(job, weighted, delay_s, handle, weighted.drop("seq").schema, [horizon_s + 1])

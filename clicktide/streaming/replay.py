@@ -18,9 +18,21 @@ from clicktide.sources.tables import Table
 from clicktide.streaming.job import StreamJob
 
 ROWS_PER_LOAD_SETTING = "spark.clicktide.replayRowsPerLoad"
-DEFAULT_ROWS_PER_CORE = 500_000
+DEFAULT_ROWS_PER_CORE = 1_000_000
+# With more loads than this, rows are shuffled first so that no task writes a file for each.
+MAX_FILES_PER_TASK = 16
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
+# A replay's checkpoint has one writer and is thrown away, so it can do without the safeguards
+# that cost several file operations per state partition and batch.
+PRIVATE_CHECKPOINT = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 # A retention period longer than any history.
 FOREVER_S = 2**60
 
@@ -45,11 +57,11 @@ def replay(
     positions = reduce(DataFrame.union, (rows.select(order) for rows in history))
     loads = math.ceil(positions.count() / rows_per_load)
     # Stream state cannot coalesce its partitions, so Spark's default of 200 suits few clusters.
-    partitions = {PARTITIONS_SETTING: spark.conf.get(PARTITIONS_SETTING, str(cores))}
+    tuning = PRIVATE_CHECKPOINT | {PARTITIONS_SETTING: spark.conf.get(PARTITIONS_SETTING, str(cores))}
 
     with temporary_folder(spark) as work:
         job = StreamJob(
-            spark, scratch_folder(spark, "replay"), f"{work}/checkpoint", spark_settings=partitions
+            spark, scratch_folder(spark, "replay"), f"{work}/checkpoint", spark_settings=tuning
         )
         if loads <= 1:
             # As a pattern, the path may name a single file as well as a folder.
@@ -78,7 +90,9 @@ def _stage(history: Sequence[DataFrame], homes: Sequence[str], positions: DataFr
     cutter = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="position", outputCol="load")
     for rows, home in zip(history, homes):
         placed = cutter.transform(rows.withColumn("position", F.coalesce(order, F.lit(cuts[0]))))
-        staged = placed.select(*rows.columns, F.col("load").cast("int")).hint("rebalance", "load")
+        staged = placed.select(*rows.columns, F.col("load").cast("int"))
+        if loads > MAX_FILES_PER_TASK:
+            staged = staged.hint("rebalance", "load")
         staged.write.partitionBy("load").parquet(f"{home}/staged")
         folders.make_folder(rows.sparkSession, f"{home}/landed")
     return len(cuts) + 1

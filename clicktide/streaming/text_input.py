@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.columns import present
 from clicktide.operators.timeline import Timeline
 from clicktide.sources import folders
-from clicktide.sources.feeds import FEEDS
+from clicktide.sources.feeds import FEEDS, is_valid
 from clicktide.sources.sinks import replace_table
 from clicktide.sources.tables import ACCESS_LOG, Table
 from clicktide.streaming.job import StreamJob
@@ -38,8 +37,8 @@ class TextStreamJob(StreamJob):
             if feed is not None:
                 rows = feed.parse(rows)
                 rejected = Table(f"rejected_{feed.name}", "seq bigint, line string, reason string")
-                self.publish(rejected, rows.where(present("fault")).select("*", "fault.*"), batch_id)
-                rows = rows.where(~present("fault"))
+                self.publish(rejected, rows.where(~is_valid()).withColumn("reason", feed.reason()), batch_id)
+                rows = rows.where(is_valid())
             replace_table(rows.select(*table.columns), f"{intake}/pending")
             folders.rename(self.spark, f"{intake}/pending", finished)
 

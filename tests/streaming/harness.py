@@ -10,9 +10,14 @@ from pyspark.sql import SparkSession
 from clicktide.sources.tables import Table
 from clicktide.streaming.job import StreamJob
 from clicktide.streaming.keyed_state import SHARDS_PER_PARTITION_SETTING
+from clicktide.streaming.replay import PRIVATE_CHECKPOINT
 from tests.support import as_arrow, rows_of
 
-SMALL_STATE = {"spark.sql.shuffle.partitions": 2, SHARDS_PER_PARTITION_SETTING: 2}
+SMALL_STATE = {
+    **PRIVATE_CHECKPOINT,
+    "spark.sql.shuffle.partitions": 2,
+    SHARDS_PER_PARTITION_SETTING: 2,
+}
 
 
 class Rig:

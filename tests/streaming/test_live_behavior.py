@@ -1,7 +1,5 @@
 """What the streaming jobs have written while their input is still open."""
 
-from collections import Counter
-
 from clicktide.sources.tables import (
     ACCESS_LOG,
     AD_CLICKS,
@@ -122,7 +120,13 @@ def test_the_payment_join_forgets_rows_that_can_no_longer_match(spark, tmp_path)
 
 def test_reconciliation_waits_for_the_slower_stream(spark, tmp_path):
     rig = Rig(spark, tmp_path, payments.reconcile_payments, ORDER_EVENTS, PAY_RECEIPTS, delay_s=0)
+
+    def reported() -> list[tuple]:
+        tables = payments.RECONCILED.values()
+        return [row for table in tables for row in rig.written(table, "tx_id", "status")]
+
     rig.feed([(1, "pay", "a", 100), (2, "pay", "b", 100), (3, "pay", "z", 900)], [("c", "card", 50)])
-    rig.feed([], [("a", "card", 98), ("y", "card", 106)])
-    reported = Counter(row for table in payments.RECONCILED.values() for row in rig.written(table, "tx_id", "status"))
-    assert reported == {("a", "matched"): 1, ("b", "unmatched_pay"): 1, ("c", "unmatched_receipt"): 1}
+    assert reported() == []
+    # After a restart Spark knows a stream's own watermark only once that stream sends again.
+    rig.feed([(4, "pay", "z", 901)], [("a", "card", 98), ("y", "card", 106)])
+    assert reported() == [("a", "matched"), ("b", "unmatched_pay"), ("c", "unmatched_receipt")]
