@@ -32,7 +32,9 @@ def bitmap_offset(identifier: ColumnLike, bits: int = BITMAP_BITS) -> Column:
     )
 
     def by_length(values: Iterable[int]) -> Column:
-        return F.element_at(F.lit(list(values)).cast("array<bigint>"), F.length(value.cast("string")))
+        return F.element_at(
+            F.lit(list(values)).cast("array<bigint>"), F.length(value.cast("string"))
+        )
 
     minus_sign = F.when(value < 0, (ord("-") - ord("0")) * by_length(weights)).otherwise(0)
     return F.pmod(digits + ord("0") * by_length(accumulate(weights)) + minus_sign, F.lit(bits))

@@ -32,7 +32,9 @@ def parse_integer(text: ColumnLike, sql_type: str = "bigint") -> Column:
 
 def parse_log_time(text: ColumnLike, zone: str = "UTC") -> Column:
     """Epoch seconds of a real time written exactly ``dd/MM/yyyy:HH:mm:ss`` in ``zone``."""
-    year, month, day, time = (F.substring(text, *part) for part in ((7, 4), (4, 2), (1, 2), (12, 8)))
+    year, month, day, time = (
+        F.substring(text, *part) for part in ((7, 4), (4, 2), (1, 2), (12, 8))
+    )
     written = F.concat_ws(" ", F.concat_ws("-", year, month, day), time)
     instant = F.when(as_column(text).rlike(LOG_TIME), written.try_cast("timestamp_ntz"))
     if zone != "UTC":
@@ -42,10 +44,10 @@ def parse_log_time(text: ColumnLike, zone: str = "UTC") -> Column:
 
 def json_integer(document: ColumnLike, key: str) -> Column:
     """The unquoted 64-bit integer under a top-level ``key`` of a well-formed JSON object."""
-    # Spark ignores whatever follows a JSON value, except inside an array.
+    # Spark ignores whatever follows a JSON value, unless it must read on to a second element.
     objects = F.from_json(
-        F.concat(F.lit("["), document, F.lit("]")),
+        F.concat(F.lit("["), document, F.lit(",null]")),
         ArrayType(StructType([StructField(key, LongType())])),
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
-    return F.when(F.size(objects) == 1, F.get(objects, 0)[key])
+    return F.when(F.size(objects) == 2, F.get(objects, 0)[key])

@@ -37,7 +37,9 @@ def connected_groups(memberships: DataFrame) -> DataFrame:
             if _is_star_forest(edges):
                 break
             edges = _small_star(materialize(_large_star(edges), f"{folder}/{number}-large"))
-        roots = materialize(edges.select(F.col("high").alias("member"), F.col("low").alias("group")))
+        roots = materialize(
+            edges.select(F.col("high").alias("member"), F.col("low").alias("group"))
+        )
     grouped = memberships.join(roots, "member", "left")
     return grouped.withColumn("group", F.coalesce("group", "member"))
 
@@ -79,14 +81,18 @@ def hops_from(sources: DataFrame, memberships: DataFrame) -> DataFrame:
         for hops in count(1):
             if frontier.count() == 0:
                 break
-            entered = frontier.join(links, "member").groupBy("link").agg(F.min("source").alias("source"))
+            entered = frontier.join(links, "member").groupBy("link").agg(
+                F.min("source").alias("source")
+            )
             reached = (
                 links.join(splittable(entered), "link")
                 .groupBy("member")
                 .agg(F.min("source").alias("source"))
             )
             # Links run both ways, so a member met before lies in one of the last two layers.
-            fresh = materialize(reached.join(recent, "member", "left_anti"), f"{layers}/hops={hops}")
+            fresh = materialize(
+                reached.join(recent, "member", "left_anti"), f"{layers}/hops={hops}"
+            )
             frontier, recent = fresh, fresh.unionByName(frontier)
     return spark.read.parquet(layers)
 
@@ -106,7 +112,9 @@ def page_rank(
     with temporary_folder(nodes.sparkSession) as folder:
         flows = _flows(nodes, materialize(edges, f"{folder}/edges"), damping)
         flows = materialize(flows.hint("rebalance", "target"), f"{folder}/flows")
-        scores = flows.where("stays").select(F.col("source").alias("node"), F.lit(1.0).alias("score"))
+        scores = flows.where("stays").select(
+            F.col("source").alias("node"), F.lit(1.0).alias("score")
+        )
         size, passed_on = flows.agg(F.count_if("stays"), F.sum("share")).first()
         if size == 0:
             return materialize(scores)

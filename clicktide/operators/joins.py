@@ -46,7 +46,9 @@ def interval_join(
         right_s.between(left_s - before_s, left_s + after_s),
         *([] if also is None else [also]),
     ]
-    offered = right.withColumnRenamed(key, "_right_key").withColumn("_right_bucket", F.explode(reach))
+    offered = right.withColumnRenamed(key, "_right_key").withColumn(
+        "_right_bucket", F.explode(reach)
+    )
     return (
         left.withColumn("_bucket", floor_div(left_s, bucket_s))
         .join(offered, condition, how)

@@ -25,7 +25,9 @@ def distinct_sketch(column: ColumnLike) -> Column:
 
 def _bit(position: Column) -> Column:
     """A 64-bit word with only the bit named by the lowest six bits of ``position`` set."""
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.bitwiseAND(63).cast("int"))
+    return F.call_function(
+        "shiftleft", F.lit(1).cast("bigint"), position.bitwiseAND(63).cast("int")
+    )
 
 
 def with_bitmap_word(rows: DataFrame, column: str, bits: int) -> DataFrame:
@@ -73,7 +75,9 @@ def frequent_items(
         F.expr(f"approx_top_k_combine(_sketch, {tracked})").alias("_sketch"),
         F.sum("total").alias("total"),
     )
-    leaders = F.expr(f"approx_top_k_estimate(_sketch, {min(tracked, math.ceil(1 / (share - error)))})")
+    leaders = F.expr(
+        f"approx_top_k_estimate(_sketch, {min(tracked, math.ceil(1 / (share - error)))})"
+    )
     return merged.select(*groups, F.inline(leaders).alias(item, "cnt_estimate"), "total").where(
         F.col("cnt_estimate") >= threshold * F.col("total")
     )

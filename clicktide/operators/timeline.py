@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from clicktide.functions.columns import join_null_safe, or_zero
-from clicktide.session import materialize, shuffle_partitions
+from clicktide.session import cut_lineage, shuffle_partitions
 
 EVENT_ORDER = ("epoch_s", "seq")
 
@@ -134,7 +134,7 @@ class Timeline:
             .withColumns({c: fold.running(F.col(c)).over(across_slices) for c in carried.values()})
         )
         if self._scans >= LAZY_SCANS:
-            summaries = materialize(summaries)
+            summaries = cut_lineage(summaries)
         stitched = (
             join_null_safe(scanned, F.broadcast(summaries), part, "left")
             .withColumns({name: fold.combine(F.col(name), F.col(c)) for name, c in carried.items()})
@@ -166,7 +166,9 @@ class _Cuts:
         spark, positions = rows.sparkSession, rows.select(*keys, *order)
         min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
         total = positions.count()
-        slices = min(total // min_rows, SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
+        slices = min(
+            total // min_rows, SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES
+        )
         if slices < 2:
             return None
 

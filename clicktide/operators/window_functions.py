@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -38,7 +37,9 @@ def apply_per_window(
     distinct = materialize(count_per_window(events, windows, [*keys, *function.columns]))
     parts = split_heavy_keys(distinct, groups, function.columns, "_part")
 
-    schema = StructType([*distinct.select(*groups).schema, *StructType.fromDDL(function.summary_schema)])
+    schema = StructType(
+        [*distinct.select(*groups).schema, *StructType.fromDDL(function.summary_schema)]
+    )
     arrow_schema = to_arrow_schema(schema)
     summarize, visible = function.summarize, [*function.columns, "cnt"]
 

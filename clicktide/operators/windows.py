@@ -143,20 +143,20 @@ def distinct_per_window(events: DataFrame, windows: Windows, column: str) -> Dat
         column, windows.first_end().alias("first_end"), windows.last_end().alias("last_end")
     )
     block, slide = F.col("block"), windows.slide_s
-    leads = F.col("first_end") == block
+    leads, next_block = F.col("first_end") == block, block + windows.size_s
     presence = (
         cut_into_blocks(spans, windows, windows.size_s)
         .groupBy("block", column)
         .agg(
             F.max(F.when(leads, F.col("last_end"))).alias("until"),
-            F.min(F.when(leads, block + windows.size_s).otherwise(F.col("first_end"))).alias("again"),
+            F.min(F.when(leads, next_block).otherwise(F.col("first_end"))).alias("again"),
         )
     )
     stretches = F.array(
         F.struct(block.alias("first_end"), F.col("until").alias("last_end")),
         F.struct(
             F.greatest("again", F.col("until") + slide).alias("first_end"),
-            (block + (windows.size_s - slide)).alias("last_end"),
+            (next_block - slide).alias("last_end"),
         ),
     )
     pieces = presence.select("block", F.inline(stretches), F.lit(1).alias("cnt"))

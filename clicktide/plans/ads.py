@@ -1,4 +1,4 @@
-"""Ad clicks after the fraud cap: only a user's first 100 clicks on an ad in a UTC day are billed."""
+"""Ad clicks after the fraud cap: a user's first 100 clicks on an ad in a UTC day are billed."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

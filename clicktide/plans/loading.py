@@ -50,7 +50,9 @@ def load_access_log(
     A rerun replaces the table. Lines that are no request go unchanged to <output>/quarantine.
     """
     invalid = parse_log(read_lines(spark, source), zone).where(~is_request())
-    _set_aside(invalid, f"{output}/quarantine/{ACCESS_LOG.name}", F.lit("no time or no url"), strict)
+    _set_aside(
+        invalid, f"{output}/quarantine/{ACCESS_LOG.name}", F.lit("no time or no url"), strict
+    )
     requests = parse_log(read_numbered_lines(spark, source), zone).where(is_request())
     return replace_table(requests.select(*REQUESTS.columns), REQUESTS.path(output))
 
@@ -88,7 +90,9 @@ def feed_disorder_profile(spark: SparkSession, tables: str) -> DataFrame:
         .rows
     )
     # A feed without rows is still reported.
-    every_feed = spark.range(len(feeds), numPartitions=1).select(F.col("id").cast("int").alias("feed"))
+    every_feed = spark.range(len(feeds), numPartitions=1).select(
+        F.col("id").cast("int").alias("feed")
+    )
     lag_ms = F.greatest(or_zero(F.col("newest_ms") - F.col("time_ms")), F.lit(0))
     return (
         marked.unionByName(every_feed, allowMissingColumns=True)

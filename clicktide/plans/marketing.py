@@ -55,7 +55,9 @@ def marketing_counts(
 
 def marketing_funnel(spark: SparkSession, tables: str) -> DataFrame:
     """Follow the devices that each channel first attracted to download, install and uninstall."""
-    stages = {"clicked": CLICK, "downloaded": DOWNLOAD, "installed": INSTALL, "uninstalled": UNINSTALL}
+    stages = {
+        "clicked": CLICK, "downloaded": DOWNLOAD, "installed": INSTALL, "uninstalled": UNINSTALL
+    }
     events = _tracked_events(spark, tables, *stages.values())
     conditions = {name: F.col("behavior") == behavior for name, behavior in stages.items()}
     return funnel(events, ["user_id"], conditions, by=["channel"], order=ORDER)

@@ -54,7 +54,9 @@ def purchase_propensity(spark: SparkSession, tables: str) -> DataFrame:
         if 0 < examples.agg(F.avg("label")).first()[0] < 1:
             model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-5).fit(examples)
             intercept, *weights = (
-                round(float(value), COEFFICIENT_DIGITS) for value in (model.intercept, *model.coefficients)
+                round(float(value), COEFFICIENT_DIGITS) for value in (
+                    model.intercept, *model.coefficients
+                )
             )
             log_odds = intercept + sum(f * weight for f, weight in zip(features.values(), weights))
             score = 1 / (1 + F.exp(-log_odds))
@@ -71,7 +73,10 @@ def _users_before(daily: DataFrame, shop_days: list) -> tuple[DataFrame, dict[st
     users = (
         daily.groupBy("user_id")
         .agg(
-            *(F.sum(F.when(day < target, F.col(name))).alias(name) for name in ("events", *TALLIES)),
+            *(
+                F.sum(F.when(day < target, F.col(name))).alias(name)
+                for name in ("events", *TALLIES)
+            ),
             F.bool_or((day == target) & (F.col("buys") > 0)).alias("bought"),
         )
         .where(present("events"))
@@ -95,7 +100,9 @@ def user_segments(spark: SparkSession, tables: str, *, segments: int = 4) -> Dat
     point = [F.log1p(name) for name in TALLIES]
     # Most users share their four counts with many others, so each point is clustered once.
     points = materialize(
-        users.groupBy(*TALLIES).count().select(array_to_vector(F.array(*point)).alias("features"), "count")
+        users.groupBy(*TALLIES).count().select(
+            array_to_vector(F.array(*point)).alias("features"), "count"
+        )
     )
     distances = [
         F.struct(

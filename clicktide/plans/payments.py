@@ -31,7 +31,11 @@ def with_transaction(rows: DataFrame) -> DataFrame:
 
 
 def pair_up(
-    payments: DataFrame, receipts: DataFrame, before_s: int, after_s: int, also: Column | None = None
+    payments: DataFrame,
+    receipts: DataFrame,
+    before_s: int,
+    after_s: int,
+    also: Column | None = None,
 ) -> DataFrame:
     """Every payment with each of its receipts from ``before_s`` before to ``after_s`` after it."""
     pairs = interval_join(
@@ -43,9 +47,8 @@ def pair_up(
         after_s,
         also=also,
     )
-    return pairs.select(
-        "pay_seq", "receipt_seq", "tx_id", "order_id", "event_type", "pay_s", "pay_channel", "receipt_s"
-    )
+    payment, receipt = ["order_id", "event_type", "pay_s"], ["pay_channel", "receipt_s"]
+    return pairs.select("pay_seq", "receipt_seq", "tx_id", *payment, *receipt)
 
 
 def side_by_side(first_payments: DataFrame, first_receipts: DataFrame) -> DataFrame:
@@ -117,7 +120,9 @@ def reconcile_from_files(
         first_lines(ORDER_FEED, order_files, "order_id"),
         first_lines(RECEIPT_FEED, receipt_files, "pay_channel"),
     )
-    return replace_by_tag(reconcile(transactions, wait_s), f"{output}/reconciled", "status", STATUSES)
+    return replace_by_tag(
+        reconcile(transactions, wait_s), f"{output}/reconciled", "status", STATUSES
+    )
 
 
 def reconciliation_breaks(spark: SparkSession, tables: str, *, wait_s: int = WAIT_S) -> DataFrame:

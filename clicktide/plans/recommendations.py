@@ -78,7 +78,10 @@ def _shelves(seen: DataFrame) -> DataFrame:
         return rows.withColumn("shelf", both).withColumn("unpopularity", -viewers)
 
     shares = items.join(splittable(categories), "shelf").withColumns(
-        {"category_share": viewers / F.col("category_viewers"), "shop_share": viewers / seen.count()}
+        {
+            "category_share": viewers / F.col("category_viewers"),
+            "shop_share": viewers / seen.count(),
+        }
     )
     timeline = Timeline.of(
         on_both_shelves(shares), ["shelf"], ["unpopularity", "item_id"], on_both_shelves(items)

@@ -47,7 +47,12 @@ def login_fraud_rings(spark: SparkSession, tables: str) -> DataFrame:
         grouped.select("member", "group")
         .distinct()
         .join(splittable(sizes), "group")
-        .select(F.col("member").alias("user_id"), F.col("group").alias("ring_id"), "ring_users", "ring_ips")
+        .select(
+            F.col("member").alias("user_id"),
+            F.col("group").alias("ring_id"),
+            "ring_users",
+            "ring_ips",
+        )
     )
 
 
@@ -132,5 +137,6 @@ def _surprise_per_unit(normal_days: DataFrame) -> dict[str, float]:
         ),
     ).first()
     return {
-        trait: math.log1p((days + 1) / ((total or 0) + 1)) for trait, total in zip(CLICK_TRAITS, totals)
+        trait: math.log1p((days + 1) / ((total or 0) + 1))
+        for trait, total in zip(CLICK_TRAITS, totals)
     }

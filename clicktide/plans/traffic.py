@@ -86,9 +86,14 @@ def traffic_overview(spark: SparkSession, tables: str) -> DataFrame:
         .groupBy("user_id", floor_to("epoch_s", HOUR).alias("hour_s"))
         .agg(F.count_if(did(VIEW)).alias("views"), F.count_if(did(BUY)).alias("buys"))
     )
-    starts = {"hour": F.col("hour_s"), "day": floor_to("hour_s", DAY), "all": F.lit(None).cast("bigint")}
+    starts = {
+        "hour": F.col("hour_s"), "day": floor_to("hour_s", DAY), "all": F.lit(None).cast("bigint")
+    }
     periods = F.array(
-        *(F.struct(F.lit(grain).alias("grain"), start.alias("start_s")) for grain, start in starts.items())
+        *(
+            F.struct(F.lit(grain).alias("grain"), start.alias("start_s"))
+            for grain, start in starts.items()
+        )
     )
     per_user = (
         per_user_hour.select("user_id", "views", "buys", F.inline(periods))
@@ -113,14 +118,17 @@ def traffic_overview(spark: SparkSession, tables: str) -> DataFrame:
 
 def visitor_retention(spark: SparkSession, tables: str) -> DataFrame:
     """Show what share of each day's new visitors comes back on every later day."""
+    views = read_views(spark, tables, "user_id")
     # A visitor has one row per day at most here, however many pages they view.
-    visits = read_views(spark, tables, "user_id").select("user_id", utc_day().alias("day")).distinct()
+    visits = views.select("user_id", utc_day().alias("day")).distinct()
     returns = (
         visits.withColumn("cohort_day", F.min("day").over(Window.partitionBy("user_id")))
         .groupBy("cohort_day", F.datediff("day", "cohort_day").alias("days_later"))
         .agg(F.count("*").alias("visitors"))
     )
-    sized = returns.withColumn("cohort_size", F.max("visitors").over(Window.partitionBy("cohort_day")))
+    sized = returns.withColumn(
+        "cohort_size", F.max("visitors").over(Window.partitionBy("cohort_day"))
+    )
     return sized.withColumn("share", F.col("visitors") / F.col("cohort_size"))
 
 

@@ -35,7 +35,9 @@ def merge_increment(increment: DataFrame, output: str) -> None:
         for other_low, other_high in loads:
             if other_low <= high and low <= other_high:
                 views = views.where(~F.col("seq").between(other_low, other_high))
-        visits = views.groupBy("window_end", "category_id", "user_id").agg(F.count("*").alias("views"))
+        visits = views.groupBy("window_end", "category_id", "user_id").agg(
+            F.count("*").alias("views")
+        )
         loads[low, high] = f"{output}/visits/{low}_{high}"
         replace_table(visits.sortWithinPartitions("window_end"), loads[low, high])
 
@@ -79,7 +81,9 @@ def traffic_incremental_merge(
 
 def _recorded_loads(spark: SparkSession, output: str) -> dict[tuple[int, int], str]:
     """The folder of each load that was recorded in full, by its range of ``seq``."""
-    paths = {name: f"{output}/visits/{name}" for name in folders.children(spark, f"{output}/visits")}
+    paths = {
+        name: f"{output}/visits/{name}" for name in folders.children(spark, f"{output}/visits")
+    }
     return {
         tuple(map(int, name.split("_"))): path
         for name, path in paths.items()

@@ -128,6 +128,12 @@ def hot_items_from_events(
     return trending(events, item, time, F.expr(where), Windows(window_s, slide_s), top)
 
 
+def item_boards(ranked: DataFrame) -> DataFrame:
+    """The printed leaderboard of each window of an item ranking: ``window_end, board``."""
+    board = board_text(ITEM_BOARD, "item_id").alias("board")
+    return gather_ranking(ranked, "item_id").select("window_end", board)
+
+
 def hot_items_from_files(
     spark: SparkSession,
     source: str,
@@ -148,10 +154,7 @@ def hot_items_from_files(
     ranked = trending(
         parsed, "item_id", "epoch_s", usable & did(VIEW), Windows(window_s, slide_s), top
     )
-    boards = gather_ranking(ranked, "item_id").select(
-        "window_end", board_text(ITEM_BOARD, "item_id").alias("board")
-    )
-    return replace_table(boards, f"{output}/leaderboards")
+    return replace_table(item_boards(ranked), f"{output}/leaderboards")
 
 
 def hot_items_by_category(

@@ -27,7 +27,12 @@ def build_session(app_name: str = "clicktide") -> SparkSession:
     running = SparkSession.getActiveSession()
     if running is not None:
         return running
-    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )
     for key, value in DEFAULT_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -100,6 +105,12 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         file_system.delete(path, True)
 
 
+def cut_lineage(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows`` in the shared folder, where Spark's cleaner can later remove them."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` to a new table, in the shared folder by default, and read it back.
 

@@ -37,14 +37,19 @@ class Feed:
         strings = [name for name in self.fields if name not in integers]
         return texts.select(*lines.columns, *strings, evaluated_once(**integers)).select(
             *lines.columns,
-            *(name if name in integers else empty_as_null(name).alias(name) for name in self.fields),
+            *(
+                name if name in integers else empty_as_null(name).alias(name)
+                for name in self.fields
+            ),
             _first_null(map(F.col, self.fields)).alias("bad_field"),
         )
 
     def bad_field(self) -> Column:
         """The position, from 1, of the first of a split line's fields that is missing or bad."""
         texts = self._texts()
-        integers = {name: parse_integer(texts[name], sql_type) for name, sql_type in self._integers()}
+        integers = {
+            name: parse_integer(texts[name], sql_type) for name, sql_type in self._integers()
+        }
         return _first_null((texts | integers).values())
 
     def reason(self) -> Column:

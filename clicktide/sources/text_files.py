@@ -27,7 +27,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     file_path = F.col("_metadata.file_path").alias("file")
     listing = spark.read.format("binaryFile").load(path).select(file_path, "length")
-    offsets = Timeline.of(listing, [], ["file"]).sum_before(offset=F.col("length") + FILE_PADDING).rows
+    in_name_order = Timeline.of(listing, [], ["file"])
+    offsets = in_name_order.sum_before(offset=F.col("length") + FILE_PADDING).rows
     lines = read_lines(spark, path)
     if len(lines.inputFiles()) <= MAX_BROADCAST_FILES:
         offsets = F.broadcast(offsets)

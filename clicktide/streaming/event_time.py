@@ -25,7 +25,9 @@ def as_instant(seconds: ColumnLike) -> Column:
 
     Spark's watermark starts at 1970 and would drop anything earlier as late.
     """
-    return F.timestamp_seconds(F.least(F.greatest(as_column(seconds), F.lit(1)), F.lit(CALENDAR_LIMIT_S)))
+    return F.timestamp_seconds(
+        F.least(F.greatest(as_column(seconds), F.lit(1)), F.lit(CALENDAR_LIMIT_S))
+    )
 
 
 def due_at(stream: DataFrame, seconds: ColumnLike) -> DataFrame:

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,12 +72,14 @@ class StreamJob:
     def watermarked(
         self, events: DataFrame, delay_s: int, seconds: Column | None = None
     ) -> DataFrame:
-        """Add the watermarked column. Rows up to ``delay_s`` behind the newest are never dropped."""
+        """Add the watermarked column. Rows up to ``delay_s`` behind the newest always count."""
         seconds = F.col("epoch_s") if seconds is None else seconds
         the_end = F.timestamp_seconds(F.lit(END_OF_INPUT_S))
         return (
             self.with_end_of_input(events)
-            .withColumn(DUE, F.when(F.col(END_OF_INPUT), the_end).otherwise(as_instant(seconds + 1)))
+            .withColumn(
+                DUE, F.when(F.col(END_OF_INPUT), the_end).otherwise(as_instant(seconds + 1))
+            )
             .withWatermark(DUE, f"{delay_s + 1} seconds")
             # Only a filter on the watermarked column stays behind the watermark in the plan.
             .where(F.col(DUE) < the_end)
@@ -85,11 +88,11 @@ class StreamJob:
 
     def append(self, table: Table, stream: DataFrame) -> None:
         """Add a query that appends ``stream`` to an output table, or prints it."""
-        writer = stream.select(*table.columns).writeStream
         if self.console:
-            self._add(table.name, writer.format("console").options(truncate=False, numRows=CONSOLE_ROWS))
-        else:
-            self._add(table.name, writer.format("parquet").option("path", table.path(self.output)))
+            self.each_batch(table.name, stream, partial(self.publish, table))
+            return
+        writer = stream.select(*table.columns).writeStream.format("parquet")
+        self._add(table.name, writer.option("path", table.path(self.output)))
 
     def hand_over(self, name: str, stream: DataFrame) -> DataFrame:
         """Add a query that stores ``stream``, and read it back as the input of later queries."""
@@ -188,7 +191,9 @@ class StreamJob:
         return f"{self.checkpoint}/{END_OF_INPUT}/{position}"
 
     def _add(self, name: str, writer: DataStreamWriter) -> None:
-        self._queries.append(writer.option("checkpointLocation", f"{self.checkpoint}/queries/{name}"))
+        self._queries.append(
+            writer.option("checkpointLocation", f"{self.checkpoint}/queries/{name}")
+        )
 
     def _start(self, writer: DataStreamWriter, **trigger: object) -> StreamingQuery:
         with settings(self.spark, self.spark_settings):
@@ -206,4 +211,6 @@ class StreamJob:
             for operator in progress.stateOperators
         )
         if dropped:
-            LOG.warning("at least %d rows came later than the allowed delay and were dropped", dropped)
+            LOG.warning(
+                "at least %d rows came later than the allowed delay and were dropped", dropped
+            )

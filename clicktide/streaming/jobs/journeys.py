@@ -17,10 +17,12 @@ from clicktide.streaming.ordered import each_burst, each_match
 from clicktide.streaming.replay import replay
 
 SESSIONS = Table(
-    "sessions", "user_id bigint, start_s bigint, end_s bigint, cnt bigint, views bigint, buys bigint"
+    "sessions",
+    "user_id bigint, start_s bigint, end_s bigint, cnt bigint, views bigint, buys bigint",
 )
 REMINDERS = Table(
-    "cart_reminders", "user_id bigint, item_id bigint, cart_s bigint, deadline_s bigint, carts bigint"
+    "cart_reminders",
+    "user_id bigint, item_id bigint, cart_s bigint, deadline_s bigint, carts bigint",
 )
 
 # Two views in a row, straight after them a cart or a favourite, and later a purchase.
@@ -34,13 +36,15 @@ BROWSE_THEN_BUY = """[
 # all times on by 10,000 Gregorian years keeps the gaps between earlier ones too.
 SESSION_SHIFT_S = 3_652_425 * DAY
 
+# Merging within each task first shrinks a crawler's events to a few rows before the shuffle.
+MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
 
 def user_sessions(
     job: StreamJob, source: str, *, gap_s: int = VISIT_GAP_S, delay_s: int = DEFAULT_DELAY_S
 ) -> None:
     """Publish each user's visit once more than half an hour of silence has ended it."""
-    # Merging within each task first shrinks a crawler's events to a few rows before the shuffle.
-    job.spark_settings["spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"] = "true"
+    job.spark_settings[MERGE_BEFORE_SHUFFLE] = "true"
     shifted_s = F.col("epoch_s") + SESSION_SHIFT_S
     events = job.watermarked(_behavior(job, source, "user_id"), delay_s, shifted_s)
     visits = events.groupBy("user_id", F.session_window(DUE, f"{gap_s} seconds"))
@@ -99,7 +103,9 @@ def custom_pattern(
         "first_s": first.epoch_s,
         "last_s": last.epoch_s,
         "events": F.size(path),
-        "last_step": F.coalesce(*(F.when(F.size(taken[name]) > 0, name) for name in reversed(taken))),
+        "last_step": F.coalesce(
+            *(F.when(F.size(taken[name]) > 0, name) for name in reversed(taken))
+        ),
         "status": F.when(F.col("complete"), "complete").otherwise("timeout"),
     }
 

@@ -118,7 +118,8 @@ def login_attack_sources(
 ) -> None:
     """Alert on addresses that fail to log in to ten or more accounts within ten minutes."""
     attempts = attempts_in(job.read(source, LOGIN_EVENTS)).where(F.col("ip") != "")
-    per_account = group_by_period(job.watermarked(attempts, delay_s), window_s, ["ip", "user_id"]).agg(
+    attempts = job.watermarked(attempts, delay_s)
+    per_account = group_by_period(attempts, window_s, ["ip", "user_id"]).agg(
         F.count("*").alias("attempts"), F.count_if(failed()).alias("fails")
     )
     per_address = group_by_window(per_account, ["ip"]).agg(

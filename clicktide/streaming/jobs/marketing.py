@@ -53,7 +53,9 @@ def marketing_dedup(job: StreamJob, source: str, *, delay_s: int = DEFAULT_DELAY
     job.append(DISTINCT_EVENTS, events.groupBy(DUE, *DISTINCT_EVENTS.columns).count())
 
 
-def _counts(job: StreamJob, source: str, windows: Windows, keys: list[str], delay_s: int) -> DataFrame:
+def _counts(
+    job: StreamJob, source: str, windows: Windows, keys: list[str], delay_s: int
+) -> DataFrame:
     events = job.watermarked(promotion_events(job.read(source, MARKETING_EVENTS)), delay_s)
     counts = count_per_window(events, windows, keys)
     return counts.withColumn("window_start", F.col("window_end") - windows.size_s)

@@ -21,7 +21,11 @@ TIMEOUT_STATUSES = Table("timeout_statuses", PAID_STATUSES.schema)
 
 
 def order_timeout(
-    job: StreamJob, source: str, *, limit_s: int = orders.PAY_LIMIT_S, delay_s: int = DEFAULT_DELAY_S
+    job: StreamJob,
+    source: str,
+    *,
+    limit_s: int = orders.PAY_LIMIT_S,
+    delay_s: int = DEFAULT_DELAY_S,
 ) -> None:
     """Report each order creation as paid or, after fifteen silent minutes, as timed out."""
     paid = F.col("status") == orders.PAID
@@ -58,7 +62,9 @@ def order_status(
         unpaid = (rows["event_type"] == create) & pay_s.isna()
         latest_s = rows["epoch_s"].groupby(rows["order_id"]).transform("max")
         due_s = latest_s + 1 + unpaid * limit_s
-        return rows.assign(create_s=create_s, pay_s=pay_s, due_s=due_s, expires_s=due_s + retention_s)
+        return rows.assign(
+            create_s=create_s, pay_s=pay_s, due_s=due_s, expires_s=due_s + retention_s
+        )
 
     paid = F.col("status") == orders.PAID
 

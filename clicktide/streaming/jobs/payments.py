@@ -70,8 +70,12 @@ def reconcile_payments(
     """
     pays, receipts = _both_sides(job, order_source, receipt_source)
     sides = [
-        rows.select("tx_id", "epoch_s", "seq", F.lit(rows is pays).alias("is_pay"), detail.alias("detail"))
-        for rows, detail in ((pays, F.col("order_id").cast("string")), (receipts, F.col("pay_channel")))
+        rows.select(
+            "tx_id", "epoch_s", "seq", F.lit(rows is pays).alias("is_pay"), detail.alias("detail")
+        )
+        for rows, detail in (
+            (pays, F.col("order_id").cast("string")), (receipts, F.col("pay_channel"))
+        )
     ]
 
     def judge(rows: pd.DataFrame) -> pd.DataFrame:
@@ -99,7 +103,9 @@ def reconcile_payments(
         routes = {table: F.col("status") == status for status, table in RECONCILED.items()}
         job.route(routes, payments.reconcile(typed, wait_s), batch_id)
 
-    decided = judge_earliest(job, sides, ["tx_id"], delay_s, judge, DECIDED_SCHEMA, sides=["is_pay"])
+    decided = judge_earliest(
+        job, sides, ["tx_id"], delay_s, judge, DECIDED_SCHEMA, sides=["is_pay"]
+    )
     job.each_batch("reconciliation", decided, report, read_once=True)
 
 
@@ -117,5 +123,7 @@ def replay_match_payments(spark: SparkSession, tables: str) -> DataFrame:
 
 def replay_reconcile_payments(spark: SparkSession, tables: str) -> DataFrame:
     """All three outputs of ``reconcile_payments`` for the stored history."""
-    job = replay(spark, tables, reconcile_payments, ORDER_EVENTS, PAY_RECEIPTS, retention_s=FOREVER_S)
+    job = replay(
+        spark, tables, reconcile_payments, ORDER_EVENTS, PAY_RECEIPTS, retention_s=FOREVER_S
+    )
     return reduce(DataFrame.union, map(job.result, RECONCILED.values()))

@@ -21,7 +21,9 @@ from clicktide.streaming.replay import replay
 PAGE_VIEWS = Table("page_views", "window_end bigint, cnt bigint")
 LATE_VIEWS = Table("late_views", f"window_end bigint, {BEHAVIOR_EVENTS.schema}")
 VISITORS = Table("visitors", "window_end bigint, uv bigint")
-VISITOR_ESTIMATES = Table("visitor_estimates", "window_end bigint, views bigint, uv_estimate bigint")
+VISITOR_ESTIMATES = Table(
+    "visitor_estimates", "window_end bigint, views bigint, uv_estimate bigint"
+)
 
 
 def page_views(
@@ -32,7 +34,9 @@ def page_views(
     job.append(PAGE_VIEWS, count_per_window(views, Windows.tumbling(window_s)))
 
 
-def page_views_on_time(job: StreamJob, source: str, *, window_s: int = HOUR, delay_s: int = 0) -> None:
+def page_views_on_time(
+    job: StreamJob, source: str, *, window_s: int = HOUR, delay_s: int = 0
+) -> None:
     """Close each hour as soon as any later event arrives, and set aside the views that miss it."""
     end = F.col("window_end")
 
@@ -72,10 +76,11 @@ def unique_visitors_bitmap(
 ) -> None:
     """Keep a live table of hourly visitors, counted as the bits they set in a fixed-size bitmap."""
     placed = with_bitmap_word(_visits(job, source, delay_s), "user_id", bits)
-    words = group_by_period(placed, window_s, ["word"]).agg(F.bit_or("mask").alias("mask")).drop(DUE)
+    all_bits = F.bit_or("mask").alias("mask")
+    words = group_by_period(placed, window_s, ["word"]).agg(all_bits).drop(DUE)
 
     def merge(before: DataFrame, changed: DataFrame) -> DataFrame:
-        return before.union(changed).groupBy("window_end", "word").agg(F.bit_or("mask").alias("mask"))
+        return before.union(changed).groupBy("window_end", "word").agg(all_bits)
 
     def recount(_before: DataFrame, bitmaps: DataFrame, batch_id: int) -> None:
         counts = bitmaps.groupBy("window_end").agg(bits_set().alias("uv"))

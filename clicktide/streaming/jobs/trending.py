@@ -7,15 +7,16 @@ from clicktide.functions.times import HOUR
 from clicktide.operators.ranking import rank_counts, rank_spans, ranking_changes
 from clicktide.operators.windows import Windows, clip_spans
 from clicktide.plans.behavior import views_in
-from clicktide.plans.trending import SLIDE_S, rank_through_view
+from clicktide.plans.trending import SLIDE_S, item_boards, rank_through_view
 from clicktide.sources.tables import BEHAVIOR_EVENTS, Table
 from clicktide.streaming.carry import summarize_open_windows
-from clicktide.streaming.event_time import DUE, count_per_window, group_by_window
+from clicktide.streaming.event_time import DUE, group_by_window
 from clicktide.streaming.job import DEFAULT_DELAY_S, StreamJob
 from clicktide.streaming.ordered import Turn, in_time_order
 from clicktide.streaming.replay import replay
 
 RANKINGS = Table("item_rankings", "window_end bigint, rnk bigint, item_id bigint, cnt bigint")
+LEADERBOARDS = Table("item_leaderboards", "window_end bigint, board string")
 CHANGELOG = Table("item_ranking_changes", f"revision bigint, is_insert boolean, {RANKINGS.schema}")
 
 SPANS_SCHEMA = "item_id bigint, first_end bigint, last_end bigint, cnt bigint"
@@ -29,11 +30,13 @@ def hot_items(
     slide_s: int = SLIDE_S,
     top: int = 3,
     delay_s: int = DEFAULT_DELAY_S,
+    as_text: bool = False,
 ) -> None:
     """Publish the most viewed items of the past hour, once for each window that closes.
 
-    Spark's state holds one count per item and open slide, not one per item and window. The closed
-    slides of the past hour are carried along and summed when a window closes.
+    The ranking is one row per place, or as text one printed leaderboard. Spark's state holds one
+    count per item and open slide, not one per item and window. The closed slides of the past hour
+    are carried along and summed when a window closes.
     """
     windows = Windows(window_s, slide_s)
 
@@ -41,7 +44,11 @@ def hot_items(
         slides = turn.rows.select("item_id", windows.first_end(), windows.last_end(), "cnt")
         spans = turn.carried.union(slides)
         closing = clip_spans(spans, windows, turn.previous_clock_s, turn.clock_s)
-        job.publish(RANKINGS, rank_spans(closing, windows, "item_id", top), turn.batch_id)
+        ranked = rank_spans(closing, windows, "item_id", top)
+        if as_text:
+            job.publish(LEADERBOARDS, item_boards(ranked), turn.batch_id)
+        else:
+            job.publish(RANKINGS, ranked, turn.batch_id)
         return spans.where(F.col("last_end") > turn.clock_s)
 
     views = views_in(job.read(source, BEHAVIOR_EVENTS), "item_id").select("item_id", "epoch_s")
@@ -76,7 +83,9 @@ def hot_items_changelog(
 
     def log_changes(before: DataFrame, after: DataFrame, batch_id: int) -> None:
         revision = F.lit(batch_id).cast("bigint")
-        job.publish(CHANGELOG, ranking_changes(before, after).withColumn("revision", revision), batch_id)
+        job.publish(
+            CHANGELOG, ranking_changes(before, after).withColumn("revision", revision), batch_id
+        )
 
     summarize_open_windows(job, counts, RANKINGS.schema, window_s + delay_s, merge, log_changes)
 

@@ -54,7 +54,9 @@ def hot_urls(
         job.publish(LATE_REQUESTS, urls.too_late(turn.rows, policy), turn.batch_id)
         spans = turn.carried.unionByName(urls.counted_spans(turn.rows, policy))
         ranked = rank_spans(_revisable(spans, turn, policy), policy.windows, "url", top)
-        boards = gather_ranking(ranked, "url").withColumn("board", board_text(urls.URL_BOARD, "url"))
+        boards = gather_ranking(ranked, "url").withColumn(
+            "board", board_text(urls.URL_BOARD, "url")
+        )
         job.upsert_windows(LEADERBOARDS, boards, turn.batch_id, LEADERBOARD_PARTITION_S)
         return _still_open(spans, turn, policy)
 

@@ -63,7 +63,9 @@ def with_keyed_state(
         if result.state.empty:
             state.remove()
         else:
-            state.update((pa.ipc.serialize_pandas(result.state, preserve_index=False).to_pybytes(),))
+            state.update(
+                (pa.ipc.serialize_pandas(result.state, preserve_index=False).to_pybytes(),)
+            )
             if result.wake_s is not None:
                 # A timeout fires once the watermark is strictly beyond it.
                 wake_ms = min(result.wake_s, CALENDAR_LIMIT_S) * 1000 - 1
@@ -110,7 +112,9 @@ def judge_earliest(
     def thin_out(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return (earliest([frame]) for frame in frames)
 
-    def advance(held: pd.DataFrame | None, arrived: Iterator[pd.DataFrame], clock_s: int) -> Advance:
+    def advance(
+        held: pd.DataFrame | None, arrived: Iterator[pd.DataFrame], clock_s: int
+    ) -> Advance:
         frames = [] if held is None else [held]
         for frame in arrived:
             frames.append(frame.assign(reported=False))
@@ -122,7 +126,9 @@ def judge_earliest(
         rows = rows.assign(reported=rows["reported"] | due)
         next_s = rows["expires_s"].where(rows["reported"], rows["due_s"])
         live = next_s > clock_s
-        return Advance(output, rows.loc[live, columns], int(next_s[live].min()) if live.any() else None)
+        return Advance(
+            output, rows.loc[live, columns], int(next_s[live].min()) if live.any() else None
+        )
 
     thinned = [events.mapInPandas(thin_out, events.schema) for events in streams]
     return with_keyed_state(job, thinned, keys, delay_s, advance, output_schema)

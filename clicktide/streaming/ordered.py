@@ -117,7 +117,9 @@ def with_marks(handle: TurnHandler) -> TurnHandler:
 
     def handle_marked(turn: Turn) -> DataFrame:
         mark_s = F.greatest("mark_s", F.lit(turn.previous_clock_s))
-        return handle(replace(turn, rows=turn.reuse(with_mark(turn.rows).withColumn("mark_s", mark_s))))
+        return handle(
+            replace(turn, rows=turn.reuse(with_mark(turn.rows).withColumn("mark_s", mark_s)))
+        )
 
     return handle_marked
 

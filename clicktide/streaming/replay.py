@@ -12,13 +12,14 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.session import scratch_folder, temporary_folder
+from clicktide.session import scratch_folder, shuffle_partitions, temporary_folder
 from clicktide.sources import folders
 from clicktide.sources.tables import Table
 from clicktide.streaming.job import StreamJob
 
 ROWS_PER_LOAD_SETTING = "spark.clicktide.replayRowsPerLoad"
-DEFAULT_ROWS_PER_CORE = 1_000_000
+MAX_ROWS_PER_CORE = 1_000_000
+ROWS_PER_PARTITION = 250_000
 # With more loads than this, rows are shuffled first so that no task writes a file for each.
 MAX_FILES_PER_TASK = 16
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
@@ -51,13 +52,10 @@ def replay(
     rows are as late as they were. The outputs go to a new folder inside the shared folder, and
     are read with the returned job's ``result``.
     """
-    cores = spark.sparkContext.defaultParallelism
-    rows_per_load = int(spark.conf.get(ROWS_PER_LOAD_SETTING, str(DEFAULT_ROWS_PER_CORE * cores)))
     history = [table.read(spark, tables) for table in inputs]
     positions = reduce(DataFrame.union, (rows.select(order) for rows in history))
-    loads = math.ceil(positions.count() / rows_per_load)
-    # Stream state cannot coalesce its partitions, so Spark's default of 200 suits few clusters.
-    tuning = PRIVATE_CHECKPOINT | {PARTITIONS_SETTING: spark.conf.get(PARTITIONS_SETTING, str(cores))}
+    loads, partitions = _plan_loads(spark, positions.count())
+    tuning = {**PRIVATE_CHECKPOINT, PARTITIONS_SETTING: partitions}
 
     with temporary_folder(spark) as work:
         job = StreamJob(
@@ -82,7 +80,20 @@ def replay(
         return job
 
 
-def _stage(history: Sequence[DataFrame], homes: Sequence[str], positions: DataFrame, loads: int) -> int:
+def _plan_loads(spark: SparkSession, rows: int) -> tuple[int, int]:
+    """Into how many loads to cut the rows, and into how many partitions the state.
+
+    Spark cannot coalesce the partitions of stream state, so a small history gets few to start with.
+    """
+    cores, allowed = spark.sparkContext.defaultParallelism, shuffle_partitions(spark)
+    per_load = int(spark.conf.get(ROWS_PER_LOAD_SETTING, str(MAX_ROWS_PER_CORE * cores)))
+    wanted = max(cores, math.ceil(min(rows, per_load) / ROWS_PER_PARTITION))
+    return math.ceil(rows / per_load), min(wanted, allowed)
+
+
+def _stage(
+    history: Sequence[DataFrame], homes: Sequence[str], positions: DataFrame, loads: int
+) -> int:
     """Write each table to ``<home>/staged/load=<n>``, all cut at the same positions."""
     order = positions.columns[0]
     shares = [load / loads for load in range(1, loads)]

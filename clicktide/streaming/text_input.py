@@ -37,7 +37,9 @@ class TextStreamJob(StreamJob):
             if feed is not None:
                 rows = feed.parse(rows)
                 rejected = Table(f"rejected_{feed.name}", "seq bigint, line string, reason string")
-                self.publish(rejected, rows.where(~is_valid()).withColumn("reason", feed.reason()), batch_id)
+                self.publish(
+                    rejected, rows.where(~is_valid()).withColumn("reason", feed.reason()), batch_id
+                )
                 rows = rows.where(is_valid())
             replace_table(rows.select(*table.columns), f"{intake}/pending")
             folders.rename(self.spark, f"{intake}/pending", finished)
@@ -45,7 +47,9 @@ class TextStreamJob(StreamJob):
         origin = F.struct(
             "_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_block_start"
         )
-        text = self.reader().text(folder).select(F.col("value").alias("line"), origin.alias("origin"))
+        text = self.reader().text(folder).select(
+            F.col("value").alias("line"), origin.alias("origin")
+        )
         self.each_batch(f"{table.name}_intake", text, take_in)
         parsed = self.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
         return parsed.parquet(f"{intake}/parsed")

@@ -61,7 +61,13 @@ def write_tables(folder: Path, seed: int = 1) -> str:
     store(
         tables.AD_CLICKS,
         [
-            (pick([7] * 12 + USERS), pick([1] * 9 + [2, None]), pick(["a", "A", "", None]), "c", time)
+            (
+                pick([7] * 12 + USERS),
+                pick([1] * 9 + [2, None]),
+                pick(["a", "A", "", None]),
+                "c",
+                time,
+            )
             for time in times(800, [0, 0, 0, 1, 4, 5, 300, 900], -40_000)
         ],
     )
@@ -103,12 +109,21 @@ def write_tables(folder: Path, seed: int = 1) -> str:
             if tx_id != "t3" and rng.random() < 0.8
         ],
     )
-    store(tables.ACCESS_LOG, [(_log_line(rng, time),) for time in times(300, [0, 1, 1, 4, 5, 10, 20, 220], -900)])
+    store(
+        tables.ACCESS_LOG,
+        [(_log_line(rng, time),) for time in times(300, [0, 1, 1, 4, 5, 10, 20, 220], -900)],
+    )
     widths = {"behavior": 5, "ad_click": 5, "login": 4, "order": 4, "receipt": 3, "Order": 4}
     store(
         tables.FEED_LINES,
         [
-            (feed, ",".join(pick(NUMBERS[:3] * 6 + NUMBERS) for _ in range(width + pick([-4, -1, 0, 0, 0, 1]))))
+            (
+                feed,
+                ",".join(
+                    pick(NUMBERS[:3] * 6 + NUMBERS)
+                    for _ in range(width + pick([-4, -1, 0, 0, 0, 1]))
+                ),
+            )
             for feed, width in [pick(list(widths.items())) for _ in range(400)]
         ],
     )
@@ -126,5 +141,13 @@ def _log_line(rng: random.Random, time: int | None) -> str:
     written = "" if time is None else f"{EPOCH + timedelta(seconds=time):%d/%m/%Y:%H:%M:%S}"
     broken = ["30/02/1970:00:00:00", "01/01/1970:24:00:00", "1/1/1970:00:00:00", f"{written}0"]
     url = rng.choice(["/"] * 4 + ["/a", "/A", "/b", "/c?d", "/%d", "/～", "/\U0001f600", "/a\t", ""])
-    tokens = ["ip", rng.choice(["-", "", "5"]), "-", rng.choice([written] * 50 + broken), "+0100", "GET", url]
+    tokens = [
+        "ip",
+        rng.choice(["-", "", "5"]),
+        "-",
+        rng.choice([written] * 50 + broken),
+        "+0100",
+        "GET",
+        url,
+    ]
     return " ".join(rng.choice([tokens] * 30 + [tokens[:6], [*tokens, "extra"], ["", *tokens], []]))

@@ -12,7 +12,9 @@ def nearest_sources(memberships, sources):
     """Breadth-first search: ``{member: (source, hops)}``."""
     found = {source: (source, 0) for source in sources}
     for hops in range(1, len(memberships)):
-        entered = sorted((found[member][0], link) for member, link in memberships if member in found)
+        entered = sorted(
+            (found[member][0], link) for member, link in memberships if member in found
+        )
         before = len(found)
         for source, link in entered:
             for member in (member for member, other in memberships if other == link):
@@ -25,7 +27,9 @@ def nearest_sources(memberships, sources):
 def test_groups_follow_long_chains_and_busy_links(spark):
     rng = random.Random(2)
     chain = rng.sample(range(-1000, 1000), 60)
-    memberships = [(member, f"c{place + side}") for place, member in enumerate(chain) for side in (0, 1)]
+    memberships = [
+        (member, f"c{place + side}") for place, member in enumerate(chain) for side in (0, 1)
+    ]
     memberships += [(member, "gateway") for member in range(2000, 2040)] + [(9000, "alone")]
     memberships += [(rng.randrange(3000, 3040), f"r{rng.randrange(40)}") for _ in range(50)]
 
@@ -54,12 +58,17 @@ def test_hops_name_the_smallest_of_the_nearest_sources(spark):
 
 def test_page_rank_is_within_its_tolerance_of_the_exact_solution(spark):
     rng, size = random.Random(6), 40
-    weights = {(rng.randrange(30), rng.choice([0, rng.randrange(36)])): rng.randint(1, 5) for _ in range(150)}
+    weights = {
+        (rng.randrange(30), rng.choice([0, rng.randrange(36)])): rng.randint(1, 5)
+        for _ in range(150)
+    }
     moves = np.zeros((size, size))
     for (source, target), weight in weights.items():
         moves[target, source] = weight
     moves[:, moves.sum(axis=0) == 0] = 1
-    exact = np.linalg.solve(np.eye(size) - 0.85 * moves / moves.sum(axis=0), np.full(size, 0.15 / size))
+    exact = np.linalg.solve(
+        np.eye(size) - 0.85 * moves / moves.sum(axis=0), np.full(size, 0.15 / size)
+    )
 
     edges = [(*edge, weight) for edge, weight in weights.items()]
     scores = page_rank(

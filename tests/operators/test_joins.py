@@ -2,7 +2,8 @@ import random
 
 import pytest
 
-from clicktide.operators.joins import first_per_key, interval_join
+from clicktide.operators.joins import first_per_key, interval_join, splittable
+from clicktide.session import settings
 from tests.support import rows_of
 
 
@@ -17,7 +18,8 @@ def test_interval_join_equals_brute_force(spark, before_s, after_s):
         spark.createDataFrame(left, "key string, left_s bigint"),
         spark.createDataFrame(right, "key string, right_s bigint"),
     )
-    assert rows_of(interval_join(*frames, "key", ("left_s", "right_s"), before_s, after_s)) == sorted(
+    pairs = interval_join(*frames, "key", ("left_s", "right_s"), before_s, after_s)
+    assert rows_of(pairs) == sorted(
         (key, left_s, right_s)
         for key, left_s in left
         for other, right_s in right
@@ -29,3 +31,18 @@ def test_first_per_key_keeps_one_whole_row(spark):
     rows = [("a", 5, 1, "late"), ("a", 4, 3, "second"), ("a", 4, 2, None), (None, 0, 4, "x")]
     frame = spark.createDataFrame(rows, "key string, epoch_s bigint, seq bigint, note string")
     assert rows_of(first_per_key(frame, ["key"])) == [(None, 0, 4, "x"), ("a", 4, 2, None)]
+
+
+def test_spark_splits_a_hot_key_that_is_joined_to_a_splittable_aggregate(spark, capsys):
+    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    as_if_huge = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with settings(spark, as_if_huge):
+        joined = rows.join(splittable(rows.groupBy("key").count()), "key")
+        assert len(joined.collect()) == 60_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out

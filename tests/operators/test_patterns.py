@@ -23,7 +23,10 @@ PATTERNS = {
 def rows():
     rng = random.Random(8)
     kinds = ["a", "a", "a", "b", "b", "c", None]
-    return sorted((rng.choice([1, 1, 1, 2, 3]), rng.randrange(200), seq, rng.choice(kinds)) for seq in range(500))
+    return sorted(
+        (rng.choice([1, 1, 1, 2, 3]), rng.randrange(200), seq, rng.choice(kinds))
+        for seq in range(500)
+    )
 
 
 @pytest.fixture(scope="module")
@@ -62,13 +65,19 @@ def test_matches_and_timeouts_equal_brute_force(sliced, events, rows, name, with
     expected = Counter()
     for place, first in enumerate(rows):
         limit_s = first[1] + (within_s or 10**6)
-        later = [event for event in rows[place + 1 :] if event[0] == first[0] and event[1] < limit_s]
+        later = [
+            event for event in rows[place + 1 :] if event[0] == first[0] and event[1] < limit_s
+        ]
         if first[3] in links[0][0] and (taken := attempt(first, later, links)):
             expected[tuple(event[2] for event in taken), len(taken) == len(links)] += 1
 
     actual = Counter()
     for row in match_pattern(events, ["key"], Pattern(tuple(steps), within_s)).collect():
-        taken = [event for step in steps for event in (row[step.name] if step.times > 1 else [row[step.name]])]
+        taken = [
+            event
+            for step in steps
+            for event in (row[step.name] if step.times > 1 else [row[step.name]])
+        ]
         actual[tuple(event.seq for event in taken if event), row.complete] += 1
     assert actual == expected
 
@@ -76,12 +85,15 @@ def test_matches_and_timeouts_equal_brute_force(sliced, events, rows, name, with
 def test_steps_carry_the_requested_fields(spark):
     events = spark.createDataFrame([(1, 0, 1, "a"), (1, 1, 2, "x"), (1, 9, 3, "y")], SCHEMA)
     pattern = Pattern.begin("start", F.col("kind") == "a").next("then", F.lit(True)).within(5)
-    assert rows_of(match_pattern(events, ["key"], pattern, ["kind"]), "then.kind", "decided_s") == [("x", 1)]
+    matches = match_pattern(events, ["key"], pattern, ["kind"])
+    assert rows_of(matches, "then.kind", "decided_s") == [("x", 1)]
 
 
 def test_malformed_patterns_are_refused(spark):
     start = Pattern.begin("a", F.lit(True))
-    for build in (lambda: start.next("a", F.lit(True)), lambda: start.within(0), lambda: Pattern(())):
+    for build in (
+        lambda: start.next("a", F.lit(True)), lambda: start.within(0), lambda: Pattern(())
+    ):
         with pytest.raises(ValueError):
             build()
 

@@ -15,7 +15,8 @@ SHAPES = [Windows(10, 10), Windows(21, 7), Windows(51, 3), Windows(40, 1)]
 @pytest.fixture(scope="module")
 def rows():
     rng = random.Random(5)
-    return [(int(rng.paretovariate(0.7)), rng.randrange(-150, 150)) for _ in range(1500)] + [(1, 9000)]
+    crowd = [(int(rng.paretovariate(0.7)), rng.randrange(-150, 150)) for _ in range(1500)]
+    return [*crowd, (1, 9000)]
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +42,8 @@ def test_counts_distincts_and_rankings_equal_brute_force(events, rows, windows):
     assert rows_of(distinct_per_window(events, windows, "item")) == sorted(
         (end, len(items)) for end, items in found.items()
     )
-    assert rows_of(rank_spans(count_spans(events, windows, ["item"]), windows, "item", 4)) == sorted(
+    ranked = rank_spans(count_spans(events, windows, ["item"]), windows, "item", 4)
+    assert rows_of(ranked) == sorted(
         (end, rank, *entry)
         for end, items in found.items()
         for rank, entry in enumerate(sorted(items.items(), key=lambda e: (-e[1], e[0]))[:4], 1)
@@ -52,7 +54,7 @@ def test_the_long_tail_is_ruled_out_before_windows_are_expanded(events):
     windows = Windows(40, 1)
     contenders = contending_spans(count_spans(events, windows, ["item"]), windows, "item", 2)
     busy_blocks = contenders.where(F.col("block").between(-100, 100))
-    assert busy_blocks.select("item").distinct().count() < events.select("item").distinct().count() / 5
+    assert len(set(rows_of(busy_blocks, "item"))) < len(set(rows_of(events, "item"))) / 5
 
 
 def test_a_window_function_gets_a_huge_window_in_parts(spark, sliced):

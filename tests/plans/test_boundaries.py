@@ -23,7 +23,9 @@ def login_tables(folder, histories: dict[int, str]) -> str:
 
 
 def test_a_burst_deadline_never_moves_and_includes_its_last_second(spark, tmp_path):
-    tables = login_tables(tmp_path, {1: "F0 F1 F2 F3 F4", 2: "F0 F1 S2", 3: "F0 F1 S3", 4: "F0 S0 F0 F2"})
+    tables = login_tables(
+        tmp_path, {1: "F0 F1 F2 F3 F4", 2: "F0 F1 S2", 3: "F0 F1 S3", 4: "F0 S0 F0 F2"}
+    )
     assert rows_of(logins.login_fail_bursts(spark, tables)) == [
         (1, 0, 2, 3, "login fail in 2 seconds for 3 times."),
         (1, 3, 4, 2, "login fail in 2 seconds for 2 times."),
@@ -36,7 +38,8 @@ def test_pairs_include_their_limit_and_patterns_exclude_it(spark, tmp_path):
     tables = login_tables(tmp_path, {1: "F0 F2 F4", 2: "F0 S1 F2", 3: "F0 F4", 4: "F0 F5"})
     span = ("user_id", "first_fail_s", "last_fail_s")
     assert rows_of(logins.login_fail_pairs(spark, tables), *span) == [(1, 0, 2), (1, 2, 4)]
-    assert rows_of(logins.login_fail_pattern(spark, tables), *span) == [(1, 0, 2), (1, 2, 4), (3, 0, 4)]
+    matches = logins.login_fail_pattern(spark, tables)
+    assert rows_of(matches, *span) == [(1, 0, 2), (1, 2, 4), (3, 0, 4)]
     assert rows_of(logins.login_fail_repeats_strict(spark, tables, times=3), *span) == [(1, 0, 4)]
 
 

@@ -58,7 +58,9 @@ def test_rolled_up_visitors_are_within_five_percent(spark, tables):
             GROUP BY category_id, ROLLUP (utc_day)""",
         2,
     )
-    assert_close_visitor_counts(keyed(rows_of(traffic.visitor_summary_rollup(spark, tables)), 2), truth)
+    assert_close_visitor_counts(
+        keyed(rows_of(traffic.visitor_summary_rollup(spark, tables)), 2), truth
+    )
 
 
 def test_streamed_visitor_estimates_are_within_five_percent(spark, tables):
@@ -68,7 +70,9 @@ def test_streamed_visitor_estimates_are_within_five_percent(spark, tables):
             WHERE user_id IS NOT NULL GROUP BY window_end""",
         1,
     )
-    assert_close_visitor_counts(keyed(rows_of(replay_unique_visitors_approx(spark, tables)), 1), truth)
+    assert_close_visitor_counts(
+        keyed(rows_of(replay_unique_visitors_approx(spark, tables)), 1), truth
+    )
 
 
 def test_no_returning_visitor_is_missed_and_few_new_ones_are_mistaken(spark, tables):
@@ -79,7 +83,9 @@ def test_no_returning_visitor_is_missed_and_few_new_ones_are_mistaken(spark, tab
         2,
     )
     found = keyed(rows_of(traffic.returning_visitors_approx(spark, tables)), 2)
-    assert {key: views for key, (views, _) in found.items()} == {key: views for key, (views, _) in truth.items()}
+    assert {key: views for key, (views, _) in found.items()} == {
+        key: views for key, (views, _) in truth.items()
+    }
     assert all(found[key][1] for key, (_, returning) in truth.items() if returning)
     days = sorted({day for day, _ in truth})
     for day in days:
@@ -95,5 +101,7 @@ def test_delay_quantiles_are_real_delays_of_nearly_the_right_rank(spark, tables)
     assert [row[:2] for row in found] == sorted((end, len(hour)) for end, hour in delays.items())
     for end, size, *quantiles in found:
         for share, quantile in zip(orders.DELAY_QUANTILES.values(), quantiles):
-            places = [place for place, delay in enumerate(sorted(delays[end]), 1) if delay == quantile]
+            places = [
+                place for place, delay in enumerate(sorted(delays[end]), 1) if delay == quantile
+            ]
             assert min(abs(place - share * size) for place in places) <= 0.005 * size + 1

@@ -42,7 +42,9 @@ def test_a_strict_load_fails_before_it_writes(spark, tmp_path):
 
 
 def test_a_loaded_table_keeps_line_order_for_the_detectors(spark, tmp_path):
-    lines = ["1,a,fail,5", "1,a,success,5", "1,a,fail,5", "2,a,success,5", "2,a,fail,5", "2,a,fail,5"]
+    lines = [
+        "1,a,fail,5", "1,a,success,5", "1,a,fail,5", "2,a,success,5", "2,a,fail,5", "2,a,fail,5"
+    ]
     tables = str(tmp_path / "out")
     loading.load_feed(spark, "login", text_folder(tmp_path / "in", lines), tables, strict=True)
     assert rows_of(logins.login_fail_pairs(spark, tables), "user_id") == [(2,)]
@@ -53,7 +55,9 @@ def test_log_times_are_read_in_the_given_zone(spark, tmp_path):
     bad = ["", "a  - - 01/01/1970:08:00:00 +0000 GET /x", "a - - 01/01/1970:08:00:00 +0000 GET "]
     source, output = text_folder(tmp_path / "in", good + bad), str(tmp_path / "out")
     loaded = loading.load_access_log(spark, source, output, zone="Asia/Shanghai")
-    assert rows_of(loaded.drop("seq")) == [("a", "-", 3600, "GET", "/x"), ("b", None, 5, "GET", "/é")]
+    assert rows_of(loaded.drop("seq")) == [
+        ("a", "-", 3600, "GET", "/x"), ("b", None, 5, "GET", "/é")
+    ]
     assert quarantined(spark, output, "access_log") == sorted(bad)
 
     loading.store_access_log(spark, source, output)
@@ -73,9 +77,13 @@ def test_leaderboards_from_files(spark, tmp_path):
 
 
 def test_reconciliation_from_files_has_a_folder_for_every_status(spark, tmp_path):
-    orders = text_folder(tmp_path / "orders", ["2,pay,a,10", "1,pay,a,10", "3,pay,b,10", "4,create,,1", "x"])
+    orders = text_folder(
+        tmp_path / "orders", ["2,pay,a,10", "1,pay,a,10", "3,pay,b,10", "4,create,,1", "x"]
+    )
     receipts = text_folder(tmp_path / "receipts", ["a,card,15", "a,,15"])
     result = payments.reconcile_from_files(spark, orders, receipts, str(tmp_path / "out"))
-    assert rows_of(result) == [("a", "matched", 1, 10, None, 15), ("b", "unmatched_pay", 3, 10, None, None)]
+    assert rows_of(result) == [
+        ("a", "matched", 1, 10, None, 15), ("b", "unmatched_pay", 3, 10, None, None)
+    ]
     assert len(list((tmp_path / "out" / "reconciled").glob("status=*"))) == 3
     assert quarantined(spark, tmp_path / "out", "order") == ["x"]

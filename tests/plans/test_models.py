@@ -16,13 +16,16 @@ DAY = 86_400
 
 def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    wins = scores.rank()[outcomes].sum() - positives * (positives + 1) / 2
+    return wins / (positives * negatives)
 
 
 def test_propensity_ranks_buyers_better_than_their_past_purchases(spark):
     users = models.purchase_propensity(spark, sample_tables("sf0.01")).toPandas()
     assert users.score.between(0, 1).all()
-    assert area_under_curve(users.score, users.bought) > area_under_curve(users.past_buys, users.bought)
+    assert area_under_curve(users.score, users.bought) > area_under_curve(
+        users.past_buys, users.bought
+    )
 
 
 @pytest.mark.parametrize("history_days", [1, 3])
@@ -30,12 +33,19 @@ def test_propensity_does_not_look_at_the_test_day(spark, tmp_path, history_days)
     rng = random.Random(1)
     behaviors = ["pv", "pv", "pv", "cart", "buy", None]
     history = [
-        (rng.choice([None, *range(40)]), 1, 1, rng.choice(behaviors), rng.randrange(-history_days * DAY, 0))
+        (
+            rng.choice([None, *range(40)]),
+            1,
+            1,
+            rng.choice(behaviors),
+            rng.randrange(-history_days * DAY, 0),
+        )
         for _ in range(400)
     ]
     results = {}
     for behavior in ("buy", "pv"):
-        rows = history + [(user, 1, 1, behavior, 5) for user in (1, 2, 99)] + [(3, 1, 1, "buy", None)]
+        rows = history + [(user, 1, 1, behavior, 5) for user in (1, 2, 99)]
+        rows.append((3, 1, 1, "buy", None))
         tables = write_table(tmp_path / behavior, BEHAVIOR_EVENTS, rows)
         results[behavior] = rows_of(models.purchase_propensity(spark, tables))
     assert [user for user, _, bought, _ in results["buy"] if bought] == [1, 2]
@@ -43,7 +53,8 @@ def test_propensity_does_not_look_at_the_test_day(spark, tmp_path, history_days)
 
 
 def test_segments_are_tighter_than_quartiles_of_views(spark):
-    users = models.user_segments(spark, sample_tables("sf0.01")).toPandas().sort_values(["views", "user_id"])
+    users = models.user_segments(spark, sample_tables("sf0.01")).toPandas()
+    users = users.sort_values(["views", "user_id"])
     points = np.log1p(users[["views", "carts", "favs", "buys"]])
 
     def cost(groups) -> float:
@@ -62,12 +73,16 @@ def test_fewer_kinds_of_user_than_segments(spark, tmp_path):
 def test_the_forecast_beats_the_day_before(spark):
     hours = models.category_view_forecast(spark, sample_tables("sf0.01")).toPandas()
     assert (hours.forecast >= 0).all()
-    assert (hours.forecast - hours.actual).abs().sum() < (hours.day_before - hours.actual).abs().sum()
+    error = hours[["forecast", "day_before"]].sub(hours.actual, axis=0).abs().sum()
+    assert error.forecast < error.day_before
 
 
 def test_the_forecast_covers_every_hour_of_known_categories_only(spark, tmp_path):
-    rows = [(1, 1, 5, "pv", day * DAY + 3600) for day in (0, 0, 1, 1, 3)] + [(1, 1, 6, "pv", 3 * DAY)]
-    hours = rows_of(models.category_view_forecast(spark, write_table(tmp_path, BEHAVIOR_EVENTS, rows)))
+    rows = [(1, 1, 5, "pv", day * DAY + 3600) for day in (0, 0, 1, 1, 3)]
+    rows.append((1, 1, 6, "pv", 3 * DAY))
+    hours = rows_of(
+        models.category_view_forecast(spark, write_table(tmp_path, BEHAVIOR_EVENTS, rows))
+    )
     assert [row[:2] for row in hours] == [(5, 3 * DAY + 3600 * hour) for hour in range(1, 25)]
     assert [row for row in hours if any(row[2:])] == [(5, 3 * DAY + 7200, 1, 0, 2.0)]
 
@@ -76,8 +91,10 @@ def test_recommendations_hit_more_often_than_the_hot_list(spark):
     tables = sample_tables("sf0.01")
     views = duckdb_result(
         tables,
-        """SELECT DISTINCT user_id, item_id, epoch_s // 86400 = max(epoch_s // 86400) OVER () AS held
-           FROM behavior_events WHERE behavior = 'pv' AND user_id + item_id + epoch_s IS NOT NULL""",
+        """SELECT DISTINCT user_id, item_id,
+                  epoch_s // 86400 = max(epoch_s // 86400) OVER () AS held
+           FROM behavior_events
+           WHERE behavior = 'pv' AND user_id + item_id + epoch_s IS NOT NULL""",
     ).to_pylist()
     history, held_out = (
         {(view["user_id"], view["item_id"]) for view in views if view["held"] == held}
@@ -90,7 +107,9 @@ def test_recommendations_hit_more_often_than_the_hot_list(spark):
         for user in {user for user, _ in history}
         for pair in [(user, item) for item in hot_list if (user, item) not in history][:10]
     }
-    suggested = set(rows_of(recommendations.item_recommendations(spark, tables), "user_id", "item_id"))
+    suggested = set(
+        rows_of(recommendations.item_recommendations(spark, tables), "user_id", "item_id")
+    )
     assert len(suggested) == len(baseline)
     assert not suggested & history
     assert len(suggested & held_out) > len(baseline & held_out)
@@ -128,7 +147,8 @@ def test_bots_under_the_cap_are_suspects_and_keen_people_are_not(spark, tmp_path
         for user in range(100, 500)
         for _ in range(1 + int(rng.expovariate(0.6)))
     ]
-    rows += [(9, ad % 5, "home", None, ad * 5000) for ad in range(10)] + [(None, 1, "home", None, 0)]
+    rows += [(9, ad % 5, "home", None, ad * 5000) for ad in range(10)]
+    rows += [(None, 1, "home", None, 0)]
     rows += [(1, 1, "home", None, click * 600) for click in range(95)]
     rows += [(2, click % 3, "home", None, click) for click in range(20)]
     rows += [(3, click % 3, f"province {click}", None, click * 600) for click in range(12)]
@@ -143,10 +163,14 @@ def test_proximity_starts_from_fraudsters_with_or_without_logins(spark, tmp_path
     write_table(tmp_path, AD_CLICKS, [(user, 1, None, None, 0) for user in (5, 5, 9, 9, 2)])
     addresses = [(5, "a"), (2, "a"), (2, "b"), (3, "b"), (5, ""), (4, ""), (None, "a")]
     tables = write_table(tmp_path, LOGIN_EVENTS, [(*login, None, None) for login in addresses])
-    assert rows_of(risk.blacklist_proximity(spark, tables, cap=1)) == [(2, 1, 5), (3, 2, 5), (5, 0, 5), (9, 0, 9)]
+    assert rows_of(risk.blacklist_proximity(spark, tables, cap=1)) == [
+        (2, 1, 5), (3, 2, 5), (5, 0, 5), (9, 0, 9)
+    ]
 
 
 def test_navigation_rank_counts_only_moves_within_a_visit(spark, tmp_path):
     rows = [(1, item, None, "pv", time) for item, time in [(1, 0), (1, 1), (2, 1801), (3, 3602)]]
-    scores = dict(rows_of(journeys.item_navigation_rank(spark, write_table(tmp_path, BEHAVIOR_EVENTS, rows))))
+    scores = dict(
+        rows_of(journeys.item_navigation_rank(spark, write_table(tmp_path, BEHAVIOR_EVENTS, rows)))
+    )
     assert scores == pytest.approx({1: 1 / 3.85, 2: 1.85 / 3.85, 3: 1 / 3.85}, rel=0.001)

@@ -11,7 +11,9 @@ def test_numbers_follow_file_names_and_lines_across_splits(spark, tmp_path):
     }
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4096, "spark.sql.files.openCostInBytes": 1}):
+    with settings(
+        spark, {"spark.sql.files.maxPartitionBytes": 4096, "spark.sql.files.openCostInBytes": 1}
+    ):
         numbers, lines = zip(*rows_of(read_numbered_lines(spark, str(tmp_path))))
     assert list(lines) == [line for name in sorted(files) for line in files[name]]
     assert len(set(numbers)) == len(numbers)

@@ -61,7 +61,9 @@ def largest_lag_s(rows, column: str) -> int:
 
 
 @pytest.mark.parametrize("job", SQL_NAMES, ids=lambda job: job.__name__)
-def test_cuts_and_restarts_do_not_change_the_result(spark, awkward_tables, tmp_path, monkeypatch, job):
+def test_cuts_and_restarts_do_not_change_the_result(
+    spark, awkward_tables, tmp_path, monkeypatch, job
+):
     def replay_as_it_arrived(spark, tables, declare, *inputs, order="epoch_s", **parameters):
         history = [pq.read_table(table.path(tables)).sort_by("seq") for table in inputs]
         if order != "seq" and "delay_s" in inspect.signature(declare).parameters:

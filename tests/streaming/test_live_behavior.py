@@ -52,6 +52,20 @@ def test_visitor_counts_are_published_before_the_hour_closes(spark, tmp_path):
     assert rig.written(traffic.VISITORS) == [(3600, 3)]
 
 
+def test_visitor_estimates_count_a_returning_user_once(spark, tmp_path):
+    rig = Rig(spark, tmp_path, traffic.unique_visitors_approx, BEHAVIOR_EVENTS)
+    rig.feed([view(5, user) for user in range(30)])
+    assert rig.written(traffic.VISITOR_ESTIMATES) == [(3600, 30, 30)]
+    rig.feed([view(6, user) for user in range(20, 40)])
+    assert rig.written(traffic.VISITOR_ESTIMATES) == [(3600, 50, 40)]
+
+
+def test_rankings_keep_coming_through_a_silence(spark, tmp_path):
+    rig = Rig(spark, tmp_path, trending.hot_items, BEHAVIOR_EVENTS, delay_s=0)
+    rig.feed([view(5, item=7), view(900, item=8)])
+    assert rig.written(trending.RANKINGS) == [(end, 1, 7, 1) for end in (300, 600, 900)]
+
+
 def test_every_retraction_removes_a_row_inserted_earlier(spark, tmp_path):
     rig = Rig(spark, tmp_path, trending.hot_items_changelog, BEHAVIOR_EVENTS, window_s=300, top=1)
     rig.feed([view(1, item=1), view(2, item=2)])
@@ -76,12 +90,19 @@ def test_a_burst_is_reported_although_its_user_sends_nothing_more(spark, tmp_pat
     rig.feed([(1, "ip", "fail", 101), (1, "ip", "fail", 100), (2, "ip", "success", 107)])
     assert rig.written(logins.BURST_ALERTS) == []
     rig.feed([(2, "ip", "success", 108)])
-    assert rig.written(logins.BURST_ALERTS, "user_id", "first_fail_s", "last_fail_s") == [(1, 100, 101)]
+    assert [alert[:4] for alert in rig.written(logins.BURST_ALERTS)] == [(1, 100, 101, 2)]
 
 
 def test_a_silent_order_times_out_and_a_paid_one_is_reported_at_once(spark, tmp_path):
     rig = Rig(spark, tmp_path, orders.order_timeout, ORDER_EVENTS, delay_s=0)
-    rig.feed([(1, "create", "", 100), (2, "create", "", 100), (2, "pay", "t", 110), (3, "create", "", 111)])
+    rig.feed(
+        [
+            (1, "create", "", 100),
+            (2, "create", "", 100),
+            (2, "pay", "t", 110),
+            (3, "create", "", 111),
+        ]
+    )
     assert rig.written(orders.PAID_CREATIONS, "order_id") == [(2,)]
     assert rig.written(orders.TIMED_OUT_CREATIONS) == []
     rig.feed([(4, "create", "", 1000)])
@@ -125,7 +146,9 @@ def test_reconciliation_waits_for_the_slower_stream(spark, tmp_path):
         tables = payments.RECONCILED.values()
         return [row for table in tables for row in rig.written(table, "tx_id", "status")]
 
-    rig.feed([(1, "pay", "a", 100), (2, "pay", "b", 100), (3, "pay", "z", 900)], [("c", "card", 50)])
+    rig.feed(
+        [(1, "pay", "a", 100), (2, "pay", "b", 100), (3, "pay", "z", 900)], [("c", "card", 50)]
+    )
     assert reported() == []
     # After a restart Spark knows a stream's own watermark only once that stream sends again.
     rig.feed([(4, "pay", "z", 901)], [("a", "card", 98), ("y", "card", 106)])

@@ -32,7 +32,8 @@ def test_a_replayed_batch_repeats_no_alert(spark, tmp_path, monkeypatch):
     rig.land([(1, "ip", "fail", 101), (1, "ip", "fail", 200)])
     crash_after_writing(rig, monkeypatch)
     rig.land([(1, "ip", "fail", 201), (1, "ip", "fail", 195)]).job().finish()
-    assert rig.written(logins.PAIR_ALERTS, "first_fail_s", "last_fail_s") == [(100, 101), (200, 201)]
+    alerts = rig.written(logins.PAIR_ALERTS, "first_fail_s", "last_fail_s")
+    assert alerts == [(100, 101), (200, 201)]
     assert rig.written(logins.LATE_LOGINS, "epoch_s") == [(195,)]
 
 
@@ -56,7 +57,10 @@ def test_the_end_of_input_does_not_overtake_waiting_files(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "job, sql_name",
-    [(payments.replay_match_payments, "match_payments"), (traffic.replay_page_views_on_time, "page_views_on_time")],
+    [
+        (payments.replay_match_payments, "match_payments"),
+        (traffic.replay_page_views_on_time, "page_views_on_time"),
+    ],
     ids=["cut_by_time", "cut_by_arrival"],
 )
 def test_long_history_is_replayed_in_several_loads(spark, awkward_tables, job, sql_name):

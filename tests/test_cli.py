@@ -49,5 +49,5 @@ def test_a_streaming_job_without_an_output_prints(spark, tmp_path, capsys):
     (tmp_path / "in" / "views.csv").write_text("1,424242,1,pv,10\n")
     with settings(spark, SMALL_STATE):
         folders = {"source": tmp_path / "in", "checkpoint": tmp_path / "checkpoint"}
-        run("stream", "hot_items", format="text", until="finished", **folders)
-    assert capsys.readouterr().out.count("424242") == 12
+        run("stream", "hot_items", "--as-text", format="text", until="finished", **folders)
+    assert capsys.readouterr().out.count("NO:1:商品ID：424242点击次数：1") == 12

@@ -14,7 +14,9 @@ def evaluate(spark, cases: dict, sql_type: str, function) -> dict:
 
 def test_integers_are_a_sign_and_ascii_digits_that_fit(spark):
     cases = {"+007": 7, "-9223372036854775808": -(2**63), "0" * 30 + "1": 1}
-    cases |= dict.fromkeys(["", "-", " 1", "1\n", "1.0", "1e3", "１", "1L", "9223372036854775808", None])
+    cases |= dict.fromkeys(
+        ["", "-", " 1", "1\n", "1.0", "1e3", "１", "1L", "9223372036854775808", None]
+    )
     assert evaluate(spark, cases, "string", parse_integer) == cases
 
 
@@ -24,16 +26,29 @@ def test_only_characters_up_to_the_space_are_stripped(spark):
 
 
 def test_log_times_must_be_real_and_written_exactly(spark):
-    cases = {"29/02/2024:16:46:49": 1709225209, "31/12/1969:23:59:59": -1, "10/03/2024:02:30:00": 1710037800}
+    cases = {
+        "29/02/2024:16:46:49": 1709225209,
+        "31/12/1969:23:59:59": -1,
+        "10/03/2024:02:30:00": 1710037800,
+    }
     cases |= dict.fromkeys(
-        ["29/02/2023:00:00:00", "01/01/2024:24:00:00", "01/01/2024:23:59:60", "1/01/2024:00:00:00", "", None]
+        [
+            "29/02/2023:00:00:00",
+            "01/01/2024:24:00:00",
+            "01/01/2024:23:59:60",
+            "1/01/2024:00:00:00",
+            "",
+            None,
+        ]
     )
     assert evaluate(spark, cases, "string", parse_log_time) == cases
 
 
 def test_json_integers_must_be_plain_and_in_a_well_formed_object(spark):
     cases = {'{"k": -3}': -3, '{"a": {"k": 1}, "k": 2}': 2}
-    cases |= dict.fromkeys(['{"k": "1"}', '{"k": 1.0}', '{"k": 1} x', '{"k": 1},{"k": 1}', "[]", None])
+    cases |= dict.fromkeys(
+        ['{"k": "1"}', '{"k": 1.0}', '{"k": 1} x', '{"k": 1},{"k": 1}', "[]", None]
+    )
     assert evaluate(spark, cases, "string", lambda value: json_integer(value, "k")) == cases
 
 
@@ -49,7 +64,9 @@ def test_calendar_functions_use_utc_and_round_down(spark):
 @pytest.mark.parametrize("bits", [1 << 29, 1000, 1 << 52])
 def test_bitmap_offsets_equal_the_character_by_character_hash(spark, bits):
     cases = {
-        value: reduce(lambda so_far, character: (so_far * 61 + ord(character)) % bits, str(value), 0)
+        value: reduce(
+            lambda so_far, character: (so_far * 61 + ord(character)) % bits, str(value), 0
+        )
         for value in (0, 9, 10, -1, 5988218901220, 2**63 - 1, -(2**63))
     }
     assert evaluate(spark, cases, "bigint", lambda value: bitmap_offset(value, bits)) == cases
