@@ -126,14 +126,14 @@ def _centres(points: DataFrame, k: int) -> list:
 
 
 def category_view_forecast(
-    spark: SparkSession, tables: str, *, half_life_days: float = 7.0
+    spark: SparkSession, tables: str, *, half_life_days: float = 7.0, prior_views: float = 30.0
 ) -> DataFrame:
     """Forecast the test day's hourly page views per category from the days before.
 
-    One category's hours are too noisy to learn a daily rhythm from, so the expected views are the
-    shop's views in that hour of the day times the category's share of all views, both weighted
-    toward recent days. The forecast is the median of a Poisson count with that mean, which is the
-    value with the least absolute error.
+    A small category's hours are too noisy to learn from, so every category starts from the daily
+    rhythm of the whole shop. Its own history in an hour takes over as it grows beyond prior_views.
+    Recent days weigh more. The forecast is the median of a Poisson count with the resulting mean,
+    which is the value with the least absolute error.
     """
     hourly = materialize(
         read_views(spark, tables, "category_id")
@@ -149,29 +149,29 @@ def category_view_forecast(
     day_weights = sum(0.5 ** ((newest - day) / half_life_days) for day in history_days)
 
     day, views = F.col("day"), F.col("views")
-    weighted = F.sum(views * F.pow(0.5, (newest - day) / half_life_days))
+    weighted = F.sum(F.when(day < test_day, views * F.pow(0.5, (newest - day) / half_life_days)))
     history = hourly.where(day < test_day)
     by_hour = dict(history.groupBy("hour").agg(weighted).collect())
     rhythm = [by_hour.get(hour, 0.0) / (sum(by_hour.values()) or 1.0) for hour in range(24)]
-    expected = (
+    every_hour = (
         history.groupBy("category_id")
-        .agg((weighted / day_weights).alias("per_day"))
+        .agg(weighted.alias("all_hours"))
         .select("*", F.posexplode(F.lit(rhythm)).alias("hour", "part_of_day"))
     )
-    observed = (
-        hourly.where(day >= test_day - 1)
-        .groupBy("category_id", "hour")
-        .agg(
-            F.sum(F.when(day == test_day, views)).alias("actual"),
-            F.sum(F.when(day < test_day, views)).alias("day_before"),
-        )
+    observed = hourly.groupBy("category_id", "hour").agg(
+        weighted.alias("this_hour"),
+        F.sum(F.when(day == test_day, views)).alias("actual"),
+        F.sum(F.when(day == test_day - 1, views)).alias("day_before"),
     )
-    return expected.join(observed, ["category_id", "hour"], "left").select(
+    by_rhythm = F.col("all_hours") * F.col("part_of_day")
+    own_factor = (or_zero("this_hour") + prior_views) / (by_rhythm + prior_views)
+    mean = by_rhythm * own_factor / day_weights
+    return every_hour.join(observed, ["category_id", "hour"], "left").select(
         "category_id",
         (test_day * DAY + (F.col("hour").cast("bigint") + 1) * HOUR).alias("window_end"),
         or_zero("actual").alias("actual"),
         or_zero("day_before").alias("day_before"),
-        F.floor(F.col("per_day") * F.col("part_of_day") + 1 / 3).cast("double").alias("forecast"),
+        F.floor(mean + 1 / 3).cast("double").alias("forecast"),
     )
 
 

@@ -70,11 +70,12 @@ def test_fewer_kinds_of_user_than_segments(spark, tmp_path):
     assert rows_of(segments) == [(1, 1, 0, 0, 0, 1), (2, 1, 0, 0, 0, 1), (3, 0, 0, 0, 0, 0)]
 
 
-def test_the_forecast_beats_the_day_before(spark):
-    hours = models.category_view_forecast(spark, sample_tables("sf0.01")).toPandas()
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_the_forecast_clearly_beats_the_day_before(spark, scale):
+    hours = models.category_view_forecast(spark, sample_tables(scale)).toPandas()
     assert (hours.forecast >= 0).all()
     error = hours[["forecast", "day_before"]].sub(hours.actual, axis=0).abs().sum()
-    assert error.forecast < error.day_before
+    assert error.forecast < 0.9 * error.day_before
 
 
 def test_the_forecast_covers_every_hour_of_known_categories_only(spark, tmp_path):
