@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clicktide.operators.joins import splittable
-from clicktide.session import materialize, scratch_folder, temporary_folder
+from clicktide.session import cached, materialize, scratch_folder, temporary_folder
 
 STEPS_PER_PASS = 3
 # Up to this many nodes their scores are broadcast, and the edges never move.
@@ -104,38 +104,45 @@ def page_rank(
 
     ``nodes`` lists every ``node`` once and ``edges`` has ``source, target, weight``. A node
     without outgoing edges spreads its score evenly. The scores are then proportional to the
-    solution of ``y = base + damping * inflow(y)`` for any constant ``base``, and once no ``y``
-    moves by more than ``e * base`` in a step, each is within a factor ``1 +- e`` of that solution.
+    solution of ``y = 1 + damping * inflow(y)``, and once no ``y`` moves by more than ``e`` in a
+    step, each is within a factor ``1 +- e`` of that solution.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     with temporary_folder(nodes.sparkSession) as folder:
-        flows = _flows(nodes, materialize(edges, f"{folder}/edges"), damping)
-        flows = materialize(flows.hint("rebalance", "target"), f"{folder}/flows")
-        scores = flows.where("stays").select(
-            F.col("source").alias("node"), F.lit(1.0).alias("score")
-        )
+        edges = materialize(edges, f"{folder}/edges")
+        flows = materialize(_flows(nodes, edges, damping), f"{folder}/flows")
         size, passed_on = flows.agg(F.count_if("stays"), F.sum("share")).first()
+        start = F.lit(size / (size - passed_on) if size else 0.0).alias("score")
+        scores = flows.where("stays").select(F.col("source").alias("node"), start)
         if size == 0:
             return materialize(scores)
-        base = 1 - passed_on / size
-        strategy = "broadcast" if size <= MAX_BROADCAST_NODES else "shuffle_hash"
-        for number in count():
-            for _ in range(STEPS_PER_PASS):
-                scores = _spread(scores.hint(strategy), flows, base)
-            seen = Observation()
-            watched = scores.observe(
-                seen,
-                F.sum("score").alias("total"),
-                F.sum("before").alias("total_before"),
-                F.max(F.abs(F.col("score") - F.col("before"))).alias("moved"),
-            )
-            scores = materialize(watched.select("node", "score"), f"{folder}/{number}")
-            stats = seen.get
-            if stats["moved"] <= base * tolerance / (2 + tolerance):
-                return materialize(scores.withColumn("score", F.col("score") / stats["total"]))
-            # The base that holds the total steady, which removes the slowest part of the error.
-            base -= (stats["total"] - stats["total_before"]) / size
+        if size > MAX_BROADCAST_NODES:
+            return _converge(scores, flows, "shuffle_hash", size, tolerance, folder)
+        with cached(flows.repartition("target")) as by_target:
+            return _converge(scores, by_target, "broadcast", size, tolerance, folder)
+
+
+def _converge(
+    scores: DataFrame, flows: DataFrame, join_hint: str, size: int, tolerance: float, folder: str
+) -> DataFrame:
+    score = F.col("score")
+    for number in count():
+        for _ in range(STEPS_PER_PASS):
+            scores = _spread(scores.hint(join_hint), flows)
+        last_step, change = Observation(), score - F.col("before")
+        watched = scores.observe(
+            last_step,
+            F.sum(score).alias("total"),
+            F.sum(change).alias("growth"),
+            F.max(F.abs(change)).alias("largest_change"),
+        )
+        scores = materialize(watched.select("node", "score"), f"{folder}/{number}")
+        seen = last_step.get
+        if seen["largest_change"] <= tolerance / (2 + tolerance):
+            return materialize(scores.withColumn("score", score / seen["total"]))
+        # The scale at which the total would hold steady. It removes the slowest part of the error.
+        scores = scores.withColumn("score", score * (size / (size - seen["growth"])))
 
 
 def _flows(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
@@ -150,9 +157,9 @@ def _flows(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     return shares.union(nodes.select("node", "node", F.lit(0.0), F.lit(True)))
 
 
-def _spread(scores: DataFrame, flows: DataFrame, base: float) -> DataFrame:
+def _spread(scores: DataFrame, flows: DataFrame) -> DataFrame:
     sent = flows.join(scores.select(F.col("node").alias("source"), "score"), "source")
     return sent.groupBy(F.col("target").alias("node")).agg(
-        (base + F.sum(F.col("score") * F.col("share"))).alias("score"),
+        (1 + F.sum(F.col("score") * F.col("share"))).alias("score"),
         F.max(F.when(F.col("stays"), F.col("score"))).alias("before"),
     )

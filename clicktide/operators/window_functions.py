@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from clicktide.operators.timeline import split_heavy_keys
 from clicktide.operators.windows import Windows, count_per_window
-from clicktide.session import materialize
+from clicktide.session import materialize, shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -47,8 +47,10 @@ def apply_per_window(
         group = {name: part[name][0].as_py() for name in groups}
         return pa.Table.from_pylist([{**group, **summarize(part.select(visible))}], arrow_schema)
 
+    # The partition count is fixed, as Spark would size tasks by bytes and not by calls to Python.
     return (
-        parts.groupBy(*groups, "_part")
+        parts.repartition(shuffle_partitions(events.sparkSession), *groups, "_part")
+        .groupBy(*groups, "_part")
         .applyInArrow(summarize_part, schema)
         .groupBy(*groups)
         .agg(*(value.alias(name) for name, value in function.outputs.items()))

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.session import cached
+from clicktide.session import cached, shuffle_partitions
 from clicktide.sources import folders
 
 
@@ -32,7 +32,8 @@ def replace_by_tag(rows: DataFrame, path: str, tag: str, values: Iterable[str])
 
 def replace_partitions(rows: DataFrame, path: str, partition: str) -> None:
     """Replace the partitions that ``rows`` fall in, and leave all others as they are."""
-    writer = rows.hint("rebalance", partition).write.option("partitionOverwriteMode", "dynamic")
+    one_file_each = rows.repartition(shuffle_partitions(rows.sparkSession), partition)
+    writer = one_file_each.write.option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").partitionBy(partition).parquet(path)
     folders.make_folder(rows.sparkSession, path)
 

@@ -4,14 +4,15 @@ Groups are keyed by integer window ends, exactly as in the batch operators. A ti
 beside the key tells Spark when the group is complete.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from clicktide.functions.columns import ColumnLike, as_column
-from clicktide.functions.times import CALENDAR_LIMIT_S, period_end
-from clicktide.operators.windows import Windows
+from clicktide.functions.times import CALENDAR_LIMIT_S, floor_to, period_end
+from clicktide.operators.windows import WINDOWS_PER_BLOCK, Windows
 
 # The watermarked column: the instant at which a row's second, or its window, is over.
 DUE = "due"
@@ -19,6 +20,9 @@ DUE = "due"
 # Clock readings before the first event and after the last, with room left for arithmetic.
 BEGINNING_S, END_S = -(2**62), 2**62
 
+# Up to this many windows per row, a further aggregate would cost more than it saves.
+ONE_STEP_OVERLAP = 100
+
 
 def as_instant(seconds: ColumnLike) -> Column:
     """Epoch seconds as a timestamp, moved into the range that a watermark can cross.
@@ -52,12 +56,25 @@ def group_by_period(events: DataFrame, length_s: int, keys: Sequence[str] = ())
 def count_per_window(events: DataFrame, windows: Windows, keys: Sequence[str] = ()) -> DataFrame:
     """Rows per window and key, for append mode: ``window_end, keys, cnt``.
 
-    Events are counted once per slide. Only the finished count of a slide is copied to the windows
-    that hold it, so the overlap of the windows does not multiply the work per event.
+    Events are counted once per slide, so the overlap of the windows does not multiply the work
+    per event. Finished slides are then added up into windows; at a high overlap in two steps, for
+    example 24 slides into two minutes and 30 of those into an hour, instead of 720 at once.
     """
     counts = group_by_period(events, windows.slide_s, keys).agg(F.count("*").alias("cnt"))
-    if windows.overlap > 1:
-        last_end = F.col("window_end") + (windows.size_s - windows.slide_s)
-        spread = counts.select(DUE, windows.each_end("window_end", last_end), *keys, "cnt")
+    part_s, block_s = windows.slide_s, WINDOWS_PER_BLOCK * windows.size_s
+    for parts in _widening_steps(windows.overlap):
+        wider = Windows(parts * part_s, part_s)
+        last_end = F.col("window_end") + (wider.size_s - part_s)
+        # Neighbours in time feed the same windows. Together, they add up before the next shuffle.
+        neighbours = counts.repartition(*keys, floor_to("window_end", block_s))
+        spread = neighbours.select(DUE, wider.each_end("window_end", last_end), *keys, "cnt")
         counts = group_by_window(spread, keys).agg(F.sum("cnt").alias("cnt"))
+        part_s = wider.size_s
     return counts.drop(DUE)
+
+
+def _widening_steps(overlap: int) -> list[int]:
+    """Factors above 1 whose product is ``overlap``: two close ones if it is large."""
+    limit = math.isqrt(overlap) if overlap > ONE_STEP_OVERLAP else 1
+    first = max(factor for factor in range(1, limit + 1) if overlap % factor == 0)
+    return [factor for factor in (first, overlap // first) if factor > 1]

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from clicktide.operators.graphs import connected_groups, hops_from, page_rank
 from tests.support import rows_of
@@ -56,7 +57,9 @@ def test_hops_name_the_smallest_of_the_nearest_sources(spark):
     assert rows_of(reached) == sorted((member, *nearest) for member, nearest in expected.items())
 
 
-def test_page_rank_is_within_its_tolerance_of_the_exact_solution(spark):
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_page_rank_is_within_tolerance_of_the_exact_solution(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("clicktide.operators.graphs.MAX_BROADCAST_NODES", broadcast_limit)
     rng, size = random.Random(6), 40
     weights = {
         (rng.randrange(30), rng.choice([0, rng.randrange(36)])): rng.randint(1, 5)
