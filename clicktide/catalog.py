@@ -127,3 +127,33 @@ STREAM_JOBS = (
     live_journeys.custom_pattern,
     live_loading.feed_ingest,
 )
+
+REPLAYS = (
+    live_trending.replay_hot_items,
+    live_trending.replay_hot_items_changelog,
+    live_traffic.replay_page_views,
+    live_traffic.replay_page_views_on_time,
+    live_traffic.replay_unique_visitors,
+    live_traffic.replay_unique_visitors_bitmap,
+    live_traffic.replay_unique_visitors_approx,
+    live_urls.replay_hot_urls,
+    live_urls.replay_hot_urls_revision_feed,
+    live_marketing.replay_marketing_total,
+    live_marketing.replay_marketing_by_channel,
+    live_marketing.replay_marketing_dedup,
+    live_ads.replay_ad_blacklist,
+    live_ads.replay_ad_clicks_by_province,
+    live_logins.replay_login_fail_bursts,
+    live_logins.replay_login_fail_pairs,
+    live_logins.replay_login_fail_pattern,
+    live_logins.replay_login_fail_repeats,
+    live_logins.replay_login_attack_sources,
+    live_orders.replay_order_timeout,
+    live_orders.replay_order_status,
+    live_payments.replay_match_payments,
+    live_payments.replay_reconcile_payments,
+    live_journeys.replay_user_sessions,
+    live_journeys.replay_cart_abandonment,
+    live_journeys.replay_custom_pattern,
+    live_loading.replay_feed_ingest,
+)

@@ -1,4 +1,4 @@
-"""The command line: ``python -m clicktide batch|stream <job> [options]``.
+"""The command line: ``python -m clicktide batch|stream|replay <job> [options]``.
 
 A job's options are the parameters of its function, and its help is the function's docstring.
 """
@@ -17,6 +17,7 @@ from clicktide.streaming.job import StreamJob
 from clicktide.streaming.text_input import TextStreamJob
 
 SHOWN_ROWS = 100
+OUTPUT_HELP = "write to <output>/<job> instead of printing"
 INPUT_FORMATS = {"parquet": StreamJob, "text": TextStreamJob}
 
 
@@ -36,7 +37,7 @@ def build_parser() -> argparse.ArgumentParser:
     batch = modes.add_parser("batch", help="run a job over stored tables or text files")
     for command, job in _commands(batch, catalog.BATCH_JOBS, _run_batch):
         if "output" not in inspect.signature(job).parameters:
-            command.add_argument("--output", help="write to <output>/<job> instead of printing")
+            command.add_argument("--output", help=OUTPUT_HELP)
 
     stream = modes.add_parser("stream", help="run a job over the files that land in a folder")
     for command, _ in _commands(stream, catalog.STREAM_JOBS, _run_stream):
@@ -51,6 +52,10 @@ def build_parser() -> argparse.ArgumentParser:
             default="stopped",
             help="keep running; or work off the files there are; or also close all that is pending",
         )
+
+    replay = modes.add_parser("replay", help="run a streaming job over stored tables")
+    for command, _ in _commands(replay, catalog.REPLAYS, _run_batch):
+        command.add_argument("--output", help=OUTPUT_HELP)
     return parser
 
 
@@ -60,8 +65,8 @@ def _commands(
     names = mode.add_subparsers(required=True, dest="name", metavar="job")
     commands = []
     for job in jobs:
-        about = inspect.getdoc(job)
-        command = names.add_parser(job.__name__, help=about.splitlines()[0], description=about)
+        name, about = job.__name__.removeprefix("replay_"), inspect.getdoc(job)
+        command = names.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job, run=run)
         for option in _options(job):
             flag, default = f"--{option.name.replace('_', '-')}", option.default

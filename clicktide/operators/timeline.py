@@ -13,7 +13,7 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -113,7 +113,7 @@ class Timeline:
     def _scan(
         self, values: dict[str, Column], fold: _Fold, direction: Callable[[str], Column] = F.asc
     ) -> Timeline:
-        def passed(partition: Sequence[str], order: Sequence[str]):
+        def passed(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
             ordered = Window.partitionBy(*partition).orderBy(*map(direction, order))
             return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -166,14 +166,14 @@ class _Cuts:
         spark, positions = rows.sparkSession, rows.select(*keys, *order)
         min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
         total = positions.count()
-        slices = min(
-            total // min_rows, SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES
-        )
+        wanted = min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
+        slices = min(wanted, total // min_rows)
         if slices < 2:
             return None
 
         stride = min(SAMPLES_PER_SLICE, total // slices)
-        position, fingerprint = F.struct(*keys, *order), F.xxhash64(*keys) if keys else F.lit(0)
+        position = F.struct(*keys, *order)
+        fingerprint = F.xxhash64(*keys) if keys else F.lit(0)
         sample = positions.sample(fraction=stride * slices / total, seed=0)
         by_key = defaultdict(list)
         for key, *ordered in sample.select(fingerprint, *order, F.to_json(position)).collect():

@@ -4,12 +4,13 @@ The predictive jobs hold out the latest UTC day, the *test day*. They learn only
 before it and report what really happened next to their prediction, so each run is its own check.
 """
 
+from collections.abc import Iterable
 from itertools import count
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.functions.columns import or_zero, present
@@ -42,33 +43,37 @@ def purchase_propensity(spark: SparkSession, tables: str) -> DataFrame:
     shop_days = sorted(daily.groupBy("day").agg(*sums).collect())
 
     users, features = _users_before(daily, shop_days)
-    score = 1 - F.exp(-F.exp(features["activity"] + features["buys"]))
-    if len(shop_days) > 2:
-        earlier, earlier_features = _users_before(daily, shop_days[:-1])
-        examples = materialize(
-            earlier.select(
-                array_to_vector(F.array(*earlier_features.values())).alias("features"),
-                F.col("bought").cast("double").alias("label"),
-            )
-        )
-        if 0 < examples.agg(F.avg("label")).first()[0] < 1:
-            model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-5).fit(examples)
-            intercept, *weights = (
-                round(float(value), COEFFICIENT_DIGITS) for value in (
-                    model.intercept, *model.coefficients
-                )
-            )
-            log_odds = intercept + sum(f * weight for f, weight in zip(features.values(), weights))
-            score = 1 / (1 + F.exp(-log_odds))
+    score = _learned_chance(daily, shop_days[:-1], features)
+    if score is None:
+        score = 1 - F.exp(-F.exp(features["activity"] + features["buys"]))
     return users.select("user_id", F.col("buys").alias("past_buys"), "bought", score.alias("score"))
 
 
-def _users_before(daily: DataFrame, shop_days: list) -> tuple[DataFrame, dict[str, Column]]:
+def _learned_chance(
+    daily: DataFrame, history: list[Row], features: dict[str, Column]
+) -> Column | None:
+    """The chance of a purchase given ``features``, if the last day of history can teach it."""
+    if len(history) < 2:
+        return None
+    users, past_features = _users_before(daily, history)
+    examples = materialize(
+        users.select(_vector(past_features.values()), F.col("bought").cast("double").alias("label"))
+    )
+    if not 0 < examples.agg(F.avg("label")).first()[0] < 1:
+        return None
+    model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-5).fit(examples)
+    weights = model.coefficients.toArray().round(COEFFICIENT_DIGITS).tolist()
+    terms = (feature * weight for feature, weight in zip(features.values(), weights))
+    return 1 / (1 + F.exp(-sum(terms, round(model.intercept, COEFFICIENT_DIGITS))))
+
+
+def _users_before(daily: DataFrame, shop_days: list[Row]) -> tuple[DataFrame, dict[str, Column]]:
     """Each user's totals before the last of ``shop_days``, whether they bought on it, and features.
 
     The features are logarithms of rates, so they mean the same however long the history is.
     """
-    history, target = shop_days[:-1], shop_days[-1].day if shop_days else 0
+    history = shop_days[:-1]
+    target = shop_days[-1].day if shop_days else 0
     day = F.col("day")
     users = (
         daily.groupBy("user_id")
@@ -99,11 +104,7 @@ def user_segments(spark: SparkSession, tables: str, *, segments: int = 4) -> Dat
     users = materialize(events.groupBy("user_id").agg(*_tallies()))
     point = [F.log1p(name) for name in TALLIES]
     # Most users share their four counts with many others, so each point is clustered once.
-    points = materialize(
-        users.groupBy(*TALLIES).count().select(
-            array_to_vector(F.array(*point)).alias("features"), "count"
-        )
-    )
+    points = materialize(users.groupBy(*TALLIES).count().select(_vector(point), "count"))
     distances = [
         F.struct(
             sum((axis - float(at)) ** 2 for axis, at in zip(point, centre)).alias("distance"),
@@ -175,5 +176,9 @@ def category_view_forecast(
     )
 
 
+def _vector(values: Iterable[Column]) -> Column:
+    return array_to_vector(F.array(*values)).alias("features")
+
+
 def _tallies() -> list[Column]:
     return [F.count_if(did(behavior)).alias(name) for name, behavior in TALLIES.items()]

@@ -1,5 +1,7 @@
 """Session settings, and the shared folder in which jobs keep intermediate results."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -11,6 +13,15 @@ from clicktide.sources.folders import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Settings that only a new session can take. The last two let micro-batches and iterations reuse
+# generated code instead of compiling it again.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 # Applied by build_session unless spark-submit or the caller has chosen otherwise.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -27,12 +38,7 @@ def build_session(app_name: str = "clicktide") -> SparkSession:
     running = SparkSession.getActiveSession()
     if running is not None:
         return running
-    spark = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    spark = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS).getOrCreate()
     for key, value in DEFAULT_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -83,6 +89,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
         folder = tempfile.mkdtemp(prefix="clicktide-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from clicktide.session import cached, shuffle_partitions
@@ -11,7 +11,7 @@ from clicktide.sources import folders
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the content of the table at ``path``, and return the table as written."""
-    rows.write.mode("overwrite").parquet(path)
+    _replacing(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -23,8 +23,7 @@ def replace_lines(rows: DataFrame, path: str) -> None:
 def replace_by_tag(rows: DataFrame, path: str, tag: str, values: Iterable[str]) -> DataFrame:
     """Route rows, in one pass, to a folder ``<path>/<tag>=<value>`` for each of ``values``."""
     spark = rows.sparkSession
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(tag).parquet(path)
+    _replacing(rows).partitionBy(tag).parquet(path)
     for value in values:
         folders.make_folder(spark, f"{path}/{tag}={value}")
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
@@ -64,3 +63,12 @@ def upsert(
             replace_by_tag(unchanged, journal, "version", [str(version)])
         merged = changes.unionByName(spark.read.schema(changes.schema).parquet(saved))
         replace_partitions(merged, path, partition)
+
+
+def _replacing(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces a whole table and marks it complete, whatever the session prefers."""
+    return (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    )

@@ -79,4 +79,4 @@ def summarize_open_windows(
             publish(before, after, batch_id)
             carry.leave(batch_id, newest_end, after.where(still_open))
 
-    job.each_batch("open_windows", aggregate, revise, mode="update", read_once=True)
+    job.each_batch("open_windows", aggregate, revise, mode="update")

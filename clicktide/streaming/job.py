@@ -25,6 +25,18 @@ CONSOLE_ROWS = 1000
 END_OF_INPUT = "end_of_input"
 END_OF_INPUT_S = CALENDAR_LIMIT_S + 2 * 10**11
 
+BatchHandler = Callable[[DataFrame, int], None]
+
+
+def with_cached_batch(handle: BatchHandler) -> BatchHandler:
+    """Let a handler read its micro-batch more than once."""
+
+    def handle_cached(rows: DataFrame, batch_id: int) -> None:
+        with cached(rows):
+            handle(rows, batch_id)
+
+    return handle_cached
+
 
 @dataclass
 class StreamJob:
@@ -49,7 +61,10 @@ class StreamJob:
         return self.output is None
 
     def read(self, folder: str, table: Table) -> DataFrame:
-        """The Parquet files that land in ``folder``, as a stream with the table's schema."""
+        """The Parquet files that land in ``folder``, as a stream with the table's schema.
+
+        Override this to run the jobs on another kind of source.
+        """
         return self.reader().schema(table.schema).parquet(folder)
 
     def reader(self) -> DataStreamReader:
@@ -75,11 +90,10 @@ class StreamJob:
         """Add the watermarked column. Rows up to ``delay_s`` behind the newest always count."""
         seconds = F.col("epoch_s") if seconds is None else seconds
         the_end = F.timestamp_seconds(F.lit(END_OF_INPUT_S))
+        due = F.when(F.col(END_OF_INPUT), the_end).otherwise(as_instant(seconds + 1))
         return (
             self.with_end_of_input(events)
-            .withColumn(
-                DUE, F.when(F.col(END_OF_INPUT), the_end).otherwise(as_instant(seconds + 1))
-            )
+            .withColumn(DUE, due)
             .withWatermark(DUE, f"{delay_s + 1} seconds")
             # Only a filter on the watermarked column stays behind the watermark in the plan.
             .where(F.col(DUE) < the_end)
@@ -102,29 +116,18 @@ class StreamJob:
         return self.spark.readStream.schema(stream.schema).parquet(path)
 
     def each_batch(
-        self,
-        name: str,
-        stream: DataFrame,
-        handle: Callable[[DataFrame, int], None],
-        mode: str = "append",
-        read_once: bool = False,
+        self, name: str, stream: DataFrame, handle: BatchHandler, mode: str = "append"
     ) -> None:
         """Add a query that calls ``handle(rows, batch_id)``, again if the batch is replayed.
 
-        The rows are cached for the call, unless the handler promises to ``read_once``.
+        Reading the rows is what runs the query and saves its state. A handler must therefore read
+        them all, and cache them if it reads them twice.
         """
 
         def run(rows: DataFrame, batch_id: int) -> None:
             # A stateful query turns adaptive execution off, but the handler runs batch plans.
             with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                if read_once and not self.console:
-                    handle(rows, batch_id)
-                    return
-                with cached(rows):
-                    handle(rows, batch_id)
-                    if self.console:
-                        # Printing stops early, and state is saved only for rows that were read.
-                        rows.count()
+                handle(rows, batch_id)
 
         if mode == "update":
             # Without new rows nothing changes, and the next batch evicts old state anyway.
@@ -135,8 +138,9 @@ class StreamJob:
         """Add a micro-batch's rows to an output table exactly once, or print them."""
         rows = rows.select(*table.columns)
         if self.console:
-            print(f"{table.name}, batch {batch_id}")
-            rows.show(CONSOLE_ROWS, truncate=False)
+            with cached(rows):
+                print(f"{table.name}, batch {batch_id}: {rows.count()} rows")
+                rows.show(CONSOLE_ROWS, truncate=False)
             return
         path = f"{table.path(self.output)}/batch={batch_id}"
         if not folders.is_complete(self.spark, path):
@@ -145,6 +149,8 @@ class StreamJob:
     def route(self, routes: Mapping[Table, Column], rows: DataFrame, batch_id: int) -> None:
         """Publish to each table the rows that satisfy its condition, computing them once."""
         with cached(rows):
+            if rows.count() == 0:
+                return
             for table, condition in routes.items():
                 self.publish(table, rows.where(condition), batch_id)
 

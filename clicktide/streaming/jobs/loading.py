@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clicktide.sources.feeds import FEEDS, is_valid, rejected_lines
 from clicktide.sources.tables import FEED_LINES, Table
-from clicktide.streaming.job import StreamJob
+from clicktide.streaming.job import StreamJob, with_cached_batch
 from clicktide.streaming.replay import replay
 
 QUARANTINE = Table("rejected_lines", f"{FEED_LINES.schema}, bad_field int, reason string")
@@ -19,6 +19,7 @@ def feed_ingest(job: StreamJob, source: str) -> None:
     The output folder can serve the batch jobs as their folder of tables.
     """
 
+    @with_cached_batch
     def route(lines: DataFrame, batch_id: int) -> None:
         job.publish(QUARANTINE, rejected_lines(lines), batch_id)
         for feed in FEEDS.values():

@@ -76,7 +76,7 @@ def order_status(
 
     steps = [_steps(job, source)]
     changes = judge_earliest(job, steps, ["order_id"], delay_s, judge, _TIMES, sides=["event_type"])
-    job.each_batch("statuses", changes, report, read_once=True)
+    job.each_batch("statuses", changes, report)
 
 
 def latest_statuses(job: StreamJob) -> DataFrame:

@@ -28,8 +28,9 @@ RECONCILED = {
     for status in payments.STATUSES
 }
 
-# The order id passes through pandas as text, which keeps a column with nulls exact.
-DECIDED_SCHEMA = "tx_id string, order_id string, pay_s bigint, pay_channel string, receipt_s bigint"
+# In pandas, integers with nulls turn into floats and grouped text ends at a NUL character. So the
+# order id passes through as text, and the transaction id as bytes.
+DECIDED_SCHEMA = "tx_id binary, order_id string, pay_s bigint, pay_channel string, receipt_s bigint"
 
 
 def match_payments(
@@ -69,14 +70,7 @@ def reconcile_payments(
     the retention period, so that repeats and refunds are not reported as new.
     """
     pays, receipts = _both_sides(job, order_source, receipt_source)
-    sides = [
-        rows.select(
-            "tx_id", "epoch_s", "seq", F.lit(rows is pays).alias("is_pay"), detail.alias("detail")
-        )
-        for rows, detail in (
-            (pays, F.col("order_id").cast("string")), (receipts, F.col("pay_channel"))
-        )
-    ]
+    sides = [_as_side(pays, True, "order_id"), _as_side(receipts, False, "pay_channel")]
 
     def judge(rows: pd.DataFrame) -> pd.DataFrame:
         transaction = pd.factorize(rows["tx_id"])[0]
@@ -99,14 +93,26 @@ def reconcile_payments(
         )
 
     def report(decided: DataFrame, batch_id: int) -> None:
-        typed = decided.withColumn("order_id", F.col("order_id").cast("bigint"))
+        typed = decided.withColumns(
+            {"tx_id": F.col("tx_id").cast("string"), "order_id": F.col("order_id").cast("bigint")}
+        )
         routes = {table: F.col("status") == status for status, table in RECONCILED.items()}
         job.route(routes, payments.reconcile(typed, wait_s), batch_id)
 
     decided = judge_earliest(
         job, sides, ["tx_id"], delay_s, judge, DECIDED_SCHEMA, sides=["is_pay"]
     )
-    job.each_batch("reconciliation", decided, report, read_once=True)
+    job.each_batch("reconciliation", decided, report)
+
+
+def _as_side(rows: DataFrame, is_pay: bool, detail: str) -> DataFrame:
+    return rows.select(
+        F.col("tx_id").cast("binary"),
+        "epoch_s",
+        "seq",
+        F.lit(is_pay).alias("is_pay"),
+        F.col(detail).cast("string").alias("detail"),
+    )
 
 
 def _both_sides(job: StreamJob, order_source: str, receipt_source: str) -> list[DataFrame]:

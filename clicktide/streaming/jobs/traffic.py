@@ -101,7 +101,7 @@ def unique_visitors_approx(
     def store(changed: DataFrame, batch_id: int) -> None:
         job.upsert_windows(VISITOR_ESTIMATES, changed, batch_id, DAY)
 
-    job.each_batch("estimates", estimates, store, mode="update", read_once=True)
+    job.each_batch("estimates", estimates, store, mode="update")
 
 
 def _visits(job: StreamJob, source: str, delay_s: int) -> DataFrame:

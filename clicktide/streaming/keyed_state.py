@@ -63,9 +63,8 @@ def with_keyed_state(
         if result.state.empty:
             state.remove()
         else:
-            state.update(
-                (pa.ipc.serialize_pandas(result.state, preserve_index=False).to_pybytes(),)
-            )
+            packed = pa.ipc.serialize_pandas(result.state, preserve_index=False)
+            state.update((packed.to_pybytes(),))
             if result.wake_s is not None:
                 # A timeout fires once the watermark is strictly beyond it.
                 wake_ms = min(result.wake_s, CALENDAR_LIMIT_S) * 1000 - 1
@@ -95,9 +94,9 @@ def judge_earliest(
 ) -> DataFrame:
     """Remember only the ``keep`` earliest events per key and side, and report each when it is due.
 
-    ``judge`` gets the remembered rows of whole keys and returns them with more columns: ``due_s``,
-    when to report the row; ``expires_s``, when to forget it; and those of ``output_schema``. Equal
-    reports of one call are sent once. A row that displaces one already reported is reported too.
+    ``judge`` gets the remembered rows of whole keys, in event order, and returns them with more
+    columns: ``due_s``, when to report the row; ``expires_s``, when to forget it; and those of
+    ``output_schema``. Equal reports of one call are sent once.
 
     Rows are thinned out before the shuffle as well, so neither the traffic nor the state of a key
     grows with how hot it is. Integer columns must not be null, as pandas would make them floats.
@@ -126,9 +125,8 @@ def judge_earliest(
         rows = rows.assign(reported=rows["reported"] | due)
         next_s = rows["expires_s"].where(rows["reported"], rows["due_s"])
         live = next_s > clock_s
-        return Advance(
-            output, rows.loc[live, columns], int(next_s[live].min()) if live.any() else None
-        )
+        wake_s = int(next_s[live].min()) if live.any() else None
+        return Advance(output, rows.loc[live, columns], wake_s)
 
     thinned = [events.mapInPandas(thin_out, events.schema) for events in streams]
     return with_keyed_state(job, thinned, keys, delay_s, advance, output_schema)

@@ -22,7 +22,7 @@ from clicktide.operators.patterns import Pattern, match_pattern
 from clicktide.session import cached
 from clicktide.streaming.carry import Carry
 from clicktide.streaming.event_time import DUE, END_S, due_at
-from clicktide.streaming.job import END_OF_INPUT, StreamJob
+from clicktide.streaming.job import END_OF_INPUT, BatchHandler, StreamJob, with_cached_batch
 
 
 @dataclass(frozen=True)
@@ -81,6 +81,7 @@ def in_time_order(
     )
     held = due_at(with_alarms, "due_s").groupBy(*with_alarms.columns).agg(F.count("*").alias("cnt"))
 
+    @with_cached_batch
     def take_turn(released: DataFrame, batch_id: int) -> None:
         clock_s = released.agg(F.max("due_s")).first()[0]
         if clock_s is None:
@@ -102,6 +103,7 @@ def in_arrival_order(
     """
     carry = Carry(job.state_folder("arrival_order"), carry_schema)
 
+    @with_cached_batch
     def take_turn(arrived: DataFrame, batch_id: int) -> None:
         previous_s, carried = carry.into(arrived, batch_id)
         time_s = F.when(F.col(END_OF_INPUT), END_S).otherwise(F.col("epoch_s"))
@@ -117,9 +119,8 @@ def with_marks(handle: TurnHandler) -> TurnHandler:
 
     def handle_marked(turn: Turn) -> DataFrame:
         mark_s = F.greatest("mark_s", F.lit(turn.previous_clock_s))
-        return handle(
-            replace(turn, rows=turn.reuse(with_mark(turn.rows).withColumn("mark_s", mark_s)))
-        )
+        marked = turn.reuse(with_mark(turn.rows).withColumn("mark_s", mark_s))
+        return handle(replace(turn, rows=marked))
 
     return handle_marked
 
@@ -140,7 +141,7 @@ def each_match(
     keys: Sequence[str],
     pattern: Pattern,
     delay_s: int,
-    publish: Callable[[DataFrame, int], None],
+    publish: BatchHandler,
     fields: Sequence[str] = (),
 ) -> None:
     """Match a pattern on a stream. Each match and each timeout reaches ``publish`` once."""
@@ -162,7 +163,7 @@ def each_burst(
     triggers: Column,
     horizon_s: int,
     delay_s: int,
-    publish: Callable[[DataFrame, int], None],
+    publish: BatchHandler,
 ) -> None:
     """Find bursts on a stream. Each reaches ``publish`` once, when its deadline has passed."""
     weighted = events.select(

@@ -18,7 +18,7 @@ from clicktide.sources.tables import Table
 from clicktide.streaming.job import StreamJob
 
 ROWS_PER_LOAD_SETTING = "spark.clicktide.replayRowsPerLoad"
-MAX_ROWS_PER_CORE = 1_000_000
+MAX_ROWS_PER_CORE = 500_000
 ROWS_PER_PARTITION = 250_000
 # With more loads than this, rows are shuffled first so that no task writes a file for each.
 MAX_FILES_PER_TASK = 16

@@ -8,7 +8,7 @@ from clicktide.sources import folders
 from clicktide.sources.feeds import FEEDS, is_valid
 from clicktide.sources.sinks import replace_table
 from clicktide.sources.tables import ACCESS_LOG, Table
-from clicktide.streaming.job import StreamJob
+from clicktide.streaming.job import StreamJob, with_cached_batch
 
 # A line's seq is its micro-batch's number times this, plus its position in the batch.
 LINES_PER_BATCH = 1 << 36
@@ -29,6 +29,7 @@ class TextStreamJob(StreamJob):
         intake = self.state_folder(f"{table.name}_intake")
         folders.make_folder(self.spark, f"{intake}/parsed")
 
+        @with_cached_batch
         def take_in(lines: DataFrame, batch_id: int) -> None:
             finished = f"{intake}/parsed/{batch_id}"
             if folders.exists(self.spark, finished):

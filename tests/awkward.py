@@ -18,7 +18,8 @@ from tests.support import as_arrow
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 HUGE = 2**62 + 1
 USERS = [7] * 6 + [-12, 0, 8, HUGE, HUGE + 1, None]
-TRANSACTIONS = ["hot"] * 20 + [f"t{number}" for number in range(40)] + ["", None, "T1", " t1"]
+LOOKALIKES = ["", None, "T1", " t1", "t1\0a"]
+TRANSACTIONS = ["hot"] * 20 + [f"t{number}" for number in range(40)] + LOOKALIKES
 NUMBERS = ["1", "+02", "-3", " 4 ", "5\t", "", "6.0", "2147483648", "9" * 19, "７", "8\x7f", "1 1"]
 JSON_PROPERTIES = [
     '{"k": 1}', '{"k":2,"a":[{"k":9}]}', ' {"k":-3} ', '{"k":"4"}', '{"k":5.0}', '{"k":6e0}',

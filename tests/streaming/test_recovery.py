@@ -5,24 +5,25 @@ from pyspark.errors import StreamingQueryException
 
 from clicktide.expected import expected_sql
 from clicktide.session import settings
-from clicktide.sources.tables import BEHAVIOR_EVENTS, LOGIN_EVENTS
+from clicktide.sources.tables import BEHAVIOR_EVENTS, LOGIN_EVENTS, ORDER_EVENTS
 from clicktide.streaming.carry import Carry
-from clicktide.streaming.jobs import logins, payments, traffic
+from clicktide.streaming.job import StreamJob
+from clicktide.streaming.jobs import logins, orders, payments, traffic
 from clicktide.streaming.replay import ROWS_PER_LOAD_SETTING
 from tests.streaming.harness import SMALL_STATE, Rig
 from tests.support import assert_matches_sql
 
 
-def crash_after_writing(rig: Rig, monkeypatch) -> None:
+def crash_after(owner: type, method: str, rig: Rig, monkeypatch) -> None:
     """Run a batch up to the point where all is written and only Spark's commit is missing."""
-    leave = Carry.leave
+    last_write = getattr(owner, method)
 
-    def leave_and_die(*arguments) -> None:
-        leave(*arguments)
+    def write_and_die(*arguments) -> None:
+        last_write(*arguments)
         raise OSError("lost")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Carry, "leave", leave_and_die)
+        patch.setattr(owner, method, write_and_die)
         rig.job().drain()
 
 
@@ -30,7 +31,7 @@ def test_a_replayed_batch_repeats_no_alert(spark, tmp_path, monkeypatch):
     rig = Rig(spark, tmp_path, logins.login_fail_pattern, LOGIN_EVENTS)
     rig.feed([(1, "ip", "fail", 100)])
     rig.land([(1, "ip", "fail", 101), (1, "ip", "fail", 200)])
-    crash_after_writing(rig, monkeypatch)
+    crash_after(Carry, "leave", rig, monkeypatch)
     rig.land([(1, "ip", "fail", 201), (1, "ip", "fail", 195)]).job().finish()
     alerts = rig.written(logins.PAIR_ALERTS, "first_fail_s", "last_fail_s")
     assert alerts == [(100, 101), (200, 201)]
@@ -41,11 +42,21 @@ def test_a_replayed_batch_leaves_an_upserted_table_unchanged(spark, tmp_path, mo
     rig = Rig(spark, tmp_path, traffic.unique_visitors_bitmap, BEHAVIOR_EVENTS)
     rig.feed([(1, 1, 1, "pv", 10), (1, 1, 1, "pv", 3610)])
     rig.land([(2, 1, 1, "pv", 3620)])
-    crash_after_writing(rig, monkeypatch)
+    crash_after(Carry, "leave", rig, monkeypatch)
     rig.job().drain()
     assert rig.written(traffic.VISITORS) == [(3600, 1), (7200, 2)]
 
 
+def test_a_crash_between_two_outputs_loses_and_repeats_nothing(spark, tmp_path, monkeypatch):
+    rig = Rig(spark, tmp_path, orders.order_status, ORDER_EVENTS, delay_s=0)
+    rig.land([(1, "create", "", 1), (1, "pay", "a", 2), (2, "pay", "b", 3), (3, "create", "", 9)])
+    crash_after(StreamJob, "publish", rig, monkeypatch)
+    crash_after(StreamJob, "route", rig, monkeypatch)
+    rig.land([(3, "pay", "c", 10)]).job().finish()
+    assert rig.written(orders.PAID_STATUSES, "order_id") == [(1,), (3,)]
+    assert rig.written(orders.TIMEOUT_STATUSES, "order_id") == [(2,)]
+
+
 def test_the_end_of_input_does_not_overtake_waiting_files(spark, tmp_path):
     rig = Rig(spark, tmp_path, traffic.page_views, BEHAVIOR_EVENTS)
     for second in (1, 2, 3):

@@ -15,8 +15,8 @@ def run(*words, **options) -> None:
 
 def test_every_job_has_help(capsys):
     parser = cli.build_parser()
-    for mode, jobs in (("batch", catalog.BATCH_JOBS), ("stream", catalog.STREAM_JOBS)):
-        for job in jobs:
+    for mode in ("batch", "stream", "replay"):
+        for job in catalog.BATCH_JOBS if mode == "batch" else catalog.STREAM_JOBS:
             with pytest.raises(SystemExit, match="0"):
                 parser.parse_args([mode, job.__name__, "--help"])
             assert "--output" in capsys.readouterr().out
