@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.times import DAY, period_end
-from clicktide.operators.timeline import Timeline
+from clicktide.operators.ranking import top_n
+from clicktide.operators.timeline import EVENT_ORDER, Timeline
 
 KEPT, WARNING, DROPPED = "kept", "warning", "dropped"
 
@@ -27,6 +28,12 @@ def verdict(cap: int) -> Column:
     return F.when(nth <= cap, KEPT).when(nth == cap + 1, WARNING).otherwise(DROPPED)
 
 
-def within_daily_cap(events: DataFrame, keys: Sequence[str], cap: int) -> DataFrame:
-    """The first ``cap`` events of each key and UTC day."""
-    return number_within_day(events, keys).where(F.col("nth") <= cap).select(*events.columns)
+def first_of_day(events: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
+    """The rows of ``number_within_day`` with ``nth`` up to ``n``.
+
+    For a small ``n`` Spark discards a bot's other events before the shuffle.
+    """
+    if n > int(events.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        return number_within_day(events, keys).where(F.col("nth") <= n)
+    first = top_n(with_reset(events), [*keys, "reset_s"], EVENT_ORDER, n)
+    return first.select(*events.columns, "reset_s", F.col("rnk").alias("nth"))

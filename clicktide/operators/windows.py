@@ -117,9 +117,12 @@ def sum_blocks(
 def sum_spans(
     spans: DataFrame, windows: Windows, keys: Sequence[str] = (), measures: Sequence[str] = ("cnt",)
 ) -> DataFrame:
-    """Add up non-negative counts per window: ``window_end, keys, measures``, unless all are 0."""
+    """Add up non-negative counts per window: ``window_end, keys, measures``, unless all are 0.
+
+    The spans must already be aggregated, so that a key has a bounded number of them in a block.
+    """
     pieces = cut_into_blocks(spans, windows, WINDOWS_PER_BLOCK * windows.size_s)
-    return sum_blocks(pieces, windows, keys, measures)
+    return sum_blocks(pieces.repartition("block", *keys), windows, keys, measures)
 
 
 def count_per_window(events: DataFrame, windows: Windows, keys: Sequence[str] = ()) -> DataFrame:

@@ -69,7 +69,7 @@ def ad_click_cap(
 def ad_blacklist(spark: SparkSession, tables: str, *, cap: int = DAILY_CAP) -> DataFrame:
     """List one warning for every user, ad and day over the cap in the stored history."""
     clicks = valid_clicks(AD_CLICKS.read(spark, tables))
-    return warnings_among(caps.number_within_day(clicks, CAP_KEYS), cap)
+    return warnings_among(caps.first_of_day(clicks, CAP_KEYS, cap + 1), cap)
 
 
 def ad_clicks_by_province(
@@ -132,4 +132,4 @@ def ad_click_conversions(
 
 
 def _kept_clicks(spark: SparkSession, tables: str, cap: int) -> DataFrame:
-    return caps.within_daily_cap(valid_clicks(AD_CLICKS.read(spark, tables)), CAP_KEYS, cap)
+    return caps.first_of_day(valid_clicks(AD_CLICKS.read(spark, tables)), CAP_KEYS, cap)

@@ -173,7 +173,7 @@ def order_settlement(
     steps = orders.creates_and_pays(ORDER_EVENTS.read(spark, tables)).withColumn(
         "tx_id", F.when(orders.is_step(orders.PAY), empty_as_null("tx_id"))
     )
-    pays = steps.where(present("tx_id")).select("order_id", "tx_id", "epoch_s")
+    pays = steps.where(present("tx_id")).select("order_id", "tx_id", "epoch_s").distinct()
     receipts = with_transaction(PAY_RECEIPTS.read(spark, tables))
     receipt_times = receipts.select("tx_id", F.col("epoch_s").alias("receipt_s")).distinct()
     confirmations = interval_join(

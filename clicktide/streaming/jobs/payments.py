@@ -41,18 +41,28 @@ def match_payments(
     before_s: int = payments.RECEIPT_BEFORE_S,
     after_s: int = payments.RECEIPT_AFTER_S,
     delay_s: int = DEFAULT_DELAY_S,
+    salts: int = 4,
 ) -> None:
-    """Pair payments with their receipts from three seconds before to five seconds after."""
+    """Pair payments with their receipts from three seconds before to five seconds after.
+
+    Spark does not split skewed keys in a streaming join. So each transaction's payments are spread
+    over several salts, and its receipts are offered to all of them. The number of salts must stay
+    the same for the life of a checkpoint.
+    """
     pays, receipts = (
         job.watermarked(side, delay_s) for side in _both_sides(job, order_source, receipt_source)
     )
+    pays = pays.withColumn("salt", F.pmod(F.hash("seq"), F.lit(salts)))
+    receipts = receipts.withColumnRenamed(DUE, "receipt_due").withColumn(
+        "receipt_salt", F.explode(F.lit(list(range(salts))))
+    )
     # Stated on the watermarked columns too, the bounds tell Spark when it may forget a row.
     bounds = F.col("receipt_due").between(
         F.col(DUE) - F.expr(f"INTERVAL {max(before_s, 0)} SECONDS"),
         F.col(DUE) + F.expr(f"INTERVAL {max(after_s, 0)} SECONDS"),
     )
-    receipts = receipts.withColumnRenamed(DUE, "receipt_due")
-    job.append(PAIRS, payments.pair_up(pays, receipts, before_s, after_s, bounds))
+    same_salt = F.col("salt") == F.col("receipt_salt")
+    job.append(PAIRS, payments.pair_up(pays, receipts, before_s, after_s, bounds & same_salt))
 
 
 def reconcile_payments(

@@ -135,7 +135,8 @@ def test_the_payment_join_forgets_rows_that_can_no_longer_match(spark, tmp_path)
     rig = Rig(spark, tmp_path, payments.match_payments, ORDER_EVENTS, PAY_RECEIPTS, delay_s=0)
     times = [100, 200, 300, 400]
     rig.land([(1, "pay", "t", time) for time in times], [("t", "card", time + 5) for time in times])
-    assert state_rows(rig) == 2
+    # Only the last payment is left, and the last receipt once for each of the four salts.
+    assert state_rows(rig) == 1 + 4
     assert rig.written(payments.PAIRS, "pay_s") == [(time,) for time in times]
 
 
