@@ -100,6 +100,7 @@ BATCH_JOBS = (
 
 STREAM_JOBS = (
     live_trending.hot_items,
+    live_trending.hot_items_sql,
     live_trending.hot_items_changelog,
     live_traffic.page_views,
     live_traffic.page_views_on_time,
@@ -130,6 +131,7 @@ STREAM_JOBS = (
 
 REPLAYS = (
     live_trending.replay_hot_items,
+    live_trending.replay_hot_items_sql,
     live_trending.replay_hot_items_changelog,
     live_traffic.replay_page_views,
     live_traffic.replay_page_views_on_time,
@@ -147,6 +149,7 @@ REPLAYS = (
     live_logins.replay_login_fail_pairs,
     live_logins.replay_login_fail_pattern,
     live_logins.replay_login_fail_repeats,
+    live_logins.replay_login_fail_repeats_strict,
     live_logins.replay_login_attack_sources,
     live_orders.replay_order_timeout,
     live_orders.replay_order_status,

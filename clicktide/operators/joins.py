@@ -27,15 +27,18 @@ def interval_join(
     after the left one, both bounds included. Stored tables and streams are both accepted.
 
     ``times`` names the left and the right time column, and ``key`` must be the only name the two
-    sides share. ``how`` is ``inner`` or ``left_semi``. A time bucket is part of the join key, so
-    the rows of a busy key spread over many tasks and meet only their neighbours in time. A right
-    row is offered to each bucket its partners can lie in, at most two.
+    sides share. ``how`` is ``inner`` or ``left_semi``, and ``also`` is a further condition.
+
+    A time bucket is part of the join key, so the rows of a busy key spread over many tasks and
+    meet only their neighbours in time. A right row is offered to each bucket its partners can lie
+    in, at most two.
     """
     if how not in ("inner", "left_semi"):
         raise ValueError("an interval join is 'inner' or 'left_semi'")
     if before_s + after_s < 0:
         raise ValueError("the interval is empty")
     left_s, right_s = map(F.col, times)
+    lag_s = right_s - left_s
     bucket_s = INTERVALS_PER_BUCKET * (before_s + after_s + 1)
     reach = F.sequence(
         floor_div(right_s - after_s, bucket_s), floor_div(right_s + before_s, bucket_s)
@@ -43,7 +46,8 @@ def interval_join(
     condition = [
         F.col(key) == F.col("_right_key"),
         F.col("_bucket") == F.col("_right_bucket"),
-        right_s.between(left_s - before_s, left_s + after_s),
+        # Not a pair of inequalities, which a streaming join would try to read as its time bounds.
+        lag_s == F.greatest(F.least(lag_s, F.lit(after_s)), F.lit(-before_s)),
         *([] if also is None else [also]),
     ]
     offered = right.withColumnRenamed(key, "_right_key").withColumn(

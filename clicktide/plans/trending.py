@@ -34,16 +34,18 @@ ITEM_BOARD = BoardStyle(heading="时间：", line="NO:%d:商品ID：%d点击次
 FEED_VIEW = "behavior_feed"
 COUNTS_VIEW = "item_window_counts"
 
+COUNT_VIEWS_STATEMENT = f"""
+    SELECT unix_seconds(window.end) AS window_end, item_id, count(*) AS cnt
+    FROM {FEED_VIEW}
+    WHERE behavior = 'pv' AND item_id IS NOT NULL
+    GROUP BY window(ts, '1 hour', '5 minutes'), item_id
+"""
+
 TOP_FIVE_STATEMENT = f"""
     SELECT window_end, CAST(place AS BIGINT) AS rnk, item_id, cnt
     FROM (
         SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS place
-        FROM (
-            SELECT unix_seconds(window.end) AS window_end, item_id, count(*) AS cnt
-            FROM {FEED_VIEW}
-            WHERE behavior = 'pv' AND item_id IS NOT NULL
-            GROUP BY window(ts, '1 hour', '5 minutes'), item_id
-        )
+        FROM ({COUNT_VIEWS_STATEMENT})
     )
     WHERE place <= 5
 """

@@ -35,7 +35,7 @@ def as_instant(seconds: ColumnLike) -> Column:
 
 
 def due_at(stream: DataFrame, seconds: ColumnLike) -> DataFrame:
-    """Make the rows of a watermarked stream fall due at a later time than their own.
+    """Make the rows of a watermarked stream fall due at another time than their own.
 
     The new column inherits the watermark through its metadata, as the result of ``F.window`` does.
     """

@@ -1,9 +1,10 @@
 """The inputs, outputs and checkpoint of a streaming job, and the three ways to run it."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,7 @@ class StreamJob:
     files_per_trigger: int | None = None
     spark_settings: dict[str, object] = field(default_factory=dict)
     _queries: list[DataStreamWriter] = field(default_factory=list, init=False, repr=False)
+    _inputs: Iterator[int] = field(default_factory=count, init=False, repr=False)
 
     @property
     def console(self) -> bool:
@@ -87,7 +89,11 @@ class StreamJob:
     def watermarked(
         self, events: DataFrame, delay_s: int, seconds: Column | None = None
     ) -> DataFrame:
-        """Add the watermarked column. Rows up to ``delay_s`` behind the newest always count."""
+        """Add the watermarked column. Rows up to ``delay_s`` behind the newest always count.
+
+        Rows that are filtered out afterwards still move the watermark, so a job that looks at
+        rare events need not wait for the next of them.
+        """
         seconds = F.col("epoch_s") if seconds is None else seconds
         the_end = F.timestamp_seconds(F.lit(END_OF_INPUT_S))
         due = F.when(F.col(END_OF_INPUT), the_end).otherwise(as_instant(seconds + 1))
@@ -95,8 +101,9 @@ class StreamJob:
             self.with_end_of_input(events)
             .withColumn(DUE, due)
             .withWatermark(DUE, f"{delay_s + 1} seconds")
-            # Only a filter on the watermarked column stays behind the watermark in the plan.
-            .where(F.col(DUE) < the_end)
+            # Spark would push later filters ahead of the watermark, but not past an observation.
+            .observe(f"input_{next(self._inputs)}", F.count("epoch_s").alias("events"))
+            .where(F.isnull(END_OF_INPUT))
             .drop(END_OF_INPUT)
         )
 

@@ -46,7 +46,7 @@ def ad_clicks_by_province(
     numbered = job.hand_over("numbered_clicks", _numbered_clicks(job, source, cap, delay_s))
     job.append(BLACKLIST, warnings_among(numbered, cap))
     # The clicks are handed over in time order, so counting them needs no further delay.
-    kept = job.watermarked(numbered.where(F.col("nth") <= cap), delay_s=0)
+    kept = job.watermarked(numbered, delay_s=0).where(F.col("nth") <= cap)
     job.append(PROVINCE_COUNTS, count_per_window(kept, Windows(window_s, slide_s), ["province"]))
 
 

@@ -59,8 +59,8 @@ def cart_abandonment(
     def remind(waits: DataFrame, batch_id: int) -> None:
         job.publish(REMINDERS, cart_reminders(waits, wait_s), batch_id)
 
-    events = _behavior(job, source, *USER_AND_ITEM).where(did(CART, BUY))
-    each_burst(job, events, USER_AND_ITEM, did(CART), wait_s, delay_s, remind)
+    events = _behavior(job, source, *USER_AND_ITEM)
+    each_burst(job, events, USER_AND_ITEM, did(CART), did(BUY), wait_s, delay_s, remind)
 
 
 def pattern_outputs(key: str = "user_id") -> tuple[Table, Table]:

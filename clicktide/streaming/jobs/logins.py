@@ -48,7 +48,8 @@ def login_fail_bursts(
     def alert(bursts: DataFrame, batch_id: int) -> None:
         job.publish(BURST_ALERTS, burst_alerts(bursts, horizon_s, min_fails), batch_id)
 
-    each_burst(job, _attempts(job, source), ["user_id"], failed(), horizon_s, delay_s, alert)
+    attempts = _attempts(job, source)
+    each_burst(job, attempts, ["user_id"], failed(), ~failed(), horizon_s, delay_s, alert)
 
 
 def login_fail_pairs(
@@ -77,8 +78,8 @@ def login_fail_repeats(
     def alert(attempts: DataFrame, batch_id: int) -> None:
         job.publish(REPEAT_ALERTS, repeat_alerts(attempts), batch_id)
 
-    events = _attempts(job, source) if strict else _attempts(job, source).where(failed())
-    each_match(job, events, ["user_id"], repeated_failures(times, within_s, strict), delay_s, alert)
+    pattern, only = repeated_failures(times, within_s, strict), None if strict else failed()
+    each_match(job, _attempts(job, source), ["user_id"], pattern, delay_s, alert, only=only)
 
 
 def login_fail_pattern(
@@ -149,6 +150,12 @@ def replay_login_fail_repeats(spark: SparkSession, tables: str) -> DataFrame:
     return replay(spark, tables, login_fail_repeats, LOGIN_EVENTS).result(REPEAT_ALERTS)
 
 
+def replay_login_fail_repeats_strict(spark: SparkSession, tables: str) -> DataFrame:
+    """The alerts that the strict ``login_fail_repeats`` raises for the stored history."""
+    job = replay(spark, tables, login_fail_repeats, LOGIN_EVENTS, strict=True)
+    return job.result(REPEAT_ALERTS)
+
+
 def replay_login_fail_pattern(spark: SparkSession, tables: str) -> DataFrame:
     """The alerts that ``login_fail_pattern`` raises for the stored history, as it arrived."""
     return replay(spark, tables, login_fail_pattern, LOGIN_EVENTS, order="seq").result(PAIR_ALERTS)

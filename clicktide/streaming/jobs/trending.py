@@ -3,15 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktide.functions.columns import present
 from clicktide.functions.times import HOUR
 from clicktide.operators.ranking import rank_counts, rank_spans, ranking_changes
 from clicktide.operators.windows import Windows, clip_spans
 from clicktide.plans.behavior import views_in
-from clicktide.plans.trending import SLIDE_S, item_boards, rank_through_view
+from clicktide.plans.trending import (
+    COUNT_VIEWS_STATEMENT,
+    FEED_VIEW,
+    SLIDE_S,
+    item_boards,
+    rank_through_view,
+)
 from clicktide.sources.tables import BEHAVIOR_EVENTS, Table
 from clicktide.streaming.carry import summarize_open_windows
-from clicktide.streaming.event_time import DUE, group_by_window
-from clicktide.streaming.job import DEFAULT_DELAY_S, StreamJob
+from clicktide.streaming.event_time import DUE, due_at, group_by_window
+from clicktide.streaming.job import DEFAULT_DELAY_S, StreamJob, with_cached_batch
 from clicktide.streaming.ordered import Turn, in_time_order
 from clicktide.streaming.replay import replay
 
@@ -56,6 +63,33 @@ def hot_items(
     in_time_order(job, views, delay_s, rank, SPANS_SCHEMA, later_ends, grain_s=slide_s)
 
 
+def hot_items_sql(
+    job: StreamJob,
+    source: str,
+    *,
+    statement: str = COUNT_VIEWS_STATEMENT,
+    top: int = 5,
+    delay_s: int = DEFAULT_DELAY_S,
+) -> None:
+    """Rank what an analyst's SQL statement counts over the live view behavior_feed.
+
+    The view has item_id, behavior and ts. The statement groups by a window of ts and returns
+    window_end, item_id and cnt. Each window is ranked once, when it closes. Spark's windows cannot
+    close before 1970, so events must be later than that.
+    """
+    events = job.watermarked(job.read(source, BEHAVIOR_EVENTS).where(present("epoch_s")), delay_s)
+    feed = due_at(events, "epoch_s").select("item_id", "behavior", F.col(DUE).alias("ts"))
+    feed.createOrReplaceTempView(FEED_VIEW)
+
+    @with_cached_batch
+    def rank(closed: DataFrame, batch_id: int) -> None:
+        # All counts of a window leave the state in the same micro-batch.
+        if closed.count() > 0:
+            job.publish(RANKINGS, rank_through_view(closed, top), batch_id)
+
+    job.each_batch("rankings", job.spark.sql(statement), rank)
+
+
 def hot_items_changelog(
     job: StreamJob,
     source: str,
@@ -101,6 +135,11 @@ def replay_hot_items(spark: SparkSession, tables: str) -> DataFrame:
     return replay(spark, tables, hot_items, BEHAVIOR_EVENTS).result(RANKINGS)
 
 
+def replay_hot_items_sql(spark: SparkSession, tables: str) -> DataFrame:
+    """The rankings that ``hot_items_sql`` publishes for the stored history."""
+    return replay(spark, tables, hot_items_sql, BEHAVIOR_EVENTS).result(RANKINGS)
+
+
 def replay_hot_items_changelog(spark: SparkSession, tables: str) -> DataFrame:
     """The rankings that a consumer of ``hot_items_changelog`` holds after the stored history."""
     job = replay(spark, tables, hot_items_changelog, BEHAVIOR_EVENTS)

@@ -58,6 +58,7 @@ def in_time_order(
     carry_schema: StructType | str,
     wake_after_s: Sequence[int],
     grain_s: int = 1,
+    only: Column | None = None,
 ) -> None:
     """Hold events in Spark's state until the watermark passes them, then hand them over.
 
@@ -71,6 +72,7 @@ def in_time_order(
     is_event = F.col("alarm") == 0
     with_alarms = (
         job.watermarked(events, delay_s)
+        .where(F.lit(True) if only is None else only)
         .withColumn("epoch_s", floor_to("epoch_s", grain_s))
         .select("*", F.posexplode(F.lit([grain_s, *wake_after_s])).alias("alarm", "after_s"))
         .select(
@@ -143,8 +145,12 @@ def each_match(
     delay_s: int,
     publish: BatchHandler,
     fields: Sequence[str] = (),
+    only: Column | None = None,
 ) -> None:
-    """Match a pattern on a stream. Each match and each timeout reaches ``publish`` once."""
+    """Match a pattern on a stream. Each match and each timeout reaches ``publish`` once.
+
+    Events that fail ``only`` do nothing but move the clock.
+    """
     if pattern.within_s is None:
         raise ValueError("a pattern on a stream needs a time limit")
 
@@ -153,7 +159,7 @@ def each_match(
         publish(decided, turn.batch_id)
         return recent
 
-    in_time_order(job, events, delay_s, handle, events.schema, [pattern.within_s])
+    in_time_order(job, events, delay_s, handle, events.schema, [pattern.within_s], only=only)
 
 
 def each_burst(
@@ -161,14 +167,17 @@ def each_burst(
     events: DataFrame,
     keys: Sequence[str],
     triggers: Column,
+    cancels: Column,
     horizon_s: int,
     delay_s: int,
     publish: BatchHandler,
 ) -> None:
-    """Find bursts on a stream. Each reaches ``publish`` once, when its deadline has passed."""
-    weighted = events.select(
-        *keys, "epoch_s", "seq", F.when(triggers, F.lit(1).cast("bigint")).alias("weight")
-    )
+    """Find bursts on a stream. Each reaches ``publish`` once, when its deadline has passed.
+
+    Events that neither trigger nor cancel do nothing but move the clock.
+    """
+    effect = F.when(triggers, 1).when(cancels, -1).cast("bigint")
+    weighted = events.select(*keys, "epoch_s", "seq", effect.alias("weight"))
     weight = F.col("weight")
     # However large, an open burst is carried as two triggers: on its first and its last second.
     outline = F.array(
@@ -178,9 +187,10 @@ def each_burst(
 
     def handle(turn: Turn) -> DataFrame:
         rows = turn.rows.unionByName(turn.carried, allowMissingColumns=True)
-        bursts = turn.reuse(find_bursts(rows, keys, weight.isNotNull(), horizon_s, weight))
+        bursts = turn.reuse(find_bursts(rows, keys, weight >= 0, horizon_s, weight))
         is_over = F.col("first_s") + horizon_s < turn.clock_s
         publish(bursts.where(is_over), turn.batch_id)
         return bursts.where(~is_over).select(*keys, F.inline(outline))
 
-    in_time_order(job, weighted, delay_s, handle, weighted.drop("seq").schema, [horizon_s + 1])
+    schema, matters = weighted.drop("seq").schema, weight.isNotNull()
+    in_time_order(job, weighted, delay_s, handle, schema, [horizon_s + 1], only=matters)

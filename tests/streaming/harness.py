@@ -41,7 +41,9 @@ class Rig:
 
     def land_table(self, table: Table, rows: pa.Table) -> None:
         self._files += 1
-        pq.write_table(rows, self.folder / table.name / f"{self._files:04}.parquet")
+        incoming = self.folder / f"{self._files:04}.parquet"
+        pq.write_table(rows, incoming)
+        incoming.rename(self.folder / table.name / incoming.name)
 
     def land(self, *loads: Sequence[tuple]) -> "Rig":
         """Land one file per input; the rows come without ``seq``, in order of arrival."""

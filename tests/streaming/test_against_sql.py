@@ -21,7 +21,7 @@ from clicktide.streaming.jobs import (
     urls,
 )
 from tests.streaming.harness import Rig
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, sample_tables
 
 CUTS = (0.0, 0.45, 0.75, 1.0)
 
@@ -43,6 +43,7 @@ SQL_NAMES = {
     logins.replay_login_fail_pairs: "login_fail_pairs",
     logins.replay_login_fail_pattern: "on_time_login_fail_pattern",
     logins.replay_login_fail_repeats: "login_fail_repeats_relaxed",
+    logins.replay_login_fail_repeats_strict: "login_fail_repeats_strict",
     logins.replay_login_attack_sources: "login_attack_sources",
     orders.replay_order_timeout: "order_timeout",
     orders.replay_order_status: "order_status",
@@ -81,3 +82,9 @@ def test_cuts_and_restarts_do_not_change_the_result(
     monkeypatch.setattr(sys.modules[job.__module__], "replay", replay_as_it_arrived)
     sql = expected_sql(SQL_NAMES[job])
     assert assert_matches_sql(job(spark, awkward_tables), awkward_tables, sql) > 0
+
+
+def test_the_default_live_statement_ranks_like_the_batch_one(spark):
+    tables = sample_tables("sf0.001")
+    ranked = trending.replay_hot_items_sql(spark, tables)
+    assert assert_matches_sql(ranked, tables, expected_sql("top_five_items")) > 0

@@ -8,7 +8,16 @@ from clicktide.sources.tables import (
     ORDER_EVENTS,
     PAY_RECEIPTS,
 )
-from clicktide.streaming.jobs import ads, logins, orders, payments, traffic, trending, urls
+from clicktide.streaming.jobs import (
+    ads,
+    journeys,
+    logins,
+    orders,
+    payments,
+    traffic,
+    trending,
+    urls,
+)
 from tests.streaming.harness import Rig
 from tests.support import rows_of
 
@@ -154,3 +163,38 @@ def test_reconciliation_waits_for_the_slower_stream(spark, tmp_path):
     # After a restart Spark knows a stream's own watermark only once that stream sends again.
     rig.feed([(4, "pay", "z", 901)], [("a", "card", 98), ("y", "card", 106)])
     assert reported() == [("a", "matched"), ("b", "unmatched_pay"), ("c", "unmatched_receipt")]
+
+
+def test_an_analysts_statement_decides_what_is_counted(spark, tmp_path):
+    statement = """
+        SELECT unix_seconds(window.end) AS window_end, item_id, count(*) AS cnt
+        FROM behavior_feed WHERE behavior = 'buy' GROUP BY window(ts, '1 minute'), item_id
+    """
+    rig = Rig(
+        spark, tmp_path, trending.hot_items_sql, BEHAVIOR_EVENTS, statement=statement, delay_s=0
+    )
+    rig.feed([(1, 8, None, "buy", 0), (1, 9, None, "buy", 59), view(59, item=8)])
+    rig.feed([(1, 9, None, "buy", second) for second in (59, 60, None)])
+    assert rig.written(trending.RANKINGS) == [(60, 1, 9, 2), (60, 2, 8, 1)]
+
+
+def test_page_views_alone_bring_a_cart_reminder_due(spark, tmp_path):
+    rig = Rig(spark, tmp_path, journeys.cart_abandonment, BEHAVIOR_EVENTS, delay_s=0)
+    rig.feed([(1, 1, None, "cart", 100), view(200), view(3701, user=2)])
+    assert rig.written(journeys.REMINDERS) == [(1, 1, 100, 3700, 1)]
+
+
+def test_chained_queries_run_side_by_side(spark, tmp_path):
+    windows = {"window_s": 10, "slide_s": 10}
+    rig = Rig(spark, tmp_path, ads.ad_clicks_by_province, AD_CLICKS, cap=1, delay_s=0, **windows)
+    queries = rig.job().start()
+    try:
+        clicks = [(1, 101), (1, 102), (2, 103), (3, 110), (4, 111)]
+        rig.land([(user, 9, "p", "c", second) for user, second in clicks])
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    assert rig.written(ads.PROVINCE_COUNTS) == [(110, "p", 2)]
+    assert rig.written(ads.BLACKLIST, "user_id", "warned_s") == [(1, 102)]
