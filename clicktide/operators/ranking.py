@@ -6,13 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.functions.columns import ColumnLike, join_null_safe, or_zero
+from clicktide.functions.columns import ColumnLike, join_null_safe
 from clicktide.functions.times import format_instant
 from clicktide.operators.joins import splittable
-from clicktide.operators.windows import Windows, cut_into_blocks, sum_blocks, sum_spans
+from clicktide.operators.windows import Windows, cut_into_blocks, sum_blocks
 
-# Up to this many windows per row, counting every item is cheaper than finding contenders first.
-DIRECT_OVERLAP = 16
+# Up to this many windows per row, an item's counts in a block fit in one short array.
+ARRAY_OVERLAP = 16
 
 
 def top_n(rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnLike], n: int) -> DataFrame:
@@ -37,15 +37,43 @@ def rank_counts(counts: DataFrame, item: str, n: int, groups: Sequence[str] = ()
 def rank_spans(
     spans: DataFrame, windows: Windows, item: str, n: int, groups: Sequence[str] = ()
 ) -> DataFrame:
-    """The exact top ``n`` per sliding window: ``window_end, groups, rnk, item, cnt``."""
-    keys = [*groups, item]
-    if windows.overlap <= DIRECT_OVERLAP:
-        counts = sum_spans(spans, windows, keys)
+    """The exact top ``n`` per sliding window: ``window_end, groups, rnk, item, cnt``.
+
+    Neighbouring windows form blocks. If ``n`` items each reach some count in every window of a
+    block, that count is the block's *bar*, and an item that stays below it ranks nowhere in the
+    block. This rules out the long tail before it is expanded to one row per window.
+    """
+    if windows.overlap <= ARRAY_OVERLAP:
+        counts = _contending_counts(spans, windows, item, n, groups)
     else:
-        counts = sum_blocks(contending_spans(spans, windows, item, n, groups), windows, keys)
+        pieces = contending_spans(spans, windows, item, n, groups)
+        counts = sum_blocks(pieces, windows, [*groups, item])
     return rank_counts(counts, item, n, groups)
 
 
+def _contending_counts(
+    spans: DataFrame, windows: Windows, item: str, n: int, groups: Sequence[str]
+) -> DataFrame:
+    """The window counts that reach the bar, from one array of exact counts per item and block."""
+    blocks = ["block", *groups]
+    sums = [
+        F.expr(f"sum(if(block + {offset_s} BETWEEN first_end AND last_end, cnt, 0))")
+        for offset_s in range(0, windows.size_s, windows.slide_s)
+    ]
+    counted = (
+        cut_into_blocks(spans, windows, windows.size_s)
+        .groupBy(*blocks, item)
+        .agg(F.array(*sums).alias("counts"))
+    )
+    lower_bounds = counted.select(*blocks, F.array_min("counts").alias("bar"))
+    return (
+        _with_bar(counted, lower_bounds, blocks, n)
+        .select("*", F.posexplode("counts").alias("step", "cnt"))
+        .where(F.col("cnt") >= F.col("bar"))
+        .withColumn("window_end", F.col("block") + F.col("step") * windows.slide_s)
+    )
+
+
 def contending_spans(
     spans: DataFrame,
     windows: Windows,
@@ -54,12 +82,11 @@ def contending_spans(
     groups: Sequence[str] = (),
     assured: Column | None = None,
 ) -> DataFrame:
-    """Cut spans into blocks, and keep only the items that can reach the top ``n`` of a block.
+    """Cut spans into blocks, and keep only the items that may reach their block's bar.
 
-    Across a block of neighbouring windows an item has at least the count of its spans that cover
-    the whole block, and at most that of all its spans. If ``n`` items are each assured more than
-    it can have, it ranks nowhere in the block. This rules out the long tail without changing any
-    ranking. Only spans that satisfy ``assured`` count toward the lower bound.
+    In every window of a block an item has at least the count of its spans that cover the whole
+    block, and at most that of all its spans there. Only spans that satisfy ``assured`` count
+    toward the lower bound.
     """
     block_s = max(1, windows.overlap // 2) * windows.slide_s
     blocks = ["block", *groups]
@@ -68,17 +95,22 @@ def contending_spans(
     if assured is not None:
         covers &= assured
     lower_bounds = pieces.where(covers).groupBy(*blocks, item).agg(F.sum("cnt").alias("bar"))
-    bar = top_n(lower_bounds.drop(item), blocks, [F.desc("bar")], n).where(F.col("rnk") == n)
     # An item has a bounded number of spans in a block, as they are counted per slide.
     upper_bound = F.sum("cnt").over(Window.partitionBy(*blocks, item))
     return (
-        join_null_safe(pieces, splittable(bar), blocks, "left")
-        .withColumn("contends", upper_bound >= or_zero("bar"))
+        _with_bar(pieces, lower_bounds.drop(item), blocks, n)
+        .withColumn("contends", upper_bound >= F.col("bar"))
         .where("contends")
         .select(*pieces.columns)
     )
 
 
+def _with_bar(rows: DataFrame, lower_bounds: DataFrame, blocks: Sequence[str], n: int) -> DataFrame:
+    """Add the ``n``-th largest ``bar`` among the lower bounds of the row's block, at least 1."""
+    bars = top_n(lower_bounds.where("bar > 1"), blocks, [F.desc("bar")], n).where(F.col("rnk") == n)
+    return join_null_safe(rows, splittable(bars.drop("rnk")), blocks, "left").fillna(1, ["bar"])
+
+
 def ranking_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows to retract (``is_insert`` false) and to insert to turn one ranking into another."""
     signed = before.withColumn("_sign", F.lit(-1)).unionByName(after.withColumn("_sign", F.lit(1)))

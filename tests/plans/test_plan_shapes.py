@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from clicktide.plans import ads, marketing, orders, payments, traffic, trending
+from clicktide.plans import ads, marketing, orders, payments, traffic, trending, urls
 from tests.support import sample_tables
 
 
@@ -21,7 +21,7 @@ def plan_of(spark, capsys):
     "job, shuffles",
     [
         (traffic.page_views, 1),
-        (trending.hot_items, 3),
+        (trending.hot_items_view, 3),
         (marketing.marketing_counts, 2),
         (ads.ad_clicks_by_province, 3),
         (orders.order_timeout, 1),
@@ -38,3 +38,13 @@ def test_trending_prunes_its_scan_and_trims_windows_before_the_last_shuffle(plan
     assert "ReadSchema: struct<item_id:bigint,behavior:string,epoch_s:bigint>" in plan
     assert "EqualTo(behavior,pv)" in plan
     assert "row_number(), 3, Partial" in plan
+
+
+@pytest.mark.parametrize("job", [trending.hot_items, urls.hot_urls])
+def test_finding_the_bar_takes_no_second_scan(spark, capsys, job):
+    ranked = job(spark, sample_tables("sf0.01"))
+    ranked.toArrow()
+    ranked.explain()
+    final_plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final_plan
+    assert final_plan.count("FileScan") == 1
