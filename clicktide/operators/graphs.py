@@ -73,7 +73,7 @@ def hops_from(sources: DataFrame, memberships: DataFrame) -> DataFrame:
     search is breadth-first, one pass per hop, and writes each member once.
     """
     spark = memberships.sparkSession
-    layers = scratch_folder(spark, "hops")
+    layers, smallest = scratch_folder(spark, "hops"), F.min("source").alias("source")
     frontier = sources.select("member", F.col("member").alias("source")).distinct()
     frontier = recent = materialize(frontier, f"{layers}/hops=0")
     with temporary_folder(spark) as folder:
@@ -81,14 +81,8 @@ def hops_from(sources: DataFrame, memberships: DataFrame) -> DataFrame:
         for hops in count(1):
             if frontier.count() == 0:
                 break
-            entered = frontier.join(links, "member").groupBy("link").agg(
-                F.min("source").alias("source")
-            )
-            reached = (
-                links.join(splittable(entered), "link")
-                .groupBy("member")
-                .agg(F.min("source").alias("source"))
-            )
+            entered = frontier.join(links, "member").groupBy("link").agg(smallest)
+            reached = links.join(splittable(entered), "link").groupBy("member").agg(smallest)
             # Links run both ways, so a member met before lies in one of the last two layers.
             fresh = materialize(
                 reached.join(recent, "member", "left_anti"), f"{layers}/hops={hops}"

@@ -61,6 +61,7 @@ def frequent_items(
         raise ValueError("need 0 < error < share <= 1")
     # A sketch that tracks m items is off by less than 3.5 / m of the rows.
     tracked = math.ceil(8 / error)
+    most_found = min(tracked, math.ceil(1 / (share - error)))
     threshold = share - error / 2
     partial = (
         rows.select(*groups, F.col(item).alias("_item"))
@@ -75,9 +76,7 @@ def frequent_items(
         F.expr(f"approx_top_k_combine(_sketch, {tracked})").alias("_sketch"),
         F.sum("total").alias("total"),
     )
-    leaders = F.expr(
-        f"approx_top_k_estimate(_sketch, {min(tracked, math.ceil(1 / (share - error)))})"
-    )
+    leaders = F.expr(f"approx_top_k_estimate(_sketch, {most_found})")
     return merged.select(*groups, F.inline(leaders).alias(item, "cnt_estimate"), "total").where(
         F.col("cnt_estimate") >= threshold * F.col("total")
     )

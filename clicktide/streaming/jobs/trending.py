@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.functions.columns import present
 from clicktide.functions.times import HOUR
 from clicktide.operators.ranking import rank_counts, rank_spans, ranking_changes
 from clicktide.operators.windows import Windows, clip_spans
@@ -74,10 +73,10 @@ def hot_items_sql(
     """Rank what an analyst's SQL statement counts over the live view behavior_feed.
 
     The view has item_id, behavior and ts. The statement groups by a window of ts and returns
-    window_end, item_id and cnt. Each window is ranked once, when it closes. Spark's windows cannot
-    close before 1970, so events must be later than that.
+    window_end, item_id and cnt. Each window is ranked once, when it closes. Spark's watermark starts
+    at 1970, so the view holds no earlier events.
     """
-    events = job.watermarked(job.read(source, BEHAVIOR_EVENTS).where(present("epoch_s")), delay_s)
+    events = job.watermarked(job.read(source, BEHAVIOR_EVENTS).where("epoch_s >= 0"), delay_s)
     feed = due_at(events, "epoch_s").select("item_id", "behavior", F.col(DUE).alias("ts"))
     feed.createOrReplaceTempView(FEED_VIEW)
 

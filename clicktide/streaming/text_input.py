@@ -48,9 +48,7 @@ class TextStreamJob(StreamJob):
         origin = F.struct(
             "_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_block_start"
         )
-        text = self.reader().text(folder).select(
-            F.col("value").alias("line"), origin.alias("origin")
-        )
+        text = self.reader().schema("line string").text(folder).withColumn("origin", origin)
         self.each_batch(f"{table.name}_intake", text, take_in)
         parsed = self.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
         return parsed.parquet(f"{intake}/parsed")

@@ -77,3 +77,19 @@ def test_the_end_of_input_does_not_overtake_waiting_files(spark, tmp_path):
 def test_long_history_is_replayed_in_several_loads(spark, awkward_tables, job, sql_name):
     with settings(spark, {**SMALL_STATE, ROWS_PER_LOAD_SETTING: 300}):
         assert_matches_sql(job(spark, awkward_tables), awkward_tables, expected_sql(sql_name))
+
+
+@pytest.mark.parametrize(
+    "job, sql_name",
+    [
+        (logins.replay_login_fail_bursts, "login_fail_bursts"),
+        (orders.replay_order_status, "order_status"),
+    ],
+    ids=["time_order", "keyed_state"],
+)
+def test_losing_every_cached_block_changes_nothing(
+    spark, awkward_tables, monkeypatch, job, sql_name
+):
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows: rows)
+    with settings(spark, SMALL_STATE):
+        assert_matches_sql(job(spark, awkward_tables), awkward_tables, expected_sql(sql_name))
