@@ -15,7 +15,7 @@ from clicktide.functions.times import HOUR, period_end
 from clicktide.plans.behavior import views_in
 from clicktide.session import scratch_folder
 from clicktide.sources import folders
-from clicktide.sources.sinks import replace_partitions, replace_table
+from clicktide.sources.sinks import replace_partitions, write_working_data
 from clicktide.sources.tables import BEHAVIOR_EVENTS
 
 VISITS_SCHEMA = "window_end bigint, category_id int, user_id bigint, views bigint"
@@ -39,7 +39,7 @@ def merge_increment(increment: DataFrame, output: str) -> None:
             F.count("*").alias("views")
         )
         loads[low, high] = f"{output}/visits/{low}_{high}"
-        replace_table(visits.sortWithinPartitions("window_end"), loads[low, high])
+        write_working_data(visits.sortWithinPartitions("window_end"), loads[low, high])
 
     recounted = (
         spark.read.schema(VISITS_SCHEMA)

@@ -1,28 +1,41 @@
-"""Writes that can be repeated: running one twice leaves what running it once does."""
+"""Writes that can be repeated: running one twice leaves what running it once does.
 
+The ``replace_...`` functions replace only what one of them wrote before, so a mistaken output path
+cannot destroy other data.
+"""
+
+import posixpath
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.session import cached, shuffle_partitions
 from clicktide.sources import folders
 
 
+def write_working_data(rows: DataFrame, path: str) -> None:
+    """Write to a folder that the job named itself, over whatever its earlier tries left there."""
+    _replacing(rows).parquet(path)
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the content of the table at ``path``, and return the table as written."""
-    _replacing(rows).parquet(path)
+    _claim(rows.sparkSession, path)
+    write_working_data(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def replace_lines(rows: DataFrame, path: str) -> None:
     """Make the ``line`` column of ``rows``, unchanged, the content of a folder of text files."""
+    _claim(rows.sparkSession, path)
     rows.select("line").write.mode("overwrite").text(path)
 
 
 def replace_by_tag(rows: DataFrame, path: str, tag: str, values: Iterable[str]) -> DataFrame:
     """Route rows, in one pass, to a folder ``<path>/<tag>=<value>`` for each of ``values``."""
     spark = rows.sparkSession
+    _claim(spark, path)
     _replacing(rows).partitionBy(tag).parquet(path)
     for value in values:
         folders.make_folder(spark, f"{path}/{tag}={value}")
@@ -31,6 +44,7 @@ def replace_by_tag(rows: DataFrame, path: str, tag: str, values: Iterable[str])
 
 def replace_partitions(rows: DataFrame, path: str, partition: str) -> None:
     """Replace the partitions that ``rows`` fall in, and leave all others as they are."""
+    _claim(rows.sparkSession, path)
     one_file_each = rows.repartition(shuffle_partitions(rows.sparkSession), partition)
     writer = one_file_each.write.option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").partitionBy(partition).parquet(path)
@@ -65,6 +79,16 @@ def upsert(
         replace_partitions(merged, path, partition)
 
 
+def _claim(spark: SparkSession, path: str) -> None:
+    """Leave a hidden mark beside a new output, and refuse a filled folder that has none."""
+    parent, name = posixpath.split(path)
+    mark = posixpath.join(parent, f".{name}.clicktide")
+    if not folders.exists(spark, mark):
+        if folders.children(spark, path):
+            raise FileExistsError(f"{path} was not written by clicktide and will not be replaced")
+        folders.write_note(spark, mark, "a rerun may replace this output")
+
+
 def _replacing(rows: DataFrame) -> DataFrameWriter:
     """A writer that replaces a whole table and marks it complete, whatever the session prefers."""
     return (

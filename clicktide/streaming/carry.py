@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from clicktide.session import cached
 from clicktide.sources import folders
-from clicktide.sources.sinks import replace_table
+from clicktide.sources.sinks import write_working_data
 from clicktide.streaming.event_time import BEGINNING_S
 from clicktide.streaming.job import StreamJob
 
@@ -37,7 +37,7 @@ class Carry:
         """Store what the next batch needs."""
         spark = rows.sparkSession
         slot = 1 - self._note_before(spark, batch_id)[1]
-        replace_table(rows, f"{self.folder}/rows-{slot}")
+        write_working_data(rows, f"{self.folder}/rows-{slot}")
         self._write_note(spark, batch_id, clock_s, slot)
 
     def pass_on(self, spark: SparkSession, batch_id: int) -> None:

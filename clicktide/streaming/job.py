@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from clicktide.functions.times import CALENDAR_LIMIT_S, MINUTE, floor_to
 from clicktide.session import cached, settings
 from clicktide.sources import folders
-from clicktide.sources.sinks import replace_table, upsert
+from clicktide.sources.sinks import upsert, write_working_data
 from clicktide.sources.tables import Table
 from clicktide.streaming.event_time import DUE, as_instant
 
@@ -151,7 +151,7 @@ class StreamJob:
             return
         path = f"{table.path(self.output)}/batch={batch_id}"
         if not folders.is_complete(self.spark, path):
-            replace_table(rows, path)
+            write_working_data(rows, path)
 
     def route(self, routes: Mapping[Table, Column], rows: DataFrame, batch_id: int) -> None:
         """Publish to each table the rows that satisfy its condition, computing them once."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clicktide.operators.timeline import Timeline
 from clicktide.sources import folders
 from clicktide.sources.feeds import FEEDS, is_valid
-from clicktide.sources.sinks import replace_table
+from clicktide.sources.sinks import write_working_data
 from clicktide.sources.tables import ACCESS_LOG, Table
 from clicktide.streaming.job import StreamJob, with_cached_batch
 
@@ -42,7 +42,7 @@ class TextStreamJob(StreamJob):
                     rejected, rows.where(~is_valid()).withColumn("reason", feed.reason()), batch_id
                 )
                 rows = rows.where(is_valid())
-            replace_table(rows.select(*table.columns), f"{intake}/pending")
+            write_working_data(rows.select(*table.columns), f"{intake}/pending")
             folders.rename(self.spark, f"{intake}/pending", finished)
 
         origin = F.struct(

@@ -37,3 +37,16 @@ def test_upsert_recovers_from_dying_between_delete_and_rename(table, tmp_path, m
         patch.setattr(sinks, "replace_partitions", die_half_way)
         table([(2, "B", 0)], 1)
     assert table([(2, "B", 0)], 1) == [(1, "a", 0), (2, "B", 0), (3, "c", 1)]
+
+
+def test_only_own_outputs_are_replaced(spark, tmp_path):
+    for size in (5, 2):
+        assert sinks.replace_table(spark.range(size), f"{tmp_path}/own").count() == size
+
+    spark.range(9).write.parquet(f"{tmp_path}/foreign")
+    (tmp_path / "file").write_text("kept")
+    for name in ("foreign", "file"):
+        with pytest.raises(FileExistsError):
+            sinks.replace_table(spark.range(1), f"{tmp_path}/{name}")
+    assert spark.read.parquet(f"{tmp_path}/foreign").count() == 9
+    assert (tmp_path / "file").read_text() == "kept"
