@@ -1,11 +1,15 @@
 """Sessions, transitions and funnels: what follows what among a key's events."""
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicktide.operators.ranking import top_n
 from clicktide.operators.timeline import EVENT_ORDER, Timeline
+from clicktide.session import materialize
 
 
 def with_session_start(events: DataFrame, keys: Sequence[str], gap_s: int) -> DataFrame:
@@ -51,13 +55,24 @@ def funnel(
     A key passes a stage with an event that satisfies it after one that passed the stage before.
     It is counted under the ``by`` values of the event with which it entered the funnel.
     """
-    timeline = Timeline.of(events, keys, order)
+    (first, entering), *later = stages.items()
+    columns = list(dict.fromkeys([*keys, *by, *order]))
+    # Only a key's first entry matters, and entries are usually most of the events.
+    entries = top_n(events.where(entering).select(*columns), keys, order, 1).drop("rnk")
+    steps = events.select(*columns, *(condition.alias(name) for name, condition in later))
+    steps = steps.where(reduce(operator.or_, (F.col(name) for name, _ in later), F.lit(False)))
+    relevant = entries.withColumn(first, F.lit(True)).unionByName(
+        steps.withColumn(first, F.lit(False)), allowMissingColumns=True
+    )
+
+    # An event that is both an entry and a step sorts as a step first, so it cannot follow itself.
+    timeline = Timeline.of(materialize(relevant), keys, [*order, first])
     passing = F.struct(*by)
     firsts = {}
-    for name, condition in stages.items():
+    for name in stages:
         earlier = F.col(f"_{name}")
-        timeline = timeline.earliest(**{f"_{name}": F.when(condition, passing)})
-        firsts[name] = F.when(condition & earlier.isNull(), passing)
+        timeline = timeline.earliest(**{f"_{name}": F.when(F.col(name), passing)})
+        firsts[name] = F.when(F.col(name) & earlier.isNull(), passing)
         passing = earlier
 
     entry = F.coalesce(*firsts.values())

@@ -172,7 +172,7 @@ class _Cuts:
             return None
 
         stride = min(SAMPLES_PER_SLICE, total // slices)
-        position = F.struct(*keys, *order)
+        position = F.struct(*keys, *order).cast(positions.schema.toNullable())
         fingerprint = F.xxhash64(*keys) if keys else F.lit(0)
         sample = positions.sample(fraction=stride * slices / total, seed=0)
         by_key = defaultdict(list)

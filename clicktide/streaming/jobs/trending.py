@@ -73,8 +73,8 @@ def hot_items_sql(
     """Rank what an analyst's SQL statement counts over the live view behavior_feed.
 
     The view has item_id, behavior and ts. The statement groups by a window of ts and returns
-    window_end, item_id and cnt. Each window is ranked once, when it closes. Spark's watermark starts
-    at 1970, so the view holds no earlier events.
+    window_end, item_id and cnt. Each window is ranked once, when it closes. Spark's watermark
+    starts at 1970, so the view holds no earlier events.
     """
     events = job.watermarked(job.read(source, BEHAVIOR_EVENTS).where("epoch_s >= 0"), delay_s)
     feed = due_at(events, "epoch_s").select("item_id", "behavior", F.col(DUE).alias("ts"))
