@@ -113,7 +113,8 @@ def page_rank(
             return materialize(scores)
         if size > MAX_BROADCAST_NODES:
             return _converge(scores, flows, "shuffle_hash", size, tolerance, folder)
-        with cached(flows.repartition("target")) as by_target:
+        tasks = max(nodes.sparkSession.sparkContext.defaultParallelism, len(flows.inputFiles()))
+        with cached(flows.repartition(tasks, "target")) as by_target:
             return _converge(scores, by_target, "broadcast", size, tolerance, folder)
 
 

@@ -63,8 +63,8 @@ class Timeline:
     ) -> Timeline:
         """Order ``rows`` by the non-null columns ``order`` within ``keys``, or as one sequence.
 
-        ``spread_like`` is a cheaper frame with about the same keys and order, such as the lines
-        that ``rows`` are parsed from. The cuts are then placed from it.
+        Placing the cuts counts and samples those columns right away. ``spread_like`` is a cheaper
+        frame to do that on, with about the same keys and order, such as unparsed lines.
         """
         cuts = _Cuts.place(rows if spread_like is None else spread_like, keys, order)
         if cuts is None:

@@ -9,6 +9,7 @@ from clicktide.operators.windows import Windows, clip_spans
 from clicktide.plans.behavior import views_in
 from clicktide.plans.trending import (
     COUNT_VIEWS_STATEMENT,
+    COUNTS_VIEW,
     FEED_VIEW,
     SLIDE_S,
     item_boards,
@@ -100,13 +101,14 @@ def hot_items_changelog(
 ) -> None:
     """Keep the top items of every open window current, as inserted and retracted ranking rows.
 
-    Consumers apply the rows in order of revision, retractions first. Each micro-batch's new counts
-    are exposed as the view item_window_counts and ranked from there in SQL.
+    Consumers apply the rows in order of revision, retractions first. The running counts are
+    exposed as the streaming view item_window_counts, and ranked in SQL as they change.
     """
     windows = Windows(window_s, slide_s)
     views = job.watermarked(views_in(job.read(source, BEHAVIOR_EVENTS), "item_id"), delay_s)
     spread = views.select(DUE, "item_id", windows.each_end(windows.first_end(), windows.last_end()))
     counts = group_by_window(spread, ["item_id"]).agg(F.count("*").alias("cnt")).drop(DUE)
+    counts.createOrReplaceTempView(COUNTS_VIEW)
 
     def merge(before: DataFrame, changed: DataFrame) -> DataFrame:
         # Counts only grow, so a leader either led before or leads among the changed items.

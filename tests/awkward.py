@@ -114,20 +114,7 @@ def write_tables(folder: Path, seed: int = 1) -> str:
         tables.ACCESS_LOG,
         [(_log_line(rng, time),) for time in times(300, [0, 1, 1, 4, 5, 10, 20, 220], -900)],
     )
-    widths = {"behavior": 5, "ad_click": 5, "login": 4, "order": 4, "receipt": 3, "Order": 4}
-    store(
-        tables.FEED_LINES,
-        [
-            (
-                feed,
-                ",".join(
-                    pick(NUMBERS[:3] * 6 + NUMBERS)
-                    for _ in range(width + pick([-4, -1, 0, 0, 0, 1]))
-                ),
-            )
-            for feed, width in [pick(list(widths.items())) for _ in range(400)]
-        ],
-    )
+    store(tables.FEED_LINES, [_feed_line(rng) for _ in range(400)])
     instants = [None if time is None else time * 500_000 for time in times(300, [0, 1, 599], -9000)]
     events = {
         "ts": pa.array(instants, pa.timestamp("us")),
@@ -138,6 +125,15 @@ def write_tables(folder: Path, seed: int = 1) -> str:
     return str(folder)
 
 
+def _feed_line(rng: random.Random) -> tuple[str, str]:
+    widths = {"behavior": 5, "ad_click": 5, "login": 4, "order": 4, "receipt": 3, "Order": 4}
+    feed = rng.choice(list(widths))
+    fields = [rng.choice(NUMBERS[:3] * 6 + NUMBERS) for _ in range(6)]
+    if feed == "behavior":
+        fields[3] = rng.choice(["pv", "pv", " pv\t", "PV", ""])
+    return feed, ",".join(fields[: widths[feed] + rng.choice([-3, -1, 0, 0, 0, 1])])
+
+
 def _log_line(rng: random.Random, time: int | None) -> str:
     written = "" if time is None else f"{EPOCH + timedelta(seconds=time):%d/%m/%Y:%H:%M:%S}"
     broken = ["30/02/1970:00:00:00", "01/01/1970:24:00:00", "1/1/1970:00:00:00", f"{written}0"]
