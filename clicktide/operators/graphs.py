@@ -19,29 +19,28 @@ MAX_BROADCAST_NODES = 1_000_000
 
 
 def connected_groups(memberships: DataFrame) -> DataFrame:
-    """Add ``group`` to ``member, link`` rows: the smallest member reachable through shared links.
+    """Add ``group`` to ``member, link`` rows: the smallest member reachable through shared links."""
+    hubs = memberships.groupBy("link").agg(F.min("member").alias("hub"))
+    roots = component_roots(memberships.join(splittable(hubs), "link").select("member", "hub"))
+    grouped = memberships.join(roots.toDF("member", "group"), "member", "left")
+    return grouped.withColumn("group", F.coalesce("group", "member"))
+
 
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), so a chain of n members takes about log n passes.
+def component_roots(pairs: DataFrame) -> DataFrame:
+    """``node, root`` for each node that a two-column table of edges connects to a smaller one.
+
+    The root is the smallest node of the component. Alternates the large-star and small-star steps
+    of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), so a chain of n nodes
+    takes about log n passes.
     """
-    hubs = memberships.groupBy("link").agg(F.min("member").alias("low"))
-    edges = (
-        memberships.join(splittable(hubs), "link")
-        .select(F.col("member").alias("high"), "low")
-        .where("high != low")
-        .distinct()
-    )
-    with temporary_folder(memberships.sparkSession) as folder:
+    ends = F.greatest(*pairs.columns).alias("high"), F.least(*pairs.columns).alias("low")
+    edges = pairs.select(*ends).where("high != low").distinct()
+    with temporary_folder(pairs.sparkSession) as folder:
         for number in count():
             edges = materialize(edges, f"{folder}/{number}")
             if _is_star_forest(edges):
-                break
+                return materialize(edges.toDF("node", "root"))
             edges = _small_star(materialize(_large_star(edges), f"{folder}/{number}-large"))
-        roots = materialize(
-            edges.select(F.col("high").alias("member"), F.col("low").alias("group"))
-        )
-    grouped = memberships.join(roots, "member", "left")
-    return grouped.withColumn("group", F.coalesce("group", "member"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

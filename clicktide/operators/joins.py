@@ -69,9 +69,13 @@ def first_per_key(
     return first.select(*keys, "_first.*")
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Count cached or stored narrow rows, and mark them for broadcast only if they are few."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+def broadcast_if_small(rows: DataFrame, made_from: DataFrame | None = None) -> DataFrame:
+    """Count cached or stored narrow rows, and mark them for broadcast only if they are few.
+
+    Where ``rows`` gather other rows into lists, pass those as ``made_from`` to count them instead.
+    """
+    counted = rows if made_from is None else made_from
+    return F.broadcast(rows) if counted.count() <= MAX_BROADCAST_ROWS else rows
 
 
 def splittable(aggregated: DataFrame) -> DataFrame:
