@@ -1,7 +1,7 @@
 """General helpers for building columns and join conditions."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +34,22 @@ def evaluated_once(**columns: Column) -> Column:
     return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once per row even if a lambda in the body uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def count_up_to(ascending: Column, limit: Column) -> Column:
+    """How many values of a sorted array are at most ``limit``, by binary search."""
+
+    def advance(found: Column, bit: Column) -> Column:
+        further = found + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ascending, further - 1) <= limit, further).otherwise(found)
+
+    top_bit = F.log2(F.size(ascending) + 1).cast("int")
+    return F.aggregate(F.sequence(top_bit, F.lit(0)), F.lit(0), advance)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join on ``keys`` in which null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}
