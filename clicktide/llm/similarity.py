@@ -6,11 +6,10 @@ their full shingle sets are similar, yet a bucket is never expanded into all of
 1. Units with equal sets are represented by one of them.
 2. Each unit is compared with one well-connected bucket mate. That joins up nearly every family of
    copies, whatever its size.
-3. In a bucket that still holds several groups, the units outside the largest one are compared with
-   the others.
-4. Where those outsiders are many, as when unrelated texts quote one passage, the bucket's units
-   are bucketed anew by their rarest shingles. That loses no similar pair (Xiao et al., "Efficient
-   Similarity Joins for Near Duplicate Detection", 2008).
+3. A unit that still has a few bucket mates in other groups is compared with each of them.
+4. Units that have many, as when unrelated texts quote one passage, are bucketed anew by their
+   rarest shingles. That loses no similar pair (Xiao et al., "Efficient Similarity Joins for Near
+   Duplicate Detection", 2008) and leaves few others.
 """
 
 from collections.abc import Callable
@@ -29,8 +28,8 @@ from clicktide.operators.joins import splittable
 from clicktide.session import materialize, temporary_folder
 
 SKETCH_COLUMNS = "n_shingles bigint, digest binary, bands array<bigint>"
-# A bucket with more outsiders than this takes step 4 instead of step 3. Both are exact.
-FEW_OUTSIDERS = 8
+# A unit with more mates in other groups than this takes step 4 instead of step 3. Both are exact.
+FEW_STRANGERS = 16
 
 
 @dataclass(frozen=True)
@@ -160,12 +159,12 @@ class _Search:
                 F.col("n_shingles").alias("reach"),
             )
         )
-        mixed = self.store(self._mixed(entries))
-        pairs = self._outsider_pairs(mixed.where(F.col("outsiders") <= FEW_OUTSIDERS))
-        crowded = mixed.where(F.col("outsiders") > FEW_OUTSIDERS)
+        is_crowded = F.sum("strangers").over(Window.partitionBy("unit")) > FEW_STRANGERS
+        mixed = self.store(self._mixed(entries).withColumn("crowded", is_crowded))
+        pairs, crowded = self._pairs(mixed.where("not crowded"), mixed), mixed.where("crowded")
         if not crowded.isEmpty():
             rare = self.store(self._mixed(self._by_rare_shingle(crowded)))
-            pairs = pairs.union(self._outsider_pairs(rare))
+            pairs = pairs.union(self._pairs(rare.where("label != main"), rare))
         links = self._compare(pairs.distinct()).where("similar")
         roots = component_roots(links.select("left_label", "right_label")).toDF("label", "root")
         labelled = trees.where("label != unit").select("unit", "label")
@@ -202,30 +201,34 @@ class _Search:
             trees = climbed.select("unit", "tried", F.coalesce("above", "label").alias("label"))
 
     def _mixed(self, entries: DataFrame) -> DataFrame:
-        """The entries of buckets with several labels, with the ``main`` one and its ``outsiders``.
+        """The entries of buckets with several labels, of which ``main`` is the most frequent.
 
-        ``reach`` is the most shingles that an entry can have in common with a bucket mate.
+        ``reach`` is the most shingles that an entry can have in common with a bucket mate, and
+        ``strangers`` the most mates that it can have under other labels.
         """
         labels = entries.groupBy("bucket", "label").agg(
             F.count("*").alias("size"), F.min("n_shingles").alias("smallest")
         )
         buckets = labels.groupBy("bucket").agg(
             F.max(F.struct("size", "label"))["label"].alias("main"),
-            (F.sum("size") - F.max("size")).alias("outsiders"),
+            F.sum("size").alias("size"),
+            F.max("size").alias("main_size"),
             F.min("smallest").alias("smallest"),
         )
         hopeful = self.similarity.reached(F.col("reach"), F.col("n_shingles") + F.col("smallest"))
-        return entries.join(splittable(buckets.where("outsiders > 0")), "bucket").where(hopeful)
+        friends = F.when(F.col("label") == F.col("main"), F.col("main_size")).otherwise(1)
+        mixed = entries.join(splittable(buckets.where("size > main_size")), "bucket").where(hopeful)
+        return mixed.select(*entries.columns, "main", (F.col("size") - friends).alias("strangers"))
 
-    def _outsider_pairs(self, mixed: DataFrame) -> DataFrame:
-        """Each outsider with those bucket mates of other labels that it could still be similar to."""
+    def _pairs(self, asking: DataFrame, mixed: DataFrame) -> DataFrame:
+        """Each asking entry with its bucket mates of other labels that could still be similar."""
         entry = F.struct("unit", "label", "tried", "n_shingles", "reach")
-        outsiders = mixed.where("label != main").select("bucket", entry.alias("a"))
+        asking = asking.select("bucket", entry.alias("a"))
         mates = mixed.select("bucket", entry.alias("b"))
         a, b = F.col("a"), F.col("b")
         untried = ~a.tried.eqNullSafe(b.unit) & ~b.tried.eqNullSafe(a.unit)
         hopeful = self.similarity.reached(F.least(a.reach, b.reach), a.n_shingles + b.n_shingles)
-        pairs = outsiders.join(mates, "bucket").where((a.label != b.label) & untried & hopeful)
+        pairs = asking.join(mates, "bucket").where((a.label != b.label) & untried & hopeful)
         left, right = F.least(a, b), F.greatest(a, b)
         return pairs.select(left.unit, right.unit, left.label, right.label).toDF(
             "left", "right", "left_label", "right_label"
