@@ -27,7 +27,7 @@ CATEGORY_SEEDS = {
 # A word also counts by its first bytes, which lets one inflection speak for the others.
 STEM_BYTES = (4, 6)
 TERMS_PER_CATEGORY, MIN_EXAMPLES = 1000, 3
-WEIGHT_DECAY = 0.1
+WEIGHT_DECAY = 0.01
 
 
 @dataclass(frozen=True)
