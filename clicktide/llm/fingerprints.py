@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.llm.corpus import let
+from clicktide.functions.columns import count_up_to, let
 
 # A word, or 24 characters of a longer one. Thai, Chinese and Japanese characters stand alone.
 UNSPACED = r"฀-๿぀-鿿"
@@ -91,24 +91,18 @@ class OrderMinHash:
     def _tuples(self, kmers: Column, order: Column) -> Column:
         """The entries of one hash function, for the bins that are not empty."""
 
-        def bin_of(kmer: Column) -> Column:
-            return F.shiftright(F.shiftright(kmer, 32) * self.bins + (self.bins << 31), 32)
+        def ceiling(number: Column) -> Column:
+            """The largest value of the bin before this one."""
+            first_hash = F.ceil(number * (2**32 / self.bins)) - 2**31
+            return F.shiftleft(first_hash - 1, 32).bitwiseOR(POSITION_MASK)
 
         def from_ranking(ranked: Column) -> Column:
             def entry(number: Column) -> Column:
-                lowest = F.slice(ranked, first_of(number) + 1, self.tuple_size)
-                selected = F.filter(lowest, lambda kmer: bin_of(kmer) == number)
+                before = F.when(number > 0, count_up_to(ranked, ceiling(number))).otherwise(0)
+                lowest = F.slice(ranked, before + 1, self.tuple_size)
+                selected = F.filter(lowest, lambda kmer: kmer <= ceiling(number + 1))
                 return let(selected, lambda known: _entry(order * self.bins + number, known))
 
-            def first_of(number: Column) -> Column:
-                def advance(found: Column, bit: Column) -> Column:
-                    further = found + F.call_function("shiftleft", F.lit(1), bit)
-                    is_before = bin_of(F.get(ranked, further - 1)) < number
-                    return F.when(is_before, further).otherwise(found)
-
-                top_bit = F.log2(F.size(ranked) + 0.5).cast("int")
-                return F.aggregate(F.sequence(top_bit, F.lit(0)), F.lit(0), advance)
-
             return F.transform(F.sequence(F.lit(0), F.lit(self.bins - 1)), entry)
 
         ranking = F.sort_array(F.transform(kmers, lambda kmer: _rehashed(kmer, order)))

@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicktide.functions.columns import let
 from clicktide.llm.batches import Ragged, map_batches, offsets_of, runs
-from clicktide.llm.corpus import let, texts_of, with_excerpts
+from clicktide.llm.corpus import texts_of, with_excerpts
 from clicktide.llm.pasted import pasted_passages
 from clicktide.llm.similarity import SKETCH_COLUMNS, Similarity, similar_groups, sketch
 from clicktide.llm.words import shingle_sets, split_words

@@ -10,8 +10,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.functions.columns import evaluated_once
-from clicktide.llm.corpus import let, texts_of, unused_name
+from clicktide.functions.columns import evaluated_once, let
+from clicktide.llm.corpus import texts_of, unused_name
 from clicktide.llm.pii_patterns import GIVEN_NAMES, PATTERNS, SECRET_LABEL, TITLES
 from clicktide.llm.surrogates import candidate, identity, spelled_like
 from clicktide.session import materialize, scratch_folder, temporary_folder

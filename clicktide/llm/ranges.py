@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicktide.functions.columns import count_up_to
+
 
 def range_starts(rows: DataFrame, key: str, ranges: int) -> list[int]:
     """Up to ``ranges`` values of ``key``, the smallest included, that split the rows evenly."""
@@ -25,11 +27,5 @@ def number_list(values: Sequence[int]) -> Column:
 
 
 def range_of(key: Column, starts: Sequence[int]) -> Column:
-    """The position of the last of ``starts`` that is not above ``key``, by binary search."""
-    table = number_list(starts)
-    steps = F.lit([1 << bit for bit in reversed(range(len(starts).bit_length()))])
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(table, found + step) <= key, found + step).otherwise(found)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    """The position of the last of ``starts`` that is not above ``key``."""
+    return count_up_to(number_list(starts), key) - 1

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clicktide.llm.corpus import let
+from clicktide.functions.columns import let
 from clicktide.llm.pii_patterns import (
     CHARACTER_GROUPS,
     GENDERED_ENDINGS,
