@@ -1,5 +1,7 @@
 """Strict conversions from text. Each gives null, never an error, for text it does not accept."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
@@ -45,9 +47,11 @@ def parse_log_time(text: ColumnLike, zone: str = "UTC") -> Column:
 def json_integer(document: ColumnLike, key: str) -> Column:
     """The unquoted 64-bit integer under a top-level ``key`` of a well-formed JSON object."""
     # Spark ignores whatever follows a JSON value, unless it must read on to a second element.
+    # That element holds the text's own hash, so the text cannot supply it.
+    seal = F.xxhash64(document)
     objects = F.from_json(
-        F.concat(F.lit("["), document, F.lit(",null]")),
+        F.concat(F.lit("["), document, F.lit(f",{{{json.dumps(key)}:"), seal, F.lit("}]")),
         ArrayType(StructType([StructField(key, LongType())])),
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
-    return F.when(F.size(objects) == 2, F.get(objects, 0)[key])
+    return F.when(F.get(objects, 1)[key] == seal, F.get(objects, 0)[key])

@@ -12,6 +12,8 @@ DAY = 86400
 
 # Spark timestamps reach a little over 9.2e12 seconds either side of 1970.
 CALENDAR_LIMIT_S = 9 * 10**12
+# The Gregorian calendar repeats after 400 years.
+DAYS_PER_ERA = 146_097
 
 
 def floor_to(value: ColumnLike, step: int) -> Column:
@@ -26,7 +28,7 @@ def truncated_div(dividend: ColumnLike, divisor: ColumnLike) -> Column:
 
 def floor_div(value: ColumnLike, divisor: int) -> Column:
     """Exact integer division, rounded down."""
-    return truncated_div(floor_to(value, divisor), F.lit(divisor))
+    return truncated_div(value, F.lit(divisor)) - (as_column(value) % divisor < 0).cast("int")
 
 
 def period_end(length_s: int, seconds: ColumnLike = "epoch_s") -> Column:
@@ -35,8 +37,11 @@ def period_end(length_s: int, seconds: ColumnLike = "epoch_s") -> Column:
 
 
 def utc_day(seconds: ColumnLike = "epoch_s") -> Column:
-    """The UTC date of an instant."""
-    return F.date_from_unix_date(floor_div(seconds, DAY).cast("int"))
+    """The UTC date of an instant. One that no date can hold stops the job, and is named."""
+    day = floor_div(seconds, DAY)
+    complaint = F.format_string("the time %d has no date; is it in seconds?", seconds)
+    checked = F.when(F.abs(day) >= 2**31, F.raise_error(complaint)).otherwise(day)
+    return F.date_from_unix_date(checked.cast("int"))
 
 
 def epoch_seconds(time: ColumnLike, data_type: DataType) -> Column:
@@ -55,8 +60,13 @@ def zoneless_epoch() -> Column:
 
 
 def format_instant(seconds: ColumnLike) -> Column:
-    """An instant as UTC text in the form ``2024-02-28 13:05:00.0``."""
-    instant = zoneless_epoch() + F.make_dt_interval(
-        days=floor_div(seconds, DAY).cast("int"), secs=F.pmod(seconds, F.lit(DAY))
-    )
-    return F.concat(instant.cast("string"), F.lit(".0"))
+    """Any 64-bit instant as UTC text in the form ``2024-02-28 13:05:00.0``.
+
+    The calendar is Gregorian throughout and has a year 0. Years have at least four digits.
+    """
+    day, second = floor_div(seconds, DAY), F.pmod(seconds, F.lit(DAY))
+    twin = F.date_from_unix_date(F.pmod(day, F.lit(DAYS_PER_ERA)).cast("int"))
+    year = F.year(twin) + 400 * floor_div(day, DAYS_PER_ERA)
+    date = F.when(year < 0, "-").otherwise(""), F.abs(year), F.month(twin), F.day(twin)
+    time = floor_div(second, HOUR), floor_div(second, MINUTE) % 60, second % MINUTE
+    return F.format_string("%s%04d-%02d-%02d %02d:%02d:%02d.0", *date, *time)

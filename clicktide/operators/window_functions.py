@@ -1,10 +1,15 @@
-"""Applying an analyst's own Python function to the rows of each key and window."""
+"""Applying an analyst's own Python function to the rows of each key and window.
+
+A ``WholeWindowFunction`` sees all raw rows at once, so its window must fit in one task. A
+``MergeableFunction`` says how to combine summaries of parts, and so copes with any window.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -12,46 +17,77 @@ from clicktide.operators.timeline import split_heavy_keys
 from clicktide.operators.windows import Windows, count_per_window
 from clicktide.session import materialize, shuffle_partitions
 
+TableFunction = Callable[[pa.Table], Mapping[str, object]]
+
 
 @dataclass(frozen=True)
-class WindowFunction:
-    """A summary of all rows of a key and window, in a form that a huge window cannot break.
+class WholeWindowFunction:
+    """A function that is called exactly once per key and window, however many rows there are.
 
-    ``summarize`` gets an Arrow table of the different values of ``columns``, with the number of
-    rows that had each in ``cnt``, and returns the fields declared in ``summary_schema``. It
-    normally sees a whole window. A very large one reaches it in parts that share no value, and
-    the aggregates in ``outputs`` turn the summaries of the parts into the result columns.
+    ``function`` gets an Arrow table of the rows' ``columns``, sorted by those columns, and returns
+    the fields declared in ``schema``.
     """
 
     columns: Sequence[str]
-    summarize: Callable[[pa.Table], Mapping[str, object]]
+    function: TableFunction
+    schema: str
+
+    def apply(self, events: DataFrame, windows: Windows, keys: Sequence[str]) -> DataFrame:
+        """One row per window and key: ``window_end, keys`` and the function's fields."""
+        return self.apply_to_spans(self.spans(events, windows, keys), windows, keys)
+
+    def spans(self, events: DataFrame, windows: Windows, keys: Sequence[str]) -> DataFrame:
+        """What the function needs of each event, with ``first_end, last_end`` of its windows."""
+        ends = windows.first_end().alias("first_end"), windows.last_end().alias("last_end")
+        return events.select(*keys, F.struct(*self.columns).alias("_row"), *ends)
+
+    def apply_to_spans(self, spans: DataFrame, windows: Windows, keys: Sequence[str]) -> DataFrame:
+        """``apply`` for rows that ``spans`` has prepared."""
+        function, order = self.function, [(name, "ascending") for name in self.columns]
+
+        def on_rows(table: pa.Table) -> Mapping[str, object]:
+            return function(pa.Table.from_struct_array(table["_row"]).sort_by(order))
+
+        rows = spans.select(windows.each_end(), *keys, "_row")
+        return _per_group(rows, ["window_end", *keys], on_rows, self.schema)
+
+
+@dataclass(frozen=True)
+class MergeableFunction:
+    """A function whose results for the parts of a window can be merged into that for the whole.
+
+    ``summarize`` gets an Arrow table of different values of ``columns``, with the number of rows
+    that had each in ``cnt``, and returns the fields declared in ``summary_schema``. A window
+    reaches it in any number of parts that share no value. The aggregates in ``merge`` must give
+    the same result columns however the window was parted.
+    """
+
+    columns: Sequence[str]
+    summarize: TableFunction
     summary_schema: str
-    outputs: Mapping[str, Column]
+    merge: Mapping[str, Column]
+
+    def apply(self, events: DataFrame, windows: Windows, keys: Sequence[str]) -> DataFrame:
+        """One row per window and key: ``window_end, keys`` and the merged columns."""
+        groups = ["window_end", *keys]
+        distinct = materialize(count_per_window(events, windows, [*keys, *self.columns]))
+        parts = split_heavy_keys(distinct, groups, self.columns, "_part")
+        summaries = _per_group(parts, [*groups, "_part"], self.summarize, self.summary_schema)
+        merged = (value.alias(name) for name, value in self.merge.items())
+        return summaries.groupBy(*groups).agg(*merged)
 
 
-def apply_per_window(
-    events: DataFrame, windows: Windows, keys: Sequence[str], function: WindowFunction
+def _per_group(
+    rows: DataFrame, groups: Sequence[str], function: TableFunction, fields: str
 ) -> DataFrame:
-    """One row per window and key: ``window_end, keys`` and the function's outputs."""
-    groups = ["window_end", *keys]
-    distinct = materialize(count_per_window(events, windows, [*keys, *function.columns]))
-    parts = split_heavy_keys(distinct, groups, function.columns, "_part")
-
-    schema = StructType(
-        [*distinct.select(*groups).schema, *StructType.fromDDL(function.summary_schema)]
-    )
+    """The ``groups`` columns, and the ``fields`` that ``function`` makes of the other columns."""
+    schema = StructType([*rows.select(*groups).schema, *StructType.fromDDL(fields)])
     arrow_schema = to_arrow_schema(schema)
-    summarize, visible = function.summarize, [*function.columns, "cnt"]
 
-    def summarize_part(part: pa.Table) -> pa.Table:
-        group = {name: part[name][0].as_py() for name in groups}
-        return pa.Table.from_pylist([{**group, **summarize(part.select(visible))}], arrow_schema)
+    def call(table: pa.Table) -> pa.Table:
+        group = {name: table[name][0].as_py() for name in groups}
+        return pa.Table.from_pylist([group | function(table.drop_columns(groups))], arrow_schema)
 
     # The partition count is fixed, as Spark would size tasks by bytes and not by calls to Python.
-    return (
-        parts.repartition(shuffle_partitions(events.sparkSession), *groups, "_part")
-        .groupBy(*groups, "_part")
-        .applyInArrow(summarize_part, schema)
-        .groupBy(*groups)
-        .agg(*(value.alias(name) for name, value in function.outputs.items()))
-    )
+    spread = rows.repartition(shuffle_partitions(rows.sparkSession), *groups)
+    return spread.groupBy(*groups).applyInArrow(call, schema)

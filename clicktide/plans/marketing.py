@@ -1,5 +1,7 @@
 """App promotion: how much each channel brings in, and which channel earned an install."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from clicktide.functions.columns import present
 from clicktide.functions.times import DAY, HOUR, floor_div
 from clicktide.operators.sequences import funnel
 from clicktide.operators.timeline import Timeline
+from clicktide.operators.window_functions import WholeWindowFunction
 from clicktide.operators.windows import Windows, count_spans, sum_spans
 from clicktide.sources.tables import MARKETING_EVENTS
 
@@ -53,6 +56,28 @@ def marketing_counts(
     return counts.select((F.col("window_end") - window_s).alias("window_start"), "*")
 
 
+def _pauses(events: pa.Table) -> dict[str, object]:
+    gaps = np.diff(events["epoch_ms"].to_numpy())
+    spread = {"median_gap_ms": np.median(gaps), "max_gap_ms": gaps.max()} if len(gaps) else {}
+    return {"cnt": len(events), **spread}
+
+
+PAUSES = WholeWindowFunction(
+    ["epoch_ms"], _pauses, "cnt bigint, median_gap_ms double, max_gap_ms bigint"
+)
+
+
+def marketing_pauses(
+    spark: SparkSession, tables: str, *, window_s: int = HOUR, slide_s: int = HOUR
+) -> DataFrame:
+    """Find the median and the longest pause between events, per hour, channel and behaviour.
+
+    The job doubles as the model for a function of one's own that needs all rows of a window.
+    """
+    events = promotion_events(MARKETING_EVENTS.read(spark, tables))
+    return PAUSES.apply(events, Windows(window_s, slide_s), ["channel", "behavior"])
+
+
 def marketing_funnel(spark: SparkSession, tables: str) -> DataFrame:
     """Follow the devices that each channel first attracted to download, install and uninstall."""
     stages = {

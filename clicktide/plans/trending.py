@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from clicktide.functions.columns import ColumnLike, as_column, present
 from clicktide.functions.parsing import json_integer
 from clicktide.functions.times import (
-    CALENDAR_LIMIT_S,
     HOUR,
     MINUTE,
     epoch_seconds,
+    floor_div,
     period_end,
     truncated_div,
     utc_day,
 )
 from clicktide.operators.ranking import BoardStyle, board_text, gather_ranking, rank_spans, top_n
 from clicktide.operators.sketches import frequent_items
-from clicktide.operators.window_functions import WindowFunction, apply_per_window
+from clicktide.operators.window_functions import MergeableFunction
 from clicktide.operators.windows import Windows, count_per_window, count_spans
 from clicktide.plans.behavior import VIEW, did, read_views
 from clicktide.sources.feeds import BEHAVIOR_FEED, is_valid
@@ -35,10 +35,14 @@ FEED_VIEW = "behavior_feed"
 COUNTS_VIEW = "item_window_counts"
 
 COUNT_VIEWS_STATEMENT = f"""
-    SELECT unix_seconds(window.end) AS window_end, item_id, count(*) AS cnt
-    FROM {FEED_VIEW}
-    WHERE behavior = 'pv' AND item_id IS NOT NULL
-    GROUP BY window(ts, '1 hour', '5 minutes'), item_id
+    SELECT slide_start + ahead AS window_end, item_id, sum(views) AS cnt
+    FROM (
+        SELECT epoch_s - pmod(epoch_s, 300) AS slide_start, item_id, count(*) AS views
+        FROM {FEED_VIEW}
+        WHERE behavior = 'pv' AND item_id IS NOT NULL AND epoch_s IS NOT NULL
+        GROUP BY ALL
+    ) LATERAL VIEW explode(sequence(300, 3600, 300)) AS ahead
+    GROUP BY ALL
 """
 
 TOP_FIVE_STATEMENT = f"""
@@ -65,15 +69,22 @@ def trending(
 ) -> DataFrame:
     """The most frequent values of ``key`` per window in any event table.
 
-    ``time`` is a timestamp or epoch seconds. The result is ``window_end, rnk, item_id, cnt``.
+    ``time`` is a timestamp or epoch seconds. The result is ``window_end, rnk, item_id, cnt``,
+    for every window whose end fits 64 bits.
     """
     seconds = epoch_seconds(time, events.select(time).schema[0].dataType)
     counted = (
         events.where(where)
         .select(as_column(key).alias("item_id"), seconds.alias("epoch_s"))
         .where(present("item_id", "epoch_s"))
+        # Counted in slides, even the most distant time leaves room for window arithmetic.
+        .withColumn("epoch_s", floor_div("epoch_s", windows.slide_s))
     )
-    return rank_spans(count_spans(counted, windows, ["item_id"]), windows, "item_id", top)
+    in_slides = Windows(windows.overlap, 1)
+    ranked = rank_spans(count_spans(counted, in_slides, ["item_id"]), in_slides, "item_id", top)
+    end = F.col("window_end")
+    fits = end.between(-(2**63 // windows.slide_s), (2**63 - 1) // windows.slide_s)
+    return ranked.where(fits).withColumn("window_end", end * windows.slide_s)
 
 
 def hot_items(
@@ -87,13 +98,13 @@ def hot_items(
 def hot_items_sql(
     spark: SparkSession, tables: str, *, statement: str = TOP_FIVE_STATEMENT
 ) -> DataFrame:
-    """Run one SQL statement over the view behavior_feed(item_id, behavior, ts).
+    """Run one SQL statement over the view behavior_feed.
 
+    The view has the columns of behavior_events, and their epoch_s once more as the timestamp ts.
     The default statement ranks the five most viewed items per sliding hour.
     """
     events = BEHAVIOR_EVENTS.read(spark, tables)
-    feed = events.select("item_id", "behavior", F.timestamp_seconds("epoch_s").alias("ts"))
-    feed.createOrReplaceTempView(FEED_VIEW)
+    events.withColumn("ts", F.timestamp_seconds("epoch_s")).createOrReplaceTempView(FEED_VIEW)
     return spark.sql(statement)
 
 
@@ -147,14 +158,12 @@ def hot_items_from_files(
 ) -> DataFrame:
     """Turn raw behaviour text files into one printed leaderboard per window.
 
-    Replaces <output>/leaderboards. Invalid lines, and lines whose time is beyond any calendar,
-    are set aside in <output>/quarantine.
+    Replaces <output>/leaderboards. Invalid lines are set aside in <output>/quarantine.
     """
     parsed = BEHAVIOR_FEED.parse(read_lines(spark, source))
-    usable = is_valid() & F.col("epoch_s").between(-CALENDAR_LIMIT_S, CALENDAR_LIMIT_S)
-    replace_lines(parsed.where(~usable), f"{output}/quarantine/{BEHAVIOR_FEED.name}")
+    replace_lines(parsed.where(~is_valid()), f"{output}/quarantine/{BEHAVIOR_FEED.name}")
     ranked = trending(
-        parsed, "item_id", "epoch_s", usable & did(VIEW), Windows(window_s, slide_s), top
+        parsed, "item_id", "epoch_s", is_valid() & did(VIEW), Windows(window_s, slide_s), top
     )
     return replace_table(item_boards(ranked), f"{output}/leaderboards")
 
@@ -245,19 +254,19 @@ def item_spread(spark: SparkSession, tables: str, *, window_s: int = HOUR) -> Da
     """Measure how evenly each category's hourly views spread over its items.
 
     effective_items is the number of equally popular items that would give the same entropy. The
-    job doubles as the model for applying a function of one's own to every key and window.
+    job doubles as the model for a mergeable function of one's own on every key and window.
     """
     views, items = F.sum("views"), F.sum("items")
     effective = views / F.exp(F.sum("weighted_logs") / views)
-    spread = WindowFunction(
+    spread = MergeableFunction(
         columns=["item_id"],
         summarize=_entropy_terms,
         summary_schema="views bigint, items bigint, weighted_logs double",
-        outputs={
+        merge={
             "cnt": views,
             "distinct_items": items,
             "effective_items": F.least(F.greatest(effective, F.lit(1.0)), items.cast("double")),
         },
     )
     events = read_views(spark, tables, "category_id", "item_id")
-    return apply_per_window(events, Windows.tumbling(window_s), ["category_id"], spread)
+    return spread.apply(events, Windows.tumbling(window_s), ["category_id"])

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktide.operators.ranking import contending_spans, rank_spans, ranking_changes
-from clicktide.operators.window_functions import WindowFunction, apply_per_window
+from clicktide.operators.window_functions import MergeableFunction, WholeWindowFunction
 from clicktide.operators.windows import Windows, count_per_window, count_spans, distinct_per_window
 from tests.support import rows_of
 
@@ -57,19 +57,32 @@ def test_the_long_tail_is_ruled_out_before_windows_are_expanded(events):
     assert len(set(rows_of(busy_blocks, "item"))) < len(set(rows_of(events, "item"))) / 5
 
 
-def test_a_window_function_gets_a_huge_window_in_parts(spark, sliced):
+def test_a_mergeable_function_gets_a_huge_window_in_parts(spark, sliced):
     events = spark.range(2000).selectExpr("id % 1000 AS item", "5L AS epoch_s")
-    function = WindowFunction(
+    function = MergeableFunction(
         columns=["item"],
         summarize=lambda part: {"items": len(part), "rows": sum(part["cnt"].to_pylist())},
         summary_schema="items bigint, rows bigint",
-        outputs={"items": F.sum("items"), "rows": F.sum("rows"), "largest": F.max("items")},
+        merge={"items": F.sum("items"), "rows": F.sum("rows"), "largest": F.max("items")},
     )
-    [(end, items, rows, largest)] = rows_of(apply_per_window(events, Windows(10, 10), [], function))
+    [(end, items, rows, largest)] = rows_of(function.apply(events, Windows(10, 10), []))
     assert (end, items, rows) == (10, 1000, 2000)
     assert largest < 100
 
 
+@pytest.mark.parametrize("values", [3000, 10_000])
+def test_a_whole_window_function_gets_all_raw_rows_in_one_call(spark, sliced, values):
+    events = spark.range(2 * values).selectExpr(f"id % {values} AS item", "5L AS epoch_s")
+
+    def median(rows):
+        return {"median": rows["item"][len(rows) // 2].as_py(), "rows": len(rows)}
+
+    function = WholeWindowFunction(["item"], median, "median bigint, rows bigint")
+    assert rows_of(function.apply(events, Windows(20, 10), [])) == [
+        (end, values // 2, 2 * values) for end in (10, 20)
+    ]
+
+
 def test_changes_retract_and_insert_only_what_differs(spark):
     before = spark.createDataFrame([(1, "a"), (2, "b")], "rnk int, item string")
     after = spark.createDataFrame([(1, "a"), (2, "c")], "rnk int, item string")

@@ -65,15 +65,31 @@ def test_log_times_are_read_in_the_given_zone(spark, tmp_path):
 
 
 def test_leaderboards_from_files(spark, tmp_path):
-    unusable = ["broken", "1,1,1,pv,9223372036854775807"]
-    lines = ["1,9,1,pv,0", "1,9,1,pv,1", "1,8,1,pv,2", "1,7,1,pv,59", "1,6,1,buy,3", *unusable]
+    lines = ["1,9,1,pv,0", "1,9,1,pv,1", "1,8,1,pv,2", "1,7,1,pv,59", "1,6,1,buy,3", "broken"]
     output = str(tmp_path / "out")
     boards = trending.hot_items_from_files(
         spark, text_folder(tmp_path / "in", lines), output, window_s=60, slide_s=60, top=2
     )
     board = ["时间：1970-01-01 00:01:00.0", "NO:1:商品ID：9点击次数：2", "NO:2:商品ID：7点击次数：1", "=" * 30]
     assert rows_of(boards) == [(60, "\n".join(board))]
-    assert quarantined(spark, output, "behavior") == sorted(unusable)
+    assert quarantined(spark, output, "behavior") == ["broken"]
+
+
+def test_views_count_however_distant_in_every_window_that_fits_64_bits(spark, tmp_path):
+    times = [17 * 10**14, 2**63 - 1000, 2**63 - 1, -(2**63)]
+    source = text_folder(tmp_path / "in", [f"1,1,1,pv,{time}" for time in times])
+    boards = trending.hot_items_from_files(spark, source, str(tmp_path / "out"))
+    ends = [(time // 300 + step) * 300 for time in times for step in range(1, 13)]
+    assert rows_of(boards, "window_end") == [(end,) for end in sorted(ends) if end < 2**63]
+    assert quarantined(spark, tmp_path / "out", "behavior") == []
+
+
+def test_ad_clicks_are_loaded_with_their_types(spark, tmp_path):
+    lines = [" 9007199254740993 ,-2, Nord ,,+7,extra", "1,2,Süd,Ost, 8 ", "1,2.0,a,b,9", "1,2,a,9"]
+    source, output = text_folder(tmp_path / "in", lines), str(tmp_path / "out")
+    loaded = loading.load_feed(spark, "ad_click", source, output)
+    assert rows_of(loaded.drop("seq")) == [(1, 2, "Süd", "Ost", 8), (2**53 + 1, -2, "Nord", None, 7)]
+    assert quarantined(spark, output, "ad_click") == sorted(lines[2:])
 
 
 def test_reconciliation_from_files_has_a_folder_for_every_status(spark, tmp_path):

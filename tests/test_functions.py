@@ -1,6 +1,7 @@
 from functools import reduce
 
 import pytest
+from pyspark.errors import PySparkException
 
 from clicktide.functions.hashing import bitmap_offset
 from clicktide.functions.parsing import json_integer, parse_integer, parse_log_time, strip_blanks
@@ -49,6 +50,7 @@ def test_json_integers_must_be_plain_and_in_a_well_formed_object(spark):
     cases |= dict.fromkeys(
         ['{"k": "1"}', '{"k": 1.0}', '{"k": 1} x', '{"k": 1},{"k": 1}', "[]", None]
     )
+    cases |= dict.fromkeys(['{"k":1},null]', '{"k":1},{"k":2}] junk'])
     assert evaluate(spark, cases, "string", lambda value: json_integer(value, "k")) == cases
 
 
@@ -61,6 +63,23 @@ def test_calendar_functions_use_utc_and_round_down(spark):
     assert evaluate(spark, ends, "bigint", lambda value: period_end(3600, value)) == ends
 
 
+def test_every_64_bit_instant_has_a_text(spark):
+    texts = {
+        -62167219200: "0000-01-01 00:00:00.0",
+        -62167219201: "-0001-12-31 23:59:59.0",
+        -12219292801: "1582-10-14 23:59:59.0",
+        253402300800: "10000-01-01 00:00:00.0",
+        2**63 - 1: "292277026596-12-04 15:30:07.0",
+        -(2**63): "-292277022657-01-27 08:29:52.0",
+    }
+    assert evaluate(spark, texts, "bigint", format_instant) == texts
+
+
+def test_a_time_without_a_date_is_named_in_the_error(spark):
+    with pytest.raises(PySparkException, match="the time 1700000000000000 has no date"):
+        evaluate(spark, {17 * 10**14: None}, "bigint", utc_day)
+
+
 @pytest.mark.parametrize("bits", [1 << 29, 1000, 1 << 52])
 def test_bitmap_offsets_equal_the_character_by_character_hash(spark, bits):
     cases = {
