@@ -3,17 +3,24 @@
 A triggering event outside an open burst opens one, with a deadline ``horizon_s`` later that never
 moves. Triggers up to and including the deadline join it, and a cancelling event in that time
 discards it. Because the deadline does not extend, this is not a session window.
+
+Where a burst opens depends on where the one before did, so a key's seconds are folded in order.
+They are folded a block of time at once, which spreads a key that never pauses over many tasks.
+Only the last burst of a block can reach into the next, and is passed on from block to block.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
+from clicktide.functions.columns import count_up_to, join_null_safe, let
+from clicktide.functions.times import floor_to
 from clicktide.operators.timeline import Timeline
 
+# A block of time is the longer of so many seconds and so many horizons.
+MIN_BLOCK_S, HORIZONS_PER_BLOCK = 4096, 16
+
 
 def find_bursts(
     events: DataFrame,
@@ -39,32 +46,72 @@ def find_bursts(
         .groupBy(*keys, "cancel_s", "epoch_s")
         .agg(F.sum(F.lit(1) if weight is None else weight).alias("size"))
     )
+    stretch, block_s = [*keys, "cancel_s"], max(MIN_BLOCK_S, HORIZONS_PER_BLOCK * horizon_s)
+    blocks = seconds.groupBy(*stretch, floor_to(second, block_s).alias("block")).agg(
+        F.sort_array(F.collect_list(F.struct("epoch_s", "size"))).alias("seconds")
+    )
+    inherited = _inherited_bursts(blocks, stretch, block_s, horizon_s)
+    openings = _running(
+        F.col("seconds.epoch_s"),
+        F.col("open_s"),
+        lambda open_s, at: F.when(at <= open_s + horizon_s, open_s).otherwise(at),
+    )
+    placed = F.zip_with("seconds", openings, lambda row, first: row.withField("first_s", first))
     return (
-        _with_first_second(seconds, [*keys, "cancel_s"], horizon_s)
+        join_null_safe(blocks, inherited, [*stretch, "block"], "left")
+        .select(*stretch, F.inline(placed))
         .where(cancel_s.isNull() | (cancel_s > F.col("first_s") + horizon_s))
         .groupBy(*keys, "first_s")
         .agg(F.max(second).alias("last_s"), F.sum("size").alias("size"))
     )
 
 
-def _with_first_second(seconds: DataFrame, stretch: Sequence[str], horizon_s: int) -> DataFrame:
-    """Add ``first_s``, the second at which each row's burst opened.
+def _running(values: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """The integer that a fold has reached after each of the ``values``.
+
+    They are gathered as text, which Spark extends by one copy and not element by element.
+    """
+
+    def state(reached: Column, trail: Column) -> Column:
+        return F.struct(reached, trail).cast("struct<reached: bigint, trail: string>")
+
+    def take(so_far: Column, value: Column) -> Column:
+        reached = step(so_far.reached, value)
+        return state(reached, F.concat_ws(",", so_far.trail, reached))
 
-    Where a burst opens depends on where the one before did, which no window function expresses.
-    One pass over the sorted rows does, and remembers a single number.
+    end = F.aggregate(values, state(start, F.lit(None)), take)
+    return F.split(end.trail, ",").cast("array<bigint>")
+
+
+def _inherited_bursts(
+    blocks: DataFrame, stretch: Sequence[str], block_s: int, horizon_s: int
+) -> DataFrame:
+    """``stretch, block, open_s``: when the last burst of the block before began, if it matters.
+
+    Each block works out its last burst for every second at which its first could begin. Those
+    short tables are all that one task sees of a whole stretch.
     """
 
-    def open_bursts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        opened_s = None
-        for batch in batches:
-            first_s = []
-            for second, is_new in zip(batch["epoch_s"].to_pylist(), batch["is_new"].to_pylist()):
-                if is_new or second > opened_s + horizon_s:
-                    opened_s = second
-                first_s.append(opened_s)
-            yield batch.append_column("first_s", pa.array(first_s, pa.int64()))
-
-    in_time = Window.partitionBy(*stretch).orderBy("epoch_s")
-    ordered = seconds.withColumn("is_new", F.row_number().over(in_time) == 1)
-    schema = StructType([*ordered.schema.fields, StructField("first_s", LongType())])
-    return ordered.sortWithinPartitions(*stretch, "epoch_s").mapInArrow(open_bursts, schema)
+    def outcomes(times: Column) -> Column:
+        def hop(open_s: Column, _: Column) -> Column:
+            return F.coalesce(F.get(times, count_up_to(times, open_s + horizon_s)), open_s)
+
+        hops = F.slice(times, 1, block_s // (horizon_s + 1))
+        starts = F.slice(times, 1, count_up_to(times, F.col("block") + (horizon_s - 1)) + 1)
+        return F.transform(
+            starts, lambda at: F.struct(at.alias("first"), F.aggregate(hops, at, hop).alias("last"))
+        )
+
+    def pass_on(open_s: Column, table: Column) -> Column:
+        possible = F.filter(table, lambda row: open_s.isNull() | (row.first > open_s + horizon_s))
+        return possible[0].last
+
+    next_block = F.col("block") + block_s
+    reaching = blocks.where(F.element_at("seconds", -1).epoch_s + horizon_s >= next_block)
+    rows = let(F.col("seconds.epoch_s"), outcomes)
+    table = F.struct(next_block.alias("block"), rows.alias("rows"))
+    tables = reaching.groupBy(*stretch).agg(F.sort_array(F.collect_list(table)).alias("tables"))
+    passed = _running(F.col("tables.rows"), F.lit(None), pass_on)
+    return tables.select(
+        *stretch, F.inline(F.arrays_zip("tables.block", passed)).alias("block", "open_s")
+    )

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -6,7 +7,9 @@ from pyspark.sql import functions as F
 
 from clicktide.operators.bursts import find_bursts
 from clicktide.operators.patterns import Pattern, Step, match_pattern
-from tests.support import rows_of
+from clicktide.plans.logins import failed
+from clicktide.sources.tables import LOGIN_EVENTS
+from tests.support import rows_of, write_table
 
 SCHEMA = "key int, epoch_s bigint, seq bigint, kind string"
 
@@ -114,3 +117,19 @@ def test_bursts_equal_a_plain_loop(sliced, events, rows, horizon_s):
             open_burst[2:] = second, open_burst[3] + 1
     bursts = find_bursts(events, ["key"], F.col("kind") != "", horizon_s)
     assert rows_of(bursts) == sorted(map(tuple, expected))
+
+
+@pytest.mark.parametrize("horizon_s, share", [(2, 1.0), (2, 0.8), (600, 0.05)])
+def test_a_run_of_days_is_spread_over_tasks(spark, tmp_path, capsys, horizon_s, share):
+    draw = random.Random(horizon_s)
+    seconds = [second for second in range(-50_000, 150_000) if draw.random() < share]
+    expected = []
+    for second in seconds:
+        if not expected or second > expected[-1][1] + horizon_s:
+            expected.append([1, second, second, 0])
+        expected[-1][2:] = second, expected[-1][3] + 1
+    tables = write_table(tmp_path, LOGIN_EVENTS, [(1, "ip", "fail", at) for at in seconds])
+    bursts = find_bursts(LOGIN_EVENTS.read(spark, tables), ["user_id"], failed(), horizon_s)
+    assert rows_of(bursts) == list(map(tuple, expected))
+    bursts.explain()
+    assert re.search(r"hashpartitioning\([^)]*(block|_groupingexpression)", capsys.readouterr().out)
