@@ -69,25 +69,36 @@ def hops_from(sources: DataFrame, memberships: DataFrame) -> DataFrame:
     """The fewest shared links from any source: ``member, source, hops``, for reachable members.
 
     ``sources`` has the column ``member``. Of equally near sources the smallest is named. The
-    search is breadth-first, one pass per hop, and writes each member once.
+    search is breadth-first and takes several hops per pass. After each pass the members that it
+    is done with leave the table of links, so the passes get cheaper as the search goes on.
     """
     spark = memberships.sparkSession
-    layers, smallest = scratch_folder(spark, "hops"), F.min("source").alias("source")
-    frontier = sources.select("member", F.col("member").alias("source")).distinct()
-    frontier = recent = materialize(frontier, f"{layers}/hops=0")
+    layers = scratch_folder(spark, "hops")
+    start = sources.select("member", F.col("member").alias("source"), F.lit(0).alias("hops"))
+    frontier = materialize(start.distinct(), f"{layers}/0")
+    links = memberships.select("member", "link").distinct()
     with temporary_folder(spark) as folder:
-        links = materialize(memberships.select("member", "link").distinct(), f"{folder}/links")
-        for hops in count(1):
-            if frontier.count() == 0:
-                break
-            entered = frontier.join(links, "member").groupBy("link").agg(smallest)
-            reached = links.join(splittable(entered), "link").groupBy("member").agg(smallest)
-            # Links run both ways, so a member met before lies in one of the last two layers.
-            fresh = materialize(
-                reached.join(recent, "member", "left_anti"), f"{layers}/hops={hops}"
-            )
-            frontier, recent = fresh, fresh.unionByName(frontier)
-    return spark.read.parquet(layers)
+        for done in count(0, STEPS_PER_PASS):
+            if frontier.isEmpty():
+                return spark.read.option("recursiveFileLookup", True).parquet(layers)
+            links, reached = materialize(links, f"{folder}/{done}"), frontier
+            for _ in range(STEPS_PER_PASS):
+                reached = _one_hop_further(reached, links)
+            furthest = done + STEPS_PER_PASS
+            fresh = materialize(reached.where(F.col("hops") > done), f"{layers}/{furthest}")
+            behind = frontier.unionByName(fresh).where(F.col("hops") < furthest)
+            links = links.join(behind, "member", "left_anti")
+            frontier = fresh.where(F.col("hops") == furthest)
+
+
+def _one_hop_further(reached: DataFrame, links: DataFrame) -> DataFrame:
+    nearest = F.min(F.struct("hops", "source")).alias("nearest")
+    entered = reached.join(links, "member").groupBy("link").agg(nearest)
+    further = links.join(splittable(entered), "link").select(
+        "member", "nearest.source", (F.col("nearest.hops") + 1).alias("hops")
+    )
+    best = reached.unionByName(further).groupBy("member").agg(nearest)
+    return best.select("member", "nearest.source", "nearest.hops")
 
 
 def page_rank(

@@ -5,11 +5,10 @@ before it and report what really happened next to their prediction, so each run
 """
 
 from collections.abc import Iterable
-from itertools import count
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,25 +104,45 @@ def user_segments(spark: SparkSession, tables: str, *, segments: int = 4) -> Dat
     point = [F.log1p(name) for name in TALLIES]
     # Most users share their four counts with many others, so each point is clustered once.
     points = materialize(users.groupBy(*TALLIES).count().select(_vector(point), "count"))
-    distances = [
-        F.struct(
-            sum((axis - float(at)) ** 2 for axis, at in zip(point, centre)).alias("distance"),
-            F.lit(number).alias("segment"),
-        )
-        for number, centre in enumerate(sorted(_centres(points, segments), key=sum))
-    ]
-    nearest = F.array_min(F.array(*distances)).segment if distances else F.lit(0)
-    return users.withColumn("segment", nearest)
+    centres = sorted(_centres(points, segments), key=sum)
+    return users.withColumn("segment", _nearest(point, centres).segment if centres else F.lit(0))
 
 
 def _centres(points: DataFrame, k: int) -> list:
     """``k`` centres that each attract a point, or the points themselves if there are no more."""
     if points.count() <= k:
         return [row.features.toArray() for row in points.collect()]
-    for seed in count():
-        model = KMeans(k=k, seed=seed, weightCol="count", tol=1e-2).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == k:
-            return model.clusterCenters()
+    model = KMeans(k=k, seed=0, weightCol="count", tol=1e-2).fit(points)
+    return _reseeded(points, model.clusterCenters(), k)
+
+
+def _reseeded(points: DataFrame, centres: list, k: int) -> list:
+    """Drop centres that attract no point, and fill up to ``k`` with the points farthest from all.
+
+    A centre that lies on a point keeps it, so at most ``k`` are ever added.
+    """
+    axes = [vector_to_array("features")[axis] for axis in range(len(centres[0]))]
+    while True:
+        placed = points.select("features", _nearest(axes, centres).alias("nearest"))
+        used, farthest = placed.agg(
+            F.collect_set("nearest.segment"), F.max_by("features", "nearest.distance")
+        ).first()
+        centres = [centres[segment] for segment in sorted(used)]
+        if len(centres) == k:
+            return centres
+        centres.append(farthest.toArray())
+
+
+def _nearest(point: list[Column], centres: list) -> Column:
+    """The squared ``distance`` to the nearest centre, and its number as ``segment``."""
+    distances = (
+        F.struct(
+            sum((axis - float(at)) ** 2 for axis, at in zip(point, centre)).alias("distance"),
+            F.lit(number).alias("segment"),
+        )
+        for number, centre in enumerate(centres)
+    )
+    return F.array_min(F.array(*distances))
 
 
 def category_view_forecast(

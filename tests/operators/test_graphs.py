@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from clicktide.operators.graphs import connected_groups, hops_from, page_rank
+from clicktide.session import materialize
 from tests.support import rows_of
 
 MEMBERSHIPS = "member bigint, link string"
@@ -57,6 +58,23 @@ def test_hops_name_the_smallest_of_the_nearest_sources(spark):
     assert rows_of(reached) == sorted((member, *nearest) for member, nearest in expected.items())
 
 
+def test_a_long_chain_is_searched_over_ever_fewer_links(spark, monkeypatch):
+    link_counts = []
+
+    def counting(rows, path):
+        stored = materialize(rows, path)
+        if "link" in stored.columns:
+            link_counts.append(stored.count())
+        return stored
+
+    monkeypatch.setattr("clicktide.operators.graphs.materialize", counting)
+    chain = [(link + end, f"c{link}") for link in range(16) for end in (0, 1)]
+    source = spark.createDataFrame([(0,)], "member bigint")
+    reached = hops_from(source, spark.createDataFrame(chain, MEMBERSHIPS))
+    assert rows_of(reached) == [(member, 0, member) for member in range(17)]
+    assert link_counts == [32, 27, 21, 15, 9, 3]
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
 def test_page_rank_is_within_tolerance_of_the_exact_solution(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr("clicktide.operators.graphs.MAX_BROADCAST_NODES", broadcast_limit)

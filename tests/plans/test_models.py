@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from clicktide.plans import journeys, models, recommendations, risk
 from clicktide.sources.tables import AD_CLICKS, BEHAVIOR_EVENTS, LOGIN_EVENTS
@@ -175,3 +176,9 @@ def test_navigation_rank_counts_only_moves_within_a_visit(spark, tmp_path):
         rows_of(journeys.item_navigation_rank(spark, write_table(tmp_path, BEHAVIOR_EVENTS, rows)))
     )
     assert scores == pytest.approx({1: 1 / 3.85, 2: 1.85 / 3.85, 3: 1 / 3.85}, rel=0.001)
+
+
+def test_a_centre_without_points_moves_to_the_farthest_one(spark):
+    points = spark.createDataFrame([(Vectors.dense(x),) for x in (0.0, 1.0, 9.0)], ["features"])
+    centres = models._reseeded(points, [[0.4], [100.0], [200.0]], 3)
+    assert [centre[0] for centre in centres] == [0.4, 9.0, 1.0]
