@@ -26,12 +26,19 @@ class InvalidLineError(ValueError):
 
 
 def load_feed(
-    spark: SparkSession, feed: str, source: str, output: str, *, strict: bool = False
+    spark: SparkSession,
+    feed: str,
+    source: str,
+    output: str,
+    *,
+    strict: bool = False,
+    continues: str | None = None,
 ) -> DataFrame:
     """Load the text files of a feed (behavior, ad_click, login, order, receipt) into its table.
 
     A rerun replaces the table. Invalid lines go unchanged to <output>/quarantine; in strict mode
-    the first one stops the load before anything is written.
+    the first one stops the load before anything is written. Rows are numbered from zero, or on
+    from those of the load before, if continues names its output folder.
     """
     if feed not in FEEDS:
         raise ValueError(f"unknown feed {feed!r}; expected one of {', '.join(FEEDS)}")
@@ -39,6 +46,9 @@ def load_feed(
     invalid = layout.parse(read_lines(spark, source)).where(~is_valid())
     _set_aside(invalid, f"{output}/quarantine/{feed}", layout.reason(), strict)
     records = layout.parse(read_numbered_lines(spark, source)).where(is_valid())
+    if continues is not None:
+        first_seq = layout.table.read(spark, continues).agg(or_zero(F.max("seq") + 1)).first()[0]
+        records = records.withColumn("seq", F.col("seq") + first_seq)
     return replace_table(records.select(*layout.table.columns), layout.table.path(output))
 
 

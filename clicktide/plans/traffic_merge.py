@@ -1,9 +1,9 @@
 """A stored table of hourly views and visitors per category, kept current load by load.
 
 Visitors cannot be added up across loads, so each load is first recorded as views per hour,
-category and user, under the range of ``seq`` that it covers. The hours it touches are then counted
-anew from those records. Both steps can be repeated, which makes a repeated, overlapping or
-interrupted load harmless.
+category and user, under an id made from its content. The hours it touches are then counted anew
+from those records. Both steps can be repeated, which makes a repeated, overlapping or interrupted
+load harmless.
 """
 
 from itertools import pairwise
@@ -20,30 +20,45 @@ from clicktide.sources.tables import BEHAVIOR_EVENTS
 
 VISITS_SCHEMA = "window_end bigint, category_id int, user_id bigint, views bigint"
 HOURLY_SCHEMA = "window_end bigint, category_id int, views bigint, visitors bigint"
+EVENT_IDENTITY = ["window_end", "seq", "digest"]
 
 
 def merge_increment(increment: DataFrame, output: str) -> None:
-    """Merge the behaviour events of one range of ``seq`` into <output>/hourly_traffic."""
+    """Merge a load of behaviour events into <output>/hourly_traffic.
+
+    An event is left out only if an earlier load had that very event, equal in ``seq`` and in every
+    other column. Loads that each number their own rows from zero are therefore all counted.
+    """
     spark = increment.sparkSession
-    views = views_in(increment).withColumn("window_end", period_end(HOUR))
-    low, high, hours = views.agg(F.min("seq"), F.max("seq"), F.collect_set("window_end")).first()
+    views = views_in(increment).withColumns(
+        {"window_end": period_end(HOUR), "digest": F.xxhash64(*BEHAVIOR_EVENTS.columns)}
+    )
+    low, high, digest, hours = views.agg(
+        F.min("seq"), F.max("seq"), F.bit_xor("digest"), F.collect_set("window_end")
+    ).first()
     if not hours:
         return
 
-    loads = _recorded_loads(spark, output)
-    if (low, high) not in loads:
-        for other_low, other_high in loads:
-            if other_low <= high and low <= other_high:
-                views = views.where(~F.col("seq").between(other_low, other_high))
+    loads, load = _recorded_loads(spark, output), (low, high, digest)
+    if load not in loads:
+        overlapping = [
+            f"{folder}/events"
+            for (other_low, other_high, _), folder in loads.items()
+            if other_low <= high and low <= other_high
+        ]
+        if overlapping:
+            known = spark.read.parquet(*overlapping).where(F.col("window_end").isin(hours))
+            views = views.join(known, EVENT_IDENTITY, "left_anti")
         visits = views.groupBy("window_end", "category_id", "user_id").agg(
             F.count("*").alias("views")
         )
-        loads[low, high] = f"{output}/visits/{low}_{high}"
-        write_working_data(visits.sortWithinPartitions("window_end"), loads[low, high])
+        loads[load] = f"{output}/loads/{low}_{high}_{digest}"
+        write_working_data(views.select(*EVENT_IDENTITY), f"{loads[load]}/events")
+        write_working_data(visits.sortWithinPartitions("window_end"), f"{loads[load]}/visits")
 
     recounted = (
         spark.read.schema(VISITS_SCHEMA)
-        .parquet(*loads.values())
+        .parquet(*(f"{folder}/visits" for folder in loads.values()))
         .where(F.col("window_end").isin(hours))
         .groupBy("window_end", "category_id")
         .agg(F.sum("views").alias("views"), F.count_distinct("user_id").alias("visitors"))
@@ -79,13 +94,10 @@ def traffic_incremental_merge(
     return read_hourly_traffic(spark, output)
 
 
-def _recorded_loads(spark: SparkSession, output: str) -> dict[tuple[int, int], str]:
-    """The folder of each load that was recorded in full, by its range of ``seq``."""
-    paths = {
-        name: f"{output}/visits/{name}" for name in folders.children(spark, f"{output}/visits")
-    }
+def _recorded_loads(spark: SparkSession, output: str) -> dict[tuple[int, ...], str]:
+    """The folder of each load that was recorded in full, by its range of ``seq`` and its digest."""
     return {
-        tuple(map(int, name.split("_"))): path
-        for name, path in paths.items()
-        if folders.is_complete(spark, path)
+        tuple(map(int, name.split("_"))): f"{output}/loads/{name}"
+        for name in folders.children(spark, f"{output}/loads")
+        if folders.is_complete(spark, f"{output}/loads/{name}/visits")
     }

@@ -1,6 +1,6 @@
 import pytest
 
-from clicktide.plans import traffic_merge
+from clicktide.plans import loading, traffic_merge
 from clicktide.sources.tables import BEHAVIOR_EVENTS
 from tests.support import rows_of, write_table
 
@@ -36,3 +36,18 @@ def test_repeated_overlapping_and_interrupted_loads_count_once(spark, tmp_path,
         (3600, 5, 3, 2), (7200, None, 1, 1), (10800, 5, 1, 0),
     ]
     assert set(second_hour.iterdir()) == untouched
+
+
+def test_text_loads_that_each_number_from_zero_are_all_counted(spark, tmp_path):
+    def merged(name, first_s, **options):
+        source = tmp_path / f"{name}.csv"
+        source.write_text("".join(f"{user},1,5,pv,{first_s + user}\n" for user in range(100, 200)))
+        loading.load_feed(spark, "behavior", str(source), str(tmp_path / name), **options)
+        load = BEHAVIOR_EVENTS.path(str(tmp_path / name))
+        return rows_of(traffic_merge.merge_traffic_load(spark, load, str(tmp_path / "out")))
+
+    merged("first", 172_800)
+    assert merged("second", 259_200) == [(176_400, 5, 100, 100), (262_800, 5, 100, 100)]
+    # The same lines under further numbers are records sent again, which count again.
+    resent = merged("third", 259_200, continues=str(tmp_path / "second"))
+    assert resent == [(176_400, 5, 100, 100), (262_800, 5, 200, 100)]
