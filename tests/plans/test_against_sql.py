@@ -5,6 +5,7 @@ import pytest
 from clicktide.expected import expected_sql
 from clicktide.plans import (
     ads,
+    baskets,
     journeys,
     loading,
     logins,
@@ -45,6 +46,7 @@ JOBS = [
     urls.late_requests,
     urls.url_window_revisions,
     marketing.marketing_counts,
+    marketing.marketing_pauses,
     marketing.marketing_funnel,
     marketing.install_attribution,
     ads.ad_click_cap,
@@ -73,8 +75,11 @@ JOBS = [
     journeys.category_funnel,
     journeys.purchase_pattern,
     journeys.cart_abandonment,
+    baskets.items_bought_together,
     loading.feed_disorder_profile,
 ]
+# These apply a Python function of the caller's.
+WITH_PYTHON = [trending.item_spread, marketing.marketing_pauses]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
@@ -87,6 +92,7 @@ def test_job_agrees_with_sql_on_awkward_tables(spark, sliced, awkward_tables, jo
     plan = capsys.readouterr().out
     for slow_operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
         assert slow_operator not in plan
+    assert ("InArrow" in plan or "InPandas" in plan) == (job in WITH_PYTHON)
 
 
 def test_quarantine_names_the_field_at_fault(spark, awkward_tables):

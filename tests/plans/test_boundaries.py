@@ -1,11 +1,22 @@
 """Hand-worked cases at the limits, where one job includes a bound and another does not."""
 
-from clicktide.plans import ads, journeys, logins, orders, payments, urls
+from clicktide.plans import (
+    ads,
+    baskets,
+    journeys,
+    logins,
+    marketing,
+    orders,
+    payments,
+    trending,
+    urls,
+)
 from clicktide.sources.tables import (
     ACCESS_LOG,
     AD_CLICKS,
     BEHAVIOR_EVENTS,
     LOGIN_EVENTS,
+    MARKETING_EVENTS,
     ORDER_EVENTS,
     PAY_RECEIPTS,
 )
@@ -88,3 +99,89 @@ def test_a_request_is_late_only_when_its_last_window_is_final(spark, tmp_path):
     lines = [(f"ip - - 01/01/1970:00:{time} +0000 GET {url}",) for time, url in arrivals]
     late = urls.late_requests(spark, write_table(tmp_path, ACCESS_LOG, lines))
     assert rows_of(late) == [(4, "/late", 4, 657)]
+
+
+def test_a_purchase_is_credited_to_a_kept_click_up_to_an_hour_before(spark, tmp_path):
+    clicks = [*[(1, 7, "p", "c", 0)] * 100, (1, 7, "p", "c", 50), (2, 7, "p", "c", 86_399)]
+    write_table(tmp_path, AD_CLICKS, clicks)
+    buys = [(1, 7, 3600), (1, 7, 3601), (1, 8, 10), (2, 7, 86_398), (2, 7, 86_399), (2, 7, 86_500)]
+    events = [(user, item, None, "buy", second) for user, item, second in buys]
+    converted = ads.ad_click_conversions(spark, write_table(tmp_path, BEHAVIOR_EVENTS, events))
+    assert rows_of(converted.drop("utc_day")) == [(7, 101, 1, 3)]
+
+
+def test_an_install_goes_to_the_last_click_of_the_day_before_it(spark, tmp_path):
+    day_ms = 86_400_000
+    events = [
+        ("a", "CLICK", "old", 0),
+        ("a", "CLICK", "new", 5),
+        ("a", "INSTALL", "own", 5 + day_ms),
+        ("a", "INSTALL", "own", 6 + day_ms),
+        ("b", "INSTALL", "own", 9),
+        ("b", "CLICK", "after", 9),
+        (marketing.OPTED_OUT, "INSTALL", "own", 9),
+    ]
+    installs = marketing.install_attribution(spark, write_table(tmp_path, MARKETING_EVENTS, events))
+    assert rows_of(installs, "seq", "attributed", "click_ms", "click_channel") == [
+        (3, True, 5, "new"), (4, False, None, None), (5, False, None, None),
+    ]
+
+
+def test_an_order_is_settled_only_if_paid_in_time_and_confirmed(spark, tmp_path):
+    steps = [(order, "create", "", 0) for order in (1, 2, 3, 4)]
+    steps += [(1, "pay", "a", 900), (1, "pay", "x", 950), (2, "pay", "b", 901), (3, "pay", "c", 10)]
+    write_table(tmp_path, ORDER_EVENTS, steps)
+    receipts = [("a", "card", 895), ("a", "card", 905), ("b", "card", 901), ("c", "card", 16)]
+    tables = write_table(tmp_path, PAY_RECEIPTS, receipts)
+    assert rows_of(payments.order_settlement(spark, tables)) == [
+        (1, "payed", 2, 1, True),
+        (2, "payed but already timeout", 1, 1, False),
+        (3, "payed", 1, 0, False),
+        (4, "timeout", 0, 0, False),
+    ]
+
+
+def test_a_request_revises_its_window_for_exactly_one_minute(spark, tmp_path):
+    # Made-up log lines: the same early request after each step of the log's clock.
+    times = [time for mark in ("10:00", "10:01", "11:00", "11:01") for time in (mark, "00:07")]
+    lines = [(f"ip - - 01/01/1970:00:{time} +0000 GET /",) for time in times]
+    windows = urls.url_window_revisions(spark, write_table(tmp_path, ACCESS_LOG, lines))
+    assert rows_of(windows.where("window_end = 600")) == [(600, 1, 2, 1)]
+
+
+def test_a_guessed_password_takes_five_failures_and_a_prompt_success(spark, tmp_path):
+    histories = {
+        1: "F0 F100 F200 F300 F400 S459",
+        2: "F0 F1 F2 F3 F4 S64",
+        3: "F0 S1 F2 F3 F4 F5 S6",
+        4: "F0 F0 F0 F0 F0 F0 S0 S1",
+    }
+    flagged = logins.login_success_after_failures(spark, login_tables(tmp_path, histories))
+    assert rows_of(flagged, "user_id", "success_s", "fails", "first_fail_s", "fail_ips") == [
+        (1, 459, 5, 0, 1), (4, 0, 6, 0, 1),
+    ]
+
+
+def test_a_streak_ends_when_its_item_is_pushed_out(spark, tmp_path):
+    views = [(9, 0), (1, 300), (2, 300), (3, 300), (9, 600)]
+    events = [(None, item, None, "pv", second) for item, second in views]
+    streaks = trending.hot_item_streaks(spark, write_table(tmp_path, BEHAVIOR_EVENTS, events))
+    assert rows_of(streaks.where("item_id IN (3, 9)")) == [
+        (3, 600, 600, 1, 3, 1), (3, 3900, 3900, 1, 3, 1),
+        (9, 300, 300, 1, 1, 1), (9, 900, 3600, 10, 1, 2), (9, 4200, 4200, 1, 1, 1),
+    ]
+
+
+def test_a_time_sent_in_microseconds_counts_in_its_true_windows(spark, tmp_path):
+    tables = write_table(tmp_path, BEHAVIOR_EVENTS, [(1, 1, 1, "pv", 17 * 10**14)])
+    assert rows_of(trending.hot_items_sql(spark, tables), "window_end") == [
+        (17 * 10**14 + ahead,) for ahead in range(100, 3600, 300)
+    ]
+
+
+def test_an_account_that_buys_everything_counts_without_being_paired(spark, tmp_path):
+    # Pairing the first user's basket would make five billion rows.
+    bought = [*((1, item) for item in range(100_000)), (2, 5), (2, 6), (2, 6), (3, 5), (4, -1)]
+    events = [(user, item, None, "buy", None) for user, item in bought]
+    pairs = baskets.items_bought_together(spark, write_table(tmp_path, BEHAVIOR_EVENTS, events))
+    assert rows_of(pairs) == [(5, 6, 2, 2 / 3, 4 / 3), (6, 5, 2, 1.0, 4 / 3)]
