@@ -2,6 +2,7 @@
 
 from clicktide.plans import (
     ads,
+    baskets,
     journeys,
     loading,
     logins,
@@ -18,11 +19,14 @@ from clicktide.plans import (
 )
 from clicktide.streaming.jobs import ads as live_ads
 from clicktide.streaming.jobs import journeys as live_journeys
+from clicktide.streaming.jobs import landing_pages as live_landing_pages
 from clicktide.streaming.jobs import loading as live_loading
 from clicktide.streaming.jobs import logins as live_logins
 from clicktide.streaming.jobs import marketing as live_marketing
+from clicktide.streaming.jobs import order_history as live_order_history
 from clicktide.streaming.jobs import orders as live_orders
 from clicktide.streaming.jobs import payments as live_payments
+from clicktide.streaming.jobs import risk as live_risk
 from clicktide.streaming.jobs import traffic as live_traffic
 from clicktide.streaming.jobs import trending as live_trending
 from clicktide.streaming.jobs import urls as live_urls
@@ -54,6 +58,7 @@ BATCH_JOBS = (
     urls.late_requests,
     urls.url_window_revisions,
     marketing.marketing_counts,
+    marketing.marketing_pauses,
     marketing.marketing_funnel,
     marketing.install_attribution,
     ads.ad_click_cap,
@@ -91,6 +96,7 @@ BATCH_JOBS = (
     models.user_segments,
     models.category_view_forecast,
     recommendations.item_recommendations,
+    baskets.items_bought_together,
     loading.load_feed,
     loading.load_access_log,
     loading.store_access_log,
@@ -102,6 +108,7 @@ STREAM_JOBS = (
     live_trending.hot_items,
     live_trending.hot_items_sql,
     live_trending.hot_items_changelog,
+    live_trending.custom_ranking_sql,
     live_traffic.page_views,
     live_traffic.page_views_on_time,
     live_traffic.unique_visitors,
@@ -109,9 +116,11 @@ STREAM_JOBS = (
     live_traffic.unique_visitors_approx,
     live_urls.hot_urls,
     live_urls.hot_urls_revision_feed,
+    live_landing_pages.landing_pages,
     live_marketing.marketing_total,
     live_marketing.marketing_by_channel,
     live_marketing.marketing_dedup,
+    live_marketing.marketing_pauses,
     live_ads.ad_blacklist,
     live_ads.ad_clicks_by_province,
     live_logins.login_fail_bursts,
@@ -119,10 +128,14 @@ STREAM_JOBS = (
     live_logins.login_fail_pattern,
     live_logins.login_fail_repeats,
     live_logins.login_attack_sources,
+    live_risk.pattern_evidence,
+    live_risk.purchases_after_login_alert,
     live_orders.order_timeout,
     live_orders.order_status,
+    live_order_history.order_status_revisions,
     live_payments.match_payments,
     live_payments.reconcile_payments,
+    live_payments.reconcile_from_files,
     live_journeys.user_sessions,
     live_journeys.cart_abandonment,
     live_journeys.custom_pattern,
@@ -133,6 +146,7 @@ REPLAYS = (
     live_trending.replay_hot_items,
     live_trending.replay_hot_items_sql,
     live_trending.replay_hot_items_changelog,
+    live_trending.replay_custom_ranking_sql,
     live_traffic.replay_page_views,
     live_traffic.replay_page_views_on_time,
     live_traffic.replay_unique_visitors,
@@ -143,6 +157,7 @@ REPLAYS = (
     live_marketing.replay_marketing_total,
     live_marketing.replay_marketing_by_channel,
     live_marketing.replay_marketing_dedup,
+    live_marketing.replay_marketing_pauses,
     live_ads.replay_ad_blacklist,
     live_ads.replay_ad_clicks_by_province,
     live_logins.replay_login_fail_bursts,
@@ -151,8 +166,11 @@ REPLAYS = (
     live_logins.replay_login_fail_repeats,
     live_logins.replay_login_fail_repeats_strict,
     live_logins.replay_login_attack_sources,
+    live_risk.replay_pattern_evidence,
+    live_risk.replay_purchases_after_login_alert,
     live_orders.replay_order_timeout,
     live_orders.replay_order_status,
+    live_order_history.replay_order_status_revisions,
     live_payments.replay_match_payments,
     live_payments.replay_reconcile_payments,
     live_journeys.replay_user_sessions,

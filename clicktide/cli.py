@@ -12,19 +12,21 @@ from pyspark.sql import SparkSession
 
 from clicktide import catalog
 from clicktide.session import build_session
-from clicktide.sources.sinks import replace_table
+from clicktide.sources.sinks import print_rows, replace_table
 from clicktide.streaming.job import StreamJob
 from clicktide.streaming.text_input import TextStreamJob
 
-SHOWN_ROWS = 100
-OUTPUT_HELP = "write to <output>/<job> instead of printing"
 INPUT_FORMATS = {"parquet": StreamJob, "text": TextStreamJob}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
+    run_job(build_parser().parse_args(argv))
+
+
+def run_job(arguments: argparse.Namespace) -> None:
+    """Run the job that a parser from this module has found."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    arguments = build_parser().parse_args(argv)
     values = {option.name: getattr(arguments, option.name) for option in _options(arguments.job)}
     arguments.run(build_session(f"clicktide {arguments.name}"), arguments, values)
 
@@ -35,9 +37,7 @@ def build_parser() -> argparse.ArgumentParser:
     modes = parser.add_subparsers(required=True)
 
     batch = modes.add_parser("batch", help="run a job over stored tables or text files")
-    for command, job in _commands(batch, catalog.BATCH_JOBS, _run_batch):
-        if "output" not in inspect.signature(job).parameters:
-            command.add_argument("--output", help=OUTPUT_HELP)
+    add_batch_jobs(batch, catalog.BATCH_JOBS)
 
     stream = modes.add_parser("stream", help="run a job over the files that land in a folder")
     for command, _ in _commands(stream, catalog.STREAM_JOBS, _run_stream):
@@ -45,6 +45,12 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="folder of output tables; without it, print")
         command.add_argument("--format", choices=INPUT_FORMATS, default="parquet")
         command.add_argument("--files-per-trigger", type=int)
+        command.add_argument(
+            "--keep-late",
+            action=argparse.BooleanOptionalAction,
+            default=True,
+            help="write events that miss the allowed delay to the table late_events",
+        )
         command.add_argument("--every", default="10 seconds", help="how often to look for files")
         command.add_argument(
             "--until",
@@ -54,11 +60,18 @@ def build_parser() -> argparse.ArgumentParser:
         )
 
     replay = modes.add_parser("replay", help="run a streaming job over stored tables")
-    for command, _ in _commands(replay, catalog.REPLAYS, _run_batch):
-        command.add_argument("--output", help=OUTPUT_HELP)
+    add_batch_jobs(replay, catalog.REPLAYS)
     return parser
 
 
+def add_batch_jobs(parser: argparse.ArgumentParser, jobs: Sequence[Callable]) -> None:
+    """Give ``parser`` a subcommand for each function of a session that returns a DataFrame."""
+    for command, job in _commands(parser, jobs, _run_batch):
+        command.add_argument("--preview", type=int, metavar="ROWS", help="print only so many rows")
+        if "output" not in inspect.signature(job).parameters:
+            command.add_argument("--output", help="write to <output>/<job> instead of printing")
+
+
 def _commands(
     mode: argparse.ArgumentParser, jobs: Sequence[Callable], run: Callable
 ) -> list[tuple[argparse.ArgumentParser, Callable]]:
@@ -90,14 +103,18 @@ def _options(job: Callable) -> list[inspect.Parameter]:
 def _run_batch(spark: SparkSession, arguments: argparse.Namespace, values: dict) -> None:
     result = arguments.job(spark, **values)
     if arguments.output is None:
-        result.show(SHOWN_ROWS, truncate=False)
+        print_rows(result if arguments.preview is None else result.limit(arguments.preview))
     elif "output" not in values:
         replace_table(result, f"{arguments.output}/{arguments.name}")
 
 
 def _run_stream(spark: SparkSession, arguments: argparse.Namespace, values: dict) -> None:
     job = INPUT_FORMATS[arguments.format](
-        spark, arguments.output, arguments.checkpoint, arguments.files_per_trigger
+        spark,
+        arguments.output,
+        arguments.checkpoint,
+        arguments.files_per_trigger,
+        arguments.keep_late,
     )
     arguments.job(job, **values)
     if arguments.until == "drained":

@@ -8,6 +8,7 @@ satisfies it. Attempts overlap freely and may share events. Each step is one loo
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -30,6 +31,10 @@ class Step:
     times: int = 1
     consecutive: bool = False
 
+    def events(self) -> Column:
+        """The array of the events that a ``match_pattern`` row took for this step."""
+        return F.col(self.name) if self.times > 1 else F.array_compact(F.array(self.name))
+
 
 @dataclass(frozen=True)
 class Pattern:
@@ -53,6 +58,12 @@ class Pattern:
         """A pattern with one step."""
         return cls((Step(name, condition, False, times, consecutive),))
 
+    @classmethod
+    def from_json(cls, steps: str, within_s: int) -> Pattern:
+        """A pattern from a JSON list of the fields of ``Step``, with the condition in "where"."""
+        described = [(F.expr(step.pop("where")), step) for step in json.loads(steps)]
+        return cls(tuple(Step(condition=where, **step) for where, step in described), within_s)
+
     def next(
         self, name: str, condition: Column, times: int = 1, consecutive: bool = False
     ) -> Pattern:
@@ -112,6 +123,17 @@ def match_pattern(
     )
 
 
+def matched_events(attempts: DataFrame, pattern: Pattern) -> DataFrame:
+    """One row per complete match and event: ``first_seq, nth, step`` and the event's own fields."""
+    names = F.lit([step.name for step in pattern.steps for _ in range(step.times)])
+    path = F.concat(*(step.events() for step in pattern.steps))
+    events = attempts.where("complete").select(
+        path[0].seq.alias("first_seq"), F.posexplode(path).alias("position", "event")
+    )
+    nth = (F.col("position") + 1).cast("bigint").alias("nth")
+    return events.select("first_seq", nth, names[F.col("position")].alias("step"), "event.*")
+
+
 def _step_columns(pattern: Pattern, reached: list[Column]) -> list[Column]:
     remaining = iter(reached)
     columns = []

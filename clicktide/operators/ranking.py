@@ -117,7 +117,7 @@ def ranking_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return (
         signed.groupBy(*after.columns)
         .agg(F.sum("_sign").alias("_sign"))
-        .where(F.col("_sign") != 0)
+        .withColumn("_copy", F.explode(F.array_repeat("_sign", F.abs("_sign").cast("int"))))
         .select((F.col("_sign") > 0).alias("is_insert"), *after.columns)
     )
 

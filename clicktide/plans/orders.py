@@ -46,11 +46,14 @@ def creation_outcomes(attempts: DataFrame) -> DataFrame:
     )
 
 
+def step_times() -> dict[str, Column]:
+    """A row's time as ``create_s`` or as ``pay_s``, whichever step it is."""
+    return {f"{step}_s": F.when(is_step(step), F.col("epoch_s")) for step in (CREATE, PAY)}
+
+
 def earliest_steps() -> list[Column]:
     """Aggregate an order's rows into its earliest ``create_s`` and ``pay_s``."""
-    return [
-        F.min(F.when(is_step(step), F.col("epoch_s"))).alias(f"{step}_s") for step in (CREATE, PAY)
-    ]
+    return [F.min(time).alias(name) for name, time in step_times().items()]
 
 
 def payment_status(limit_s: int) -> Column:

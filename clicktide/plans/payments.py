@@ -4,6 +4,8 @@ A payment is any order event that has a time and a transaction id, and so is a r
 compared exactly.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,8 +60,11 @@ def side_by_side(first_payments: DataFrame, first_receipts: DataFrame) -> DataFr
     return payment.join(receipt, "tx_id", "full")
 
 
-def reconcile(transactions: DataFrame, wait_s: int) -> DataFrame:
-    """Turn a ``side_by_side`` row into one match, or into an unmatched row for each side."""
+def reconcile(transactions: DataFrame, wait_s: int, keep: Sequence[str] = ("tx_id",)) -> DataFrame:
+    """Turn a ``side_by_side`` row into one match, or into an unmatched row for each side.
+
+    The columns ``keep`` are passed through.
+    """
     status = F.col("status")
     outcomes = F.when(
         F.try_subtract("receipt_s", "pay_s").between(-wait_s, wait_s), F.array(F.lit(MATCHED))
@@ -76,7 +81,7 @@ def reconcile(transactions: DataFrame, wait_s: int) -> DataFrame:
         transactions.withColumn("status", F.explode(outcomes))
         .where(status.isNotNull())
         .select(
-            "tx_id",
+            *keep,
             "status",
             *unless(UNMATCHED_RECEIPT, "order_id", "pay_s"),
             *unless(UNMATCHED_PAY, "pay_channel", "receipt_s"),

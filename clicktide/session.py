@@ -26,25 +26,25 @@ STARTUP_SETTINGS = {
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(app_name: str = "clicktide") -> SparkSession:
-    """The running session, or a new one that keeps stream state off the heap."""
+    """The running session, or a new one with the settings above."""
     running = SparkSession.getActiveSession()
     if running is not None:
         return running
     spark = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS).getOrCreate()
-    for key, value in DEFAULT_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    for key, value in unless_chosen(spark, DEFAULT_SETTINGS).items():
+        spark.conf.set(key, value)
     return spark
 
 
+def unless_chosen(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the ``defaults`` for which the session has no value of its own."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Apply session settings for the length of a ``with`` block."""

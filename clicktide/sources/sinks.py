@@ -14,6 +14,13 @@ from clicktide.session import cached, shuffle_partitions
 from clicktide.sources import folders
 
 
+def print_rows(rows: DataFrame) -> None:
+    """Print a heading and every row, with tabs between values, fetching one partition at a time."""
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator():
+        print(*("NULL" if value is None else value for value in row), sep="\t")
+
+
 def write_working_data(rows: DataFrame, path: str) -> None:
     """Write to a folder that the job named itself, over whatever its earlier tries left there."""
     _replacing(rows).parquet(path)

@@ -3,9 +3,11 @@
 ``seq`` is a row's arrival position in its own feed. Every other column may be null.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
@@ -15,10 +17,16 @@ class Table:
     name: str
     schema: str
 
+    @classmethod
+    def like(cls, name: str, schema: StructType) -> "Table":
+        """A table with the columns of a Spark schema."""
+        return cls(name, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema))
+
     @property
     def columns(self) -> dict[str, str]:
         """The SQL type of each column, in order."""
-        return dict(column.split(maxsplit=1) for column in self.schema.split(", "))
+        fields = re.findall(r"(?:^|, )(?:`([^`]+)`|(\w+)) (.+?)(?=, |$)", self.schema)
+        return {quoted or plain: sql_type for quoted, plain, sql_type in fields}
 
     def path(self, tables: str) -> str:
         """Where this table lies inside the folder ``tables``."""

@@ -1,34 +1,60 @@
-"""The little that one micro-batch passes to the next outside Spark's state store."""
+"""The little that one micro-batch passes to the next outside Spark's state store.
+
+Nothing new ever overwrites what its batch started from: two files or folders take turns. A
+replayed batch thus finds the same input as on its first try, and the checkpoint does not grow.
+"""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clicktide.session import cached
 from clicktide.sources import folders
 from clicktide.sources.sinks import write_working_data
 from clicktide.streaming.event_time import BEGINNING_S
-from clicktide.streaming.job import StreamJob
 
 
 @dataclass(frozen=True)
-class Carry:
-    """A clock reading and some rows, kept in ``folder`` from each micro-batch to the next.
+class Readings:
+    """A few integers, such as a clock, kept in ``folder``. The first batch finds ``initial``."""
+
+    folder: str
+    initial: tuple[int, ...] = (BEGINNING_S,)
+
+    def before(self, spark: SparkSession, batch_id: int) -> tuple[int, ...]:
+        """What the batch before left."""
+        if batch_id == 0:
+            return self.initial
+        note = folders.read_note(spark, f"{self.folder}/note-{(batch_id - 1) % 2}")
+        return tuple(map(int, note.split()))
+
+    def leave(self, spark: SparkSession, batch_id: int, *values: int) -> None:
+        """Store what the next batch is to find."""
+        folders.write_note(spark, f"{self.folder}/note-{batch_id % 2}", " ".join(map(str, values)))
 
-    New rows never overwrite the ones their batch started from: two subfolders take turns. A
-    replayed batch thus finds the same input as on its first try, and the checkpoint does not grow.
-    """
+    def raise_to(self, spark: SparkSession, batch_id: int, *seen: int | None) -> tuple[int, ...]:
+        """Leave the larger of each reading and of what this batch saw. Returns the old readings."""
+        old = self.before(spark, batch_id)
+        pairs = zip(old, seen, strict=True)
+        self.leave(spark, batch_id, *(was if now is None else max(was, now) for was, now in pairs))
+        return old
+
+
+@dataclass(frozen=True)
+class Carry:
+    """A clock reading and some rows, kept in ``folder`` from each micro-batch to the next."""
 
     folder: str
     schema: StructType | str
 
+    @property
+    def _clock_and_slot(self) -> Readings:
+        return Readings(self.folder, (BEGINNING_S, 0))
+
     def into(self, batch: DataFrame, batch_id: int) -> tuple[int, DataFrame]:
         """What the batch before left, in the session of ``batch``."""
         spark = batch.sparkSession
-        clock_s, slot = self._note_before(spark, batch_id)
+        clock_s, slot = self._clock_and_slot.before(spark, batch_id)
         if clock_s == BEGINNING_S:
             folders.make_folder(spark, f"{self.folder}/rows-{slot}")
         return clock_s, spark.read.schema(self.schema).parquet(f"{self.folder}/rows-{slot}")
@@ -36,47 +62,10 @@ class Carry:
     def leave(self, batch_id: int, clock_s: int, rows: DataFrame) -> None:
         """Store what the next batch needs."""
         spark = rows.sparkSession
-        slot = 1 - self._note_before(spark, batch_id)[1]
+        slot = 1 - self._clock_and_slot.before(spark, batch_id)[1]
         write_working_data(rows, f"{self.folder}/rows-{slot}")
-        self._write_note(spark, batch_id, clock_s, slot)
+        self._clock_and_slot.leave(spark, batch_id, clock_s, slot)
 
     def pass_on(self, spark: SparkSession, batch_id: int) -> None:
         """Leave the next batch what this one was given."""
-        self._write_note(spark, batch_id, *self._note_before(spark, batch_id))
-
-    def _note_before(self, spark: SparkSession, batch_id: int) -> tuple[int, int]:
-        if batch_id == 0:
-            return BEGINNING_S, 0
-        clock_s, slot = folders.read_note(spark, f"{self.folder}/note-{(batch_id - 1) % 2}").split()
-        return int(clock_s), int(slot)
-
-    def _write_note(self, spark: SparkSession, batch_id: int, clock_s: int, slot: int) -> None:
-        folders.write_note(spark, f"{self.folder}/note-{batch_id % 2}", f"{clock_s} {slot}")
-
-
-def summarize_open_windows(
-    job: StreamJob,
-    aggregate: DataFrame,
-    schema: StructType | str,
-    open_for_s: int,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-    publish: Callable[[DataFrame, DataFrame, int], None],
-) -> None:
-    """Keep a summary of each open window of a windowed ``aggregate`` up to date.
-
-    In update mode Spark delivers only the groups that changed and allows no second aggregate on
-    top. ``merge(before, changed)`` takes its place, and ``publish(before, after, batch_id)`` gets
-    both summaries. ``open_for_s`` is the window size plus the allowed delay: the watermark has
-    passed every window that ends this long before the newest, so its summary is dropped.
-    """
-    carry = Carry(job.state_folder("open_windows"), schema)
-
-    def revise(changed: DataFrame, batch_id: int) -> None:
-        newest_end, before = carry.into(changed, batch_id)
-        still_open = F.greatest("window_end", F.lit(1)) > newest_end - open_for_s
-        with cached(merge(before, changed)) as after:
-            newest_end = after.agg(F.greatest(F.max("window_end"), F.lit(newest_end))).first()[0]
-            publish(before, after, batch_id)
-            carry.leave(batch_id, newest_end, after.where(still_open))
-
-    job.each_batch("open_windows", aggregate, revise, mode="update")
+        self._clock_and_slot.raise_to(spark, batch_id, None, None)

@@ -24,6 +24,11 @@ BEGINNING_S, END_S = -(2**62), 2**62
 ONE_STEP_OVERLAP = 100
 
 
+def later_by(seconds: int, time: ColumnLike = "epoch_s") -> Column:
+    """The clock reading so long after ``time``. The remotest times share one, lest it overflow."""
+    return F.least(F.greatest(time, F.lit(BEGINNING_S // 2)), F.lit(END_S // 2)) + seconds
+
+
 def as_instant(seconds: ColumnLike) -> Column:
     """Epoch seconds as a timestamp, moved into the range that a watermark can cross.
 

@@ -5,22 +5,33 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from clicktide.functions.times import CALENDAR_LIMIT_S, MINUTE, floor_to
-from clicktide.session import cached, settings
+from clicktide.session import cached, settings, unless_chosen
 from clicktide.sources import folders
-from clicktide.sources.sinks import upsert, write_working_data
+from clicktide.sources.sinks import print_rows, upsert, write_working_data
 from clicktide.sources.tables import Table
-from clicktide.streaming.event_time import DUE, as_instant
+from clicktide.streaming.carry import Readings
+from clicktide.streaming.event_time import DUE, as_instant, later_by
 
 LOG = logging.getLogger(__name__)
 
 DEFAULT_DELAY_S = MINUTE
-CONSOLE_ROWS = 1000
+
+# State lives off the heap and is saved as a log of changes, unless the session says otherwise.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 # The end of the input is announced by one row with this flag, dated after every possible event.
 END_OF_INPUT = "end_of_input"
@@ -39,6 +50,11 @@ def with_cached_batch(handle: BatchHandler) -> BatchHandler:
     return handle_cached
 
 
+class _Query(NamedTuple):
+    writer: DataStreamWriter
+    settings: Mapping[str, str]
+
+
 @dataclass
 class StreamJob:
     """One or more chained streaming queries with a common output folder and checkpoint.
@@ -47,14 +63,19 @@ class StreamJob:
     good, ``drain`` works off the files that are there, and ``finish`` also closes whatever is
     still pending. Declaring the same job on the same folders resumes it, and no output is lost or
     written twice. A job without an ``output`` folder prints its results.
+
+    Events that come later than a job's allowed delay go to a table of their own, ``late_events``.
+    That takes one more copy of the input, which ``keep_late=False`` saves where none can be late.
     """
 
     spark: SparkSession
     output: str | None
     checkpoint: str
     files_per_trigger: int | None = None
+    keep_late: bool = True
     spark_settings: dict[str, object] = field(default_factory=dict)
-    _queries: list[DataStreamWriter] = field(default_factory=list, init=False, repr=False)
+    late_tables: list[Table] = field(default_factory=list, init=False)
+    _queries: list[_Query] = field(default_factory=list, init=False, repr=False)
     _inputs: Iterator[int] = field(default_factory=count, init=False, repr=False)
 
     @property
@@ -86,17 +107,40 @@ class StreamJob:
         signal = self.spark.readStream.text(signals).select(F.lit(True).alias(END_OF_INPUT))
         return stream.unionByName(signal, allowMissingColumns=True)
 
-    def watermarked(
-        self, events: DataFrame, delay_s: int, seconds: Column | None = None
-    ) -> DataFrame:
+    def watermarked(self, events: DataFrame, delay_s: int, shift_s: int = 0) -> DataFrame:
+        """Set late events aside, and give the others ``with_watermark``.
+
+        An event is late if an earlier micro-batch had one more than ``delay_s`` newer. The late
+        table of a job's second input is ``late_events_2``.
+        """
+        if not self.keep_late:
+            return self.with_watermark(events, delay_s, shift_s)
+        name = f"late_events_{len(self.late_tables) + 1}".removesuffix("_1")
+        late, newest = Table.like(name, events.schema), Readings(self.state_folder(name))
+        self.late_tables.append(late)
+
+        def sort_out(rows: DataFrame, batch_id: int) -> DataFrame:
+            oldest_s, newest_s = rows.agg(F.min("epoch_s"), F.max("epoch_s")).first()
+            [mark_s] = newest.raise_to(rows.sparkSession, batch_id, newest_s)
+            if oldest_s is None or oldest_s >= mark_s - delay_s:
+                return rows
+            is_late = (F.col("epoch_s") < mark_s - delay_s).eqNullSafe(True)
+            self.publish(late, rows.where(is_late), batch_id)
+            LOG.warning("events came later than the allowed delay; they are in %s", name)
+            return rows.where(~is_late)
+
+        timely = self.relay(f"not_{name}", events, sort_out, events.schema)
+        return self.with_watermark(timely, delay_s, shift_s)
+
+    def with_watermark(self, events: DataFrame, delay_s: int, shift_s: int = 0) -> DataFrame:
         """Add the watermarked column. Rows up to ``delay_s`` behind the newest always count.
 
         Rows that are filtered out afterwards still move the watermark, so a job that looks at
-        rare events need not wait for the next of them.
+        rare events need not wait for the next of them. The column runs ``shift_s`` ahead.
         """
-        seconds = F.col("epoch_s") if seconds is None else seconds
         the_end = F.timestamp_seconds(F.lit(END_OF_INPUT_S))
-        due = F.when(F.col(END_OF_INPUT), the_end).otherwise(as_instant(seconds + 1))
+        over = as_instant(later_by(shift_s + 1))
+        due = F.when(F.col(END_OF_INPUT), the_end).otherwise(over)
         return (
             self.with_end_of_input(events)
             .withColumn(DUE, due)
@@ -122,6 +166,36 @@ class StreamJob:
         self._add(name, stream.writeStream.format("parquet").option("path", path))
         return self.spark.readStream.schema(stream.schema).parquet(path)
 
+    def relay(
+        self,
+        name: str,
+        stream: DataFrame,
+        change: Callable[[DataFrame, int], DataFrame],
+        schema: StructType | str,
+        mode: str = "append",
+    ) -> DataFrame:
+        """Like ``hand_over``, for what ``change(rows, batch_id)`` makes of each micro-batch."""
+
+        @with_cached_batch
+        def pass_on(rows: DataFrame, batch_id: int) -> None:
+            self.send(name, change(rows, batch_id), batch_id)
+
+        self.each_batch(name, stream, pass_on, mode)
+        return self.receive(name, schema)
+
+    def send(self, name: str, rows: DataFrame, batch_id: int) -> None:
+        """Pass a micro-batch's rows to the queries that ``receive`` them, at once and only once."""
+        folder = self.state_folder(name)
+        write_working_data(rows, f"{folder}/pending")
+        if not folders.exists(self.spark, f"{folder}/sent/{batch_id}"):
+            folders.rename(self.spark, f"{folder}/pending", f"{folder}/sent/{batch_id}")
+
+    def receive(self, name: str, schema: StructType | str) -> DataFrame:
+        """The stream of what an earlier query of this job has passed to ``send``."""
+        sent = f"{self.state_folder(name)}/sent"
+        folders.make_folder(self.spark, sent)
+        return self.spark.readStream.schema(schema).parquet(sent, recursiveFileLookup=True)
+
     def each_batch(
         self, name: str, stream: DataFrame, handle: BatchHandler, mode: str = "append"
     ) -> None:
@@ -136,10 +210,9 @@ class StreamJob:
             with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
                 handle(rows, batch_id)
 
-        if mode == "update":
-            # Without new rows nothing changes, and the next batch evicts old state anyway.
-            self.spark_settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
-        self._add(name, stream.writeStream.outputMode(mode).foreachBatch(run))
+        # In update mode nothing changes without new rows, and the next batch evicts old state.
+        own_settings = NO_EMPTY_BATCHES if mode == "update" else {}
+        self._add(name, stream.writeStream.outputMode(mode).foreachBatch(run), own_settings)
 
     def publish(self, table: Table, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch's rows to an output table exactly once, or print them."""
@@ -147,7 +220,7 @@ class StreamJob:
         if self.console:
             with cached(rows):
                 print(f"{table.name}, batch {batch_id}: {rows.count()} rows")
-                rows.show(CONSOLE_ROWS, truncate=False)
+                print_rows(rows)
             return
         path = f"{table.path(self.output)}/batch={batch_id}"
         if not folders.is_complete(self.spark, path):
@@ -184,43 +257,45 @@ class StreamJob:
 
     def start(self, every: str = "0 seconds") -> list[StreamingQuery]:
         """Run in the background, looking for new files at the given interval."""
-        return [self._start(writer, processingTime=every) for writer in self._queries]
+        return [self._start(query, processingTime=every) for query in self._queries]
 
     def drain(self) -> None:
         """Process the files that have landed, and stop. Open windows stay in the checkpoint."""
-        for writer in self._queries:
-            self._drain(writer)
+        for query in self._queries:
+            self._drain(query)
 
     def finish(self) -> None:
         """Process the files that have landed as the last ones, and close everything pending."""
-        for position, writer in enumerate(self._queries):
+        for position, query in enumerate(self._queries):
             if self.files_per_trigger is not None:
                 # The announcement must not overtake files that are still waiting their turn.
-                self._drain(writer)
+                self._drain(query)
             folders.write_note(self.spark, f"{self._signal_folder(position)}/signal", END_OF_INPUT)
-            self._drain(writer)
+            self._drain(query)
 
     def _signal_folder(self, position: int) -> str:
         return f"{self.checkpoint}/{END_OF_INPUT}/{position}"
 
-    def _add(self, name: str, writer: DataStreamWriter) -> None:
-        self._queries.append(
-            writer.option("checkpointLocation", f"{self.checkpoint}/queries/{name}")
-        )
+    def _add(
+        self, name: str, writer: DataStreamWriter, own_settings: Mapping[str, str] | None = None
+    ) -> None:
+        writer = writer.option("checkpointLocation", f"{self.checkpoint}/queries/{name}")
+        self._queries.append(_Query(writer, own_settings or {}))
 
-    def _start(self, writer: DataStreamWriter, **trigger: object) -> StreamingQuery:
-        with settings(self.spark, self.spark_settings):
-            return writer.trigger(**trigger).start()
+    def _start(self, query: _Query, **trigger: object) -> StreamingQuery:
+        defaults = unless_chosen(self.spark, STATE_SETTINGS)
+        with settings(self.spark, {**defaults, **self.spark_settings, **query.settings}):
+            return query.writer.trigger(**trigger).start()
 
-    def _drain(self, writer: DataStreamWriter) -> None:
-        query = self._start(writer, availableNow=True)
+    def _drain(self, query: _Query) -> None:
+        running = self._start(query, availableNow=True)
         try:
-            query.awaitTermination()
+            running.awaitTermination()
         finally:
-            query.stop()
+            running.stop()
         dropped = sum(
             operator.numRowsDroppedByWatermark
-            for progress in query.recentProgress
+            for progress in running.recentProgress
             for operator in progress.stateOperators
         )
         if dropped:

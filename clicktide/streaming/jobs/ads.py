@@ -1,17 +1,15 @@
 """The daily click cap, live."""
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.functions.times import HOUR
-from clicktide.operators.caps import with_reset
 from clicktide.operators.windows import Windows
 from clicktide.plans.ads import CAP_KEYS, DAILY_CAP, SLIDE_S, valid_clicks, warnings_among
 from clicktide.sources.tables import AD_CLICKS, Table
 from clicktide.streaming.event_time import count_per_window
 from clicktide.streaming.job import DEFAULT_DELAY_S, StreamJob
-from clicktide.streaming.keyed_state import judge_earliest
+from clicktide.streaming.keyed_state import number_first_of_day
 from clicktide.streaming.replay import replay
 
 PROVINCE_COUNTS = Table("province_clicks", "window_end bigint, province string, cnt bigint")
@@ -20,10 +18,6 @@ BLACKLIST = Table(
     "user_id bigint, ad_id bigint, utc_day date, warned_s bigint, reset_s bigint, msg string",
 )
 
-NUMBERED_SCHEMA = (
-    "seq bigint, user_id bigint, ad_id bigint, province string, epoch_s bigint, nth bigint"
-)
-
 
 def ad_blacklist(
     job: StreamJob, source: str, *, cap: int = DAILY_CAP, delay_s: int = DEFAULT_DELAY_S
@@ -42,27 +36,17 @@ def ad_clicks_by_province(
     delay_s: int = DEFAULT_DELAY_S,
 ) -> None:
     """Cap clicks, warn once per offender, and publish the past hour's kept clicks per province."""
-    # Spark allows no windowed aggregate behind a keyed state function in the same query.
-    numbered = job.hand_over("numbered_clicks", _numbered_clicks(job, source, cap, delay_s))
+    numbered = _numbered_clicks(job, source, cap, delay_s)
     job.append(BLACKLIST, warnings_among(numbered, cap))
     # The clicks are handed over in time order, so counting them needs no further delay.
-    kept = job.watermarked(numbered, delay_s=0).where(F.col("nth") <= cap)
+    kept = job.with_watermark(numbered, delay_s=0).where(F.col("nth") <= cap)
     job.append(PROVINCE_COUNTS, count_per_window(kept, Windows(window_s, slide_s), ["province"]))
 
 
 def _numbered_clicks(job: StreamJob, source: str, cap: int, delay_s: int) -> DataFrame:
     """The first ``cap + 1`` clicks per user, ad and day, each once no earlier one can come."""
-    clicks = with_reset(valid_clicks(job.read(source, AD_CLICKS)).drop("city"))
-    keys = [*CAP_KEYS, "reset_s"]
-
-    def number(rows: pd.DataFrame) -> pd.DataFrame:
-        return rows.assign(
-            nth=rows.groupby(keys, sort=False).cumcount() + 1,
-            due_s=rows["epoch_s"] + 1,
-            expires_s=rows["reset_s"],
-        )
-
-    return judge_earliest(job, [clicks], keys, delay_s, number, NUMBERED_SCHEMA, keep=cap + 1)
+    clicks = valid_clicks(job.read(source, AD_CLICKS)).drop("city")
+    return number_first_of_day(job, clicks, CAP_KEYS, cap + 1, delay_s)
 
 
 def replay_ad_blacklist(spark: SparkSession, tables: str) -> DataFrame:

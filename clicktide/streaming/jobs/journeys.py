@@ -1,20 +1,18 @@
 """Visits, abandoned carts and patterns of one's own, live."""
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.functions.columns import present
-from clicktide.functions.times import DAY, HOUR, MINUTE
-from clicktide.operators.patterns import Pattern, Step
+from clicktide.functions.times import HOUR, MINUTE
+from clicktide.operators.patterns import Pattern
 from clicktide.plans.behavior import BUY, CART, did
 from clicktide.plans.journeys import USER_AND_ITEM, VISIT_GAP_S, cart_reminders, visit_measures
 from clicktide.sources.tables import BEHAVIOR_EVENTS, Table
-from clicktide.streaming.event_time import DUE
 from clicktide.streaming.job import DEFAULT_DELAY_S, StreamJob
 from clicktide.streaming.ordered import each_burst, each_match
 from clicktide.streaming.replay import replay
+from clicktide.streaming.visits import group_by_visit
 
 SESSIONS = Table(
     "sessions",
@@ -32,22 +30,12 @@ BROWSE_THEN_BUY = """[
     {"name": "purchase", "where": "behavior = 'buy'"}
 ]"""
 
-# Sessions are cut on the watermarked time itself, and a watermark cannot go below 1970. Moving
-# all times on by 10,000 Gregorian years keeps the gaps between earlier ones too.
-SESSION_SHIFT_S = 3_652_425 * DAY
-
-# Merging within each task first shrinks a crawler's events to a few rows before the shuffle.
-MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-
 
 def user_sessions(
     job: StreamJob, source: str, *, gap_s: int = VISIT_GAP_S, delay_s: int = DEFAULT_DELAY_S
 ) -> None:
     """Publish each user's visit once more than half an hour of silence has ended it."""
-    job.spark_settings[MERGE_BEFORE_SHUFFLE] = "true"
-    shifted_s = F.col("epoch_s") + SESSION_SHIFT_S
-    events = job.watermarked(_behavior(job, source, "user_id"), delay_s, shifted_s)
-    visits = events.groupBy("user_id", F.session_window(DUE, f"{gap_s} seconds"))
+    visits = group_by_visit(job, _behavior(job, source, "user_id"), "user_id", gap_s, delay_s)
     job.append(SESSIONS, visits.agg(F.min("epoch_s").alias("start_s"), *visit_measures()))
 
 
@@ -87,14 +75,10 @@ def custom_pattern(
     The steps are a JSON list. Each has a "name", a SQL condition "where", and optionally "strict",
     "times" and "consecutive". The key is one column, or several with commas between.
     """
-    described = [(F.expr(step.pop("where")), step) for step in json.loads(steps)]
-    pattern = Pattern(tuple(Step(condition=where, **step) for where, step in described), within_s)
+    pattern = Pattern.from_json(steps, within_s)
     matches, timeouts = pattern_outputs(key)
 
-    taken = {
-        step.name: F.col(step.name) if step.times > 1 else F.array_compact(F.array(step.name))
-        for step in pattern.steps
-    }
+    taken = {step.name: step.events() for step in pattern.steps}
     path = F.concat(*taken.values())
     first, last = F.element_at(path, 1), F.element_at(path, -1)
     summary = {

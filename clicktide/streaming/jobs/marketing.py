@@ -1,14 +1,17 @@
 """App promotion events, live."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.functions.times import HOUR
 from clicktide.operators.windows import Windows
-from clicktide.plans.marketing import SLIDE_S, promotion_events, total_labels, with_seconds
+from clicktide.plans.marketing import PAUSES, SLIDE_S, promotion_events, total_labels, with_seconds
 from clicktide.sources.tables import MARKETING_EVENTS, Table
 from clicktide.streaming.event_time import DUE, count_per_window
 from clicktide.streaming.job import DEFAULT_DELAY_S, StreamJob
+from clicktide.streaming.ordered import each_window
 from clicktide.streaming.replay import replay
 
 COUNTS = Table(
@@ -18,6 +21,9 @@ COUNTS = Table(
 DISTINCT_EVENTS = Table(
     "distinct_marketing_events", "user_id string, behavior string, channel string, epoch_ms bigint"
 )
+PAUSE_REPORT = Table(
+    "marketing_pauses", f"window_end bigint, channel string, behavior string, {PAUSES.schema}"
+)
 
 
 def marketing_total(
@@ -53,6 +59,20 @@ def marketing_dedup(job: StreamJob, source: str, *, delay_s: int = DEFAULT_DELAY
     job.append(DISTINCT_EVENTS, events.groupBy(DUE, *DISTINCT_EVENTS.columns).count())
 
 
+def marketing_pauses(
+    job: StreamJob,
+    source: str,
+    *,
+    window_s: int = HOUR,
+    slide_s: int = HOUR,
+    delay_s: int = DEFAULT_DELAY_S,
+) -> None:
+    """Publish each closed hour's median and longest pause, per channel and behaviour."""
+    events, keys = promotion_events(job.read(source, MARKETING_EVENTS)), ["channel", "behavior"]
+    publish = partial(job.publish, PAUSE_REPORT)
+    each_window(job, events, Windows(window_s, slide_s), keys, PAUSES, delay_s, publish)
+
+
 def _counts(
     job: StreamJob, source: str, windows: Windows, keys: list[str], delay_s: int
 ) -> DataFrame:
@@ -76,3 +96,9 @@ def replay_marketing_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """The events that ``marketing_dedup`` keeps of the stored history."""
     job = replay(spark, tables, marketing_dedup, MARKETING_EVENTS, order="epoch_ms")
     return job.result(DISTINCT_EVENTS)
+
+
+def replay_marketing_pauses(spark: SparkSession, tables: str) -> DataFrame:
+    """The pauses that ``marketing_pauses`` publishes for the stored history."""
+    job = replay(spark, tables, marketing_pauses, MARKETING_EVENTS, order="epoch_ms")
+    return job.result(PAUSE_REPORT)

@@ -1,17 +1,19 @@
 """Order payment deadlines, live."""
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.functions.times import DAY
 from clicktide.operators.ranking import top_n
 from clicktide.plans import orders
 from clicktide.sources.tables import ORDER_EVENTS, Table
+from clicktide.streaming.event_time import later_by
 from clicktide.streaming.job import DEFAULT_DELAY_S, StreamJob
-from clicktide.streaming.keyed_state import judge_earliest
+from clicktide.streaming.keyed_state import FOREVER_S, remember_per_key
 from clicktide.streaming.ordered import each_match
-from clicktide.streaming.replay import FOREVER_S, replay
+from clicktide.streaming.replay import replay
 
 _TIMES = "order_id bigint, create_s bigint, pay_s bigint"
 PAID_CREATIONS = Table("paid_orders", f"create_seq bigint, {_TIMES}, status string")
@@ -51,32 +53,22 @@ def order_status(
     A status that rests on a missing event is provisional. If the event turns up within the
     retention period, a row with a higher revision supersedes it.
     """
-    create, pay = orders.CREATE, orders.PAY
-
-    def judge(rows: pd.DataFrame) -> pd.DataFrame:
-        times = rows["epoch_s"].astype("Int64")
-        create_s, pay_s = (
-            times.where(rows["event_type"] == step).groupby(rows["order_id"]).transform("min")
-            for step in (create, pay)
-        )
-        unpaid = (rows["event_type"] == create) & pay_s.isna()
-        latest_s = rows["epoch_s"].groupby(rows["order_id"]).transform("max")
-        due_s = latest_s + 1 + unpaid * limit_s
-        return rows.assign(
-            create_s=create_s, pay_s=pay_s, due_s=due_s, expires_s=due_s + retention_s
-        )
-
     paid = F.col("status") == orders.PAID
+    settled_s = F.when(F.isnull("pay_s"), later_by(limit_s + 1, "create_s")).otherwise(
+        later_by(1, F.greatest("create_s", "pay_s"))
+    )
 
-    def report(changed: DataFrame, batch_id: int) -> None:
-        statuses = changed.withColumns(
+    def report(entries: DataFrame, is_reached: Callable[[Column], Column], batch_id: int) -> None:
+        statuses = entries.where(is_reached(settled_s)).withColumns(
             {"status": orders.payment_status(limit_s), "revision": F.lit(batch_id).cast("bigint")}
         )
         job.route({PAID_STATUSES: paid, TIMEOUT_STATUSES: ~paid}, statuses, batch_id)
 
-    steps = [_steps(job, source)]
-    changes = judge_earliest(job, steps, ["order_id"], delay_s, judge, _TIMES, sides=["event_type"])
-    job.each_batch("statuses", changes, report)
+    times = orders.step_times()
+    alarm_s = F.when(orders.is_step(orders.CREATE), later_by(limit_s + 1))
+    steps = _steps(job, source).withColumns({**times, "alarm_s": alarm_s})
+    earliest = dict.fromkeys(times, F.min)
+    remember_per_key(job, [steps], ["order_id"], earliest, retention_s + limit_s, delay_s, report)
 
 
 def latest_statuses(job: StreamJob) -> DataFrame:

@@ -1,18 +1,20 @@
 """Payments against receipts, as both streams arrive."""
 
+from collections.abc import Callable
 from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.functions.times import DAY
 from clicktide.plans import payments
+from clicktide.sources.feeds import ORDER_FEED, RECEIPT_FEED
 from clicktide.sources.tables import ORDER_EVENTS, PAY_RECEIPTS, Table
-from clicktide.streaming.event_time import DUE
+from clicktide.streaming.event_time import DUE, later_by
 from clicktide.streaming.job import DEFAULT_DELAY_S, StreamJob
-from clicktide.streaming.keyed_state import judge_earliest
-from clicktide.streaming.replay import FOREVER_S, replay
+from clicktide.streaming.keyed_state import FOREVER_S, remember_per_key
+from clicktide.streaming.replay import replay
+from clicktide.streaming.text_input import read_records
 
 PAIRS = Table(
     "payment_pairs",
@@ -28,10 +30,6 @@ RECONCILED = {
     for status in payments.STATUSES
 }
 
-# In pandas, integers with nulls turn into floats and grouped text ends at a NUL character. So the
-# order id passes through as text, and the transaction id as bytes.
-DECIDED_SCHEMA = "tx_id binary, order_id string, pay_s bigint, pay_channel string, receipt_s bigint"
-
 
 def match_payments(
     job: StreamJob,
@@ -80,49 +78,58 @@ def reconcile_payments(
     the retention period, so that repeats and refunds are not reported as new.
     """
     pays, receipts = _both_sides(job, order_source, receipt_source)
-    sides = [_as_side(pays, True, "order_id"), _as_side(receipts, False, "pay_channel")]
-
-    def judge(rows: pd.DataFrame) -> pd.DataFrame:
-        transaction = pd.factorize(rows["tx_id"])[0]
-        times = rows["epoch_s"].groupby(transaction)
-        first_s, last_s = times.transform("min"), times.transform("max")
-        matched = (times.transform("size") == 2) & (last_s - first_s <= wait_s)
-
-        def of_side(values: pd.Series, on_side: pd.Series) -> pd.Series:
-            own = values.where(on_side)
-            return own.where(~matched, own.groupby(transaction).transform("first"))
-
-        epoch_s, detail = rows["epoch_s"].astype("Int64"), rows["detail"].astype("string")
-        return rows.assign(
-            order_id=of_side(detail, rows["is_pay"]),
-            pay_s=of_side(epoch_s, rows["is_pay"]),
-            pay_channel=of_side(detail, ~rows["is_pay"]),
-            receipt_s=of_side(epoch_s, ~rows["is_pay"]),
-            due_s=last_s.where(matched, rows["epoch_s"] + wait_s) + 1,
-            expires_s=last_s + wait_s + 1 + retention_s,
-        )
-
-    def report(decided: DataFrame, batch_id: int) -> None:
-        typed = decided.withColumns(
-            {"tx_id": F.col("tx_id").cast("string"), "order_id": F.col("order_id").cast("bigint")}
-        )
-        routes = {table: F.col("status") == status for status, table in RECONCILED.items()}
-        job.route(routes, payments.reconcile(typed, wait_s), batch_id)
-
-    decided = judge_earliest(
-        job, sides, ["tx_id"], delay_s, judge, DECIDED_SCHEMA, sides=["is_pay"]
-    )
-    job.each_batch("reconciliation", decided, report)
+    _reconcile(job, pays, receipts, ["seq"], wait_s, retention_s, delay_s)
 
 
-def _as_side(rows: DataFrame, is_pay: bool, detail: str) -> DataFrame:
-    return rows.select(
-        F.col("tx_id").cast("binary"),
-        "epoch_s",
-        "seq",
-        F.lit(is_pay).alias("is_pay"),
-        F.col(detail).cast("string").alias("detail"),
-    )
+def reconcile_from_files(
+    job: StreamJob,
+    order_files: str,
+    receipt_files: str,
+    *,
+    wait_s: int = payments.WAIT_S,
+    retention_s: int = 7 * DAY,
+    delay_s: int = DEFAULT_DELAY_S,
+) -> None:
+    """Reconcile like reconcile_payments, straight from two folders where raw text files land.
+
+    Invalid lines go to rejected_order and rejected_receipt. Of a transaction's lines in the same
+    second, the smallest order id or channel counts as the first, so file order does not matter.
+    """
+    pays = payments.with_transaction(read_records(job, order_files, ORDER_FEED))
+    receipts = payments.with_transaction(read_records(job, receipt_files, RECEIPT_FEED))
+    _reconcile(job, pays, receipts, [], wait_s, retention_s, delay_s)
+
+
+def reconciled(job: StreamJob) -> DataFrame:
+    """All three outputs of a reconciliation so far."""
+    return reduce(DataFrame.union, map(job.result, RECONCILED.values()))
+
+
+def _reconcile(
+    job: StreamJob,
+    pays: DataFrame,
+    receipts: DataFrame,
+    tie_breaks: list[str],
+    wait_s: int,
+    retention_s: int,
+    delay_s: int,
+) -> None:
+    status, last_s = F.col("status"), F.greatest("pay_s", "receipt_s")
+    settled_s = later_by(1, last_s) + F.when(status == payments.MATCHED, 0).otherwise(wait_s)
+
+    def report(entries: DataFrame, is_reached: Callable[[Column], Column], batch_id: int) -> None:
+        sides = ("pay.order_id", "pay.pay_s", "receipt.pay_channel", "receipt.receipt_s")
+        verdicts = payments.reconcile(entries.select("*", *sides), wait_s, keep=entries.columns)
+        routes = {table: status == name for name, table in RECONCILED.items()}
+        job.route(routes, verdicts.where(is_reached(settled_s)), batch_id)
+
+    def side(rows: DataFrame, name: str, detail: str) -> DataFrame:
+        event = F.struct(F.col("epoch_s").alias(f"{name}_s"), *tie_breaks, detail).alias(name)
+        return rows.select("tx_id", "epoch_s", event, later_by(wait_s + 1).alias("alarm_s"))
+
+    streams = [side(pays, "pay", "order_id"), side(receipts, "receipt", "pay_channel")]
+    first = {"pay": F.min, "receipt": F.min}
+    remember_per_key(job, streams, ["tx_id"], first, retention_s + 2 * wait_s, delay_s, report)
 
 
 def _both_sides(job: StreamJob, order_source: str, receipt_source: str) -> list[DataFrame]:
@@ -142,4 +149,4 @@ def replay_reconcile_payments(spark: SparkSession, tables: str) -> DataFrame:
     job = replay(
         spark, tables, reconcile_payments, ORDER_EVENTS, PAY_RECEIPTS, retention_s=FOREVER_S
     )
-    return reduce(DataFrame.union, map(job.result, RECONCILED.values()))
+    return reconciled(job)

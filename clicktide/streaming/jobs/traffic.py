@@ -12,9 +12,9 @@ from clicktide.operators.sketches import bits_set, distinct_sketch, with_bitmap_
 from clicktide.operators.windows import Windows
 from clicktide.plans.behavior import views_in
 from clicktide.sources.tables import BEHAVIOR_EVENTS, Table
-from clicktide.streaming.carry import summarize_open_windows
 from clicktide.streaming.event_time import DUE, count_per_window, group_by_period, group_by_window
 from clicktide.streaming.job import DEFAULT_DELAY_S, StreamJob
+from clicktide.streaming.open_windows import summarize_open_windows
 from clicktide.streaming.ordered import Turn, in_arrival_order
 from clicktide.streaming.replay import replay
 
@@ -82,7 +82,7 @@ def unique_visitors_bitmap(
     def merge(before: DataFrame, changed: DataFrame) -> DataFrame:
         return before.union(changed).groupBy("window_end", "word").agg(all_bits)
 
-    def recount(_before: DataFrame, bitmaps: DataFrame, batch_id: int) -> None:
+    def recount(bitmaps: DataFrame, batch_id: int) -> None:
         counts = bitmaps.groupBy("window_end").agg(bits_set().alias("uv"))
         job.upsert_windows(VISITORS, counts, batch_id, DAY)
 

@@ -4,30 +4,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.functions.times import HOUR
-from clicktide.operators.ranking import rank_counts, rank_spans, ranking_changes
-from clicktide.operators.windows import Windows, clip_spans
+from clicktide.operators.ranking import rank_spans
+from clicktide.operators.windows import Windows, clip_spans, sum_spans
 from clicktide.plans.behavior import views_in
-from clicktide.plans.trending import (
-    COUNT_VIEWS_STATEMENT,
-    COUNTS_VIEW,
-    FEED_VIEW,
-    SLIDE_S,
-    item_boards,
-    rank_through_view,
-)
+from clicktide.plans.trending import FEED_VIEW, SLIDE_S, item_boards, rank_through_view
 from clicktide.sources.tables import BEHAVIOR_EVENTS, Table
-from clicktide.streaming.carry import summarize_open_windows
-from clicktide.streaming.event_time import DUE, due_at, group_by_window
+from clicktide.streaming.event_time import DUE, due_at, group_by_period
 from clicktide.streaming.job import DEFAULT_DELAY_S, StreamJob, with_cached_batch
+from clicktide.streaming.open_windows import apply_changelog, changelog_of, log_ranking_changes
 from clicktide.streaming.ordered import Turn, in_time_order
 from clicktide.streaming.replay import replay
 
 RANKINGS = Table("item_rankings", "window_end bigint, rnk bigint, item_id bigint, cnt bigint")
 LEADERBOARDS = Table("item_leaderboards", "window_end bigint, board string")
-CHANGELOG = Table("item_ranking_changes", f"revision bigint, is_insert boolean, {RANKINGS.schema}")
+CHANGELOG = changelog_of(RANKINGS)
+BEST_SELLERS = Table(
+    "rankings", "window_end bigint, category_id int, buys bigint, carts bigint, place bigint"
+)
 
 SPANS_SCHEMA = "item_id bigint, first_end bigint, last_end bigint, cnt bigint"
 
+WINDOWS_VIEW = "behavior_windows"
+OWN_COUNTS_VIEW = "window_counts"
+
+COUNT_VIEWS_LIVE = f"""
+    SELECT window_end, item_id, count(*) AS cnt
+    FROM {WINDOWS_VIEW}
+    WHERE behavior = 'pv' AND item_id IS NOT NULL
+    GROUP BY {DUE}, window_end, item_id
+"""
+
+COUNT_SALES_LIVE = f"""
+    SELECT window_end, category_id,
+           count_if(behavior = 'buy') AS buys, count_if(behavior = 'cart') AS carts
+    FROM {WINDOWS_VIEW}
+    WHERE behavior IN ('buy', 'cart') AND category_id IS NOT NULL
+    GROUP BY {DUE}, window_end, category_id
+"""
+
+RANK_SALES = f"""
+    SELECT window_end, category_id, buys, carts, CAST(place AS BIGINT) AS place
+    FROM (
+        SELECT *, rank() OVER (PARTITION BY window_end ORDER BY buys DESC, carts DESC) AS place
+        FROM {OWN_COUNTS_VIEW}
+        WHERE buys > 0
+    )
+    WHERE place <= 5
+"""
+
 
 def hot_items(
     job: StreamJob,
@@ -60,26 +84,26 @@ def hot_items(
 
     views = views_in(job.read(source, BEHAVIOR_EVENTS), "item_id").select("item_id", "epoch_s")
     later_ends = range(2 * slide_s, window_s + 1, slide_s)
-    in_time_order(job, views, delay_s, rank, SPANS_SCHEMA, later_ends, grain_s=slide_s)
+    in_time_order(job, [views], delay_s, rank, SPANS_SCHEMA, later_ends, grain_s=slide_s)
 
 
 def hot_items_sql(
     job: StreamJob,
     source: str,
     *,
-    statement: str = COUNT_VIEWS_STATEMENT,
+    statement: str = COUNT_VIEWS_LIVE,
+    window_s: int = HOUR,
+    slide_s: int = SLIDE_S,
     top: int = 5,
     delay_s: int = DEFAULT_DELAY_S,
 ) -> None:
-    """Rank what an analyst's SQL statement counts over the live view behavior_feed.
+    """Rank what an analyst's SQL statement counts over the live view behavior_windows.
 
-    The view has item_id, behavior and ts. The statement groups by a window of ts and returns
-    window_end, item_id and cnt. Each window is ranked once, when it closes. Spark's watermark
-    starts at 1970, so the view holds no earlier events.
+    The view has each behaviour event once per window, with window_end and due, the watermarked
+    column. The statement groups by both and returns window_end, item_id and cnt. Each window is
+    ranked once, when it closes.
     """
-    events = job.watermarked(job.read(source, BEHAVIOR_EVENTS).where("epoch_s >= 0"), delay_s)
-    feed = due_at(events, "epoch_s").select("item_id", "behavior", F.col(DUE).alias("ts"))
-    feed.createOrReplaceTempView(FEED_VIEW)
+    _expose_behavior(job, source, Windows(window_s, slide_s), delay_s)
 
     @with_cached_batch
     def rank(closed: DataFrame, batch_id: int) -> None:
@@ -101,34 +125,66 @@ def hot_items_changelog(
 ) -> None:
     """Keep the top items of every open window current, as inserted and retracted ranking rows.
 
-    Consumers apply the rows in order of revision, retractions first. The running counts are
-    exposed as the streaming view item_window_counts, and ranked in SQL as they change.
+    Consumers apply the rows in order of revision, retractions first. Spark's state holds one count
+    per item and open slide. Their sums are exposed as the view item_window_counts, and ranked in
+    SQL whenever they change.
     """
     windows = Windows(window_s, slide_s)
     views = job.watermarked(views_in(job.read(source, BEHAVIOR_EVENTS), "item_id"), delay_s)
-    spread = views.select(DUE, "item_id", windows.each_end(windows.first_end(), windows.last_end()))
-    counts = group_by_window(spread, ["item_id"]).agg(F.count("*").alias("cnt")).drop(DUE)
-    counts.createOrReplaceTempView(COUNTS_VIEW)
+    slides = group_by_period(views, slide_s, ["item_id"]).agg(F.count("*").alias("cnt"))
+    first_end = F.col("window_end")
+    spans = slides.drop(DUE).withColumns(
+        {"first_end": first_end, "window_end": first_end + (window_s - slide_s)}
+    )
+
+    def rank(current: DataFrame) -> DataFrame:
+        known = current.withColumnRenamed("window_end", "last_end")
+        return rank_through_view(sum_spans(known, windows, ["item_id"]), top)
+
+    log_ranking_changes(job, spans, ["item_id"], "window_end", window_s + delay_s, rank, RANKINGS)
+
+
+def custom_ranking_sql(
+    job: StreamJob,
+    source: str,
+    *,
+    counting: str = COUNT_SALES_LIVE,
+    ranking: str = RANK_SALES,
+    key: str = "category_id",
+    window_column: str = "window_end",
+    window_s: int = HOUR,
+    slide_s: int = SLIDE_S,
+    delay_s: int = DEFAULT_DELAY_S,
+) -> Table:
+    """Run an analyst's own counting and ranking SQL live, into the changelog rankings_changes.
 
-    def merge(before: DataFrame, changed: DataFrame) -> DataFrame:
-        # Counts only grow, so a leader either led before or leads among the changed items.
-        contenders = before.union(rank_through_view(changed, top))
-        latest = contenders.groupBy("window_end", "item_id").agg(F.max("cnt").alias("cnt"))
-        return rank_counts(latest, "item_id", top)
+    The counting statement reads behavior_windows, which has each behaviour event once per window,
+    and groups by due, window_end and keys of its choice. The ranking statement reads the current
+    counts as window_counts and may use all of Spark SQL. Both name their columns freely: key lists
+    the keys of a count, with commas between, and window_column holds the window's end in both.
+    """
+    _expose_behavior(job, source, Windows(window_s, slide_s), delay_s)
+    counts = job.spark.sql(counting).drop(DUE)
+
+    def rank(current: DataFrame) -> DataFrame:
+        current.createOrReplaceTempView(OWN_COUNTS_VIEW)
+        return current.sparkSession.sql(ranking)
 
-    def log_changes(before: DataFrame, after: DataFrame, batch_id: int) -> None:
-        revision = F.lit(batch_id).cast("bigint")
-        job.publish(
-            CHANGELOG, ranking_changes(before, after).withColumn("revision", revision), batch_id
-        )
+    table = Table.like(BEST_SELLERS.name, rank(counts).schema)
+    keys = key.split(",") if key else []
+    log_ranking_changes(job, counts, keys, window_column, window_s + delay_s, rank, table)
+    return changelog_of(table)
 
-    summarize_open_windows(job, counts, RANKINGS.schema, window_s + delay_s, merge, log_changes)
 
+def _expose_behavior(job: StreamJob, source: str, windows: Windows, delay_s: int) -> None:
+    """Name the whole stream behavior_feed, and its events by window behavior_windows.
 
-def apply_changelog(changelog: DataFrame) -> DataFrame:
-    """The ranking that remains once every insert and retraction has been applied."""
-    balance = F.sum(F.when(F.col("is_insert"), 1).otherwise(-1)).alias("balance")
-    return changelog.groupBy(*RANKINGS.columns).agg(balance).where("balance > 0").drop("balance")
+    ``epoch_s`` is always the true time. Only ``due`` is kept within the range of a watermark.
+    """
+    events = job.watermarked(job.read(source, BEHAVIOR_EVENTS), delay_s)
+    events.createOrReplaceTempView(FEED_VIEW)
+    spread = events.select("*", windows.each_end(windows.first_end(), windows.last_end()))
+    due_at(spread, "window_end").createOrReplaceTempView(WINDOWS_VIEW)
 
 
 def replay_hot_items(spark: SparkSession, tables: str) -> DataFrame:
@@ -145,3 +201,9 @@ def replay_hot_items_changelog(spark: SparkSession, tables: str) -> DataFrame:
     """The rankings that a consumer of ``hot_items_changelog`` holds after the stored history."""
     job = replay(spark, tables, hot_items_changelog, BEHAVIOR_EVENTS)
     return apply_changelog(job.result(CHANGELOG))
+
+
+def replay_custom_ranking_sql(spark: SparkSession, tables: str) -> DataFrame:
+    """The best-selling categories that the default ``custom_ranking_sql`` leaves a consumer with."""
+    job = replay(spark, tables, custom_ranking_sql, BEHAVIOR_EVENTS)
+    return apply_changelog(job.result(changelog_of(BEST_SELLERS)))

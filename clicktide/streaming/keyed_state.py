@@ -1,148 +1,117 @@
-"""Long-lived state per key with event-time deadlines, on ``applyInPandasWithState``.
+"""Long-lived state per key, as one small entry per key in Spark's own streaming aggregates.
 
-Calling Python once per key costs about a millisecond, far more than the work on a key with two
-or three rows. Keys are therefore hashed into *shards*. A shard's state is one small table, and
-the logic runs on all of its keys at once in pandas.
+Each helper chains two queries. The first holds events until the watermark passes them, so that
+they leave it in time order. The second folds them into their key's entry. A micro-batch thus
+writes only the entries of the keys it touches, no Python runs in a task, and every task folds a
+hot key's rows before the shuffle.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
-from clicktide.functions.times import CALENDAR_LIMIT_S
+from clicktide.functions.times import period_end
+from clicktide.operators.caps import first_of_day, with_reset
 from clicktide.operators.timeline import EVENT_ORDER
-from clicktide.session import settings, shuffle_partitions
-from clicktide.sources import folders
-from clicktide.streaming.event_time import BEGINNING_S, DUE, END_S
-from clicktide.streaming.job import StreamJob
+from clicktide.streaming.carry import Readings
+from clicktide.streaming.event_time import DUE, due_at, group_by_window, later_by
+from clicktide.streaming.job import StreamJob, with_cached_batch
 
-SHARDS_PER_PARTITION_SETTING = "spark.clicktide.shardsPerPartition"
-DEFAULT_SHARDS_PER_PARTITION = 16
-# Arriving Arrow batches are thinned out again whenever this many have piled up.
-FRAMES_PER_MERGE = 50
+# A retention period longer than any history.
+FOREVER_S = 2**60
 
+# Gets the entries that a micro-batch touched, a test whether a clock reading was reached in this
+# batch, and the batch's id.
+EntryHandler = Callable[[DataFrame, Callable[[Column], Column], int], None]
 
-@dataclass(frozen=True)
-class Advance:
-    """What a shard emits, what it keeps, and the clock reading at which it wants another call."""
 
-    output: pd.DataFrame
-    state: pd.DataFrame
-    wake_s: int | None = None
-
-
-# Gets a shard's state (None at first), its new rows (none on a wake-up call) and the watermark.
-AdvanceFunction = Callable[[pd.DataFrame | None, Iterator[pd.DataFrame], int], Advance]
-
-
-def with_keyed_state(
+def remember_per_key(
     job: StreamJob,
     streams: Sequence[DataFrame],
     keys: Sequence[str],
+    folds: Mapping[str, Callable[[str], Column]],
+    retention_s: int,
     delay_s: int,
-    advance: AdvanceFunction,
-    output_schema: str,
-) -> DataFrame:
-    """Run ``advance`` on every shard that has new rows or a deadline, and stream its outputs.
-
-    The ``streams`` have the same columns. Each has its own watermark, and the slowest is the clock.
+    handle: EntryHandler,
+) -> None:
+    """Fold columns per key, and show ``handle`` a key's entry whenever something falls due for it.
+
+    ``folds`` names the columns and gives each an aggregate, such as ``F.min``, that repeating a
+    value does not change. An event falls due when its second is over, and again at its
+    ``alarm_s``, if it has one. It is remembered for at least ``retention_s`` after that and at
+    most twice as long. The slowest of the ``streams`` sets the clock.
     """
-
-    def update(_shard: tuple, frames: Iterator[pd.DataFrame], state: GroupState):
-        watermark_ms = state.getCurrentWatermarkMs()
-        held = pa.ipc.deserialize_pandas(state.get[0]) if state.exists else None
-        arrived = (frame.drop(columns=["shard", DUE]) for frame in frames if len(frame))
-        result = advance(held, arrived, _clock_s(watermark_ms))
-        if result.state.empty:
-            state.remove()
-        else:
-            packed = pa.ipc.serialize_pandas(result.state, preserve_index=False)
-            state.update((packed.to_pybytes(),))
-            if result.wake_s is not None:
-                # A timeout fires once the watermark is strictly beyond it.
-                wake_ms = min(result.wake_s, CALENDAR_LIMIT_S) * 1000 - 1
-                state.setTimeoutTimestamp(max(wake_ms, watermark_ms + 1))
-        if len(result.output):
-            yield result.output
-
-    return (
-        reduce(DataFrame.unionByName, (job.watermarked(events, delay_s) for events in streams))
-        .withColumn("shard", F.pmod(F.xxhash64(*keys), F.lit(_shard_count(job))))
-        .groupBy("shard")
-        .applyInPandasWithState(
-            update, output_schema, "rows binary", "append", GroupStateTimeout.EventTimeTimeout
-        )
+    folded = [fold(name).alias(name) for name, fold in folds.items()]
+    events = reduce(
+        lambda so_far, more: so_far.unionByName(more, allowMissingColumns=True),
+        (job.watermarked(stream, delay_s) for stream in streams),
     )
-
-
-def judge_earliest(
-    job: StreamJob,
-    streams: Sequence[DataFrame],
-    keys: Sequence[str],
-    delay_s: int,
-    judge: Callable[[pd.DataFrame], pd.DataFrame],
-    output_schema: str,
-    sides: Sequence[str] = (),
-    keep: int = 1,
+    timed = events.withColumn("due_s", F.explode(F.array_compact(F.array(later_by(1), "alarm_s"))))
+    held = due_at(timed, "due_s").groupBy(DUE, "due_s", *keys).agg(*folded)
+    released = job.hand_over("due_events", held.drop(DUE)).withColumn("epoch_s", F.col("due_s") - 1)
+
+    latest = F.max("due_s").alias("due_s")
+    forever = retention_s >= FOREVER_S
+    if forever:
+        entries = released.groupBy(*keys).agg(*folded, latest)
+    else:
+        # Spark forgets by window. Each spans two retention periods, and speaks for the second.
+        end = period_end(retention_s)
+        windows = F.explode(F.array(end, end + retention_s))
+        twice = job.with_watermark(released, 0).withColumn("window_end", windows)
+        entries = group_by_window(twice, keys).agg(*folded, latest)
+    clock = Readings(job.state_folder("keyed_clock"))
+
+    @with_cached_batch
+    def take_turn(touched: DataFrame, batch_id: int) -> None:
+        clock_s = touched.agg(F.max("due_s")).first()[0]
+        [previous_s] = clock.raise_to(touched.sparkSession, batch_id, clock_s)
+
+        def is_reached(reading: Column) -> Column:
+            now = reading.between(previous_s + 1, clock_s)
+            if forever:
+                return now
+            return now & (period_end(retention_s, reading - 1) == F.col("window_end"))
+
+        if clock_s is not None:
+            handle(touched, is_reached, batch_id)
+
+    # Spark 4.1 cannot cache a micro-batch that is known to be sorted. This makes it forget.
+    unordered = entries.coalesce(2**31 - 1)
+    job.each_batch("keyed_state", unordered, take_turn, mode="update")
+
+
+def number_first_of_day(
+    job: StreamJob, events: DataFrame, keys: Sequence[str], n: int, delay_s: int
 ) -> DataFrame:
-    """Remember only the ``keep`` earliest events per key and side, and report each when it is due.
-
-    ``judge`` gets the remembered rows of whole keys, in event order, and returns them with more
-    columns: ``due_s``, when to report the row; ``expires_s``, when to forget it; and those of
-    ``output_schema``. Equal reports of one call are sent once.
+    """The stream of each key's first ``n`` events of a UTC day, in time order, with their ``nth``.
 
-    Rows are thinned out before the shuffle as well, so neither the traffic nor the state of a key
-    grows with how hot it is. Integer columns must not be null, as pandas would make them floats.
+    The state is the events that are not yet due, spread over all tasks whatever their key, and
+    one count per key and day.
     """
-    slots, columns = [*keys, *sides], [*streams[0].columns, "reported"]
-    reported_columns = StructType.fromDDL(output_schema).names
-
-    def earliest(frames: list[pd.DataFrame]) -> pd.DataFrame:
-        rows = pd.concat(frames, ignore_index=True).sort_values(list(EVENT_ORDER))
-        return rows.groupby(slots, sort=False).head(keep)
-
-    def thin_out(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (earliest([frame]) for frame in frames)
-
-    def advance(
-        held: pd.DataFrame | None, arrived: Iterator[pd.DataFrame], clock_s: int
-    ) -> Advance:
-        frames = [] if held is None else [held]
-        for frame in arrived:
-            frames.append(frame.assign(reported=False))
-            if len(frames) > FRAMES_PER_MERGE:
-                frames = [earliest(frames)]
-        rows = judge(earliest(frames))
-        due = ~rows["reported"] & (rows["due_s"] <= clock_s)
-        output = rows.loc[due, reported_columns].drop_duplicates()
-        rows = rows.assign(reported=rows["reported"] | due)
-        next_s = rows["expires_s"].where(rows["reported"], rows["due_s"])
-        live = next_s > clock_s
-        wake_s = int(next_s[live].min()) if live.any() else None
-        return Advance(output, rows.loc[live, columns], wake_s)
-
-    thinned = [events.mapInPandas(thin_out, events.schema) for events in streams]
-    return with_keyed_state(job, thinned, keys, delay_s, advance, output_schema)
-
-
-def _clock_s(watermark_ms: int) -> int:
-    if watermark_ms == 0:
-        return BEGINNING_S
-    return END_S if watermark_ms >= CALENDAR_LIMIT_S * 1000 else watermark_ms // 1000
-
-
-def _shard_count(job: StreamJob) -> int:
-    """Chosen when the job first starts and kept with its checkpoint, since keys must not move."""
-    spark, note = job.spark, job.state_folder("shard_count")
-    if not folders.exists(spark, note):
-        with settings(spark, job.spark_settings):
-            each = spark.conf.get(SHARDS_PER_PARTITION_SETTING, str(DEFAULT_SHARDS_PER_PARTITION))
-            folders.write_note(spark, note, str(int(each) * shuffle_partitions(spark)))
-    return int(folders.read_note(spark, note))
+    held = job.watermarked(events, delay_s).groupBy(DUE, *events.columns).count()
+
+    def earliest(due: DataFrame, _batch_id: int) -> DataFrame:
+        copies = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(n))))
+        return first_of_day(due.withColumn("count", copies), keys, n).select(*events.columns)
+
+    # An event counts twice: under itself, to come out again, and under null, for its key's total.
+    contenders = job.with_watermark(job.relay("due_events", held, earliest, events.schema), 0)
+    event, day = F.col("event"), [*keys, "reset_s"]
+    twice = F.explode(F.array(F.struct(*events.columns), F.lit(None)))
+    entries = with_reset(contenders).withColumn("event", twice)
+    counts = due_at(entries, F.coalesce(event.epoch_s + 1, "reset_s")).groupBy(DUE, *day, event)
+
+    def number(changed: DataFrame, _batch_id: int) -> DataFrame:
+        same_day, copies = Window.partitionBy(*day), F.col("count")
+        earlier = F.sum(F.when(event.isNull(), copies).otherwise(-copies)).over(same_day)
+        through = F.sum(copies).over(same_day.orderBy(*(event[name] for name in EVENT_ORDER)))
+        placed = changed.withColumn("earlier", earlier).where(event.isNotNull())
+        placed = placed.withColumn("last", F.col("earlier") + through)
+        nth = F.explode(F.sequence(F.col("last") - copies + 1, "last")).alias("nth")
+        return placed.select("event.*", nth).where(F.col("nth") <= n)
+
+    schema = events.withColumn("nth", F.lit(0).cast("bigint")).schema
+    return job.relay("numbered_events", counts.count(), number, schema, mode="update")

@@ -9,6 +9,7 @@ has one implementation for history and for live data.
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,10 @@ from clicktide.functions.times import floor_to
 from clicktide.operators.bursts import find_bursts
 from clicktide.operators.lateness import with_mark
 from clicktide.operators.patterns import Pattern, match_pattern
+from clicktide.operators.window_functions import WholeWindowFunction
+from clicktide.operators.windows import Windows, clip_spans
 from clicktide.session import cached
-from clicktide.streaming.carry import Carry
+from clicktide.streaming.carry import Carry, Readings
 from clicktide.streaming.event_time import DUE, END_S, due_at
 from clicktide.streaming.job import END_OF_INPUT, BatchHandler, StreamJob, with_cached_batch
 
@@ -52,7 +55,7 @@ TurnHandler = Callable[[Turn], DataFrame]
 
 def in_time_order(
     job: StreamJob,
-    events: DataFrame,
+    streams: Sequence[DataFrame],
     delay_s: int,
     handle: TurnHandler,
     carry_schema: StructType | str,
@@ -67,18 +70,20 @@ def in_time_order(
 
     By a turn's end, every event before its ``clock_s`` has been handed over. A turn also comes
     when the watermark is any of ``wake_after_s`` past an event, so deadlines fire for silent keys.
+    The ``streams`` have the same columns, and the slowest of them sets the clock.
     """
+    columns = streams[0].columns
     carry = Carry(job.state_folder("time_order"), carry_schema)
     is_event = F.col("alarm") == 0
     with_alarms = (
-        job.watermarked(events, delay_s)
+        reduce(DataFrame.unionByName, (job.watermarked(events, delay_s) for events in streams))
         .where(F.lit(True) if only is None else only)
         .withColumn("epoch_s", floor_to("epoch_s", grain_s))
         .select("*", F.posexplode(F.lit([grain_s, *wake_after_s])).alias("alarm", "after_s"))
         .select(
             DUE,
             (F.col("epoch_s") + F.col("after_s")).alias("due_s"),
-            *(F.when(is_event, F.col(column)).alias(column) for column in events.columns),
+            *(F.when(is_event, F.col(column)).alias(column) for column in columns),
         )
     )
     held = due_at(with_alarms, "due_s").groupBy(*with_alarms.columns).agg(F.count("*").alias("cnt"))
@@ -90,7 +95,7 @@ def in_time_order(
             carry.pass_on(released.sparkSession, batch_id)
             return
         previous_s, carried = carry.into(released, batch_id)
-        rows = released.where(present("epoch_s")).select(*events.columns, "cnt")
+        rows = released.where(present("epoch_s")).select(*columns, "cnt")
         Turn(batch_id, rows, carried, previous_s, clock_s).take(handle, carry)
 
     job.each_batch("time_order", held, take_turn)
@@ -101,15 +106,21 @@ def in_arrival_order(
 ) -> None:
     """Hand events over as they come. The clock is the newest event time seen so far.
 
-    Files must land in the order of their ``seq``.
+    Files must land in the order of their ``seq``. One that does not stops the job.
     """
     carry = Carry(job.state_folder("arrival_order"), carry_schema)
+    arrivals = Readings(job.state_folder("last_arrival"), (-(2**63) - 1,))
 
     @with_cached_batch
     def take_turn(arrived: DataFrame, batch_id: int) -> None:
         previous_s, carried = carry.into(arrived, batch_id)
         time_s = F.when(F.col(END_OF_INPUT), END_S).otherwise(F.col("epoch_s"))
-        clock_s = arrived.agg(F.greatest(F.max(time_s), F.lit(previous_s))).first()[0]
+        clock_s, first_seq, last_seq = arrived.agg(
+            F.greatest(F.max(time_s), F.lit(previous_s)), F.min("seq"), F.max("seq")
+        ).first()
+        [known_seq] = arrivals.raise_to(arrived.sparkSession, batch_id, last_seq)
+        if first_seq is not None and first_seq < known_seq:
+            raise ValueError(f"seq {first_seq} landed after seq {known_seq} had been processed")
         rows = arrived.where(F.isnull(END_OF_INPUT)).drop(END_OF_INPUT)
         Turn(batch_id, rows, carried, previous_s, clock_s).take(handle, carry)
 
@@ -159,7 +170,7 @@ def each_match(
         publish(decided, turn.batch_id)
         return recent
 
-    in_time_order(job, events, delay_s, handle, events.schema, [pattern.within_s], only=only)
+    in_time_order(job, [events], delay_s, handle, events.schema, [pattern.within_s], only=only)
 
 
 def each_burst(
@@ -193,4 +204,30 @@ def each_burst(
         return bursts.where(~is_over).select(*keys, F.inline(outline))
 
     schema, matters = weighted.drop("seq").schema, weight.isNotNull()
-    in_time_order(job, weighted, delay_s, handle, schema, [horizon_s + 1], only=matters)
+    in_time_order(job, [weighted], delay_s, handle, schema, [horizon_s + 1], only=matters)
+
+
+def each_window(
+    job: StreamJob,
+    events: DataFrame,
+    windows: Windows,
+    keys: Sequence[str],
+    function: WholeWindowFunction,
+    delay_s: int,
+    publish: BatchHandler,
+) -> None:
+    """Apply a function to all rows of each key and window, once, when the window closes."""
+    spans = function.spans(events, windows, keys)
+
+    def handle(turn: Turn) -> DataFrame:
+        copies = F.explode(F.sequence(F.lit(1), "cnt"))
+        arrived = turn.rows.select("event.*", copies.alias("_copy"))
+        known = turn.carried.union(function.spans(arrived, windows, keys))
+        closing = clip_spans(known, windows, turn.previous_clock_s, turn.clock_s)
+        publish(function.apply_to_spans(closing, windows, keys), turn.batch_id)
+        return known.where(F.col("last_end") > turn.clock_s)
+
+    needed = F.struct(*dict.fromkeys([*keys, *function.columns, "epoch_s"])).alias("event")
+    later_ends = range(2 * windows.slide_s, windows.size_s + 1, windows.slide_s)
+    streams = [events.select("epoch_s", needed)]
+    in_time_order(job, streams, delay_s, handle, spans.schema, later_ends, windows.slide_s)

@@ -1,23 +1,24 @@
 """Running a streaming job over stored history, to backfill its outputs or to rehearse a change.
 
-History that fits one micro-batch is read where it lies. More is first cut into consecutive loads,
-which then land one by one, so the job's state stays as small as it is in live operation.
+The history is cut into consecutive loads, two at least. They land one by one, with a restart from
+the checkpoint for each, so the job's state stays as small as it is in live operation.
 """
 
 import math
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.session import scratch_folder, shuffle_partitions, temporary_folder
+from clicktide.session import scratch_folder, settings, shuffle_partitions, temporary_folder
 from clicktide.sources import folders
 from clicktide.sources.tables import Table
-from clicktide.streaming.job import StreamJob
+from clicktide.streaming.job import NO_EMPTY_BATCHES, StreamJob
 
 ROWS_PER_LOAD_SETTING = "spark.clicktide.replayRowsPerLoad"
+MIN_LOADS = 2
 MAX_ROWS_PER_CORE = 500_000
 ROWS_PER_PARTITION = 250_000
 # With more loads than this, rows are shuffled first so that no task writes a file for each.
@@ -34,8 +35,8 @@ PRIVATE_CHECKPOINT = {
     ),
 }
 
-# A retention period longer than any history.
-FOREVER_S = 2**60
+# Writes rows, which have their number in ``load``, to the subfolders ``load=<n>`` of a path.
+LoadWriter = Callable[[DataFrame, str], None]
 
 
 def replay(
@@ -53,29 +54,43 @@ def replay(
     are read with the returned job's ``result``.
     """
     history = [table.read(spark, tables) for table in inputs]
+    return replay_rows(history, partial(declare, **parameters), order)
+
+
+def write_parquet_loads(rows: DataFrame, path: str) -> None:
+    """The ``LoadWriter`` for jobs that read Parquet."""
+    rows.write.partitionBy("load").parquet(path)
+
+
+def replay_rows(
+    history: Sequence[DataFrame],
+    declare: Callable[..., None],
+    order: str = "epoch_s",
+    write_loads: LoadWriter = write_parquet_loads,
+) -> StreamJob:
+    """``replay`` for any rows, one DataFrame per input of the job, in any format of files."""
+    spark = history[0].sparkSession
     positions = reduce(DataFrame.union, (rows.select(order) for rows in history))
     loads, partitions = _plan_loads(spark, positions.count())
-    tuning = {**PRIVATE_CHECKPOINT, PARTITIONS_SETTING: partitions}
-
     with temporary_folder(spark) as work:
         job = StreamJob(
-            spark, scratch_folder(spark, "replay"), f"{work}/checkpoint", spark_settings=tuning
+            spark,
+            scratch_folder(spark, "replay"),
+            f"{work}/checkpoint",
+            keep_late=order == "seq",
+            spark_settings={**PRIVATE_CHECKPOINT, PARTITIONS_SETTING: partitions},
         )
-        if loads <= 1:
-            # As a pattern, the path may name a single file as well as a folder.
-            declare(job, *(f"{tables}/{{{table.name}.parquet}}" for table in inputs), **parameters)
-            job.finish()
-            return job
-
-        homes = [f"{work}/{table.name}" for table in inputs]
-        loads = _stage(history, homes, positions, loads)
-        declare(job, *(f"{home}/landed" for home in homes), **parameters)
+        homes = [f"{work}/input-{number}" for number in range(len(history))]
+        loads = _stage(history, homes, positions, loads, write_loads)
+        declare(job, *(f"{home}/landed" for home in homes))
         for load in range(loads):
             for home in homes:
                 if folders.exists(spark, f"{home}/staged/load={load}"):
                     folders.rename(spark, f"{home}/staged/load={load}", f"{home}/landed/{load}")
             if load < loads - 1:
-                job.drain()
+                # What this load has brought due goes out with the next.
+                with settings(spark, NO_EMPTY_BATCHES):
+                    job.drain()
         job.finish()
         return job
 
@@ -88,11 +103,15 @@ def _plan_loads(spark: SparkSession, rows: int) -> tuple[int, int]:
     cores, allowed = spark.sparkContext.defaultParallelism, shuffle_partitions(spark)
     per_load = int(spark.conf.get(ROWS_PER_LOAD_SETTING, str(MAX_ROWS_PER_CORE * cores)))
     wanted = max(cores, math.ceil(min(rows, per_load) / ROWS_PER_PARTITION))
-    return math.ceil(rows / per_load), min(wanted, allowed)
+    return max(MIN_LOADS, math.ceil(rows / per_load)), min(wanted, allowed)
 
 
 def _stage(
-    history: Sequence[DataFrame], homes: Sequence[str], positions: DataFrame, loads: int
+    history: Sequence[DataFrame],
+    homes: Sequence[str],
+    positions: DataFrame,
+    loads: int,
+    write_loads: LoadWriter,
 ) -> int:
     """Write each table to ``<home>/staged/load=<n>``, all cut at the same positions."""
     order = positions.columns[0]
@@ -104,6 +123,6 @@ def _stage(
         staged = placed.select(*rows.columns, F.col("load").cast("int"))
         if loads > MAX_FILES_PER_TASK:
             staged = staged.hint("rebalance", "load")
-        staged.write.partitionBy("load").parquet(f"{home}/staged")
+        write_loads(staged, f"{home}/staged")
         folders.make_folder(rows.sparkSession, f"{home}/landed")
     return len(cuts) + 1

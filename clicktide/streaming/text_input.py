@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.operators.timeline import Timeline
-from clicktide.sources import folders
-from clicktide.sources.feeds import FEEDS, is_valid
-from clicktide.sources.sinks import write_working_data
+from clicktide.sources.feeds import FEEDS, Feed, is_valid
 from clicktide.sources.tables import ACCESS_LOG, Table
-from clicktide.streaming.job import StreamJob, with_cached_batch
+from clicktide.streaming.job import StreamJob
 
 # A line's seq is its micro-batch's number times this, plus its position in the batch.
 LINES_PER_BATCH = 1 << 36
@@ -26,32 +24,40 @@ class TextStreamJob(StreamJob):
         feed = next((feed for feed in FEEDS.values() if feed.table == table), None)
         if feed is None and table != ACCESS_LOG:
             raise ValueError(f"{table.name} has no text format")
-        intake = self.state_folder(f"{table.name}_intake")
-        folders.make_folder(self.spark, f"{intake}/parsed")
-
-        @with_cached_batch
-        def take_in(lines: DataFrame, batch_id: int) -> None:
-            finished = f"{intake}/parsed/{batch_id}"
-            if folders.exists(self.spark, finished):
-                return
+
+        def take_in(lines: DataFrame, batch_id: int) -> DataFrame:
             rows = _numbered(lines, batch_id)
             if feed is not None:
                 rows = feed.parse(rows)
                 rejected = Table(f"rejected_{feed.name}", "seq bigint, line string, reason string")
-                self.publish(
-                    rejected, rows.where(~is_valid()).withColumn("reason", feed.reason()), batch_id
-                )
+                self.publish(rejected, _invalid(rows, feed), batch_id)
                 rows = rows.where(is_valid())
-            write_working_data(rows.select(*table.columns), f"{intake}/pending")
-            folders.rename(self.spark, f"{intake}/pending", finished)
+            return rows.select(*table.columns)
 
         origin = F.struct(
             "_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_block_start"
         )
-        text = self.reader().schema("line string").text(folder).withColumn("origin", origin)
-        self.each_batch(f"{table.name}_intake", text, take_in)
-        parsed = self.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-        return parsed.parquet(f"{intake}/parsed")
+        text = read_text(self, folder).withColumn("origin", origin)
+        return self.relay(f"{table.name}_intake", text, take_in, table.schema)
+
+
+def read_text(job: StreamJob, folder: str) -> DataFrame:
+    """The lines of the text files that land in ``folder``, in the column ``line``."""
+    return job.reader().schema("line string").text(folder)
+
+
+def read_records(job: StreamJob, folder: str, feed: Feed) -> DataFrame:
+    """A feed's valid lines without ``seq``, for a job that does not need their order.
+
+    The others go to the output table ``rejected_<feed>``.
+    """
+    parsed = feed.parse(read_text(job, folder))
+    job.append(Table(f"rejected_{feed.name}", "line string, reason string"), _invalid(parsed, feed))
+    return parsed.where(is_valid()).select(*feed.fields)
+
+
+def _invalid(parsed: DataFrame, feed: Feed) -> DataFrame:
+    return parsed.where(~is_valid()).withColumn("reason", feed.reason())
 
 
 def _numbered(lines: DataFrame, batch_id: int) -> DataFrame:

@@ -6,18 +6,14 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from clicktide.sources.tables import Table
 from clicktide.streaming.job import StreamJob
-from clicktide.streaming.keyed_state import SHARDS_PER_PARTITION_SETTING
 from clicktide.streaming.replay import PRIVATE_CHECKPOINT
 from tests.support import as_arrow, rows_of
 
-SMALL_STATE = {
-    **PRIVATE_CHECKPOINT,
-    "spark.sql.shuffle.partitions": 2,
-    SHARDS_PER_PARTITION_SETTING: 2,
-}
+SMALL_STATE = {**PRIVATE_CHECKPOINT, "spark.sql.shuffle.partitions": 2}
 
 
 class Rig:
@@ -29,12 +25,14 @@ class Rig:
         self.spark, self.folder, self.inputs = spark, folder, inputs
         self._declare, self._parameters = declare, parameters
         self._files = self._rows = 0
+        self.keep_late = False
         for table in inputs:
             (folder / table.name).mkdir(parents=True)
 
     def job(self, **options) -> StreamJob:
         folders = str(self.folder / "output"), str(self.folder / "checkpoint")
-        job = StreamJob(self.spark, *folders, spark_settings=dict(SMALL_STATE), **options)
+        options = {"keep_late": self.keep_late, "spark_settings": dict(SMALL_STATE), **options}
+        job = StreamJob(self.spark, *folders, **options)
         sources = (str(self.folder / table.name) for table in self.inputs)
         self._declare(job, *sources, **self._parameters)
         return job
@@ -57,6 +55,17 @@ class Rig:
         """Land files and process them, leaving open what is not yet due."""
         self.land(*loads).job().drain()
 
+    def run_side_by_side(self) -> list[StreamingQuery]:
+        """Process what has landed as a running job does, and return its stopped queries."""
+        queries = self.job().start()
+        try:
+            for query in queries:
+                query.processAllAvailable()
+        finally:
+            for query in queries:
+                query.stop()
+        return queries
+
     def written(self, table: Table, *columns: str) -> list[tuple]:
         reader = StreamJob(self.spark, str(self.folder / "output"), str(self.folder / "checkpoint"))
         return rows_of(reader.result(table), *columns)

@@ -7,26 +7,33 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from clicktide import catalog
 from clicktide.expected import expected_sql
+from clicktide.session import settings
 from clicktide.streaming.jobs import (
     ads,
     journeys,
     loading,
     logins,
     marketing,
+    order_history,
     orders,
     payments,
+    risk,
     traffic,
     trending,
     urls,
 )
-from tests.streaming.harness import Rig
-from tests.support import assert_matches_sql, sample_tables
+from clicktide.streaming.replay import ROWS_PER_LOAD_SETTING, replay
+from tests.streaming.harness import SMALL_STATE
+from tests.support import assert_matches_sql
 
-CUTS = (0.0, 0.45, 0.75, 1.0)
+LOADS = 3
 
 SQL_NAMES = {
     trending.replay_hot_items: "top_three_items",
+    trending.replay_hot_items_sql: "top_five_items",
+    trending.replay_custom_ranking_sql: "best_selling_categories",
     trending.replay_hot_items_changelog: "top_five_items",
     traffic.replay_page_views: "page_views",
     traffic.replay_page_views_on_time: "page_views_on_time",
@@ -37,6 +44,7 @@ SQL_NAMES = {
     marketing.replay_marketing_total: "marketing_total",
     marketing.replay_marketing_by_channel: "marketing_by_channel",
     marketing.replay_marketing_dedup: "distinct_marketing_events",
+    marketing.replay_marketing_pauses: "marketing_pauses",
     ads.replay_ad_blacklist: "ad_blacklist",
     ads.replay_ad_clicks_by_province: "ad_clicks_by_province",
     logins.replay_login_fail_bursts: "login_fail_bursts",
@@ -45,6 +53,9 @@ SQL_NAMES = {
     logins.replay_login_fail_repeats: "login_fail_repeats_relaxed",
     logins.replay_login_fail_repeats_strict: "login_fail_repeats_strict",
     logins.replay_login_attack_sources: "login_attack_sources",
+    risk.replay_pattern_evidence: "fails_then_entry",
+    risk.replay_purchases_after_login_alert: "purchases_after_login_alert",
+    order_history.replay_order_status_revisions: "order_status_revisions",
     orders.replay_order_timeout: "order_timeout",
     orders.replay_order_status: "order_status",
     payments.replay_match_payments: "match_payments",
@@ -62,29 +73,19 @@ def largest_lag_s(rows, column: str) -> int:
 
 
 @pytest.mark.parametrize("job", SQL_NAMES, ids=lambda job: job.__name__)
-def test_cuts_and_restarts_do_not_change_the_result(
-    spark, awkward_tables, tmp_path, monkeypatch, job
-):
+def test_cuts_and_restarts_do_not_change_the_result(spark, awkward_tables, monkeypatch, job):
     def replay_as_it_arrived(spark, tables, declare, *inputs, order="epoch_s", **parameters):
         history = [pq.read_table(table.path(tables)).sort_by("seq") for table in inputs]
         if order != "seq" and "delay_s" in inspect.signature(declare).parameters:
             parameters["delay_s"] = max(largest_lag_s(rows, order) for rows in history)
-        rig = Rig(spark, tmp_path, declare, *inputs, **parameters)
-        for start, stop in zip(CUTS, CUTS[1:]):
-            for table, rows in zip(inputs, history):
-                rig.land_table(table, rows[int(start * len(rows)) : int(stop * len(rows))])
-            stream = rig.job()
-            if stop < 1:
-                stream.drain()
-        stream.finish()
-        return stream
+        per_load = sum(map(len, history)) // LOADS + 1
+        with settings(spark, {**SMALL_STATE, ROWS_PER_LOAD_SETTING: per_load}):
+            return replay(spark, tables, declare, *inputs, order="seq", **parameters)
 
     monkeypatch.setattr(sys.modules[job.__module__], "replay", replay_as_it_arrived)
     sql = expected_sql(SQL_NAMES[job])
     assert assert_matches_sql(job(spark, awkward_tables), awkward_tables, sql) > 0
 
 
-def test_the_default_live_statement_ranks_like_the_batch_one(spark):
-    tables = sample_tables("sf0.001")
-    ranked = trending.replay_hot_items_sql(spark, tables)
-    assert assert_matches_sql(ranked, tables, expected_sql("top_five_items")) > 0
+def test_only_the_estimate_has_no_exact_result_to_compare_with():
+    assert set(catalog.REPLAYS) - set(SQL_NAMES) == {traffic.replay_unique_visitors_approx}

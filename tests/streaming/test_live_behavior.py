@@ -5,15 +5,20 @@ from clicktide.sources.tables import (
     AD_CLICKS,
     BEHAVIOR_EVENTS,
     LOGIN_EVENTS,
+    MARKETING_EVENTS,
     ORDER_EVENTS,
     PAY_RECEIPTS,
+    Table,
 )
 from clicktide.streaming.jobs import (
     ads,
     journeys,
     logins,
+    marketing,
+    order_history,
     orders,
     payments,
+    risk,
     traffic,
     trending,
     urls,
@@ -34,11 +39,9 @@ def request(minute_and_second: str, url: str) -> tuple:
 
 
 def state_rows(rig: Rig) -> int:
-    """Process what has landed, and count the rows left in the state store."""
-    [query] = rig.job().start()
-    query.processAllAvailable()
-    query.stop()
-    return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
+    """Process what has landed, and count the rows left in the last query's state store."""
+    progress = rig.run_side_by_side()[-1].lastProgress
+    return sum(operator.numRowsTotal for operator in progress.stateOperators)
 
 
 def test_an_hour_closes_when_the_delay_has_passed_and_is_never_revised(spark, tmp_path, caplog):
@@ -124,8 +127,11 @@ def test_a_provisional_status_is_superseded_and_old_orders_are_forgotten(spark,
     provisional = [(1, "timeout"), (2, "payed but not created")]
     assert rig.written(orders.TIMEOUT_STATUSES, "order_id", "status") == provisional
 
-    rig.land([(1, "pay", "u", 1100), (2, "create", "", 1100), (4, "create", "", 3 * DAY)])
-    assert state_rows(rig) == 1
+    rig.feed([(1, "pay", "u", 1100), (2, "create", "", 1100), (4, "create", "", 3 * DAY)])
+    rig.feed([(4, "create", "", 3 * DAY + 10)])
+    rig.land([(4, "create", "", 3 * DAY + 20)])
+    # Only order 4 is left, in each of the two windows that remember it.
+    assert state_rows(rig) == 2
     assert rig.written(orders.PAID_STATUSES, "order_id") == [(2,)]
     assert rows_of(orders.latest_statuses(rig.job()), "order_id", "status") == [
         (1, "payed but already timeout"), (2, "payed"), (3, "timeout"),
@@ -167,12 +173,11 @@ def test_reconciliation_waits_for_the_slower_stream(spark, tmp_path):
 
 def test_an_analysts_statement_decides_what_is_counted(spark, tmp_path):
     statement = """
-        SELECT unix_seconds(window.end) AS window_end, item_id, count(*) AS cnt
-        FROM behavior_feed WHERE behavior = 'buy' GROUP BY window(ts, '1 minute'), item_id
+        SELECT window_end, item_id, count(*) AS cnt
+        FROM behavior_windows WHERE behavior = 'buy' GROUP BY due, window_end, item_id
     """
-    rig = Rig(
-        spark, tmp_path, trending.hot_items_sql, BEHAVIOR_EVENTS, statement=statement, delay_s=0
-    )
+    options = {"statement": statement, "window_s": 60, "slide_s": 60, "delay_s": 0}
+    rig = Rig(spark, tmp_path, trending.hot_items_sql, BEHAVIOR_EVENTS, **options)
     rig.feed([(1, 8, None, "buy", 0), (1, 9, None, "buy", 59), view(59, item=8)])
     rig.feed([(1, 9, None, "buy", second) for second in (59, 60, None)])
     assert rig.written(trending.RANKINGS) == [(60, 1, 9, 2), (60, 2, 8, 1)]
@@ -198,3 +203,68 @@ def test_chained_queries_run_side_by_side(spark, tmp_path):
             query.stop()
     assert rig.written(ads.PROVINCE_COUNTS) == [(110, "p", 2)]
     assert rig.written(ads.BLACKLIST, "user_id", "warned_s") == [(1, 102)]
+
+
+def test_an_analysts_own_ranking_is_revised_as_events_arrive(spark, tmp_path):
+    counting = """
+        SELECT window_end AS until, user_id AS who, max(epoch_s) AS `last seen`
+        FROM behavior_windows GROUP BY due, window_end, user_id
+    """
+    ranking = "SELECT until, max_by(who, `last seen`) AS `latest one` FROM window_counts GROUP BY 1"
+    names = {"counting": counting, "ranking": ranking, "key": "who", "window_column": "until"}
+    rig = Rig(spark, tmp_path, trending.custom_ranking_sql, BEHAVIOR_EVENTS, window_s=300, **names)
+    rig.feed([view(-20, user=1), view(-30, user=2)])
+    rig.feed([view(-10, user=2), view(17 * 10**14, user=3)])
+    schema = "revision bigint, is_insert boolean, until bigint, `latest one` bigint"
+    assert rig.written(Table("rankings_changes", schema)) == [
+        (0, True, 0, 1), (1, False, 0, 1), (1, True, 0, 2), (1, True, 17 * 10**14 + 100, 3),
+    ]
+
+
+def test_a_timeout_enters_the_history_unprompted_and_is_superseded(spark, tmp_path):
+    rig = Rig(spark, tmp_path, order_history.order_status_revisions, ORDER_EVENTS)
+    rig.feed([(1, "create", "", 100), (2, "pay", "t", 1000)])
+    assert rig.written(order_history.HISTORY) == []
+    rig.feed([(None, "modify", "", 1001)])
+    first = [(1, 1, "timeout", 100, None), (2, 1, "payed but not created", None, 1000)]
+    assert rig.written(order_history.HISTORY) == first
+    rig.feed([(1, "pay", "u", 1002), (1, "create", "", 100), (1, "pay", "u", 1000)])
+    assert rig.written(order_history.HISTORY) == [
+        first[0],
+        (1, 2, "payed but already timeout", 100, 1002),
+        (1, 3, "payed", 100, 1000),
+        first[1],
+    ]
+
+
+def test_a_pattern_on_another_feed_reports_the_chosen_fields(spark, tmp_path):
+    steps = """[{"name": "paid", "where": "event_type = 'pay'", "times": 2},
+                {"name": "back", "where": "event_type = 'refund'", "strict": true}]"""
+    options = {"schema": ORDER_EVENTS.schema, "key": "order_id", "steps": steps, "fields": "tx_id"}
+    rig = Rig(spark, tmp_path, risk.pattern_evidence, ORDER_EVENTS, **options)
+    rig.land([(1, "pay", "a", 1), (1, "modify", "", 2), (1, "pay", "b", 3), (1, "refund", "a", 4)])
+    rig.job().finish()
+    assert rig.written(risk.evidence_table(Table("orders", "tx_id string"))) == [
+        (1, 1, "paid", "a"), (1, 2, "paid", "b"), (1, 3, "back", "a"),
+    ]
+
+
+def test_a_function_sees_each_sliding_window_once_when_it_closes(spark, tmp_path):
+    options = {"window_s": 20, "slide_s": 10, "delay_s": 0}
+    rig = Rig(spark, tmp_path, marketing.marketing_pauses, MARKETING_EVENTS, **options)
+    rig.feed([("u", "CLICK", "c", ms) for ms in (1000, 1000, 9000, 12_000)])
+    assert rig.written(marketing.PAUSE_REPORT) == [(10, "c", "CLICK", 3, 4000.0, 8000)]
+    rig.feed([("u", "CLICK", "other", 30_000)])
+    assert rig.written(marketing.PAUSE_REPORT, "window_end", "cnt", "median_gap_ms") == [
+        (10, 3, 4000.0), (20, 4, 3000.0), (30, 1, None),
+    ]
+
+
+def test_a_purchase_is_flagged_from_the_alerts_second_to_the_end_of_the_watch(spark, tmp_path):
+    rig = Rig(spark, tmp_path, risk.purchases_after_login_alert, LOGIN_EVENTS, BEHAVIOR_EVENTS)
+    purchases = [(1, 7, None, "buy", second) for second in (101, 102, DAY + 103, DAY + 104)]
+    rig.feed([(1, "ip", "fail", second) for second in (100, 102, 103, 900)], purchases[:2])
+    rig.land([], purchases[2:]).job().finish()
+    assert rig.written(risk.REVIEWS, "buy_s", "alerts", "last_alert_s") == [
+        (102, 1, 102), (DAY + 103, 1, 103),
+    ]

@@ -8,7 +8,7 @@ from clicktide.session import settings
 from clicktide.sources.tables import BEHAVIOR_EVENTS, LOGIN_EVENTS, ORDER_EVENTS
 from clicktide.streaming.carry import Carry
 from clicktide.streaming.job import StreamJob
-from clicktide.streaming.jobs import logins, orders, payments, traffic
+from clicktide.streaming.jobs import ads, logins, orders, payments, traffic
 from clicktide.streaming.replay import ROWS_PER_LOAD_SETTING
 from tests.streaming.harness import SMALL_STATE, Rig
 from tests.support import assert_matches_sql
@@ -70,11 +70,11 @@ def test_the_end_of_input_does_not_overtake_waiting_files(spark, tmp_path):
     "job, sql_name",
     [
         (payments.replay_match_payments, "match_payments"),
-        (traffic.replay_page_views_on_time, "page_views_on_time"),
+        (ads.replay_ad_blacklist, "ad_blacklist"),
     ],
-    ids=["cut_by_time", "cut_by_arrival"],
+    ids=["two_inputs", "chained_queries"],
 )
-def test_long_history_is_replayed_in_several_loads(spark, awkward_tables, job, sql_name):
+def test_history_cut_by_time_has_no_late_rows(spark, awkward_tables, job, sql_name):
     with settings(spark, {**SMALL_STATE, ROWS_PER_LOAD_SETTING: 300}):
         assert_matches_sql(job(spark, awkward_tables), awkward_tables, expected_sql(sql_name))
 

@@ -5,7 +5,7 @@ from clicktide.expected import expected_sql
 from clicktide.session import settings
 from clicktide.streaming.jobs.logins import PAIR_ALERTS
 from tests.streaming.harness import SMALL_STATE
-from tests.support import assert_matches_sql, rows_of, sample_tables
+from tests.support import assert_matches_sql, duckdb_result, rows_of, sample_tables
 
 
 def run(*words, **options) -> None:
@@ -15,10 +15,11 @@ def run(*words, **options) -> None:
 
 def test_every_job_has_help(capsys):
     parser = cli.build_parser()
-    for mode in ("batch", "stream", "replay"):
-        for job in catalog.BATCH_JOBS if mode == "batch" else catalog.STREAM_JOBS:
+    modes = {"batch": catalog.BATCH_JOBS, "stream": catalog.STREAM_JOBS, "replay": catalog.REPLAYS}
+    for mode, jobs in modes.items():
+        for job in jobs:
             with pytest.raises(SystemExit, match="0"):
-                parser.parse_args([mode, job.__name__, "--help"])
+                parser.parse_args([mode, job.__name__.removeprefix("replay_"), "--help"])
             assert "--output" in capsys.readouterr().out
 
 
@@ -51,3 +52,17 @@ def test_a_streaming_job_without_an_output_prints(spark, tmp_path, capsys):
         folders = {"source": tmp_path / "in", "checkpoint": tmp_path / "checkpoint"}
         run("stream", "hot_items", "--as-text", format="text", until="finished", **folders)
     assert capsys.readouterr().out.count("NO:1:商品ID：424242点击次数：1") == 12
+
+
+def test_every_row_is_printed_unless_a_preview_is_asked_for(spark, tmp_path, capsys):
+    def printed(*words, **options) -> list[str]:
+        run(*words, **options)
+        return sorted(line for line in capsys.readouterr().out.splitlines() if line[0].isdigit())
+
+    tables = sample_tables("sf0.001")
+    rankings = printed("batch", "hot_items", tables=tables)
+    assert len(rankings) == len(duckdb_result(tables, expected_sql("top_three_items"))) > 2000
+    assert len(printed("batch", "hot_items", tables=tables, preview=7)) == 7
+    with settings(spark, SMALL_STATE):
+        folders = {"source": f"{tables}/{{behavior_events.parquet}}", "checkpoint": tmp_path}
+        assert printed("stream", "hot_items", until="finished", **folders) == rankings
