@@ -35,7 +35,7 @@ def evaluated_once(**columns: Column) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once per row even if a lambda in the body uses it."""
+    """``body(value)``, with ``value`` computed once per row even if a lambda inside uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

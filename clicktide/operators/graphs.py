@@ -19,7 +19,7 @@ MAX_BROADCAST_NODES = 1_000_000
 
 
 def connected_groups(memberships: DataFrame) -> DataFrame:
-    """Add ``group`` to ``member, link`` rows: the smallest member reachable through shared links."""
+    """Add ``group`` to ``member, link`` rows: the smallest member that shared links lead to."""
     hubs = memberships.groupBy("link").agg(F.min("member").alias("hub"))
     roots = component_roots(memberships.join(splittable(hubs), "link").select("member", "hub"))
     grouped = memberships.join(roots.toDF("member", "group"), "member", "left")

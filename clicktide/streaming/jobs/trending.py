@@ -204,6 +204,6 @@ def replay_hot_items_changelog(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def replay_custom_ranking_sql(spark: SparkSession, tables: str) -> DataFrame:
-    """The best-selling categories that the default ``custom_ranking_sql`` leaves a consumer with."""
+    """The best-selling categories that the default ``custom_ranking_sql`` ends with."""
     job = replay(spark, tables, custom_ranking_sql, BEHAVIOR_EVENTS)
     return apply_changelog(job.result(changelog_of(BEST_SELLERS)))

@@ -87,8 +87,8 @@ def test_views_count_however_distant_in_every_window_that_fits_64_bits(spark, tm
 def test_ad_clicks_are_loaded_with_their_types(spark, tmp_path):
     lines = [" 9007199254740993 ,-2, Nord ,,+7,extra", "1,2,Süd,Ost, 8 ", "1,2.0,a,b,9", "1,2,a,9"]
     source, output = text_folder(tmp_path / "in", lines), str(tmp_path / "out")
-    loaded = loading.load_feed(spark, "ad_click", source, output)
-    assert rows_of(loaded.drop("seq")) == [(1, 2, "Süd", "Ost", 8), (2**53 + 1, -2, "Nord", None, 7)]
+    loaded = loading.load_feed(spark, "ad_click", source, output).drop("seq")
+    assert rows_of(loaded) == [(1, 2, "Süd", "Ost", 8), (2**53 + 1, -2, "Nord", None, 7)]
     assert quarantined(spark, output, "ad_click") == sorted(lines[2:])
 
 
