@@ -103,7 +103,7 @@ def limit_batch_size(spark: SparkSession) -> None:
 def map_batches(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Sequence], schema: str
 ) -> DataFrame:
-    """Apply ``function`` to each batch of ``rows``. It returns an array per column of ``schema``."""
+    """Apply to each batch a ``function`` that returns an array per column of ``schema``."""
     limit_batch_size(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 

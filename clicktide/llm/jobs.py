@@ -8,7 +8,7 @@ from clicktide.llm.exact_dedup import exact_duplicates
 from clicktide.llm.fingerprints import with_fingerprints
 from clicktide.llm.learning import is_held_out
 from clicktide.llm.near_dedup import near_duplicates
-from clicktide.llm.packing import pack_documents
+from clicktide.llm.packing import assemble_sequences, pack_documents
 from clicktide.llm.passage_dedup import remove_repeated_passages
 from clicktide.llm.pii import replace_personal_data
 from clicktide.llm.quality import KEEP_THRESHOLD, QualityModel
@@ -57,7 +57,11 @@ def without_repeated_passages(spark: SparkSession, tables: str, min_words: int =
 
 
 def shard_manifest(
-    spark: SparkSession, tables: str, shard_folder: str | None = None, shards: int = 8, seed: int = 0
+    spark: SparkSession,
+    tables: str,
+    shard_folder: str | None = None,
+    shards: int = 8,
+    seed: int = 0,
 ) -> DataFrame:
     """Shuffle the documents into shards of equally many rows, and list what was written where.
 
@@ -121,7 +125,17 @@ def packed_pieces(
     return with_checksums(pieces).drop("ids")
 
 
-def sentence_piece_ids(spark: SparkSession, tables: str, model_path: str | None = None) -> DataFrame:
+def packed_sequences(
+    spark: SparkSession, tables: str, tokenizer_path: str | None = None, sequence_length: int = 1024
+) -> DataFrame:
+    """Pack the documents into sequences, and return each with its token ids."""
+    pieces = pack_documents(DOCUMENTS.read(spark, tables), tokenizer_path, sequence_length)
+    return assemble_sequences(pieces, sequence_length)
+
+
+def sentence_piece_ids(
+    spark: SparkSession, tables: str, model_path: str | None = None
+) -> DataFrame:
     """Encode every document, and say whether decoding its ids gives the text back."""
     texts = texts_of(DOCUMENTS.read(spark, tables)).withColumn("digest", F.sha2("text", 256))
     return decode_pieces(encode_pieces(texts, model_path), model_path).select(

@@ -88,7 +88,9 @@ def pack_documents(
     )
 
 
-def assemble_sequences(pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0
+) -> DataFrame:
     """Join the pieces of ``pack_documents`` into ``sequence_id, doc_ids, n_tokens, ids``.
 
     ``ids`` is filled up to ``sequence_length`` with ``pad_id``, which ``n_tokens`` does not count.

@@ -119,7 +119,7 @@ def _anchors(batch: pa.RecordBatch, min_words: int) -> list:
 
 
 def _common_runs(batch: pa.RecordBatch, min_words: int) -> list:
-    """The long runs of equal words, where each ``source`` begins ``lead`` words into its ``copy``."""
+    """The long runs of equal words. Each ``source`` begins ``lead`` words into its ``copy``."""
     copy, source = split_words(batch["copy"]), split_words(batch["source"]).hashes
     lead = batch["lead"].to_numpy()
     ours = copy.hashes.offsets[:-1] + np.maximum(lead, 0)

@@ -92,8 +92,8 @@ class QualityModel:
         rows = map_batches(sample.draw(docs, known), pool_batch, schema).toArrow()
         rows = rows.sort_by([("draw", "ascending"), ("label", "ascending")])
         features = rows["features"].combine_chunks().flatten().to_numpy()
-        targets = rows["label"].to_numpy()
-        return cls(vectors, Network.fit(features.reshape(-1, POOLED_FEATURES), targets, sample.seed))
+        features, targets = features.reshape(-1, POOLED_FEATURES), rows["label"].to_numpy()
+        return cls(vectors, Network.fit(features, targets, sample.seed))
 
     def score(self, text: Column) -> Column:
         """The probability that a whole text is good. Null is scored as empty."""

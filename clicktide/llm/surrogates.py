@@ -17,6 +17,8 @@ from clicktide.llm.pii_patterns import (
 
 # After so many collisions a format is taken to be used up, and surrogates get a character longer.
 ATTEMPTS_PER_LENGTH = 8
+# Beyond these an IPv4 address would be a multicast or a broadcast.
+LARGEST_OCTETS = (223, 254, 254, 254)
 # Kinds whose spaces, dashes and brackets are only layout.
 LAID_OUT = ("card", "iban", "phone", "ssn")
 LAYOUT = r"[^+\p{Alnum}]"
@@ -63,7 +65,8 @@ def candidate(kind: Column, entity: Column, attempt: Column, key: Column) -> Col
 
     def from_seed(seed: Column) -> Column:
         scrambled = _scrambled(F.concat(body, F.repeat(filler, extra)), seed, is_hex)
-        octets = (F.pmod(F.xxhash64(seed, F.lit(n)), F.lit(254 if n else 223)) + 1 for n in range(4))
+        limits = enumerate(LARGEST_OCTETS)
+        octets = (F.pmod(F.xxhash64(seed, F.lit(at)), F.lit(limit)) + 1 for at, limit in limits)
         added = F.left(F.abs(F.xxhash64(seed) % 10**18).cast("string"), extra)
         return let(
             F.concat(head, scrambled, tail),

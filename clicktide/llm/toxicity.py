@@ -115,7 +115,8 @@ class ToxicityChain:
         cls, examples: DataFrame, categories: Sequence[str], folds: int
     ) -> "ToxicityChain":
         def hash_batch(batch: pa.RecordBatch) -> list:
-            return [batch["draw"], batch["label"], hashed_terms(batch["text"]).distinct().to_lists()]
+            terms = hashed_terms(batch["text"]).distinct()
+            return [batch["draw"], batch["label"], terms.to_lists()]
 
         schema = "draw bigint, label array<boolean>, terms array<int>"
         rows = map_batches(examples, hash_batch, schema).toArrow().sort_by("draw")

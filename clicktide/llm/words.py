@@ -82,7 +82,7 @@ def hash_windows(words: np.ndarray, width: int) -> np.ndarray:
 
 
 def shingle_sets(words: Ragged, width: int) -> Ragged:
-    """Each row's distinct runs of ``width`` words. A shorter row is one shingle, or none if empty."""
+    """Each row's distinct runs of ``width`` words. A shorter row, unless empty, is one."""
     sizes = words.sizes
     counts = np.maximum(sizes - width + 1, sizes > 0)
     offsets = offsets_of(counts)

@@ -94,7 +94,8 @@ def test_a_rare_category_builds_on_an_earlier_one(spark):
     rude = [f"{letter}qq{letter}xz" for letter in "abcdefghijklmnopqrstuvwxyz"]
     texts = [f"{prose(n, 3)} {draw.choice(rude) if n % 2 else 'kind'}" for n in range(1200)]
     marks = [(n, n % 2, int(n % 60 == 1)) for n in range(1200)] + [(1200, None, 1)]
-    docs = documents(spark, [*enumerate([*texts, *ODD_TEXTS, prose("long", 200_000)]), (0, texts[0])])
+    texts += [*ODD_TEXTS, prose("long", 200_000)]
+    docs = documents(spark, [*enumerate(texts), (0, texts[0])])
     labels = spark.createDataFrame(marks, "doc_id long, rude int, severe int")
     chain = ToxicityChain.fit(docs, labels, ["rude", "severe"])
     assert chain.links[1].weights[-2] > 1

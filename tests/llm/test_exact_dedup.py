@@ -32,7 +32,8 @@ def test_groups_are_exact_and_the_directory_fits_them(spark, tmp_path, key_bits)
         for doc_id in ids
     )
 
-    directory, entries = rows_of(index.directory()), rows_of(index.entries(), "key", "bucket", "link")
+    directory = rows_of(index.directory())
+    entries = rows_of(index.entries(), "key", "bucket", "link")
     depth = directory[0][3]
     assert [slot for slot, *_ in directory] == list(range(1 << depth))
     assert len(entries) == len(groups)

@@ -30,7 +30,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     final = {doc_id: text or "" for doc_id, text in rows_of(docs, "doc_id", "text")}
     assert final[7] == good[7] and "@" in final[92] and "a@example.org" not in final[92]
     packed = dict.fromkeys(final, b"")
-    for doc_id, _, ids in rows_of(corpus_pipeline.pack(spark, docs, tables), "doc_id", "start", "ids"):
+    pieces = corpus_pipeline.pack(spark, docs, tables)
+    for doc_id, _, ids in rows_of(pieces, "doc_id", "start", "ids"):
         packed[doc_id] += ids
     tokenizer = Tokenizer.from_buffer(read_vocabulary(None, DEFAULT_TOKENIZER))
     for doc_id, ids in packed.items():
