@@ -10,10 +10,10 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.functions.columns import evaluated_once, let
+from clicktide.functions.columns import evaluated_once, let, or_zero
 from clicktide.llm.corpus import texts_of, unused_name
 from clicktide.llm.pii_patterns import GIVEN_NAMES, PATTERNS, SECRET_LABEL, TITLES
-from clicktide.llm.surrogates import candidate, identity, spelled_like
+from clicktide.llm.surrogates import candidate, identity, passes_luhn, spelled_like
 from clicktide.session import materialize, scratch_folder, temporary_folder
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -48,17 +48,20 @@ def replace_personal_data(docs: DataFrame, secret: str, count_as: str | None = N
     # The tables of real values are removed as soon as the replacements are known.
     with temporary_folder(docs.sparkSession) as folder:
         mentions = materialize(find_mentions(docs), f"{folder}/mentions")
-        surrogates = assign_surrogates(mentions.select("kind", "entity"), secret, folder)
+        entities = mentions.where("is_personal").select("kind", "entity")
+        surrogates = assign_surrogates(entities, secret, folder)
         spelled = spelled_like(F.col("kind"), F.col("value"), F.col("surrogate"))
+        new = F.concat("label", F.coalesce(spelled, "value")).alias("new")
         edits = materialize(
-            mentions.join(surrogates, ["kind", "entity"])
-            .select("doc_id", "version", "position", F.concat("label", spelled).alias("new"))
+            mentions.join(surrogates, ["kind", "entity"], "left")
             .groupBy("doc_id", "version")
-            .agg(F.sort_array(F.collect_set(F.struct("position", "new")))["new"].alias("new"))
+            .agg(F.sort_array(F.collect_set(F.struct("position", new, "is_personal"))).alias("all"))
+            .select("doc_id", "version", "all.new", _count_true("all.is_personal").alias("found"))
+            .where("found > 0")
         )
     size = edits.agg(F.sum(F.octet_length(F.array_join("new", " " * 16)) + 64)).first()[0]
     names = [unused_name(docs, f"edit_{name}") for name in edits.columns]
-    edits, (doc_id, version, new) = edits.toDF(*names), map(F.col, names)
+    edits, (doc_id, version, new, found) = edits.toDF(*names), map(F.col, names)
     if (size or 0) <= MAX_BROADCAST_BYTES:
         edits = F.broadcast(edits)
     text = F.col("text")
@@ -67,15 +70,16 @@ def replace_personal_data(docs: DataFrame, secret: str, count_as: str | None = N
     rewritten = F.array_join(F.zip_with(between, new, lambda a, b: F.concat_ws("", a, b)), "")
     changes = {"text": F.when(new.isNull(), text).otherwise(rewritten)}
     if count_as:
-        changes[count_as] = F.coalesce(F.array_size(new), F.lit(0))
+        changes[count_as] = or_zero(found)
     return marked.withColumns(changes).drop(*names)
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
-    """One row per mention: ``doc_id, version, position, kind, label, value, entity``.
+    """A row per mention: ``doc_id, version, position, kind, label, value, entity, is_personal``.
 
     ``version`` is a hash of the text and ``position`` counts its mentions from 0. ``label`` is
-    what introduces a secret ``value``. ``entity`` is the same for all spellings of a value.
+    what introduces a secret ``value``. ``entity`` is the same for all spellings of a value. A
+    number that looks like a card's but has a wrong check digit is not personal.
     """
     text, match, kind = F.col("text"), F.col("match"), F.col("kind")
     named = texts_of(docs).select("*", evaluated_once(names=_name_parts(text)))
@@ -86,12 +90,14 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     )
     kinds = [F.when(match.rlike(f"^(?:{pattern})$"), name) for name, pattern in PATTERNS.items()]
     kinds.append(F.when(match.rlike(f"^{GIVEN}$"), "given_name").otherwise("surname"))
+    is_card = passes_luhn(F.col("entity"))
     return (
         matches.select("doc_id", "version", F.posexplode("matches").alias("position", "match"))
         .withColumn("kind", F.coalesce(*kinds))
         .withColumn("label", F.regexp_extract(match, f"^{SECRET_LABEL}", 0))
         .withColumn("value", F.substr(match, F.length("label") + 1))
         .withColumn("entity", identity(kind, F.col("value")))
+        .withColumn("is_personal", F.when(kind == "card", is_card).otherwise(True))
         .drop("match")
     )
 
@@ -128,6 +134,10 @@ def assign_surrogates(entities: DataFrame, secret: str, folder: str | None = Non
             return granted
 
 
+def _count_true(flags: str) -> Column:
+    return F.size(F.array_remove(flags, False))
+
+
 def _name_parts(text: Column) -> Column:
     """The distinct given names and surnames of the people that a text names."""
     people = F.regexp_extract_all(text, F.lit(PERSON), 1)

@@ -23,7 +23,7 @@ PATTERNS = {
     ),
     "ipv4": rf"(?<!\d\.){OCTET}(?:\.{OCTET}){{3}}(?!\w|\.\d)",
     "card": (
-        rf"{NUMBER_START}(?:[2-6]\d{{3}}(?:[ -]?\d{{4}}){{3}}"
+        rf"{NUMBER_START}(?:[1-9]\d{{3}}(?:[ -]?\d{{4}}){{3}}"
         rf"|3[47]\d\d[ -]?\d{{6}}[ -]?\d{{5}}){NUMBER_END}"
     ),
     "ssn": rf"{NUMBER_START}\d{{3}}-\d{{2}}-\d{{4}}{NUMBER_END}",

@@ -80,6 +80,11 @@ def candidate(kind: Column, entity: Column, attempt: Column, key: Column) -> Col
     return F.when(kind == "given_name", _next_given_name(entity, key)).otherwise(invented)
 
 
+def passes_luhn(number: Column) -> Column:
+    """Whether a string of digits ends in its Luhn check digit, as card numbers do."""
+    return _with_luhn_digit(number) == number
+
+
 def _next_given_name(name: Column, key: Column) -> Column:
     """The key puts the names of each script and gender in a ring, and a name becomes the next."""
     pools = F.array(*(F.split(F.lit(" ".join(names)), " ") for names in GIVEN_NAMES.values()))
