@@ -61,12 +61,10 @@ class HashIndex:
 
     def build(self, groups: DataFrame) -> None:
         """Write the index for stored rows of ``key, keep_id, group_size, text``, one per text."""
-        directory = materialize(self._doubled(groups), f"{self.path}/directory")
-        global_depth = directory.first()["global_depth"]
+        self._doubled(groups).write.parquet(f"{self.path}/directory")
         chain = Window.partitionBy("bucket", "key")
         (
-            groups.withColumn("slot", F.shiftright("key", self.key_bits - global_depth))
-            .join(F.broadcast(directory.select("slot", "bucket")), "slot")
+            self._with_bucket(groups)
             .repartition("bucket")
             .select(
                 "key",
@@ -81,6 +79,28 @@ class HashIndex:
             .parquet(f"{self.path}/buckets")
         )
 
+    def look_up(self, new_docs: DataFrame, indexed_docs: DataFrame) -> DataFrame:
+        """``doc_id, keep_id`` for those of ``new_docs`` whose text the index has already.
+
+        Only the buckets that their keys fall in are read. ``indexed_docs`` are the documents that
+        the index was built from, and supply the bytes to compare with.
+        """
+        new = texts_of(new_docs)
+        asked = self._with_bucket(materialize(self.keyed(new).select("doc_id", "key")))
+        wanted = asked.agg(F.collect_set("bucket")).first()[0]
+        entries = self.entries().where(F.col("bucket").isin(wanted))
+        hits = materialize(asked.join(entries, ["bucket", "key"]).select("doc_id", "keep_id"))
+        stored = texts_of(indexed_docs).toDF("keep_id", "stored")
+        both = stored.join(broadcast_if_small(hits), "keep_id").join(new, "doc_id")
+        equal = normalized(F.col("text")) == normalized(F.col("stored"))
+        return both.where(equal).select("doc_id", "keep_id").distinct()
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        directory = self.directory()
+        slot = F.shiftright("key", self.key_bits - directory.first()["global_depth"])
+        buckets = F.broadcast(directory.select("slot", "bucket"))
+        return rows.withColumn("slot", slot).join(buckets, "slot")
+
     def _doubled(self, groups: DataFrame) -> DataFrame:
         """The directory that results from splitting, and doubling, until no bucket is overfull.
 

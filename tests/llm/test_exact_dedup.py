@@ -42,6 +42,10 @@ def test_groups_are_exact_and_the_directory_fits_them(spark, tmp_path, key_bits)
     assert all(load <= 7 or bucket >> key_bits for bucket, load in loads.items())
     assert any(link for *_, link in entries) == (key_bits == 6)
 
+    arriving = [(900, "a\n\nb"), (901, None), *((n, prose(n, 3)) for n in range(902, 990))]
+    known = index.look_up(documents(spark, arriving), documents(spark, ROWS))
+    assert rows_of(known) == [(900, min(groups["a b"])), (901, -20)]
+
 
 def test_one_row_of_each_text_stays_with_its_columns(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (2, "a"), (3, None), (4, ""), (5, "b")])
