@@ -46,7 +46,7 @@ def test_pasted_runs_are_found_to_the_word(spark):
 
 def test_later_documents_lose_the_passage_and_nothing_else(spark):
     passage, notice = prose("passage", 120), prose("notice", 20)
-    near = edited(passage, (30, 70, 110))
+    near = edited(passage, (20, 60, 100))
     rows = [
         (1, f"{notice}\n{passage}\n{passage}"),
         (2, f"{notice}\n{near}\nend"),
