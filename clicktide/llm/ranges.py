@@ -14,16 +14,16 @@ from clicktide.functions.columns import count_up_to
 
 def range_starts(rows: DataFrame, key: str, ranges: int) -> list[int]:
     """Up to ``ranges`` values of ``key``, the smallest included, that split the rows evenly."""
-    fractions = [part / ranges for part in range(ranges)]
+    fractions = number_list([part / ranges for part in range(ranges)], "double")
     smallest, quantiles = rows.agg(
         F.min(key), F.approx_percentile(F.col(key), fractions, max(1000, 10 * ranges))
     ).first()
     return sorted({smallest, *quantiles[1:]}) if quantiles else [0]
 
 
-def number_list(values: Sequence[int]) -> Column:
-    """A constant ``array<bigint>`` that costs one call to the JVM however long it is."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+def number_list(values: Sequence[float], sql_type: str = "bigint") -> Column:
+    """A constant array that costs one call to the JVM however long it is."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{sql_type}>")
 
 
 def range_of(key: Column, starts: Sequence[int]) -> Column:
