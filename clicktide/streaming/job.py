@@ -172,7 +172,6 @@ class StreamJob:
         stream: DataFrame,
         change: Callable[[DataFrame, int], DataFrame],
         schema: StructType | str,
-        mode: str = "append",
     ) -> DataFrame:
         """Like ``hand_over``, for what ``change(rows, batch_id)`` makes of each micro-batch."""
 
@@ -180,7 +179,7 @@ class StreamJob:
         def pass_on(rows: DataFrame, batch_id: int) -> None:
             self.send(name, change(rows, batch_id), batch_id)
 
-        self.each_batch(name, stream, pass_on, mode)
+        self.each_batch(name, stream, pass_on)
         return self.receive(name, schema)
 
     def send(self, name: str, rows: DataFrame, batch_id: int) -> None:
@@ -223,7 +222,10 @@ class StreamJob:
                 print_rows(rows)
             return
         path = f"{table.path(self.output)}/batch={batch_id}"
-        if not folders.is_complete(self.spark, path):
+        if folders.is_complete(self.spark, path):
+            # A replayed batch must still be read, for Spark to save its state.
+            rows.write.format("noop").mode("overwrite").save()
+        else:
             write_working_data(rows, path)
 
     def route(self, routes: Mapping[Table, Column], rows: DataFrame, batch_id: int) -> None:

@@ -8,7 +8,7 @@ from clicktide.operators.windows import Windows
 from clicktide.plans.ads import CAP_KEYS, DAILY_CAP, SLIDE_S, valid_clicks, warnings_among
 from clicktide.sources.tables import AD_CLICKS, Table
 from clicktide.streaming.event_time import count_per_window
-from clicktide.streaming.job import DEFAULT_DELAY_S, StreamJob
+from clicktide.streaming.job import DEFAULT_DELAY_S, BatchHandler, StreamJob, with_cached_batch
 from clicktide.streaming.keyed_state import number_first_of_day
 from clicktide.streaming.replay import replay
 
@@ -23,7 +23,11 @@ def ad_blacklist(
     job: StreamJob, source: str, *, cap: int = DAILY_CAP, delay_s: int = DEFAULT_DELAY_S
 ) -> None:
     """Warn once when a user clicks the same ad more than 100 times in a UTC day."""
-    job.append(BLACKLIST, warnings_among(_numbered_clicks(job, source, cap, delay_s), cap))
+
+    def warn(numbered: DataFrame, batch_id: int) -> None:
+        job.publish(BLACKLIST, warnings_among(numbered, cap), batch_id)
+
+    _number_clicks(job, source, cap, delay_s, warn)
 
 
 def ad_clicks_by_province(
@@ -36,17 +40,25 @@ def ad_clicks_by_province(
     delay_s: int = DEFAULT_DELAY_S,
 ) -> None:
     """Cap clicks, warn once per offender, and publish the past hour's kept clicks per province."""
-    numbered = _numbered_clicks(job, source, cap, delay_s)
-    job.append(BLACKLIST, warnings_among(numbered, cap))
+
+    @with_cached_batch
+    def sort_out(numbered: DataFrame, batch_id: int) -> None:
+        job.publish(BLACKLIST, warnings_among(numbered, cap), batch_id)
+        billable = numbered.where(F.col("nth") <= cap).select("province", "epoch_s")
+        job.send("kept_clicks", billable, batch_id)
+
+    _number_clicks(job, source, cap, delay_s, sort_out)
     # The clicks are handed over in time order, so counting them needs no further delay.
-    kept = job.with_watermark(numbered, delay_s=0).where(F.col("nth") <= cap)
+    kept = job.with_watermark(job.receive("kept_clicks", "province string, epoch_s bigint"), 0)
     job.append(PROVINCE_COUNTS, count_per_window(kept, Windows(window_s, slide_s), ["province"]))
 
 
-def _numbered_clicks(job: StreamJob, source: str, cap: int, delay_s: int) -> DataFrame:
-    """The first ``cap + 1`` clicks per user, ad and day, each once no earlier one can come."""
+def _number_clicks(
+    job: StreamJob, source: str, cap: int, delay_s: int, publish: BatchHandler
+) -> None:
+    """Publish the first ``cap + 1`` clicks per user, ad and day, once no earlier one can come."""
     clicks = valid_clicks(job.read(source, AD_CLICKS)).drop("city")
-    return number_first_of_day(job, clicks, CAP_KEYS, cap + 1, delay_s)
+    number_first_of_day(job, clicks, CAP_KEYS, cap + 1, delay_s, publish)
 
 
 def replay_ad_blacklist(spark: SparkSession, tables: str) -> DataFrame:

@@ -17,7 +17,7 @@ from clicktide.operators.caps import first_of_day, with_reset
 from clicktide.operators.timeline import EVENT_ORDER
 from clicktide.streaming.carry import Readings
 from clicktide.streaming.event_time import DUE, due_at, group_by_window, later_by
-from clicktide.streaming.job import StreamJob, with_cached_batch
+from clicktide.streaming.job import BatchHandler, StreamJob, with_cached_batch
 
 # A retention period longer than any history.
 FOREVER_S = 2**60
@@ -84,9 +84,14 @@ def remember_per_key(
 
 
 def number_first_of_day(
-    job: StreamJob, events: DataFrame, keys: Sequence[str], n: int, delay_s: int
-) -> DataFrame:
-    """The stream of each key's first ``n`` events of a UTC day, in time order, with their ``nth``.
+    job: StreamJob,
+    events: DataFrame,
+    keys: Sequence[str],
+    n: int,
+    delay_s: int,
+    publish: BatchHandler,
+) -> None:
+    """Give ``publish`` each key's first ``n`` events of a UTC day, in time order, with ``nth``.
 
     The state is the events that are not yet due, spread over all tasks whatever their key, and
     one count per key and day.
@@ -104,14 +109,13 @@ def number_first_of_day(
     entries = with_reset(contenders).withColumn("event", twice)
     counts = due_at(entries, F.coalesce(event.epoch_s + 1, "reset_s")).groupBy(DUE, *day, event)
 
-    def number(changed: DataFrame, _batch_id: int) -> DataFrame:
+    def number(changed: DataFrame, batch_id: int) -> None:
         same_day, copies = Window.partitionBy(*day), F.col("count")
         earlier = F.sum(F.when(event.isNull(), copies).otherwise(-copies)).over(same_day)
         through = F.sum(copies).over(same_day.orderBy(*(event[name] for name in EVENT_ORDER)))
         placed = changed.withColumn("earlier", earlier).where(event.isNotNull())
         placed = placed.withColumn("last", F.col("earlier") + through)
         nth = F.explode(F.sequence(F.col("last") - copies + 1, "last")).alias("nth")
-        return placed.select("event.*", nth).where(F.col("nth") <= n)
+        publish(placed.select("event.*", nth).where(F.col("nth") <= n), batch_id)
 
-    schema = events.withColumn("nth", F.lit(0).cast("bigint")).schema
-    return job.relay("numbered_events", counts.count(), number, schema, mode="update")
+    job.each_batch("daily_counts", counts.count(), number, mode="update")

@@ -8,10 +8,10 @@ import math
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktide.functions.columns import count_up_to
 from clicktide.session import scratch_folder, settings, shuffle_partitions, temporary_folder
 from clicktide.sources import folders
 from clicktide.sources.tables import Table
@@ -117,10 +117,8 @@ def _stage(
     order = positions.columns[0]
     shares = [load / loads for load in range(1, loads)]
     cuts = sorted(set(positions.approxQuantile(order, shares, 0.1 / loads))) or [0.0]
-    cutter = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="position", outputCol="load")
     for rows, home in zip(history, homes):
-        placed = cutter.transform(rows.withColumn("position", F.coalesce(order, F.lit(cuts[0]))))
-        staged = placed.select(*rows.columns, F.col("load").cast("int"))
+        staged = rows.withColumn("load", count_up_to(F.lit(cuts), F.col(order)))
         if loads > MAX_FILES_PER_TASK:
             staged = staged.hint("rebalance", "load")
         write_loads(staged, f"{home}/staged")
