@@ -4,12 +4,14 @@ A *unit* is a document or a paragraph. Two units that share a table key end up i
 their full shingle sets are similar, yet a bucket is never expanded into all of its pairs:
 
 1. Units with equal sets are represented by one of them.
-2. Each unit is compared with one well-connected bucket mate. That joins up nearly every family of
-   copies, whatever its size.
+2. Each unit is compared with a few well-connected bucket mates. That joins up nearly every family
+   of copies, whatever its size.
 3. A unit that still has a few bucket mates in other groups is compared with each of them.
 4. Units that have many, as when unrelated texts quote one passage, are bucketed anew by their
-   rarest shingles. That loses no similar pair (Xiao et al., "Efficient Similarity Joins for Near
-   Duplicate Detection", 2008) and leaves few others.
+   rarest shingles (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008)
+   and told apart by bitmaps (Sandes et al., "Bitmap Filter", 2020). Neither loses a similar pair.
+
+One link joins two groups, so their other pairs are compared only if the likeliest ones fail.
 """
 
 from collections.abc import Callable
@@ -25,11 +27,17 @@ from clicktide.llm.batches import Ragged, map_batches
 from clicktide.llm.words import GOLDEN_GAMMA, mix, shingle_sets, split_words
 from clicktide.operators.graphs import component_roots
 from clicktide.operators.joins import splittable
+from clicktide.operators.ranking import top_n
 from clicktide.session import materialize, temporary_folder
 
 SKETCH_COLUMNS = "n_shingles bigint, digest binary, bands array<bigint>"
+CENTRES_PER_UNIT = 3
 # A unit with more mates in other groups than this takes step 4 instead of step 3. Both are exact.
 FEW_STRANGERS = 16
+FIRST_TRIES = 8
+BITMAP_WORDS = 32
+# Enough to reach the roots of most trees, and to see that they are roots, with one stored table.
+CLIMBS_PER_PASS = 3
 
 
 @dataclass(frozen=True)
@@ -115,6 +123,17 @@ def similar_groups(
     return grouped.withColumn("group", F.coalesce("group", "first")).drop("first")
 
 
+def _shared(keys: DataFrame) -> DataFrame:
+    """The ``unit, key`` rows whose key others have too, with its ``size`` and its ``bucket``.
+
+    Keys with the same units have the same bucket.
+    """
+    buckets = keys.groupBy("key").agg(
+        F.count("*").alias("size"), F.bit_xor(F.xxhash64("unit")).alias("bucket")
+    )
+    return keys.join(splittable(buckets.where("size > 1")), "key")
+
+
 class _Search:
     """Steps 2 to 4, which keep their tables in ``folder``."""
 
@@ -131,14 +150,10 @@ class _Search:
     def members(self, keys: DataFrame) -> DataFrame:
         """``bucket, unit, n_shingles, tables, mates`` for buckets of two or more units.
 
-        Near copies meet in most tables. Buckets with the same members are merged into one, and
-        ``tables`` says how many they were.
+        Near copies meet in most tables, and ``tables`` says for how many a bucket stands.
         """
-        buckets = keys.groupBy("key").agg(
-            F.count("*").alias("size"), F.bit_xor(F.xxhash64("unit")).alias("bucket")
-        )
         merged = (
-            keys.join(splittable(buckets.where("size > 1")), "key")
+            _shared(keys)
             .groupBy("unit", "n_shingles", "bucket")
             .agg(F.count("*").alias("tables"), F.sum(F.col("size") - 1).alias("mates"))
         )
@@ -149,56 +164,61 @@ class _Search:
     def groups(self, members: DataFrame) -> DataFrame:
         """``unit, group`` for at least the units that do not name their own group."""
         trees = self._trees(members)
-        entries = self.store(
-            members.join(trees, "unit", "left").select(
-                "bucket",
-                "unit",
-                "n_shingles",
-                "tried",
-                F.coalesce("label", "unit").alias("label"),
-                F.col("n_shingles").alias("reach"),
-            )
+        entries = members.join(trees, "unit", "left").select(
+            "bucket",
+            "unit",
+            "n_shingles",
+            F.coalesce("tried", F.array()).alias("tried"),
+            F.coalesce("label", "unit").alias("label"),
+            F.col("n_shingles").alias("reach"),
         )
         is_crowded = F.sum("strangers").over(Window.partitionBy("unit")) > FEW_STRANGERS
         mixed = self.store(self._mixed(entries).withColumn("crowded", is_crowded))
-        pairs, crowded = self._pairs(mixed.where("not crowded"), mixed), mixed.where("crowded")
+        pairs = self._pairs(mixed.where("not crowded"), mixed)
+        crowded = mixed.where("crowded")
         if not crowded.isEmpty():
             rare = self.store(self._mixed(self._by_rare_shingle(crowded)))
             pairs = pairs.union(self._pairs(rare.where("label != main"), rare))
-        links = self._compare(pairs.distinct()).where("similar")
-        roots = component_roots(links.select("left_label", "right_label")).toDF("label", "root")
+        roots = component_roots(self._links(pairs)).toDF("label", "root")
         labelled = trees.where("label != unit").select("unit", "label")
         joined = labelled.join(roots, "label", "left").select("unit", F.coalesce("root", "label"))
         return joined.union(roots)
 
     def _trees(self, members: DataFrame) -> DataFrame:
-        """``unit, tried, label``: the mate each unit was compared with, and its tree's root.
+        """``unit, tried, label``: the mates that a unit proved unlike, and its tree's root.
 
-        A bucket's centre is its unit with the most mates. A unit tries the centre that it met in
-        the most tables. Centres outrank their units, so the links form no cycle.
+        A bucket's centre is its unit with the most mates. A unit tries the centres that it met in
+        the most tables, and follows the highest similar one. Centres outrank their units, so that
+        makes no cycle.
         """
         centres = members.groupBy("bucket").agg(
-            F.max(F.struct("mates", "unit"))["unit"].alias("right")
+            F.max("mates").alias("rank"), F.max(F.struct("mates", "unit"))["unit"].alias("right")
         )
         met = (
             members.join(splittable(centres), "bucket")
             .where(F.col("unit") != F.col("right"))
-            .groupBy(F.col("unit").alias("left"), "right")
+            .groupBy(F.col("unit").alias("left"), "right", "rank")
             .agg(F.sum("tables").alias("tables"))
         )
-        best = met.groupBy("left").agg(F.max(F.struct("tables", "right"))["right"].alias("right"))
-        label = F.when(F.col("similar"), F.col("right")).otherwise(F.col("left"))
+        best = top_n(met, ["left"], [F.desc("tables"), "right"], CENTRES_PER_UNIT)
+        similar = F.col("similar")
+        followed = F.max(F.when(similar, F.struct("rank", "right")))["right"]
         trees = self.store(
-            self._compare(best).select(
-                F.col("left").alias("unit"), F.col("right").alias("tried"), label.alias("label")
+            self._compare(best.select("left", "right", "rank"))
+            .groupBy(F.col("left").alias("unit"))
+            .agg(
+                F.collect_list(F.when(~similar, F.col("right"))).alias("tried"),
+                F.coalesce(followed, F.col("left")).alias("label"),
             )
         )
         while True:
             parents = trees.where("label != unit").select("unit", "label").toDF("label", "above")
-            climbed = self.store(trees.join(parents, "label", "left"))
-            if climbed.where("above is not null").isEmpty():
+            for _ in range(CLIMBS_PER_PASS):
+                trees = trees.drop("above").join(parents, "label", "left")
+                trees = trees.withColumn("label", F.coalesce("above", "label"))
+            trees = self.store(trees)
+            if trees.where("above is not null").isEmpty():
                 return trees
-            trees = climbed.select("unit", "tried", F.coalesce("above", "label").alias("label"))
 
     def _mixed(self, entries: DataFrame) -> DataFrame:
         """The entries of buckets with several labels, of which ``main`` is the most frequent.
@@ -221,44 +241,76 @@ class _Search:
         return mixed.select(*entries.columns, "main", (F.col("size") - friends).alias("strangers"))
 
     def _pairs(self, asking: DataFrame, mixed: DataFrame) -> DataFrame:
-        """Each asking entry with its bucket mates of other labels that could still be similar."""
-        entry = F.struct("unit", "label", "tried", "n_shingles", "reach")
-        asking = asking.select("bucket", entry.alias("a"))
-        mates = mixed.select("bucket", entry.alias("b"))
+        """Each asking entry with its bucket mates of other labels that could still be similar.
+
+        ``apart`` is a number of shingles that surely only one of the two has.
+        """
         a, b = F.col("a"), F.col("b")
-        untried = ~a.tried.eqNullSafe(b.unit) & ~b.tried.eqNullSafe(a.unit)
-        hopeful = self.similarity.reached(F.least(a.reach, b.reach), a.n_shingles + b.n_shingles)
-        pairs = asking.join(mates, "bucket").where((a.label != b.label) & untried & hopeful)
+        sizes = a.n_shingles + b.n_shingles
+        fields, apart = ["unit", "label", "tried", "n_shingles", "reach"], F.lit(0)
+        if "bitmap" in mixed.columns:
+            fields.append("bitmap")
+            words = range(BITMAP_WORDS)
+            apart = sum(F.bit_count(a.bitmap[word].bitwiseXOR(b.bitmap[word])) for word in words)
+        untried = ~(F.array_contains(a.tried, b.unit) | F.array_contains(b.tried, a.unit))
         left, right = F.least(a, b), F.greatest(a, b)
-        return pairs.select(left.unit, right.unit, left.label, right.label).toDF(
-            "left", "right", "left_label", "right_label"
+        return (
+            asking.select("bucket", F.struct(*fields).alias("a"))
+            .join(mixed.select("bucket", F.struct(*fields).alias("b")), "bucket")
+            .where((a.label != b.label) & untried)
+            .where(self.similarity.reached(F.least(a.reach, b.reach), sizes))
+            .where(100 * (sizes - apart) >= self.similarity.percent * (sizes + apart))
+            .select(left.unit, right.unit, left.label, right.label, apart)
+            .toDF("left", "right", "left_label", "right_label", "apart")
         )
 
     def _by_rare_shingle(self, entries: DataFrame) -> DataFrame:
-        """New entries for the same units, with their rarest shingles as buckets.
+        """New entries for the same units, with their rarest shingles as buckets and a ``bitmap``.
 
         With all sets in one order, two sets have no more in common than follows from their first
-        common shingle on. Shingles of one unit only come first, and can be forgotten.
+        common shingle on. Shingles of one unit only come first, and can be forgotten. Every
+        shingle flips one bit of the bitmap, so two sets differ at least as much as their bitmaps.
         """
-        similarity = self.similarity
+        similarity, bits = self.similarity, 64 * BITMAP_WORDS
 
-        def shingles_of(batch: pa.RecordBatch) -> list:
+        def describe(batch: pa.RecordBatch) -> list:
             sets = similarity.sets(batch["text"])
-            return [batch["unit"].take(sets.owners), sets.values.view(np.int64)]
+            flipped = np.zeros((len(batch), bits), bool)
+            np.logical_xor.at(flipped, (sets.owners, sets.values % bits), True)
+            offsets = BITMAP_WORDS * np.arange(len(batch) + 1)
+            return [
+                batch["unit"],
+                Ragged(sets.values.view(np.int64), sets.offsets).to_lists(),
+                Ragged(np.packbits(flipped).view(np.int64), offsets).to_lists(),
+            ]
 
         units = self.store(entries.select("unit", "n_shingles", "tried", "label").distinct())
-        texts = self.with_texts(units).groupBy("unit").agg(F.max("text").alias("text"))
-        shingles = self.store(map_batches(texts, shingles_of, "unit bigint, bucket bigint"))
-        shared = shingles.groupBy("bucket").count().where("count > 1")
-        commonest_first = Window.partitionBy("unit").orderBy(F.desc("count"), "bucket")
+        texts = self.with_texts(units).select("unit", "text")
+        schema = "unit bigint, shingles array<bigint>, bitmap array<bigint>"
+        sets = self.store(map_batches(texts, describe, schema))
+        commonest_first = Window.partitionBy("unit").orderBy(F.desc("size"), "bucket")
         return self.store(
-            shingles.join(splittable(shared), "bucket")
-            .select("bucket", "unit", F.row_number().over(commonest_first).alias("reach"))
+            _shared(sets.select("unit", F.explode("shingles").alias("key")))
+            .select("bucket", "unit", F.count("*").over(commonest_first).alias("reach"))
+            .distinct()
             .join(units, "unit")
-            .withColumn("reach", F.col("reach").cast("long"))
             .where(100 * F.col("reach") >= similarity.percent * F.col("n_shingles"))
+            .join(sets.drop("shingles"), "unit")
         )
 
+    def _links(self, pairs: DataFrame) -> DataFrame:
+        """The ``left_label, right_label`` between which any of the ``pairs`` is similar."""
+        labels, turn = ["left_label", "right_label"], F.col("turn")
+        likeliest_first = Window.partitionBy(*labels).orderBy("apart", "left", "right")
+        ranked = pairs.withColumn("turn", F.dense_rank().over(likeliest_first)).drop("apart")
+        compared = self.store(self._compare(ranked.where(turn <= FIRST_TRIES).distinct()))
+        outcomes = compared.groupBy(*labels).agg(F.max(F.struct("similar", turn)).alias("best"))
+        undecided = outcomes.where(~F.col("best.similar") & (F.col("best.turn") == FIRST_TRIES))
+        if undecided.count():
+            everything = pairs.drop("apart").join(splittable(undecided), labels, "left_semi")
+            compared = compared.drop("turn").unionByName(self._compare(everything.distinct()))
+        return compared.where("similar").select(*labels)
+
     def _compare(self, pairs: DataFrame) -> DataFrame:
         """Add ``similar``, judged on the full sets, to pairs of ``left`` and ``right`` units."""
         similarity, names = self.similarity, pairs.columns

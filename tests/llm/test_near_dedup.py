@@ -3,7 +3,7 @@ import random
 from clicktide.llm import jobs
 from clicktide.llm.expected import NEAR_DUPLICATE_GROUPS
 from clicktide.llm.near_dedup import near_duplicates
-from clicktide.llm.similarity import _Search
+from clicktide.llm.similarity import Similarity, _Search
 from tests.llm.brute_force import components, shingles
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
 from tests.support import assert_matches_sql, rows_of, sample_tables
@@ -45,6 +45,13 @@ def test_groups_equal_brute_force_from_few_comparisons(spark, monkeypatch):
     assert sum(compared) < 4 * len(rows)
 
 
+def test_two_groups_are_linked_even_if_their_likeliest_pairs_fail(spark, tmp_path):
+    texts = spark.createDataFrame([(n, prose(n % 20, 30)) for n in range(21)], ["unit", "text"])
+    search = _Search(str(tmp_path), lambda rows: rows.join(texts, "unit"), Similarity())
+    columns = "0L AS left", "id AS right", "0L AS left_label", "1L AS right_label", "id AS apart"
+    assert rows_of(search._links(spark.range(1, 21).selectExpr(*columns))) == [(0, 1)]
+
+
 def test_the_sample_corpus_matches_sql(spark):
     tables = sample_tables("sf0.01")
     assert_matches_sql(jobs.near_duplicate_groups(spark, tables), tables, NEAR_DUPLICATE_GROUPS)
