@@ -24,14 +24,14 @@ ODD_TEXTS = [
     "Ärger ÄRGER ärger",
     "no break here  and  there",
     "zero\0byte \0",
-    "日本語のテキストです。 \U0001f600\U0001f600 ﻿ é",
+    "日本語のテキストです。 \U0001f600\U0001f600 \ufeff é",
     "  leading and trailing   ",
     "x" * 5000,
 ]
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
-    "bucket count edit_new group key kept label position range rows score task unit version"
+    "bucket count edit_new group key kept kmers label position range rows score task unit version"
 ).split()
 
 

@@ -20,7 +20,7 @@ from clicktide.llm.packing import (
 from tests.llm.corpora import ODD_TEXTS, documents, prose, write_corpus
 from tests.support import rows_of
 
-FRAGMENTS = [*" \n\t  　\x85\x1c'sé1.日\0", "  ", " the", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t  \u3000\x85\x1c'sé1.日\0", "  ", " the", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -46,7 +46,7 @@ def test_tables_are_encoded_as_by_the_library_and_come_back(spark, library):
 def test_ids_that_encode_no_text_decode_to_marks(spark):
     ids = [(0, None), (1, [1, 264, 2]), (2, [264, None, 99_999]), (3, [264, 200])]
     decoded = decode_pieces(spark.createDataFrame(ids, "doc_id int, ids array<int>"))
-    assert rows_of(decoded.drop("ids")) == [(0, ""), (1, "a"), (2, "a ⁇  ⁇ "), (3, "a�")]
+    assert rows_of(decoded.drop("ids")) == [(0, ""), (1, "a"), (2, "a ⁇  ⁇ "), (3, "a\ufffd")]
 
 
 def test_the_sample_corpus_is_encoded_as_by_the_library(spark, library):
