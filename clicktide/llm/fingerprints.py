@@ -11,10 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.columns import count_up_to, let
+from clicktide.functions.columns import count_up_to, evaluated_once, let
+from clicktide.llm.corpus import unused_name
 
 # A word, or 24 characters of a longer one. Thai, Chinese and Japanese characters stand alone.
-UNSPACED = r"฀-๿぀-鿿"
+UNSPACED = r"\u0e00-\u0e7f\u3040-\u9fff"
 TOKEN = rf"[^\x20\x09-\x0D{UNSPACED}]{{1,24}}+|[{UNSPACED}]"
 # A k-mer travels as one number: a 32-bit hash above its position.
 POSITION_MASK = (1 << 32) - 1
@@ -43,19 +44,29 @@ class OrderMinHash:
         if self.orders * self.bins > 16**SLOT_DIGITS:
             raise ValueError(f"a fingerprint holds at most {16**SLOT_DIGITS} tuples")
 
-    def fingerprint(self, text: Column) -> Column:
-        """The fingerprint of a whole text. Null, empty and blank texts all have the same one."""
-
-        def entries(kmers: Column) -> Column:
-            by_order = F.transform(
-                F.sequence(F.lit(0), F.lit(self.orders - 1)), lambda n: self._tuples(kmers, n)
-            )
-            return F.array_join(F.flatten(by_order), "")
-
-        return let(self._numbered(self._kmers(text)), entries)
+    def apply(self, rows: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
+        """Add the fingerprint of each whole ``text``, in place of any column called ``name``.
+
+        Every row stays. Null, empty and blank texts all have the same fingerprint.
+        """
+        # Each sort gets a column of its own: inside a lambda, Spark would sort boxed numbers.
+        kmers, numbered = unused_name(rows, "kmers"), unused_name(rows, "numbered")
+        rankings = {
+            unused_name(rows, f"ranking{order}"): _ranked(F.col(numbered), order)
+            for order in range(self.orders)
+        }
+        entries = (self._entries(F.col(ranked), order) for order, ranked in enumerate(rankings))
+        return (
+            rows.withColumn(kmers, F.sort_array(self._kmers(F.col(text))))
+            .withColumn(numbered, _numbered(F.col(kmers)))
+            .withColumns(rankings)
+            .drop(name)
+            .select("*", evaluated_once(**{name: F.array_join(F.concat(*entries), "")}))
+            .drop(kmers, numbered, *rankings)
+        )
 
     def _kmers(self, text: Column) -> Column:
-        """The k-mers, sorted. They run over both ends of the text, so every text has some."""
+        """The k-mers run over both ends of the text, so every text has some."""
 
         def from_words(words: Column) -> Column:
             def ending_at(position: Column) -> Column:
@@ -63,55 +74,22 @@ class OrderMinHash:
                 return _at(F.xxhash64(F.lit(self.seed), *window), position)
 
             last = F.greatest(F.size(words) + (self.k - 2), F.lit(0))
-            return F.sort_array(F.transform(F.sequence(F.lit(0), last), ending_at))
+            return F.transform(F.sequence(F.lit(0), last), ending_at)
 
         return let(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), 0), from_words)
 
-    def _numbered(self, sorted_kmers: Column) -> Column:
-        """Hash each k-mer together with how often it has occurred before."""
-
-        def number(kmers: Column) -> Column:
-            ends = F.filter(
-                F.sequence(F.lit(1), F.size(kmers)),
-                lambda at: ~_hash_of(F.get(kmers, at)).eqNullSafe(_hash_of(kmers[at - 1])),
-            )
-            occurrences = let(
-                ends,
-                lambda known: F.transform(
-                    known,
-                    lambda end, run: F.sequence(
-                        F.lit(1), end - F.coalesce(F.get(known, run - 1), F.lit(0))
-                    ),
-                ),
-            )
-            return F.zip_with(kmers, F.flatten(occurrences), _rehashed)
-
-        return let(sorted_kmers, number)
-
-    def _tuples(self, kmers: Column, order: Column) -> Column:
-        """The entries of one hash function, for the bins that are not empty."""
-
-        def ceiling(number: Column) -> Column:
-            """The largest value of the bin before this one."""
-            first_hash = F.ceil(number * (2**32 / self.bins)) - 2**31
-            return F.shiftleft(first_hash - 1, 32).bitwiseOR(POSITION_MASK)
-
-        def from_ranking(ranked: Column) -> Column:
-            def entry(number: Column) -> Column:
-                before = F.when(number > 0, count_up_to(ranked, ceiling(number))).otherwise(0)
-                lowest = F.slice(ranked, before + 1, self.tuple_size)
-                selected = F.filter(lowest, lambda kmer: kmer <= ceiling(number + 1))
-                return let(selected, lambda known: _entry(order * self.bins + number, known))
-
-            return F.transform(F.sequence(F.lit(0), F.lit(self.bins - 1)), entry)
+    def _entries(self, ranked: Column, order: int) -> Column:
+        """The entries of one hash function, null for the bins that are empty."""
+        bins, taken = self.bins, range(self.tuple_size)
+        ceilings = F.lit([(-(-(n << 32) // bins) << 32) - 2**63 - 1 for n in range(1, bins + 1)])
 
-        ranking = F.sort_array(F.transform(kmers, lambda kmer: _rehashed(kmer, order)))
-        return let(ranking, from_ranking)
+        def entry(ceiling: Column, number: Column) -> Column:
+            before = count_up_to(ranked, F.get(ceilings, number - 1))
+            lowest = let(before, lambda at: F.array(*(F.get(ranked, at + n) for n in taken)))
+            selected = F.filter(lowest, lambda kmer: kmer <= ceiling)
+            return let(selected, lambda known: _entry(order * bins + number, known))
 
-
-def with_fingerprints(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
-    """Add each text's ``fingerprint``, in place of any column of that name. Every row stays."""
-    return docs.withColumn("fingerprint", method.fingerprint(F.col("text")))
+        return F.transform(ceilings, entry)
 
 
 def likeness(first: Column, second: Column) -> Column:
@@ -135,6 +113,21 @@ def _rehashed(kmer: Column, salt: Column) -> Column:
     return _at(F.xxhash64(_hash_of(kmer), salt), kmer.bitwiseAND(POSITION_MASK))
 
 
+def _numbered(kmers: Column) -> Column:
+    """Hash each of the sorted k-mers together with the number of its occurrence, from 1."""
+
+    def number(kmer: Column, at: Column) -> Column:
+        is_repeat = _hash_of(F.get(kmers, at - 1)) == _hash_of(kmer)
+        smaller = count_up_to(kmers, F.try_subtract(kmer.bitwiseAND(~POSITION_MASK), F.lit(1)))
+        return _rehashed(kmer, F.when(is_repeat, at - smaller + 1).otherwise(1))
+
+    return F.transform(kmers, number)
+
+
+def _ranked(kmers: Column, order: int) -> Column:
+    return F.sort_array(F.transform(kmers, lambda kmer: _rehashed(kmer, F.lit(order))))
+
+
 def _entry(slot: Column, selected: Column) -> Column:
     """The slot and the hash of the selected k-mers in text order; null if there are none."""
     placed = F.transform(

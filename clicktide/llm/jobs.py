@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clicktide.llm.corpus import DOCUMENTS, LABELS, texts_of
 from clicktide.llm.exact_dedup import exact_duplicates
-from clicktide.llm.fingerprints import with_fingerprints
+from clicktide.llm.fingerprints import OrderMinHash
 from clicktide.llm.learning import is_held_out
 from clicktide.llm.near_dedup import near_duplicates
 from clicktide.llm.packing import assemble_sequences, pack_documents
@@ -148,4 +148,4 @@ def sentence_piece_ids(
 
 def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
     """Give each document a fingerprint that changes with its edit distance from others."""
-    return with_fingerprints(texts_of(DOCUMENTS.read(spark, tables))).drop("text")
+    return OrderMinHash().apply(texts_of(DOCUMENTS.read(spark, tables))).drop("text")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from clicktide.llm.fingerprints import TOKEN, OrderMinHash, likeness, with_fingerprints
+from clicktide.llm.fingerprints import TOKEN, OrderMinHash, likeness
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
 from tests.support import rows_of
 
@@ -46,11 +46,11 @@ def brute_force(text: str | None, method: OrderMinHash) -> str:
 def test_fingerprints_equal_brute_force(spark, method):
     texts = [*ODD_TEXTS, "la " * 500, *(prose(n, 2**n) for n in range(16))]
     rows = [*enumerate(texts), (4, "one")]
-    printed = with_fingerprints(documents(spark, rows).where("doc_id is not null"), method)
+    printed = method.apply(documents(spark, rows).where("doc_id is not null"))
     assert rows_of(printed, "doc_id", "fingerprint", "key") == sorted(
         (doc_id, brute_force(text, method), "own") for doc_id, text in rows
     )
-    assert with_fingerprints(printed.limit(0)).count() == 0
+    assert method.apply(printed.limit(0)).count() == 0
 
 
 def test_likeness_falls_with_edits_reordering_and_repeats(spark):
@@ -68,7 +68,7 @@ def test_likeness_falls_with_edits_reordering_and_repeats(spark):
     texts = [prose(n, 1000) for n in range(10)]
     rows = [(name, text, other) for text in texts for name, other in variants(text).items()]
     pairs = spark.createDataFrame(rows, "name string, a string, b string")
-    both = pairs.select("name", *(OrderMinHash().fingerprint(F.col(c)).alias(c) for c in "ab"))
+    both = OrderMinHash().apply(OrderMinHash().apply(pairs, "a", "a"), "b", "b")
     mean = dict(both.groupBy("name").agg(F.avg(likeness(F.col("a"), F.col("b")))).collect())
     assert (mean["equal"], mean["unrelated"]) == (1, 0)
     assert mean["few edits"] > 0.8 and np.isclose(mean["many edits"], 0.33, atol=0.1)
