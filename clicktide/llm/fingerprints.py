@@ -17,6 +17,8 @@ from clicktide.llm.corpus import unused_name
 # A word, or 24 characters of a longer one. Thai, Chinese and Japanese characters stand alone.
 UNSPACED = r"\u0e00-\u0e7f\u3040-\u9fff"
 TOKEN = rf"[^\x20\x09-\x0D{UNSPACED}]{{1,24}}+|[{UNSPACED}]"
+# Without such characters this finds the same tokens, with fewer tests per character.
+MAYBE_UNSPACED, SPACED_TOKEN = r"[\u0e00-\u9fff]", r"\S{1,24}+"
 # A k-mer travels as one number: a 32-bit hash above its position.
 POSITION_MASK = (1 << 32) - 1
 # A fingerprint is a row of entries: the number of the tuple and its hash, in hexadecimal.
@@ -76,7 +78,9 @@ class OrderMinHash:
             last = F.greatest(F.size(words) + (self.k - 2), F.lit(0))
             return F.transform(F.sequence(F.lit(0), last), ending_at)
 
-        return let(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), 0), from_words)
+        text = F.coalesce(text, F.lit(""))
+        general, spaced = (F.regexp_extract_all(text, F.lit(p), 0) for p in (TOKEN, SPACED_TOKEN))
+        return let(F.when(text.rlike(MAYBE_UNSPACED), general).otherwise(spaced), from_words)
 
     def _entries(self, ranked: Column, order: int) -> Column:
         """The entries of one hash function, null for the bins that are empty."""
