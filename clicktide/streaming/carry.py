@@ -1,6 +1,6 @@
 """The little that one micro-batch passes to the next outside Spark's state store.
 
-Nothing new ever overwrites what its batch started from: two files or folders take turns. A
+Nothing new ever overwrites what its batch started from: a few files or folders take turns. A
 replayed batch thus finds the same input as on its first try, and the checkpoint does not grow.
 """
 
@@ -69,3 +69,45 @@ class Carry:
     def pass_on(self, spark: SparkSession, batch_id: int) -> None:
         """Leave the next batch what this one was given."""
         self._clock_and_slot.raise_to(spark, batch_id, None, None)
+
+
+@dataclass(frozen=True)
+class RollingCarry:
+    """A ``Carry`` to which each batch adds its own rows, so that no row is written twice.
+
+    They are handed on until the clock is ``keep_s`` past that of the batch that left them. Their
+    folder is then free for the rows of another.
+    """
+
+    folder: str
+    schema: StructType | str
+    keep_s: int
+
+    @property
+    def _clocks(self) -> Readings:
+        """For each folder of rows, the clock at which it was written."""
+        return Readings(self.folder)
+
+    def into(self, batch: DataFrame, batch_id: int) -> tuple[int, DataFrame]:
+        """What the batches before left and has not expired, in the session of ``batch``."""
+        spark = batch.sparkSession
+        clocks = self._clocks.before(spark, batch_id)
+        if max(clocks) == BEGINNING_S:
+            folders.make_folder(spark, f"{self.folder}/rows-0")
+        paths = [f"{self.folder}/rows-{slot}" for slot in self._live(clocks)]
+        return max(clocks), spark.read.schema(self.schema).parquet(*paths)
+
+    def leave(self, batch_id: int, clock_s: int, rows: DataFrame) -> None:
+        """Add ``rows`` to what the next batches find."""
+        spark = rows.sparkSession
+        clocks = self._clocks.before(spark, batch_id)
+        slot = min(set(range(len(clocks) + 1)) - set(self._live(clocks)))
+        write_working_data(rows, f"{self.folder}/rows-{slot}")
+        self._clocks.leave(spark, batch_id, *clocks[:slot], clock_s, *clocks[slot + 1 :])
+
+    def pass_on(self, spark: SparkSession, batch_id: int) -> None:
+        """Leave the next batch what this one was given."""
+        self._clocks.leave(spark, batch_id, *self._clocks.before(spark, batch_id))
+
+    def _live(self, clocks: tuple[int, ...]) -> list[int]:
+        return [slot for slot, clock_s in enumerate(clocks) if max(clocks) - clock_s < self.keep_s]

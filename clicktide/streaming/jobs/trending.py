@@ -67,7 +67,7 @@ def hot_items(
 
     The ranking is one row per place, or as text one printed leaderboard. Spark's state holds one
     count per item and open slide, not one per item and window. The closed slides of the past hour
-    are carried along and summed when a window closes.
+    are each stored once, and summed when a window closes.
     """
     windows = Windows(window_s, slide_s)
 
@@ -80,11 +80,13 @@ def hot_items(
             job.publish(LEADERBOARDS, item_boards(ranked), turn.batch_id)
         else:
             job.publish(RANKINGS, ranked, turn.batch_id)
-        return spans.where(F.col("last_end") > turn.clock_s)
+        return slides.toDF(*spans.columns).where(F.col("last_end") > turn.clock_s)
 
     views = views_in(job.read(source, BEHAVIOR_EVENTS), "item_id").select("item_id", "epoch_s")
     later_ends = range(2 * slide_s, window_s + 1, slide_s)
-    in_time_order(job, [views], delay_s, rank, SPANS_SCHEMA, later_ends, grain_s=slide_s)
+    in_time_order(
+        job, [views], delay_s, rank, SPANS_SCHEMA, later_ends, grain_s=slide_s, keep_s=window_s
+    )
 
 
 def hot_items_sql(

@@ -23,7 +23,7 @@ from clicktide.operators.patterns import Pattern, match_pattern
 from clicktide.operators.window_functions import WholeWindowFunction
 from clicktide.operators.windows import Windows, clip_spans
 from clicktide.session import cached
-from clicktide.streaming.carry import Carry, Readings
+from clicktide.streaming.carry import Carry, Readings, RollingCarry
 from clicktide.streaming.event_time import DUE, END_S, due_at
 from clicktide.streaming.job import END_OF_INPUT, BatchHandler, StreamJob, with_cached_batch
 
@@ -43,7 +43,7 @@ class Turn:
         """Cache ``rows`` until the turn is over."""
         return self._caches.enter_context(cached(rows))
 
-    def take(self, handle: "TurnHandler", carry: Carry) -> None:
+    def take(self, handle: "TurnHandler", carry: Carry | RollingCarry) -> None:
         """Run a handler, and store what it wants carried."""
         with self._caches:
             carry.leave(self.batch_id, self.clock_s, handle(self))
@@ -62,6 +62,7 @@ def in_time_order(
     wake_after_s: Sequence[int],
     grain_s: int = 1,
     only: Column | None = None,
+    keep_s: int | None = None,
 ) -> None:
     """Hold events in Spark's state until the watermark passes them, then hand them over.
 
@@ -71,9 +72,15 @@ def in_time_order(
     By a turn's end, every event before its ``clock_s`` has been handed over. A turn also comes
     when the watermark is any of ``wake_after_s`` past an event, so deadlines fire for silent keys.
     The ``streams`` have the same columns, and the slowest of them sets the clock.
+
+    With ``keep_s``, ``handle`` returns only the rows that it adds to those carried, and they stay
+    for at least that long on the clock.
     """
     columns = streams[0].columns
-    carry = Carry(job.state_folder("time_order"), carry_schema)
+    if keep_s is None:
+        carry = Carry(job.state_folder("time_order"), carry_schema)
+    else:
+        carry = RollingCarry(job.state_folder("recent_turns"), carry_schema, keep_s)
     is_event = F.col("alarm") == 0
     with_alarms = (
         reduce(DataFrame.unionByName, (job.watermarked(events, delay_s) for events in streams))
