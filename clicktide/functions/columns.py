@@ -25,6 +25,11 @@ def or_zero(value: ColumnLike) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def row_in_task() -> Column:
+    """How many rows the task has passed before this one."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+
+
 def evaluated_once(**columns: Column) -> Column:
     """Select costly columns so that a later filter on them does not compute them again.
 

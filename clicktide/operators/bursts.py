@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.columns import count_up_to, join_null_safe, let
 from clicktide.functions.times import floor_to
-from clicktide.operators.timeline import Timeline
+from clicktide.operators.timeline import EVENT_ORDER, Timeline
 
 # A block of time is the longer of so many seconds and so many horizons.
 MIN_BLOCK_S, HORIZONS_PER_BLOCK = 4096, 16
@@ -34,17 +34,22 @@ def find_bursts(
     Every event that does not satisfy ``triggers`` cancels, so leave out those that do neither.
     ``weight`` lets one row stand for several triggers.
     """
-    second, cancel_s = F.col("epoch_s"), F.col("cancel_s")
-    is_trigger = triggers.eqNullSafe(True)
+    second, cancel_s, is_trigger = F.col("epoch_s"), F.col("cancel_s"), F.col("_is_trigger")
+    judged = events.select(
+        *keys,
+        *EVENT_ORDER,
+        triggers.eqNullSafe(True).alias("_is_trigger"),
+        (F.lit(1) if weight is None else weight).alias("_weight"),
+    )
 
     # A trigger that is cancelled within its own second leaves no trace. The others shrink to
     # one row per key and second, however hard the key is hammered.
     seconds = (
-        Timeline.of(events, keys)
+        Timeline.of(judged, keys)
         .following(cancel_s=F.when(~is_trigger, second))
         .rows.where(is_trigger & ~cancel_s.eqNullSafe(second))
         .groupBy(*keys, "cancel_s", "epoch_s")
-        .agg(F.sum(F.lit(1) if weight is None else weight).alias("size"))
+        .agg(F.sum("_weight").alias("size"))
     )
     stretch, block_s = [*keys, "cancel_s"], max(MIN_BLOCK_S, HORIZONS_PER_BLOCK * horizon_s)
     blocks = seconds.groupBy(*stretch, floor_to(second, block_s).alias("block")).agg(

@@ -90,18 +90,23 @@ def match_pattern(
     ``fields`` (null if not reached), or an array of those for a repeated step. ``complete`` tells
     matches from timeouts. ``decided_s`` is the last second whose events bear on the outcome.
     """
+    flags = {f"_step{number}": step for number, step in enumerate(pattern.steps)}
+    judged = events.select(
+        *dict.fromkeys([*keys, *EVENT_ORDER, *fields]),
+        *(step.condition.eqNullSafe(True).alias(flag) for flag, step in flags.items()),
+    )
     links = [
-        (step.condition, step.consecutive if repeat else step.strict)
-        for step in pattern.steps
+        (F.col(flag), step.consecutive if repeat else step.strict)
+        for flag, step in flags.items()
         for repeat in range(step.times)
     ]
     event = F.struct(*EVENT_ORDER, *fields)
 
     # Work from the last step to the first. "_rest" nests the events that an attempt standing on
     # this row would take next; one that a strict step takes but does not accept ends the attempt.
-    timeline, rest = Timeline.of(events, keys), []
+    timeline, rest = Timeline.of(judged, keys), []
     for condition, strict in reversed(links[1:]):
-        taken = F.struct(event.alias("event"), condition.eqNullSafe(True).alias("accepted"), *rest)
+        taken = F.struct(event.alias("event"), condition.alias("accepted"), *rest)
         timeline = timeline.following(_rest=taken if strict else F.when(condition, taken))
         rest = [F.col("_rest")]
 

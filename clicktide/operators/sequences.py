@@ -30,8 +30,9 @@ def transitions(events: DataFrame, keys: Sequence[str], column: str, max_gap_s:
 
     ``source`` and ``target`` are their values of ``column``; events without one are skipped.
     """
+    valued = events.select(*keys, *EVENT_ORDER, column).where(F.col(column).isNotNull())
     return (
-        Timeline.of(events.where(F.col(column).isNotNull()), keys)
+        Timeline.of(valued, keys)
         .previous(source=F.col(column), _previous_s=F.col("epoch_s"))
         .rows.select(
             *keys,

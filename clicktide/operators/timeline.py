@@ -4,21 +4,21 @@ A plain ``Window.partitionBy(key)`` sorts all rows of a key in one task, so a cr
 service account stalls the job. A ``Timeline`` cuts such keys into consecutive *slices*, runs the
 window inside each slice, and passes one summary row from slice to slice. Like Spark's range
 partitioner it places the cuts from a sample; where they fall changes the balance of the work and
-never the result. Without a heavy key the plan is the plain window.
+never the result. Without a heavy key the plan is the plain window. Either way the source is read
+twice: once for the sample, and once for the shuffle that windows and summaries share.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from clicktide.functions.columns import join_null_safe, or_zero
-from clicktide.session import cut_lineage, shuffle_partitions
+from clicktide.functions.columns import evaluated_once, join_null_safe, or_zero, row_in_task
+from clicktide.session import cut_lineage, materialize, shuffle_partitions
 
 EVENT_ORDER = ("epoch_s", "seq")
 
@@ -28,10 +28,10 @@ SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 50
 # Bounds the sample, the cuts held in the plan, and the broadcast summaries (one row per slice).
 MAX_SLICES = 8192
-# Each stitched scan reads its input twice, so a longer chain stores its summaries.
-LAZY_SCANS = 2
+# Each stitched scan doubles the plan, so a longer chain stores its rows once, then its summaries.
+LAZY_SCANS = 3
 
-SLICE = "_slice"
+SLICE, HEAVY = "_slice", "_heavy"
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ class Timeline:
     _sliced: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    _is_heavy: Column | None = None
+    _has_slices: bool = False
     _scans: int = 0
 
     @classmethod
@@ -63,18 +63,27 @@ class Timeline:
     ) -> Timeline:
         """Order ``rows`` by the non-null columns ``order`` within ``keys``, or as one sequence.
 
-        Placing the cuts counts and samples those columns right away. ``spread_like`` is a cheaper
-        frame to do that on, with about the same keys and order, such as unparsed lines.
+        Placing the cuts samples those columns right away. ``spread_like`` is a cheaper frame to do
+        that on, with about the same keys and order, such as unparsed lines. If a key is heavy, all
+        columns of ``rows`` are shuffled, so select the needed ones first.
         """
         cuts = _Cuts.place(rows if spread_like is None else spread_like, keys, order)
         if cuts is None:
             return cls(rows, tuple(keys), tuple(order))
-        return cls(cuts.number(rows, SLICE), tuple(keys), tuple(order), cuts.is_heavy)
+        # Spark shares a shuffle only among readers that push no projection or filter of their own
+        # into it, and it pushes neither through a generator.
+        others = {name: F.col(name) for name in rows.columns if name not in keys}
+        shuffled = (
+            cuts.number(rows, SLICE)
+            .repartition(*keys, SLICE)
+            .select(*keys, SLICE, evaluated_once(**others, **{HEAVY: F.col(SLICE).isNotNull()}))
+        )
+        return cls(shuffled.select(*rows.columns, SLICE, HEAVY), tuple(keys), tuple(order), True)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with every column added so far."""
-        return self._sliced.drop(SLICE)
+        return self._sliced.drop(SLICE, HEAVY)
 
     def previous(self, **values: Column) -> Timeline:
         """Add each value as it was on the nearest earlier row where it is not null."""
@@ -117,18 +126,19 @@ class Timeline:
             ordered = Window.partitionBy(*partition).orderBy(*map(direction, order))
             return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
-        part = self.keys if self._is_heavy is None else (*self.keys, SLICE)
+        part = (*self.keys, SLICE) if self._has_slices else self.keys
         in_slice = passed(part, self.order)
-        scanned = self._sliced.withColumns(
+        sliced = materialize(self._sliced) if self._scans == LAZY_SCANS else self._sliced
+        scanned = sliced.withColumns(
             {name: fold.running(value).over(in_slice) for name, value in values.items()}
         )
-        if self._is_heavy is None:
+        if not self._has_slices:
             return replace(self, _sliced=scanned)
 
         carried = {name: f"_carried_{name}" for name in values}
         across_slices = passed(self.keys, [SLICE])
         summaries = (
-            self._sliced.where(self._is_heavy)
+            sliced.where(F.col(HEAVY))
             .groupBy(*part)
             .agg(*(fold.total(value).alias(carried[name]) for name, value in values.items()))
             .withColumns({c: fold.running(F.col(c)).over(across_slices) for c in carried.values()})
@@ -162,28 +172,22 @@ class _Cuts:
 
     @classmethod
     def place(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
-        """Cuts for the keys that fill two slices or more; None if no key does."""
+        """Cuts for the keys that fill more than two slices; None if no key does."""
         spark, positions = rows.sparkSession, rows.select(*keys, *order)
         min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-        total = positions.count()
-        wanted = min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
-        slices = min(wanted, total // min_rows)
-        if slices < 2:
-            return None
-
-        stride = min(SAMPLES_PER_SLICE, total // slices)
+        slices = min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
         position = F.struct(*keys, *order).cast(positions.schema.toNullable())
         fingerprint = F.xxhash64(*keys) if keys else F.lit(0)
-        sample = positions.sample(fraction=stride * slices / total, seed=0)
-        by_key = defaultdict(list)
-        for key, *ordered in sample.select(fingerprint, *order, F.to_json(position)).collect():
-            by_key[key].append(ordered)
-        heavy = {key: sorted(seen) for key, seen in by_key.items() if len(seen) >= 2 * stride}
-        points = [point for seen in heavy.values() for *_, point in seen[stride::stride]]
-        if not points:
+        by_key = _sample(positions, fingerprint, position, SAMPLES_PER_SLICE * slices)
+        total = sum(weight for seen in by_key.values() for _, weight in seen)
+        slice_rows = max(min_rows, total / slices)
+        starts = {key: list(_slice_starts(seen, slice_rows)) for key, seen in by_key.items()}
+        heavy = [key for key, found in starts.items() if len(found) >= 2]
+        if not heavy:
             return None
+        points = [point for key in heavy for point in starts[key]]
         literal = F.from_json(F.lit(f"[{','.join(points)}]"), ArrayType(positions.schema))
-        return cls(position, F.sort_array(literal), len(points), fingerprint.isin(*heavy))
+        return cls(position, F.sort_array(literal), len(points), fingerprint.isin(heavy))
 
     def number(self, rows: DataFrame, name: str) -> DataFrame:
         """Add how many cuts lie at or before each row of a heavy key; null for other keys.
@@ -197,3 +201,39 @@ class _Cuts:
             passed = F.try_element_at(self.points, probe) <= F.col("_position")
             rows = rows.withColumn(name, F.when(passed, probe).otherwise(found))
         return rows.drop("_position")
+
+
+def _sample(
+    rows: DataFrame, key: Column, position: Column, size: int
+) -> dict[int, list[tuple[str, float]]]:
+    """Up to ``size`` positions as JSON, in order within keys, and how many rows each stands for.
+
+    This is priority sampling (Duffield et al., 2007), which needs no count beforehand. Later rows
+    and partitions are thinned more and more, so the rows that compete grow only with the
+    logarithms of their numbers.
+    """
+    thinning = F.greatest(F.lit(1.0), (F.spark_partition_id() + 1) * (row_in_task() + 1) / size)
+    drawn = F.struct("position", F.to_json("position"), "weight", "draw")
+    groups = (
+        rows.select(key, position, thinning, F.rand(0))
+        .toDF("key", "position", "weight", "draw")
+        .where("draw * weight < 1")
+        .orderBy("draw")
+        .limit(size)
+        .groupBy("key")
+        .agg(F.transform(F.sort_array(F.collect_list(drawn)), lambda d: d.dropFields("position")))
+        .collect()
+    )
+    draws = [draw for _, seen in groups for *_, draw in seen]
+    least = 1 / max(draws) if len(draws) == size else 1
+    return {key: [(at, max(weight, least)) for at, weight, _ in seen] for key, seen in groups}
+
+
+def _slice_starts(seen: Sequence[tuple[str, float]], slice_rows: float) -> Iterator[str]:
+    """The sampled positions of one key that follow a full slice."""
+    filled = 0.0
+    for position, weight in seen:
+        if filled >= slice_rows:
+            yield position
+            filled = 0.0
+        filled += weight

@@ -28,8 +28,9 @@ def visit_measures() -> list[Column]:
 
 def user_sessions(spark: SparkSession, tables: str, *, gap_s: int = VISIT_GAP_S) -> DataFrame:
     """Cut each user's history into visits, separated by more than half an hour of silence."""
+    events = read_behavior(spark, tables, "user_id").drop("category_id")
     return (
-        with_session_start(read_behavior(spark, tables, "user_id"), ["user_id"], gap_s)
+        with_session_start(events, ["user_id"], gap_s)
         .groupBy("user_id", "start_s")
         .agg(*visit_measures(), F.count_distinct("item_id").alias("distinct_items"))
     )

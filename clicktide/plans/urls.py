@@ -178,4 +178,4 @@ def leaderboard_versions(spans: DataFrame, policy: LatenessPolicy, top: int) ->
 
 def _marked_requests(spark: SparkSession, tables: str, zone: str) -> DataFrame:
     lines = ACCESS_LOG.read(spark, tables)
-    return with_mark(requests_in(lines, zone), spread_like=lines)
+    return with_mark(requests_in(lines, zone).select("seq", "url", "epoch_s"), spread_like=lines)

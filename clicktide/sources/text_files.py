@@ -1,8 +1,9 @@
 """Reading text files so that the order of their lines is not lost."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktide.functions.columns import row_in_task
 from clicktide.operators.timeline import Timeline
 
 # Beyond this many files their offsets are joined by shuffle instead of being broadcast.
@@ -33,12 +34,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     if len(lines.inputFiles()) <= MAX_BROADCAST_FILES:
         offsets = F.broadcast(offsets)
 
-    located = lines.select(
-        "line", file_path, F.col("_metadata.file_block_start").alias("split"), _row_in_task()
-    )
+    split = F.col("_metadata.file_block_start").alias("split")
+    located = lines.select("line", file_path, split, row_in_task().alias("row"))
     seq = (F.col("offset") + F.col("split")) * NUMBERS_PER_BYTE + F.col("row")
     return located.join(offsets, "file").select(seq.alias("seq"), "line")
-
-
-def _row_in_task() -> Column:
-    return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("row")

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from clicktide.operators.timeline import Timeline, split_heavy_keys
+from clicktide.operators.timeline import LAZY_SCANS, Timeline, split_heavy_keys
 from tests.support import rows_of
 
 SCHEMA = "key string, epoch_s bigint, seq bigint, value bigint"
@@ -44,9 +44,28 @@ def test_scans_equal_a_plain_loop_across_slices(spark, sliced, rows, keys):
     assert Counter(rows_of(scanned.rows)) == Counter(expected)
 
 
-def test_a_key_with_all_its_rows_in_one_second_is_still_split(spark):
+@pytest.mark.parametrize("scans", [1, LAZY_SCANS, LAZY_SCANS + 3])
+def test_a_heavy_key_costs_no_further_reading_of_the_source(spark, scans):
+    size, rows_read = 60_000, spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    events = spark.range(size).selectExpr("if(id % 3 = 0, -1, id) key", "id epoch_s", "id seq")
+    timeline = Timeline.of(events.mapInArrow(counting, events.schema), ["key"]).numbered("nth")
+    for _ in range(scans - 1):
+        timeline = timeline.previous(nth=F.col("nth"))
+    assert timeline.rows.agg(F.max("nth")).collect()[0][0] == size // 3 - (scans - 1)
+    assert rows_read.value == 2 * size
+
+
+@pytest.mark.parametrize("partitions", [1, 8, 100])
+def test_a_key_with_all_its_rows_in_one_second_is_still_split(spark, partitions):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
-    events = spark.range(120_000).select(key.alias("key"), F.lit(0).alias("epoch_s"), "id")
+    ids = spark.range(120_000, numPartitions=partitions)
+    events = ids.select(key.alias("key"), F.lit(0).alias("epoch_s"), "id")
     parts = split_heavy_keys(events, ["key"], ["epoch_s", "id"], "part")
     largest = parts.groupBy("key", "part").count().agg(F.max("count")).first()[0]
     assert largest < 120_000 / 16

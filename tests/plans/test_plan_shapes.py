@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from clicktide.plans import ads, marketing, orders, payments, traffic, trending, urls
+from clicktide.plans import ads, journeys, logins, marketing, orders, payments, traffic, trending, urls
+from clicktide.session import settings
 from tests.support import sample_tables
 
 
@@ -40,11 +41,24 @@ def test_trending_prunes_its_scan_and_trims_windows_before_the_last_shuffle(plan
     assert "row_number(), 3, Partial" in plan
 
 
-@pytest.mark.parametrize("job", [trending.hot_items, urls.hot_urls])
-def test_finding_the_bar_takes_no_second_scan(spark, capsys, job):
-    ranked = job(spark, sample_tables("sf0.01"))
-    ranked.toArrow()
-    ranked.explain()
+@pytest.mark.parametrize(
+    "job",
+    [
+        trending.hot_items,
+        urls.hot_urls,
+        urls.late_requests,
+        journeys.user_sessions,
+        journeys.behavior_transitions,
+        logins.login_fail_pairs,
+        logins.login_fail_bursts,
+    ],
+)
+def test_bars_and_slice_summaries_take_no_second_scan(spark, sliced, capsys, job):
+    # With this many partitions the crawler and the service account count as heavy keys.
+    with settings(spark, {"spark.sql.shuffle.partitions": 64}):
+        result = job(spark, sample_tables("sf0.01"))
+        result.toArrow()
+    result.explain()
     final_plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
     assert "ReusedExchange" in final_plan
     assert final_plan.count("FileScan") == 1
