@@ -1,141 +1,155 @@
 """Passages pasted word for word into the middle of a paragraph, or across several.
 
 Paragraph signatures cannot see these, since the paragraphs around them differ. Winnowing
-(Schleimer, Wilkerson and Aiken, 2003) picks the shingle with the minimal hash from every stretch
-of ``min_words`` words, so two texts that share such a stretch pick the same *anchor* from it.
+(Schleimer, Wilkerson and Aiken, 2003) picks the shingle with the minimal hash from every *window*
+of ``min_words`` words, so two texts that share a window pick the same *anchor* from it.
+Neighbouring windows with one anchor form a *stretch*, which is stored as a single row.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.llm.batches import map_batches, offsets_of, runs
-from clicktide.llm.corpus import texts_of, with_excerpts
-from clicktide.llm.words import hash_windows, split_words
-from clicktide.operators.joins import splittable
-from clicktide.session import materialize
+from clicktide.llm.batches import Ragged, map_batches, runs
+from clicktide.llm.corpus import texts_of
+from clicktide.llm.words import GOLDEN_GAMMA, hash_windows, mix, split_words
+from clicktide.operators.joins import broadcast_if_small, splittable
+from clicktide.session import materialize, temporary_folder
+
 
-# Anchors that line up with one source are confirmed together, over at most so many words.
-WORDS_PER_COMPARISON = 8192
+class _Stretches(NamedTuple):
+    """``windows`` has the hashes of each stretch's windows, ``starts`` and ``ends`` their bytes."""
+
+    row: np.ndarray
+    anchor: np.ndarray
+    windows: Ragged
+    starts: np.ndarray
+    ends: np.ndarray
 
 
 def pasted_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Runs of ``min_words`` or more words that a document with a smaller id has too.
+    """All runs of ``min_words`` or more words that a document with a smaller id has too.
+
+    Returns ``doc_id, start, end, source_id``, with offsets in UTF-8 bytes; spans may overlap.
+    ``source_id`` is the first document that has any window of the span.
 
-    Returns ``doc_id, start, end, source_id``, with offsets in UTF-8 bytes; spans may overlap. The
-    words around an anchor are compared with those around its first occurrence in the corpus, so
-    every span is a true repeat. A run is missed only if each of its anchors first occurs
-    somewhere else, as part of a shorter run, or belongs to a phrase repeated back to back.
+    A stretch that an earlier document has whole is a repeat as it stands. Where different
+    stretches share an anchor, each is taken apart in its first document, and every window is
+    traced to its own first document. No pairs are formed, however many texts share a passage.
+    Stretches and windows are equal if both their anchors and their own 64-bit hashes are.
     """
-    texts = texts_of(docs)
-    anchors = materialize(
-        map_batches(
+    texts, stretch = texts_of(docs), ["anchor", "digest"]
+    with temporary_folder(docs.sparkSession) as folder:
+        stretches = map_batches(
             texts,
-            lambda batch: _anchors(batch, min_words),
-            "anchor bigint, doc_id bigint, word int, first_word int, start int, `end` int",
+            lambda batch: _stretch_rows(batch, min_words),
+            "anchor bigint, digest bigint, doc_id bigint, start int, `end` int",
         )
+        stretches = materialize(stretches, f"{folder}/stretches")
+        shared = materialize(_in_several_documents(stretches, ["anchor"]).drop("source_id"))
+    firsts = materialize(shared.groupBy(*stretch).agg(F.min("doc_id").alias("doc_id")))
+    parts = _repeated_parts(_in_several_documents(firsts, ["anchor"]), texts, min_words)
+    earlier = parts.groupBy("doc_id", "digest").agg(F.min("source_id").alias("source_id"))
+    sources = firsts.join(earlier, ["doc_id", "digest"], "left").select(
+        *stretch,
+        F.col("doc_id").alias("first_id"),
+        F.coalesce("source_id", "doc_id").alias("source_id"),
     )
-    owners = anchors.groupBy("anchor").agg(
+    copies = shared.join(splittable(sources), stretch).where("doc_id > first_id")
+    span = ["doc_id", "start", "end", "source_id"]
+    return copies.select(*span).union(parts.select(*span))
+
+
+def _in_several_documents(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The stored rows whose ``key`` several documents have, the first of them as ``source_id``."""
+    owners = rows.groupBy(*key).agg(
         F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
     )
-    shared = materialize(anchors.join(splittable(owners.where("source_id < last_id")), "anchor"))
-    place = F.struct("word", "first_word", "start", "end")
-    firsts = shared.where("doc_id = source_id").groupBy("anchor").agg(F.min(place).alias("source"))
-    later = shared.where("doc_id > source_id").join(splittable(firsts), "anchor")
-    alignments = later.groupBy(
-        F.col("doc_id").alias("copy_id"),
-        "source_id",
-        (F.col("word") - F.col("source.word")).alias("shift"),
-        F.floor(F.col("word") / WORDS_PER_COMPARISON).alias("part"),
-    ).agg(
-        *(
-            F.struct(
-                F.min(doc_id).alias("doc_id"),
-                F.min(f"{prefix}first_word").alias("first_word"),
-                F.min(f"{prefix}start").alias("start"),
-                F.max(f"{prefix}end").alias("end"),
-            ).alias(name)
-            for name, doc_id, prefix in (("here", "doc_id", ""), ("there", "source_id", "source."))
-        )
-    )
-    alignment = ["copy_id", "source_id", "shift", "part"]
-    sides = alignments.select(
-        *alignment,
-        F.col("here.start").alias("origin"),
-        (F.col("there.first_word") + F.col("shift") - F.col("here.first_word")).alias("lead"),
-        F.posexplode(F.array("here", "there")).alias("is_source", "side"),
+    return rows.join(splittable(owners.where("source_id < last_id").drop("last_id")), key)
+
+
+def _repeated_parts(stretches: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
+    """Wherever a stretch ``doc_id, digest`` occurs, the span of its windows that are repeats."""
+    wanted = materialize(stretches.groupBy("doc_id").agg(F.collect_list("digest").alias("digests")))
+    holders = texts.join(broadcast_if_small(wanted.select("doc_id")), "doc_id", "left_semi")
+    windows = map_batches(
+        holders.join(wanted, "doc_id"),
+        lambda batch: _window_rows(batch, min_words),
+        "anchor bigint, hash bigint, doc_id bigint, digest bigint, "
+        "origin int, start int, `end` int",
     )
-    sides = materialize(sides.select("*", "side.doc_id", "side.start", "side.end").drop("side"))
-    compared = (
-        with_excerpts(sides, texts)
-        .repartition(*alignment)
-        .groupBy(*alignment, "origin", "lead")
-        .agg(
-            F.max(F.when(F.col("is_source") == 0, F.col("text"))).alias("copy"),
-            F.max(F.when(F.col("is_source") == 1, F.col("text"))).alias("source"),
+    with temporary_folder(texts.sparkSession) as folder:
+        windows = materialize(windows, f"{folder}/windows")
+        return materialize(
+            _in_several_documents(windows, ["anchor", "hash"])
+            .where("doc_id > source_id")
+            .groupBy("doc_id", "digest", "origin")
+            .agg(
+                F.min("start").alias("start"),
+                F.max("end").alias("end"),
+                F.min("source_id").alias("source_id"),
+            )
         )
-    )
-    return map_batches(
-        compared,
-        lambda batch: _common_runs(batch, min_words),
-        "doc_id bigint, start int, `end` int, source_id bigint",
-    )
 
 
-def _anchors(batch: pa.RecordBatch, min_words: int) -> list:
-    """Each anchor with its word number, and the bounds of all stretches that could hold it."""
+def _stretches(texts: pa.Array, min_words: int) -> _Stretches:
+    """Every window of the texts, each in exactly one stretch."""
     width = (min_words + 1) // 2
     slack = min_words - width
-    words = split_words(batch["text"])
-    offsets = words.hashes.offsets
+    words = split_words(texts)
+    counts = np.maximum(words.hashes.sizes - min_words + 1, 0)
+    word = runs(words.hashes.offsets[:-1], counts)
+    row = np.repeat(np.arange(len(counts)), counts)
     shingles = hash_windows(words.hashes.values, width)
-    stretches = runs(offsets[:-1], np.maximum(words.hashes.sizes - min_words + 1, 0))
     lowest = sliding_window_view(np.pad(shingles, (0, slack + 1)), len(shingles)).T
-    lowest = lowest[:, : slack + 1].min(axis=1)[stretches]
-    # Neighbouring stretches mostly share their anchor, so only the first of them looks for it.
-    fresh = np.ones(len(stretches), bool)
-    fresh[1:] = (lowest[1:] != lowest[:-1]) | (np.diff(stretches) > 1)
-    fresh[1:] |= shingles[stretches[:-1]] == lowest[:-1]
-    looking = stretches[fresh]
-    chosen = np.unique(looking + shingles[looking[:, None] + np.arange(slack + 1)].argmin(axis=1))
-    row = np.searchsorted(offsets, chosen, "right") - 1
-    # A phrase that stutters picks one anchor over and over. The first pick stands for them all.
-    opens = np.ones(len(chosen), bool)
-    opens[1:] = (np.diff(shingles[chosen]) != 0) | (np.diff(row) != 0)
-    final, chosen, row = chosen[np.roll(opens, -1)], chosen[opens], row[opens]
-    first = np.maximum(chosen - slack, offsets[row])
-    last = np.minimum(final + min_words, offsets[row + 1]) - 1
+    anchor = lowest[:, : slack + 1].min(axis=1)[word]
+    fresh = np.ones(len(word) + 1, bool)
+    fresh[1:-1] = (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])
+    sizes = np.diff(np.flatnonzero(fresh))
+    # A phrase that stutters keeps one anchor throughout. It makes several stretches, so that all
+    # windows of a stretch overlap and any of them together are one span.
+    opens = np.flatnonzero(runs(np.zeros_like(sizes), sizes) % min_words == 0)
+    hashes = mix(shingles[word] * GOLDEN_GAMMA + shingles[word + slack])
     origin = words.texts.offsets[row]
+    return _Stretches(
+        row[opens],
+        anchor[opens].view(np.int64),
+        Ragged(hashes.view(np.int64), np.append(opens, len(word))),
+        words.starts[word] - origin,
+        words.ends[word + min_words - 1] - origin,
+    )
+
+
+def _stretch_rows(batch: pa.RecordBatch, min_words: int) -> list:
+    """Each stretch with its anchor, a digest of its windows, and its bounds."""
+    row, anchor, windows, starts, ends = _stretches(batch["text"], min_words)
     return [
-        shingles[chosen].view(np.int64),
+        anchor,
+        windows.reduce(np.add),
         batch["doc_id"].take(row),
-        chosen - offsets[row],
-        first - offsets[row],
-        words.starts[first] - origin,
-        words.ends[last] - origin,
+        starts[windows.offsets[:-1]],
+        ends[windows.offsets[1:] - 1],
     ]
 
 
-def _common_runs(batch: pa.RecordBatch, min_words: int) -> list:
-    """The long runs of equal words. Each ``source`` begins ``lead`` words into its ``copy``."""
-    copy, source = split_words(batch["copy"]), split_words(batch["source"]).hashes
-    lead = batch["lead"].to_numpy()
-    ours = copy.hashes.offsets[:-1] + np.maximum(lead, 0)
-    theirs = source.offsets[:-1] + np.maximum(-lead, 0)
-    sizes = np.minimum(copy.hashes.offsets[1:] - ours, source.offsets[1:] - theirs).clip(0)
-    word = runs(ours, sizes)
-    equal = copy.hashes.values[word] == source.values[runs(theirs, sizes)]
-    offsets = offsets_of(sizes)
-    cuts = np.union1d(np.flatnonzero(np.diff(equal)) + 1, offsets)
-    found = equal[cuts[:-1]] & (np.diff(cuts) >= min_words)
-    begin, stop = cuts[:-1][found], cuts[1:][found]
-    row = np.searchsorted(offsets, begin, "right") - 1
-    moved = batch["origin"].to_numpy()[row] - copy.texts.offsets[row]
+def _window_rows(batch: pa.RecordBatch, min_words: int) -> list:
+    """Each window of the stretches among their text's ``digests``, and where its stretch begins."""
+    row, anchor, windows, starts, ends = _stretches(batch["text"], min_words)
+    digest, wanted = windows.reduce(np.add), Ragged.of_lists(batch["digests"])
+    # Adding the row keeps the digests of the batch's texts apart.
+    chosen = np.isin(digest + row, wanted.values + wanted.owners)
+    window = np.flatnonzero(np.repeat(chosen, windows.sizes))
+    stretch = windows.owners[window]
     return [
-        batch["copy_id"].take(row),
-        copy.starts[word[begin]] + moved,
-        copy.ends[word[stop - 1]] + moved,
-        batch["source_id"].take(row),
+        anchor[stretch],
+        windows.values[window],
+        batch["doc_id"].take(row[stretch]),
+        digest[stretch],
+        starts[windows.offsets[stretch]],
+        starts[window],
+        ends[window],
     ]

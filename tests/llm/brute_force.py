@@ -1,6 +1,7 @@
 """Similarity by comparing everything with everything."""
 
-from collections.abc import Hashable, Mapping
+import re
+from collections.abc import Hashable, Mapping, Sequence
 from itertools import combinations
 
 
@@ -24,3 +25,16 @@ def components(texts: Mapping[Hashable, str | None]) -> dict:
             low, high = sorted((root(a), root(b)))
             parent[high] = low
     return {key: root(key) for key in texts}
+
+
+def repeated_windows(texts: Sequence[str | None], width: int) -> list[tuple]:
+    """``doc_id, start, end, source_id`` of every ``width`` words that an earlier text has."""
+    first, spans = {}, []
+    for doc_id, text in enumerate(texts):
+        places = list(re.finditer(rb"\S+", (text or "").encode().lower()))
+        words = [place.group() for place in places]
+        for at in range(len(words) - width + 1):
+            source_id = first.setdefault(b" ".join(words[at : at + width]), doc_id)
+            if source_id < doc_id:
+                spans.append((doc_id, places[at].start(), places[at + width - 1].end(), source_id))
+    return spans

@@ -1,8 +1,10 @@
 import random
 
+import pytest
+
 from clicktide.llm.passage_dedup import remove_repeated_passages, repeated_paragraphs
 from clicktide.llm.pasted import pasted_passages
-from tests.llm.brute_force import components
+from tests.llm.brute_force import components, repeated_windows
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
 from tests.support import rows_of
 
@@ -38,12 +40,54 @@ def test_pasted_runs_are_found_to_the_word(spark):
         if size >= 50:
             start = len(before.encode())
             expected[doc_id] = set(range(start, start + len(run.encode())))
+    # Documents 7 and 14 draw the same run, so the marks around it are repeated with it.
+    mark = len("« ".encode())
+    expected[14] = set(range(min(expected[14]) - mark, max(expected[14]) + 1 + mark))
+    planted = {(doc_id, byte) for doc_id, run in expected.items() for byte in run}
+    assert planted == covered_bytes(repeated_windows(texts, 50))
     covered = {}
     for doc_id, start, end, _ in rows_of(pasted_passages(documents(spark, list(enumerate(texts))))):
         covered.setdefault(doc_id, set()).update(range(start, end))
     assert covered == expected
 
 
+def covered_bytes(spans):
+    return {(doc_id, byte) for doc_id, start, end, _ in spans for byte in range(start, end)}
+
+
+def test_an_earlier_shorter_quote_does_not_hide_a_passage(spark):
+    texts = []
+    for n in range(22):
+        passage = prose(f"passage{n}", 55)
+        quote = " ".join(passage.split()[n % 11 :][:45])
+        for k, held in enumerate([quote, passage, passage]):
+            texts.append(f"{prose((n, k), 30)} <{k} {held} {k}> {prose((k, n, 0), 30)}")
+    expected = repeated_windows(texts, 50)
+    assert {span[0] for span in expected} == set(range(2, len(texts), 3))
+    found = rows_of(pasted_passages(documents(spark, list(enumerate(texts)))))
+    assert covered_bytes(found) == covered_bytes(expected)
+    assert all(source_id == doc_id - 1 for doc_id, _, _, source_id in found)
+
+
+@pytest.mark.parametrize("min_words", [50, 7])
+def test_overlapping_and_stuttering_runs_equal_brute_force(spark, min_words):
+    draw = random.Random(5)
+    stock = [prose("stock", 200).split(), ["la"] * 200, ["tra", "la", "li"] * 70]
+
+    def piece():
+        return " ".join(draw.choice(stock)[draw.randrange(150) :][: draw.randint(1, 140)])
+
+    texts = [f" mark{n % 9} ".join(piece() for _ in range(3)) for n in range(60)]
+    twice = f"{prose('before', 60)} {' '.join(stock[0][70:125])} {prose('after', 60)} " * 2
+    texts += [" ".join(stock[0]), twice, twice, *texts[:10], *ODD_TEXTS]
+    expected = repeated_windows(texts, min_words)
+    found = rows_of(pasted_passages(documents(spark, list(enumerate(texts))), min_words))
+    assert covered_bytes(found) == covered_bytes(expected)
+    for doc_id, start, end, source_id in found:
+        inside = (w for w in expected if w[0] == doc_id and start <= w[1] and w[2] <= end)
+        assert source_id == min(window[3] for window in inside)
+
+
 def test_later_documents_lose_the_passage_and_nothing_else(spark):
     passage, notice = prose("passage", 120), prose("notice", 20)
     near = edited(passage, (20, 60, 100))
