@@ -12,7 +12,7 @@ from clicktide.llm.batches import Ragged, map_batches, offsets_of, runs
 from clicktide.llm.corpus import texts_of, with_excerpts
 from clicktide.llm.pasted import pasted_passages
 from clicktide.llm.similarity import SKETCH_COLUMNS, Similarity, similar_groups, sketch
-from clicktide.llm.words import shingle_sets, split_words
+from clicktide.llm.words import Words, hash_windows, mix, shingle_sets, split_words
 from clicktide.operators.joins import broadcast_if_small, splittable
 from clicktide.session import materialize
 
@@ -21,6 +21,7 @@ class _Paragraphs(NamedTuple):
     row: np.ndarray
     start: np.ndarray
     end: np.ndarray
+    joined: np.ndarray
     words: Ragged
 
 
@@ -64,20 +65,23 @@ def repeated_paragraphs(
 ) -> DataFrame:
     """Paragraphs to remove, as ``doc_id, start, end, source_id`` with offsets in UTF-8 bytes.
 
-    A paragraph is a line of at least ``min_words`` words. There are as many bands as it takes for
-    a pair just at the threshold to collide in all but ``miss_rate`` of cases. Colliding paragraphs
-    are linked if their exact Jaccard similarity confirms it. Each connected cluster stays in its
-    document with the smallest id, ``source_id``, and goes from all others.
+    A paragraph has at least ``min_words`` words, on one line or on consecutive shorter ones.
+
+    There are as many bands as it takes for a pair just at the threshold to collide in all but
+    ``miss_rate`` of cases. Colliding paragraphs are linked if their exact Jaccard similarity
+    confirms it. Each connected cluster stays in its document with the smallest id, ``source_id``,
+    and goes from all others. Of joined lines, those at either end that have no shingle of the
+    copy that stays are spared. Spans may overlap.
     """
     texts = texts_of(docs)
     bands = similarity.bands_needed(hashes_per_band, miss_rate)
 
     def sketch_batch(batch: pa.RecordBatch) -> list:
-        row, start, end, words = _paragraphs(batch["text"], min_words)
+        row, *place, words = _paragraphs(batch["text"], min_words)
         sets = shingle_sets(words, similarity.shingle_words)
-        return [batch["doc_id"].take(row), start, end, *sketch(sets, bands, hashes_per_band, seed)]
+        return [batch["doc_id"].take(row), *place, *sketch(sets, bands, hashes_per_band, seed)]
 
-    schema = f"doc_id bigint, start int, `end` int, {SKETCH_COLUMNS}"
+    schema = f"doc_id bigint, start int, `end` int, joined boolean, {SKETCH_COLUMNS}"
     sketches = materialize(
         map_batches(texts, sketch_batch, schema).withColumn("unit", F.monotonically_increasing_id())
     )
@@ -90,30 +94,116 @@ def repeated_paragraphs(
         return rows.select("unit", "n_shingles", F.explode("bands").alias("key"))
 
     grouped = similar_groups(sketches, band_keys, with_texts, similarity)
+    place = F.struct("doc_id", "start", "end")
+    longest_of_first = F.min(F.struct("doc_id", -F.col("n_shingles"), place.alias("place")))
     clusters = grouped.groupBy("group").agg(
-        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
+        longest_of_first["place"].alias("source"), F.max("doc_id").alias("last_id")
+    )
+    repeats = materialize(
+        grouped.join(splittable(clusters.where("source.doc_id < last_id")), "group")
+        .where("doc_id > source.doc_id")
+        .select(place.alias("copy"), "source", F.col("source.doc_id").alias("source_id"), "joined")
+    )
+    lines = repeats.where("not joined").select("copy.*", "source_id")
+    return lines.union(_spare_own_lines(repeats.where("joined"), texts, similarity))
+
+
+def _spare_own_lines(repeats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``copy`` from the first to the last line that has a shingle of its ``source``."""
+    width = similarity.shingle_words
+
+    def narrow(batch: pa.RecordBatch) -> list:
+        words, sources = split_words(batch["ours"]), similarity.sets(batch["theirs"])
+        offsets = words.hashes.offsets
+        shingles = Ragged(hash_windows(words.hashes.values, width), offsets)
+        first, stop = offsets[:-1].copy(), offsets[1:].copy()
+        for row, (ours, theirs) in enumerate(zip(shingles.rows(), sources.rows(), strict=True)):
+            shared = np.isin(ours[: max(len(ours) - width + 1, 1)], theirs)
+            first[row] += shared.argmax()
+            stop[row] -= shared[::-1].argmax()
+        lines = np.union1d(_after_breaks(words), offsets)
+        first = lines[np.searchsorted(lines, first, "right") - 1]
+        stop = lines[np.searchsorted(lines, stop)]
+        moved = batch["start"].to_numpy() - words.texts.offsets[:-1]
+        start, end = words.starts[first] + moved, words.ends[stop - 1] + moved
+        return [batch["doc_id"], start, end, batch["source_id"]]
+
+    both = F.posexplode(F.array("copy", "source")).alias("is_source", "side")
+    sides = repeats.select("*", both).select("copy", "source_id", "is_source", "side.*")
+    pairs = (
+        with_excerpts(materialize(sides), texts)
+        .repartition("copy")
+        .groupBy("copy", "source_id")
+        .agg(
+            F.max(F.when(F.col("is_source") == 0, F.col("text"))).alias("ours"),
+            F.max(F.when(F.col("is_source") == 1, F.col("text"))).alias("theirs"),
+        )
+        .select("copy.*", "source_id", "ours", "theirs")
     )
-    repeats = grouped.join(splittable(clusters.where("source_id < last_id")), "group")
-    return repeats.where("doc_id > source_id").select("doc_id", "start", "end", "source_id")
+    return map_batches(pairs, narrow, "doc_id bigint, start int, `end` int, source_id bigint")
+
+
+def _after_breaks(words: Words) -> np.ndarray:
+    """The number of the word that follows each line break."""
+    return np.searchsorted(words.starts, np.flatnonzero(words.texts.values == ord("\n")))
 
 
 def _paragraphs(texts: pa.Array, min_words: int) -> _Paragraphs:
-    """The lines of ``min_words`` or more words, each from its first word to its last."""
+    """The paragraphs of ``min_words`` or more words, each from its first word to its last.
+
+    A line of that length is one. Shorter lines are joined up to the next blank line, and what is
+    still too short is joined to its neighbours that are too short as well. Joined lines count
+    both as a whole and in blocks, since nothing may mark where a copy begins among them.
+    """
     words = split_words(texts)
-    after_break = np.searchsorted(words.starts, np.flatnonzero(words.texts.values == ord("\n")))
-    cuts = np.union1d(after_break, words.hashes.offsets)
-    long_enough = np.diff(cuts) >= min_words
-    first, sizes = cuts[:-1][long_enough], np.diff(cuts)[long_enough]
+    after_break = _after_breaks(words)
+    after_blank = after_break[1:][np.diff(after_break) == 0]
+    cuts = _around_long_parts(words.hashes.offsets, after_break, min_words)
+    cuts = _around_long_parts(cuts, after_blank, min_words)
+    blocks = _block_cuts(cuts, after_break, words.hashes.values, min_words)
+    bounds = [np.column_stack([edges[:-1], edges[1:]]) for edges in (cuts, blocks)]
+    first, stop = np.unique(np.concatenate(bounds), axis=0).T
+    long_enough = stop - first >= min_words
+    first, stop = first[long_enough], stop[long_enough]
+    sizes = stop - first
     row = np.searchsorted(words.hashes.offsets, first, "right") - 1
     origin = words.texts.offsets[row]
     return _Paragraphs(
         row,
         words.starts[first] - origin,
-        words.ends[first + sizes - 1] - origin,
+        words.ends[stop - 1] - origin,
+        np.searchsorted(after_break, first, "right") < np.searchsorted(after_break, stop),
         Ragged(words.hashes.values[runs(first, sizes)], offsets_of(sizes)),
     )
 
 
+def _around_long_parts(cuts: np.ndarray, breaks: np.ndarray, min_words: int) -> np.ndarray:
+    """``cuts``, and those of ``breaks`` that begin or end a part of at least ``min_words``."""
+    edges = np.union1d(cuts, breaks)
+    long_enough = np.diff(edges) >= min_words
+    return np.unique(np.concatenate([cuts, edges[:-1][long_enough], edges[1:][long_enough]]))
+
+
+def _block_cuts(
+    cuts: np.ndarray, breaks: np.ndarray, words: np.ndarray, min_words: int
+) -> np.ndarray:
+    """``cuts``, and each of ``breaks`` that has no cut and no lower rank within ``min_words``.
+
+    A break's rank is a hash of the words on its two sides, so copies are cut alike wherever they
+    stand.
+    """
+    breaks = np.setdiff1d(breaks, cuts)
+    rank = mix(mix(words[breaks - 1]) + words[breaks])
+    following = np.searchsorted(cuts, breaks)
+    chosen = np.minimum(breaks - cuts[following - 1], cuts[following] - breaks) >= min_words
+    for step in range(1, min(min_words, len(breaks))):
+        far = breaks[step:] - breaks[:-step] >= min_words
+        falling = rank[step:] < rank[:-step]
+        chosen[step:] &= far | falling
+        chosen[:-step] &= far | ~falling
+    return np.union1d(cuts, breaks[chosen])
+
+
 def _merge_overlaps(spans: DataFrame) -> DataFrame:
     """Unite the spans of a document that touch, keeping the smallest ``source_id``."""
     in_order = Window.partitionBy("doc_id").orderBy("start", "end", "source_id")

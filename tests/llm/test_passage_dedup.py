@@ -113,5 +113,30 @@ def test_later_documents_lose_the_passage_and_nothing_else(spark):
     assert cleaned[0][2:] == (0, [])
 
 
+def wrapped(text, width, line_break="\n"):
+    words = text.split()
+    return line_break.join(" ".join(words[at : at + width]) for at in range(0, len(words), width))
+
+
+def test_near_copies_on_short_lines_are_removed(spark):
+    passage, listing = prose("passage", 200), prose("listing", 1200)
+    layouts = [(12, "\n"), (9, "\r\n"), (1, "\n"), (25, "\n\n")]
+    texts, expected = [wrapped(passage, 10), wrapped(listing, 10)], []
+    for n, layout in enumerate(layouts):
+        near = wrapped(edited(passage, range(22, 200, 45), n), *layout)
+        before, after = wrapped(prose((n, "before"), 70), 12), prose((n, "after"), 60)
+        texts.append(f"{before}\n \n{near}\n\n{after}")
+        expected.append(f"{before}\n \n\n\n{after}")
+    before, after = wrapped(prose("before", 503), 10), wrapped(prose("after", 500), 10)
+    near = wrapped(edited(listing, range(22, 1200, 45)), 10)
+    texts.append(f"{before}\n{near}\n{after}")
+
+    cleaned = rows_of(remove_repeated_passages(documents(spark, list(enumerate(texts)))))
+    assert [row[1] for row in cleaned[:-1]] == [*texts[:2], *expected]
+    _, text, removed_bytes, _ = cleaned[-1]
+    assert text.startswith(before) and text.endswith(after)
+    assert removed_bytes > len(near.encode()) / 2
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(remove_repeated_passages(documents(spark, []))) == []
