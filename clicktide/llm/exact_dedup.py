@@ -3,7 +3,7 @@
 The index (Fagin et al., "Extendible Hashing", 1979) has two tables. ``directory`` maps every value
 of a key's first ``global_depth`` bits to a bucket. ``buckets`` has a folder per bucket with one
 entry per distinct text, in key order. Each bucket covers a range of keys and is built by the one
-task that owns it. Only built-in expressions are used.
+task that owns it, which compares the texts' bytes. Only built-in expressions are used.
 """
 
 from dataclasses import dataclass
@@ -60,12 +60,19 @@ class HashIndex:
         return rows.withColumn("key", F.shiftright(first_bits, 60 - self.key_bits))
 
     def build(self, groups: DataFrame) -> None:
-        """Write the index for stored rows of ``key, keep_id, group_size, text``, one per text."""
-        self._doubled(groups).write.parquet(f"{self.path}/directory")
+        """Write the index for stored rows of ``key, text_sha256, keep_id, group_size, text``.
+
+        The directory is made from the hashes alone. Each bucket's owner then merges the rows
+        whose texts are the same bytes. A row that is alone with its key needs no ``text``.
+        """
+        hashes = groups.select("key", "text_sha256").distinct()
+        self._doubled(hashes).write.parquet(f"{self.path}/directory")
         chain = Window.partitionBy("bucket", "key")
         (
-            self._with_bucket(groups)
+            self.with_bucket(groups)
             .repartition("bucket")
+            .groupBy("bucket", "key", "text")
+            .agg(F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
             .select(
                 "key",
                 (F.row_number().over(chain.orderBy("keep_id", "text")) - 1).alias("link"),
@@ -86,7 +93,7 @@ class HashIndex:
         the index was built from, and supply the bytes to compare with.
         """
         new = texts_of(new_docs)
-        asked = self._with_bucket(materialize(self.keyed(new).select("doc_id", "key")))
+        asked = self.with_bucket(materialize(self.keyed(new).select("doc_id", "key")))
         wanted = asked.agg(F.collect_set("bucket")).first()[0]
         entries = self.entries().where(F.col("bucket").isin(wanted))
         hits = materialize(asked.join(entries, ["bucket", "key"]).select("doc_id", "keep_id"))
@@ -95,13 +102,14 @@ class HashIndex:
         equal = normalized(F.col("text")) == normalized(F.col("stored"))
         return both.where(equal).select("doc_id", "keep_id").distinct()
 
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        """Add the ``slot`` and the ``bucket`` that the directory has for each ``key``."""
         directory = self.directory()
         slot = F.shiftright("key", self.key_bits - directory.first()["global_depth"])
         buckets = F.broadcast(directory.select("slot", "bucket"))
         return rows.withColumn("slot", slot).join(buckets, "slot")
 
-    def _doubled(self, groups: DataFrame) -> DataFrame:
+    def _doubled(self, hashes: DataFrame) -> DataFrame:
         """The directory that results from splitting, and doubling, until no bucket is overfull.
 
         One pass counts the keys under every prefix, so all splits are decided at once.
@@ -110,7 +118,7 @@ class HashIndex:
         cell = (F.shiftright("key", self.key_bits - deepest) + (1 << deepest)).cast("int")
         ancestors = F.array(*(F.shiftright("cell", up) for up in range(1, deepest + 1)))
         overfull = (
-            groups.groupBy(cell.alias("cell"))
+            hashes.groupBy(cell.alias("cell"))
             .count()
             .select(F.explode(ancestors).alias("bucket"), "count")
             .groupBy("bucket")
@@ -162,20 +170,22 @@ def exact_duplicates(docs: DataFrame, index: HashIndex | None = None) -> DataFra
         return wanted, keys.join(ids, "doc_id", "left_anti")
 
     contested, alone = split_off(splittable(keys.groupBy("key").count().where("count > 1")))
-    compared = contested.groupBy("key", "text").agg(
-        F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+    partial = (
+        contested.withColumn("task", F.spark_partition_id())
+        .groupBy("task", "key", "text_sha256", "text")
+        .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     )
-    singles = alone.select("key", F.col("doc_id").alias("keep_id"), F.lit(1).alias("group_size"))
-    index.build(materialize(compared.unionByName(singles, allowMissingColumns=True)))
+    singles = alone.withColumnRenamed("doc_id", "keep_id").withColumn("group_size", F.lit(1))
+    index.build(materialize(partial.drop("task").unionByName(singles, allowMissingColumns=True)))
 
-    entries = index.entries()
+    entries, address = index.entries(), ["bucket", "key"]
     chains = entries.where("text is not null")
     if chains.isEmpty():
-        found = keys.join(entries, "key")
+        found = index.with_bucket(keys).join(entries, address)
     else:
-        colliding, others = split_off(chains)
-        found = others.join(entries, "key").unionByName(
-            colliding.join(entries.withColumnRenamed("text", "stored"), "key")
+        colliding, others = map(index.with_bucket, split_off(chains))
+        found = others.join(entries, address).unionByName(
+            colliding.join(entries.withColumnRenamed("text", "stored"), address)
             .where("stored is null or stored = text")
             .drop("stored")
         )

@@ -47,6 +47,18 @@ def test_groups_are_exact_and_the_directory_fits_them(spark, tmp_path, key_bits)
     assert rows_of(known) == [(900, min(groups["a b"])), (901, -20)]
 
 
+def test_a_bucket_owner_merges_partial_groups_by_their_bytes(spark, tmp_path):
+    # The hashes are made up for the test, so that two texts collide in all of their bits.
+    partial = [(5, "x", 9, 2, "a"), (5, "x", 3, 4, "a"), (5, "x", 7, 1, "b"), (6, "y", 1, 1, None)]
+    columns = "key bigint, text_sha256 string, keep_id bigint, group_size bigint, text string"
+    index = HashIndex(spark, str(tmp_path / "index"), capacity=2, key_bits=3)
+    index.build(spark.createDataFrame(partial, columns))
+    assert rows_of(index.entries(), "key", "link", "keep_id", "group_size", "text") == [
+        (5, 0, 3, 6, "a"), (5, 1, 7, 1, "b"), (6, 0, 1, 1, None),
+    ]
+    assert rows_of(index.directory()) == [(0, 1, 0, 0)]
+
+
 def test_one_row_of_each_text_stays_with_its_columns(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (2, "a"), (3, None), (4, ""), (5, "b")])
     kept = drop_exact_duplicates(docs)
