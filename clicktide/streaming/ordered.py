@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clicktide.functions.columns import present
 from clicktide.functions.times import floor_to
 from clicktide.operators.bursts import find_bursts
 from clicktide.operators.lateness import with_mark
@@ -64,10 +63,11 @@ def in_time_order(
     only: Column | None = None,
     keep_s: int | None = None,
 ) -> None:
-    """Hold events in Spark's state until the watermark passes them, then hand them over.
+    """Hold events until the watermark passes them, then hand them over.
 
     Times are rounded down to ``grain_s``, and equal rows are handed over as one with their number
-    in ``cnt``. The state is keyed by that whole row, which spreads a hot key over all tasks.
+    in ``cnt``. Spark's state holds only the seconds at which something falls due. The events are
+    never looked up by key, so they wait in Parquet, which takes them in bulk.
 
     By a turn's end, every event before its ``clock_s`` has been handed over. A turn also comes
     when the watermark is any of ``wake_after_s`` past an event, so deadlines fire for silent keys.
@@ -81,31 +81,33 @@ def in_time_order(
         carry = Carry(job.state_folder("time_order"), carry_schema)
     else:
         carry = RollingCarry(job.state_folder("recent_turns"), carry_schema, keep_s)
-    is_event = F.col("alarm") == 0
-    with_alarms = (
+    timely = (
         reduce(DataFrame.unionByName, (job.watermarked(events, delay_s) for events in streams))
         .where(F.lit(True) if only is None else only)
         .withColumn("epoch_s", floor_to("epoch_s", grain_s))
-        .select("*", F.posexplode(F.lit([grain_s, *wake_after_s])).alias("alarm", "after_s"))
-        .select(
-            DUE,
-            (F.col("epoch_s") + F.col("after_s")).alias("due_s"),
-            *(F.when(is_event, F.col(column)).alias(column) for column in columns),
-        )
     )
-    held = due_at(with_alarms, "due_s").groupBy(*with_alarms.columns).agg(F.count("*").alias("cnt"))
+    deadlines = F.array(*(F.col("epoch_s") + after_s for after_s in (grain_s, *wake_after_s)))
+    alarms = due_at(timely.select(DUE, F.explode(deadlines).alias("due_s")), "due_s")
+    ringing = alarms.groupBy(DUE, "due_s").count().select("due_s")
+    events = timely.select(*columns)
+    waiting = Carry(job.state_folder("waiting_events"), events.schema)
 
     @with_cached_batch
-    def take_turn(released: DataFrame, batch_id: int) -> None:
-        clock_s = released.agg(F.max("due_s")).first()[0]
-        if clock_s is None:
-            carry.pass_on(released.sparkSession, batch_id)
-            return
-        previous_s, carried = carry.into(released, batch_id)
-        rows = released.where(present("epoch_s")).select(*columns, "cnt")
-        Turn(batch_id, rows, carried, previous_s, clock_s).take(handle, carry)
-
-    job.each_batch("time_order", held, take_turn)
+    def take_turn(batch: DataFrame, batch_id: int) -> None:
+        previous_s, waited = waiting.into(batch, batch_id)
+        clock_s = batch.agg(F.greatest(F.max("due_s"), F.lit(previous_s))).first()[0]
+        arrived = batch.where(F.col("epoch_s") > previous_s - grain_s).select(*columns)
+        held, is_due = waited.union(arrived), F.col("epoch_s") <= clock_s - grain_s
+        if clock_s == previous_s:
+            carry.pass_on(batch.sparkSession, batch_id)
+        else:
+            _, carried = carry.into(batch, batch_id)
+            released = held.where(is_due).groupBy(*columns).agg(F.count("*").alias("cnt"))
+            with cached(released) as rows:
+                Turn(batch_id, rows, carried, previous_s, clock_s).take(handle, carry)
+        waiting.leave(batch_id, clock_s, held.where(~is_due))
+
+    job.each_batch("time_order", events.unionByName(ringing, allowMissingColumns=True), take_turn)
 
 
 def in_arrival_order(
