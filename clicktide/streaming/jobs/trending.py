@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktide.functions.columns import present
 from clicktide.functions.times import HOUR
 from clicktide.operators.ranking import rank_spans
 from clicktide.operators.windows import Windows, clip_spans, sum_spans
 from clicktide.plans.behavior import views_in
 from clicktide.plans.trending import FEED_VIEW, SLIDE_S, item_boards, rank_through_view
 from clicktide.sources.tables import BEHAVIOR_EVENTS, Table
-from clicktide.streaming.event_time import DUE, due_at, group_by_period
-from clicktide.streaming.job import DEFAULT_DELAY_S, StreamJob, with_cached_batch
+from clicktide.streaming.carry import RollingCarry
+from clicktide.streaming.event_time import DUE, due_at, group_by_period, group_by_window
+from clicktide.streaming.job import DEFAULT_DELAY_S, BatchHandler, StreamJob, with_cached_batch
 from clicktide.streaming.open_windows import apply_changelog, changelog_of, log_ranking_changes
 from clicktide.streaming.ordered import Turn, in_time_order
 from clicktide.streaming.replay import replay
@@ -24,14 +26,15 @@ BEST_SELLERS = Table(
 
 SPANS_SCHEMA = "item_id bigint, first_end bigint, last_end bigint, cnt bigint"
 
+SLIDES_VIEW = "behavior_slides"
 WINDOWS_VIEW = "behavior_windows"
 OWN_COUNTS_VIEW = "window_counts"
 
 COUNT_VIEWS_LIVE = f"""
-    SELECT window_end, item_id, count(*) AS cnt
-    FROM {WINDOWS_VIEW}
+    SELECT slide_end, item_id, count(*) AS cnt
+    FROM {SLIDES_VIEW}
     WHERE behavior = 'pv' AND item_id IS NOT NULL
-    GROUP BY {DUE}, window_end, item_id
+    GROUP BY {DUE}, slide_end, item_id
 """
 
 COUNT_SALES_LIVE = f"""
@@ -99,21 +102,59 @@ def hot_items_sql(
     top: int = 5,
     delay_s: int = DEFAULT_DELAY_S,
 ) -> None:
-    """Rank what an analyst's SQL statement counts over the live view behavior_windows.
+    """Rank what an analyst's SQL statement counts over a live view of behaviour.
 
-    The view has each behaviour event once per window, with window_end and due, the watermarked
-    column. The statement groups by both and returns window_end, item_id and cnt. Each window is
-    ranked once, when it closes.
+    The view behavior_slides has each event once, with slide_end and due, the watermarked column.
+    The statement groups by both and returns slide_end, item_id and cnt, and a window's count is
+    the sum over its slides. For a measure that does not add up, or can be negative, use
+    behavior_windows and window_end instead. That view has each event once per window, and so takes
+    that much more state. Each window is ranked once, when it closes.
     """
-    _expose_behavior(job, source, Windows(window_s, slide_s), delay_s)
+    windows = Windows(window_s, slide_s)
+    _expose_behavior(job, source, windows, delay_s)
+    counts = job.spark.sql(statement)
 
-    @with_cached_batch
     def rank(closed: DataFrame, batch_id: int) -> None:
+        job.publish(RANKINGS, rank_through_view(closed, top), batch_id)
+
+    @with_cached_batch
+    def rank_if_any(closed: DataFrame, batch_id: int) -> None:
         # All counts of a window leave the state in the same micro-batch.
         if closed.count() > 0:
-            job.publish(RANKINGS, rank_through_view(closed, top), batch_id)
+            rank(closed, batch_id)
 
-    job.each_batch("rankings", job.spark.sql(statement), rank)
+    if "window_end" in counts.columns:
+        job.each_batch("rankings", counts, rank_if_any)
+    else:
+        _sum_closed_slides(job, counts, windows, rank)
+
+
+def _sum_closed_slides(
+    job: StreamJob, counts: DataFrame, windows: Windows, publish: BatchHandler
+) -> None:
+    """Add up ``slide_end, item_id, cnt`` per window, and publish each window when it closes."""
+    carry = RollingCarry(job.state_folder("closed_slides"), SPANS_SCHEMA, windows.size_s)
+    # A window must also close if its last slide has no count.
+    ends = group_by_window(job.spark.table(WINDOWS_VIEW)).count().select("window_end")
+
+    @with_cached_batch
+    def add_up(closed: DataFrame, batch_id: int) -> None:
+        clock_s = closed.agg(F.max("window_end")).first()[0]
+        if clock_s is None:
+            carry.pass_on(closed.sparkSession, batch_id)
+            return
+        previous_s, carried = carry.into(closed, batch_id)
+        slides = closed.where(present("slide_end")).select(
+            F.col("item_id").cast("bigint"),
+            F.col("slide_end").alias("first_end"),
+            (F.col("slide_end") + (windows.size_s - windows.slide_s)).alias("last_end"),
+            F.col("cnt").cast("bigint"),
+        )
+        closing = clip_spans(carried.union(slides), windows, previous_s, clock_s)
+        publish(sum_spans(closing, windows, ["item_id"]), batch_id)
+        carry.leave(batch_id, clock_s, slides.where(F.col("last_end") > clock_s))
+
+    job.each_batch("rankings", counts.unionByName(ends, allowMissingColumns=True), add_up)
 
 
 def hot_items_changelog(
@@ -179,12 +220,14 @@ def custom_ranking_sql(
 
 
 def _expose_behavior(job: StreamJob, source: str, windows: Windows, delay_s: int) -> None:
-    """Name the whole stream behavior_feed, and its events by window behavior_windows.
+    """Name the stream behavior_feed, by slide behavior_slides, and by window behavior_windows.
 
     ``epoch_s`` is always the true time. Only ``due`` is kept within the range of a watermark.
     """
     events = job.watermarked(job.read(source, BEHAVIOR_EVENTS), delay_s)
     events.createOrReplaceTempView(FEED_VIEW)
+    slides = events.withColumn("slide_end", windows.first_end())
+    due_at(slides, "slide_end").createOrReplaceTempView(SLIDES_VIEW)
     spread = events.select("*", windows.each_end(windows.first_end(), windows.last_end()))
     due_at(spread, "window_end").createOrReplaceTempView(WINDOWS_VIEW)
 
