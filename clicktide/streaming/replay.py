@@ -8,10 +8,9 @@ import math
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.functions.columns import count_up_to
 from clicktide.session import scratch_folder, settings, shuffle_partitions, temporary_folder
 from clicktide.sources import folders
 from clicktide.sources.tables import Table
@@ -58,8 +57,8 @@ def replay(
 
 
 def write_parquet_loads(rows: DataFrame, path: str) -> None:
-    """The ``LoadWriter`` for jobs that read Parquet."""
-    rows.write.partitionBy("load").parquet(path)
+    """The ``LoadWriter`` for jobs that read Parquet. Small files let all cores read one load."""
+    rows.write.option("maxRecordsPerFile", ROWS_PER_PARTITION).partitionBy("load").parquet(path)
 
 
 def replay_rows(
@@ -118,9 +117,19 @@ def _stage(
     shares = [load / loads for load in range(1, loads)]
     cuts = sorted(set(positions.approxQuantile(order, shares, 0.1 / loads))) or [0.0]
     for rows, home in zip(history, homes):
-        staged = rows.withColumn("load", count_up_to(F.lit(cuts), F.col(order)))
+        staged = rows.withColumn("load", _load_of(F.col(order), cuts))
         if loads > MAX_FILES_PER_TASK:
             staged = staged.hint("rebalance", "load")
         write_loads(staged, f"{home}/staged")
         folders.make_folder(rows.sparkSession, f"{home}/landed")
     return len(cuts) + 1
+
+
+def _load_of(position: Column, cuts: Sequence[float], first: int = 0) -> Column:
+    """``first`` plus the cuts at or before ``position``, by a binary search in generated code."""
+    if not cuts:
+        return F.lit(first)
+    middle = len(cuts) // 2
+    earlier = _load_of(position, cuts[:middle], first)
+    later = _load_of(position, cuts[middle + 1 :], first + middle + 1)
+    return F.when(position >= cuts[middle], later).otherwise(earlier)
