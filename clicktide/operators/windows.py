@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.columns import ColumnLike
 from clicktide.functions.times import floor_to, period_end
+from clicktide.operators.spreading import spread
 
 # Running sums restart after this many window lengths, which bounds the rows sorted together.
 WINDOWS_PER_BLOCK = 4
@@ -122,7 +123,7 @@ def sum_spans(
     The spans must already be aggregated, so that a key has a bounded number of them in a block.
     """
     pieces = cut_into_blocks(spans, windows, WINDOWS_PER_BLOCK * windows.size_s)
-    return sum_blocks(pieces.repartition("block", *keys), windows, keys, measures)
+    return sum_blocks(spread(pieces, "block", *keys), windows, keys, measures)
 
 
 def count_per_window(events: DataFrame, windows: Windows, keys: Sequence[str] = ()) -> DataFrame:
