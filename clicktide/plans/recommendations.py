@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.functions.times import DAY, floor_to
-from clicktide.operators.joins import splittable
+from clicktide.operators.joins import broadcast_if_small, splittable
 from clicktide.operators.ranking import top_n
+from clicktide.operators.spreading import spread, tasks_for
 from clicktide.operators.timeline import Timeline
 from clicktide.plans.behavior import read_views
 from clicktide.session import materialize
@@ -43,18 +44,22 @@ def recommend(views: DataFrame, top: int, smoothing: float) -> DataFrame:
     )
     unseen_ahead = F.col("place") - F.col("nth_seen")
     first_unseen = F.array(*(nth + F.count_if(unseen_ahead < nth) for nth in range(1, top + 1)))
-    tastes = (
+    tastes = materialize(
         Timeline.of(seen_places, ["user_id", "shelf"], ["place"])
         .numbered("nth_seen")
         .rows.groupBy("user_id", "shelf")
         .agg(F.count("*").alias("seen_items"), first_unseen.alias("places"))
     )
 
+    # Few places are among anyone's first unseen. They go to the users, who then stay put.
+    wanted = tastes.select("shelf", F.explode("places").alias("place")).distinct()
+    offered = materialize(shelves.join(wanted, ["shelf", "place"], "left_semi"))
     own_taste = F.when(F.col("shelf") != WHOLE_SHOP, F.col("seen_items")).otherwise(0)
     score = own_taste * F.col("category_share") + smoothing * F.col("shop_share")
     scored = (
-        tastes.withColumn("place", F.explode("places"))
-        .join(shelves, ["shelf", "place"])
+        spread(tastes, "user_id", tasks=tasks_for(views))
+        .withColumn("place", F.explode("places"))
+        .join(broadcast_if_small(offered), ["shelf", "place"])
         .groupBy("user_id", "item_id")
         .agg(F.max(score).alias("score"))
     )
