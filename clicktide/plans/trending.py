@@ -18,6 +18,7 @@ from clicktide.functions.times import (
 )
 from clicktide.operators.ranking import BoardStyle, board_text, gather_ranking, rank_spans, top_n
 from clicktide.operators.sketches import frequent_items
+from clicktide.operators.spreading import tasks_for
 from clicktide.operators.window_functions import MergeableFunction
 from clicktide.operators.windows import Windows, count_per_window, count_spans
 from clicktide.plans.behavior import VIEW, did, read_views
@@ -34,15 +35,29 @@ ITEM_BOARD = BoardStyle(heading="时间：", line="NO:%d:商品ID：%d点击次
 FEED_VIEW = "behavior_feed"
 COUNTS_VIEW = "item_window_counts"
 
+# A slide bears on windows that end in two hours. It is shuffled once for each of those hours, and
+# the twelve windows of an hour are summed side by side.
+_HOURS_WINDOWS = ", ".join(
+    f"sum(if(hour + {end} - slide_start BETWEEN 300 AND 3600, views, 0))"
+    for end in range(0, HOUR, SLIDE_S)
+)
+
 COUNT_VIEWS_STATEMENT = f"""
-    SELECT slide_start + ahead AS window_end, item_id, sum(views) AS cnt
-    FROM (
+    WITH slides AS (
         SELECT epoch_s - pmod(epoch_s, 300) AS slide_start, item_id, count(*) AS views
         FROM {FEED_VIEW}
         WHERE behavior = 'pv' AND item_id IS NOT NULL AND epoch_s IS NOT NULL
         GROUP BY ALL
-    ) LATERAL VIEW explode(sequence(300, 3600, 300)) AS ahead
-    GROUP BY ALL
+    ), pieces AS (
+        SELECT /*+ REPARTITION(:tasks, hour, item_id) */
+            slide_start - pmod(slide_start, 3600) + ahead AS hour, slide_start, item_id, views
+        FROM slides LATERAL VIEW explode(array(0, 3600)) AS ahead
+    ), hours AS (
+        SELECT hour, item_id, array({_HOURS_WINDOWS}) AS counts FROM pieces GROUP BY hour, item_id
+    )
+    SELECT hour + step * 300 AS window_end, item_id, cnt
+    FROM hours LATERAL VIEW posexplode(counts) AS step, cnt
+    WHERE cnt > 0
 """
 
 TOP_FIVE_STATEMENT = f"""
@@ -101,11 +116,12 @@ def hot_items_sql(
     """Run one SQL statement over the view behavior_feed.
 
     The view has the columns of behavior_events, and their epoch_s once more as the timestamp ts.
-    The default statement ranks the five most viewed items per sliding hour.
+    The default statement ranks the five most viewed items per sliding hour. A statement may use
+    :tasks, a number of partitions that suits the size of the feed.
     """
     events = BEHAVIOR_EVENTS.read(spark, tables)
     events.withColumn("ts", F.timestamp_seconds("epoch_s")).createOrReplaceTempView(FEED_VIEW)
-    return spark.sql(statement)
+    return spark.sql(statement, args={"tasks": tasks_for(events)})
 
 
 def rank_through_view(counts: DataFrame, top: int) -> DataFrame:
