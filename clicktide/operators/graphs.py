@@ -5,17 +5,19 @@ link with millions of members costs no more than its rows. Every pass is written
 folder, which keeps plans short and survives the loss of executors.
 """
 
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clicktide.operators.joins import splittable
-from clicktide.session import cached, materialize, scratch_folder, temporary_folder
+from clicktide.session import cached, materialize, scratch_folder, settings, temporary_folder
 
 STEPS_PER_PASS = 3
-# Up to this many nodes their scores are broadcast, and the edges never move.
+# Up to this many nodes their scores are broadcast, and a step takes no shuffle.
 MAX_BROADCAST_NODES = 1_000_000
+EDGES_PER_TASK = 3_000_000
 
 
 def connected_groups(memberships: DataFrame) -> DataFrame:
@@ -110,44 +112,61 @@ def page_rank(
     without outgoing edges spreads its score evenly. The scores are then proportional to the
     solution of ``y = 1 + damping * inflow(y)``, and once no ``y`` moves by more than ``e`` in a
     step, each is within a factor ``1 +- e`` of that solution.
+
+    The edges are placed once and never move. A node sends along them only the change of its ``y``,
+    and saves up changes that are well below ``e``, so the steps get cheaper as nodes settle.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    with temporary_folder(nodes.sparkSession) as folder:
+    spark = nodes.sparkSession
+    with temporary_folder(spark) as folder:
         edges = materialize(edges, f"{folder}/edges")
         flows = materialize(_flows(nodes, edges, damping), f"{folder}/flows")
-        size, passed_on = flows.agg(F.count_if("stays"), F.sum("share")).first()
-        start = F.lit(size / (size - passed_on) if size else 0.0).alias("score")
-        scores = flows.where("stays").select(F.col("source").alias("node"), start)
+        size, passed_on, rows = flows.agg(F.count_if("stays"), F.sum("share"), F.count("*")).first()
+        scores = flows.where("stays").select(F.col("source"), F.lit(0.0)).toDF("node", "score")
         if size == 0:
             return materialize(scores)
-        if size > MAX_BROADCAST_NODES:
-            return _converge(scores, flows, "shuffle_hash", size, tolerance, folder)
-        tasks = max(nodes.sparkSession.sparkContext.defaultParallelism, len(flows.inputFiles()))
-        with cached(flows.repartition(tasks, "target")) as by_target:
-            return _converge(scores, by_target, "broadcast", size, tolerance, folder)
+        start = scores.withColumns({"change": F.lit(1.0), "sent": F.lit(size / (size - passed_on))})
+        is_large = size > MAX_BROADCAST_NODES
+        end, join_hint = ("source", "shuffle_hash") if is_large else ("target", "broadcast")
+        cores = spark.sparkContext.defaultParallelism
+        tasks = cores * math.ceil(rows / (cores * EDGES_PER_TASK))
+        with (
+            settings(spark, {"spark.sql.shuffle.partitions": tasks}),
+            cached(flows.repartition(tasks, end)) as placed,
+        ):
+            # Spark plans with the partitioning of a cache only once that is filled.
+            placed.count()
+            return _converge(start, placed, join_hint, size, tolerance, folder)
 
 
 def _converge(
     scores: DataFrame, flows: DataFrame, join_hint: str, size: int, tolerance: float, folder: str
 ) -> DataFrame:
-    score = F.col("score")
+    """A full step would add ``change`` to ``score``; the next one does add ``sent``."""
+    score, change, settled = F.col("score"), F.col("change"), tolerance / (2 + tolerance)
+    worth_sending = F.when(F.abs(change) > settled / 2, change).otherwise(0.0)
     for number in count():
         for _ in range(STEPS_PER_PASS):
-            scores = _spread(scores.hint(join_hint), flows)
-        last_step, change = Observation(), score - F.col("before")
+            scores = _spread(scores.hint(join_hint), flows).withColumn("sent", worth_sending)
+        last_step = Observation()
         watched = scores.observe(
             last_step,
-            F.sum(score).alias("total"),
+            F.sum(score + change).alias("total"),
             F.sum(change).alias("growth"),
             F.max(F.abs(change)).alias("largest_change"),
         )
-        scores = materialize(watched.select("node", "score"), f"{folder}/{number}")
+        scores = materialize(watched.drop("sent"), f"{folder}/{number}")
         seen = last_step.get
-        if seen["largest_change"] <= tolerance / (2 + tolerance):
-            return materialize(scores.withColumn("score", score / seen["total"]))
-        # The scale at which the total would hold steady. It removes the slowest part of the error.
-        scores = scores.withColumn("score", score * (size / (size - seen["growth"])))
+        if seen["largest_change"] <= settled:
+            final = (score + change) / seen["total"]
+            return materialize(scores.select("node", final.alias("score")))
+        if abs(seen["growth"]) > size * settled / 2:
+            # The scale at which the total would hold steady removes the slowest part of the error.
+            scale = size / (size - seen["growth"])
+            scaled = {"score": score * scale, "change": 1 + (change - 1) * scale}
+            scores = scores.withColumns(scaled)
+        scores = scores.withColumn("sent", worth_sending)
 
 
 def _flows(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
@@ -163,8 +182,14 @@ def _flows(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
 
 
 def _spread(scores: DataFrame, flows: DataFrame) -> DataFrame:
-    sent = flows.join(scores.select(F.col("node").alias("source"), "score"), "source")
-    return sent.groupBy(F.col("target").alias("node")).agg(
-        (1 + F.sum(F.col("score") * F.col("share"))).alias("score"),
-        F.max(F.when(F.col("stays"), F.col("score"))).alias("before"),
+    stays, sent = F.col("stays"), F.col("sent")
+    change = F.when(stays, F.col("change") - sent).otherwise(sent * F.col("share"))
+    moving = flows.join(scores.withColumnRenamed("node", "source"), "source")
+    return (
+        moving.where(stays | (sent != 0))
+        .groupBy(F.col("target").alias("node"))
+        .agg(
+            F.max(F.when(stays, F.col("score") + sent)).alias("score"),
+            F.sum(change).alias("change"),
+        )
     )

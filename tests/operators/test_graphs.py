@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from clicktide.operators.graphs import connected_groups, hops_from, page_rank
+from clicktide.operators.graphs import STEPS_PER_PASS, connected_groups, hops_from, page_rank
 from clicktide.session import materialize
 from tests.support import rows_of
 
@@ -97,3 +97,19 @@ def test_page_rank_is_within_tolerance_of_the_exact_solution(spark, monkeypatch,
         spark.createDataFrame(edges, "source bigint, target bigint, weight bigint"),
     )
     np.testing.assert_allclose([score for _, score in rows_of(scores)], exact, rtol=0.001)
+
+
+def test_the_edges_of_a_large_graph_are_not_shuffled_in_each_step(spark, monkeypatch, capsys):
+    def explaining(rows, path=None):
+        if path and path.endswith("/1"):
+            rows.explain()
+        return materialize(rows, path)
+
+    monkeypatch.setattr("clicktide.operators.graphs.MAX_BROADCAST_NODES", 0)
+    monkeypatch.setattr("clicktide.operators.graphs.materialize", explaining)
+    nodes = spark.range(30).toDF("node")
+    page_rank(nodes, nodes.selectExpr("node AS source", "node DIV 2 AS target", "1 AS weight"))
+    plan = capsys.readouterr().out
+    assert plan.count("ShuffledHashJoin") == STEPS_PER_PASS
+    # The stored scores go to the edges once, and each step shuffles the sums that it sends.
+    assert plan.count("ENSURE_REQUIREMENTS") == 1 + STEPS_PER_PASS
