@@ -20,6 +20,8 @@ from clicktide.operators.spreading import spread
 
 # Running sums restart after this many window lengths, which bounds the rows sorted together.
 WINDOWS_PER_BLOCK = 4
+# Up to this many windows per row, a key's counts in a block fit in one short array.
+ARRAY_OVERLAP = 16
 
 
 @dataclass(frozen=True)
@@ -115,6 +117,18 @@ def sum_blocks(
     return occupied.select(windows.each_end(), *keys, *measures)
 
 
+def sum_into_arrays(
+    spans: DataFrame, windows: Windows, keys: Sequence[str], measure: str = "cnt"
+) -> DataFrame:
+    """``block, keys, _counts``: a key's sum for each window end in a block one window long."""
+    sums = [
+        F.expr(f"sum(if(block + {offset_s} BETWEEN first_end AND last_end, `{measure}`, 0))")
+        for offset_s in range(0, windows.size_s, windows.slide_s)
+    ]
+    pieces = spread(cut_into_blocks(spans, windows, windows.size_s), "block", *keys)
+    return pieces.groupBy("block", *keys).agg(F.array(*sums).alias("_counts"))
+
+
 def sum_spans(
     spans: DataFrame, windows: Windows, keys: Sequence[str] = (), measures: Sequence[str] = ("cnt",)
 ) -> DataFrame:
@@ -122,6 +136,14 @@ def sum_spans(
 
     The spans must already be aggregated, so that a key has a bounded number of them in a block.
     """
+    if windows.overlap <= ARRAY_OVERLAP and len(measures) == 1:
+        [measure], end = measures, F.col("block") + F.col("_step").cast("bigint") * windows.slide_s
+        return (
+            sum_into_arrays(spans, windows, keys, measure)
+            .select("block", *keys, F.posexplode("_counts").alias("_step", measure))
+            .where(F.col(measure) > 0)
+            .select(end.alias("window_end"), *keys, measure)
+        )
     pieces = cut_into_blocks(spans, windows, WINDOWS_PER_BLOCK * windows.size_s)
     return sum_blocks(spread(pieces, "block", *keys), windows, keys, measures)
 
