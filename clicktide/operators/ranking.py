@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 from clicktide.functions.columns import ColumnLike, join_null_safe
 from clicktide.functions.times import format_instant
 from clicktide.operators.joins import splittable
-from clicktide.operators.windows import Windows, cut_into_blocks, sum_blocks
-
-# Up to this many windows per row, an item's counts in a block fit in one short array.
-ARRAY_OVERLAP = 16
+from clicktide.operators.spreading import spread
+from clicktide.operators.windows import (
+    ARRAY_OVERLAP,
+    Windows,
+    cut_into_blocks,
+    sum_blocks,
+    sum_into_arrays,
+)
 
 
 def top_n(rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnLike], n: int) -> DataFrame:
@@ -56,19 +60,12 @@ def _contending_counts(
 ) -> DataFrame:
     """The window counts that reach the bar, from one array of exact counts per item and block."""
     blocks = ["block", *groups]
-    sums = [
-        F.expr(f"sum(if(block + {offset_s} BETWEEN first_end AND last_end, cnt, 0))")
-        for offset_s in range(0, windows.size_s, windows.slide_s)
-    ]
-    counted = (
-        cut_into_blocks(spans, windows, windows.size_s)
-        .groupBy(*blocks, item)
-        .agg(F.array(*sums).alias("counts"))
-    )
-    lower_bounds = counted.select(*blocks, F.array_min("counts").alias("bar"))
+    counted = sum_into_arrays(spans, windows, [*groups, item])
+    lower_bounds = counted.select(*blocks, F.array_min("_counts").alias("bar"))
+    contenders = _with_bar(counted, lower_bounds, blocks, n).where("array_max(_counts) >= bar")
     return (
-        _with_bar(counted, lower_bounds, blocks, n)
-        .select("*", F.posexplode("counts").alias("step", "cnt"))
+        spread(contenders, *blocks, item)
+        .select("*", F.posexplode("_counts").alias("step", "cnt"))
         .where(F.col("cnt") >= F.col("bar"))
         .withColumn("window_end", F.col("block") + F.col("step") * windows.slide_s)
     )

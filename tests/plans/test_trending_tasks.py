@@ -4,3 +4,7 @@ from tests.operators.test_spreading import assert_tasks_follow_the_input
 
 def test_the_default_statement_takes_more_tasks_for_more_input(spark, tmp_path, capsys):
     assert_tasks_follow_the_input(spark, tmp_path, capsys, trending.hot_items_sql)
+
+
+def test_category_rankings_take_more_tasks_for_more_input(spark, tmp_path, capsys):
+    assert_tasks_follow_the_input(spark, tmp_path, capsys, trending.hot_items_by_category)
