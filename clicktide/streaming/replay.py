@@ -11,7 +11,13 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.session import scratch_folder, settings, shuffle_partitions, temporary_folder
+from clicktide.session import (
+    scratch_folder,
+    settings,
+    shuffle_partitions,
+    temporary_folder,
+    unless_chosen,
+)
 from clicktide.sources import folders
 from clicktide.sources.tables import Table
 from clicktide.streaming.job import NO_EMPTY_BATCHES, StreamJob
@@ -34,6 +40,10 @@ PRIVATE_CHECKPOINT = {
     ),
 }
 
+# Each run of a replay ends before Spark would fold a log of state changes into a snapshot, so with
+# such a log every restart would apply the changes of all earlier loads again.
+SNAPSHOTS = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false"}
+
 # Writes rows, which have their number in ``load``, to the subfolders ``load=<n>`` of a path.
 LoadWriter = Callable[[DataFrame, str], None]
 
@@ -71,13 +81,14 @@ def replay_rows(
     spark = history[0].sparkSession
     positions = reduce(DataFrame.union, (rows.select(order) for rows in history))
     loads, partitions = _plan_loads(spark, positions.count())
+    snapshots = unless_chosen(spark, SNAPSHOTS)
     with temporary_folder(spark) as work:
         job = StreamJob(
             spark,
             scratch_folder(spark, "replay"),
             f"{work}/checkpoint",
             keep_late=order == "seq",
-            spark_settings={**PRIVATE_CHECKPOINT, PARTITIONS_SETTING: partitions},
+            spark_settings={**PRIVATE_CHECKPOINT, **snapshots, PARTITIONS_SETTING: partitions},
         )
         homes = [f"{work}/input-{number}" for number in range(len(history))]
         loads = _stage(history, homes, positions, loads, write_loads)
