@@ -29,16 +29,7 @@ class ByteBpe:
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        parts = json.loads(definition)
-        splitter, added = parts["pre_tokenizer"] or {}, parts["added_tokens"]
-        if (
-            parts["normalizer"]
-            or splitter.get("type") != "ByteLevel"
-            or splitter["add_prefix_space"]
-            or not splitter.get("use_regex", True)
-            or any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
-        ):
-            raise ValueError("expected a byte-level BPE that leaves the text as it is")
+        added = _checked_parts(definition)["added_tokens"]
         sizes = {number: len(token) for token, number in self.tokenizer.get_vocab().items()}
         sizes |= {token["id"]: len(token["content"].encode()) for token in added}
         self.token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
@@ -60,6 +51,28 @@ class ByteBpe:
         return Ragged(ids, np.searchsorted(offsets_of(self.token_bytes[ids]), data.offsets))
 
 
+def id_count(definition: bytes) -> int:
+    """One more than the highest id, found without the memory that a built tokenizer takes."""
+    parts = _checked_parts(definition)
+    vocabulary = parts["model"]["vocab"]
+    ids = vocabulary.values() if isinstance(vocabulary, dict) else range(len(vocabulary))
+    return max(chain(ids, (token["id"] for token in parts["added_tokens"]))) + 1
+
+
+def _checked_parts(definition: bytes) -> dict:
+    parts = json.loads(definition)
+    splitter, added = parts["pre_tokenizer"] or {}, parts["added_tokens"]
+    if (
+        parts["normalizer"]
+        or splitter.get("type") != "ByteLevel"
+        or splitter["add_prefix_space"]
+        or not splitter.get("use_regex", True)
+        or any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
+    ):
+        raise ValueError("expected a byte-level BPE that leaves the text as it is")
+    return parts
+
+
 def _opens_word(texts: Ragged) -> np.ndarray:
     visible = np.frombuffer(texts.values.tobytes().translate(NEVER_SPACE) + b"\0", bool).copy()
     visible[texts.offsets] = False

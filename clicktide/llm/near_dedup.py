@@ -16,7 +16,7 @@ from clicktide.llm.batches import map_batches
 from clicktide.llm.corpus import keep_documents, texts_of
 from clicktide.llm.similarity import SKETCH_COLUMNS, Similarity, similar_groups, sketch
 from clicktide.operators.joins import broadcast_if_small, splittable
-from clicktide.session import materialize
+from clicktide.session import materialize, materialize_narrow
 
 
 def near_duplicates(
@@ -50,8 +50,9 @@ def near_duplicates(
         lambda rows: texts.join(broadcast_if_small(rows), "unit"),
         similarity,
     ).select("unit", "n_shingles", "group")
-    smallest = grouped.groupBy("group").agg(F.min("unit").alias("component_id"))
-    return grouped.join(splittable(smallest), "group").select(
+    below = grouped.where("unit < group").groupBy("group").agg(F.min("unit").alias("smallest"))
+    grouped = grouped.join(broadcast_if_small(materialize_narrow(below)), "group", "left")
+    return grouped.withColumn("component_id", F.coalesce("smallest", "group")).select(
         F.col("unit").alias("doc_id"),
         "n_shingles",
         "component_id",
@@ -73,7 +74,7 @@ def tensored_keys(sketches: DataFrame, per_collection: int) -> DataFrame:
     bands = sketches.select("unit", "n_shingles", F.posexplode("bands").alias("position", "band"))
     shared = bands.groupBy("band").count().where("count > 1").select("band")
     is_left = F.col("position") < per_collection
-    collections = materialize(
+    collections = materialize_narrow(
         bands.join(splittable(shared), "band")
         .groupBy("unit", "n_shingles")
         .agg(

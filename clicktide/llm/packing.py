@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.llm.batches import Ragged, map_batches, offsets_of, runs
-from clicktide.llm.byte_bpe import ByteBpe
+from clicktide.llm.byte_bpe import ByteBpe, id_count
 from clicktide.llm.corpus import texts_of
 from clicktide.llm.ranges import number_list, range_of, range_starts
 from clicktide.llm.tokens import per_worker, read_vocabulary
@@ -45,7 +45,7 @@ def pack_documents(
         raise ValueError("sequence_length must be positive and end_id not negative")
     spark = docs.sparkSession
     definition = read_vocabulary(tokenizer_path, DEFAULT_TOKENIZER)
-    vocabulary_size = max(len(ByteBpe(definition).token_bytes), end_id + 1)
+    vocabulary_size = max(id_count(definition), end_id + 1)
     stored_id = np.dtype("<u2" if vocabulary_size <= 1 << 16 else "<u4")
     directions = np.random.RandomState(seed).standard_normal((DIMENSIONS, vocabulary_size))
     tools = per_worker(spark, (definition, directions), lambda both: (ByteBpe(both[0]), both[1]))

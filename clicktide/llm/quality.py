@@ -24,7 +24,7 @@ ROW_BITS, DIMENSIONS = 15, 64
 INDEX_SIGNS = (1, -1, 1, -1)
 POOLED_FEATURES, HIDDEN_UNITS = DIMENSIONS + 3, 16
 WEIGHT_DECAY = 0.5
-WORDS_PER_BLOCK = 4096
+WORDS_PER_BLOCK, ROWS_PER_BLOCK = 4096, 512
 KEEP_THRESHOLD = 0.3
 
 
@@ -89,11 +89,8 @@ class QualityModel:
 
         known = labels.select("doc_id", (F.col("quality") == 1).cast("int").alias("label")).dropna()
         schema = "draw bigint, label int, features array<double>"
-        rows = map_batches(sample.draw(docs, known), pool_batch, schema).toArrow()
-        rows = rows.sort_by([("draw", "ascending"), ("label", "ascending")])
-        features = rows["features"].combine_chunks().flatten().to_numpy()
-        features, targets = features.reshape(-1, POOLED_FEATURES), rows["label"].to_numpy()
-        return cls(vectors, Network.fit(features, targets, sample.seed))
+        rows = map_batches(sample.draw(docs, known), pool_batch, schema)
+        return cls(vectors, Network.fit(*_in_draw_order(rows), sample.seed))
 
     def score(self, text: Column) -> Column:
         """The probability that a whole text is good. Null is scored as empty."""
@@ -138,14 +135,35 @@ def word_vectors(docs: DataFrame, seed: int = 0) -> np.ndarray:
     names = ["neighbours", *(f"d{dimension}" for dimension in range(DIMENSIONS))]
     schema = ", ".join(f"`{name}` bigint" for name in ["row", *names])
     partial = texts_of(docs).select("text").mapInArrow(accumulate, schema)
-    row, neighbours, *sums = (c.to_numpy() for c in partial.groupBy("row").sum(*names).toArrow())
-    sums = np.column_stack(sums)
-    centred = sums - np.outer(neighbours, sums.sum(axis=0) / max(neighbours.sum(), 1))
+    return _unit_vectors(partial.groupBy("row").sum(*names).toArrow())
+
+
+def _unit_vectors(totals: pa.Table) -> np.ndarray:
+    """Centre and scale ``row, neighbours`` and the sums, a block at a time to spare copies."""
+    blocks = totals.to_batches(ROWS_PER_BLOCK)
+    overall = np.zeros(DIMENSIONS + 1, np.int64)
+    for block in blocks:
+        overall += [column.to_numpy().sum() for column in block.columns[1:]]
     vectors = np.zeros((1 << ROW_BITS, DIMENSIONS), np.float32)
-    vectors[row] = centred / (np.linalg.norm(centred, axis=1, keepdims=True) + 1e-9)
+    for block in blocks:
+        row, neighbours, *sums = (column.to_numpy() for column in block.columns)
+        centred = np.column_stack(sums) - np.outer(neighbours, overall[1:] / max(overall[0], 1))
+        vectors[row] = centred / (np.linalg.norm(centred, axis=1, keepdims=True) + 1e-9)
     return vectors
 
 
+def _in_draw_order(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The ``features`` and the ``label`` of each row, copied straight to their place."""
+    rows = sample.toArrow()
+    labels = rows["label"].to_numpy()
+    order = np.lexsort((labels, rows["draw"].to_numpy()))
+    features, places = np.empty((len(rows), POOLED_FEATURES)), np.argsort(order)
+    for chunk in rows["features"].chunks:
+        taken, places = np.split(places, [len(chunk)])
+        features[taken] = chunk.flatten().to_numpy().reshape(-1, POOLED_FEATURES)
+    return features, labels[order]
+
+
 def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     """Per text: the mean word vector, its length, neighbours' mean likeness and the log size."""
     words = _table_rows(texts)

@@ -14,7 +14,8 @@ their full shingle sets are similar, yet a bucket is never expanded into all of
 One link joins two groups, so their other pairs are compared only if the likeliest ones fail.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import count
 
@@ -26,9 +27,9 @@ from pyspark.sql import functions as F
 from clicktide.llm.batches import Ragged, map_batches
 from clicktide.llm.words import GOLDEN_GAMMA, mix, shingle_sets, split_words
 from clicktide.operators.graphs import component_roots
-from clicktide.operators.joins import splittable
+from clicktide.operators.joins import broadcast_if_small
 from clicktide.operators.ranking import top_n
-from clicktide.session import materialize, temporary_folder
+from clicktide.session import materialize, materialize_narrow, temporary_folder
 
 SKETCH_COLUMNS = "n_shingles bigint, digest binary, bands array<bigint>"
 CENTRES_PER_UNIT = 3
@@ -38,6 +39,7 @@ FIRST_TRIES = 8
 BITMAP_WORDS = 32
 # Enough to reach the roots of most trees, and to see that they are roots, with one stored table.
 CLIMBS_PER_PASS = 3
+LINKS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -107,31 +109,38 @@ def similar_groups(
     with temporary_folder(sketches.sparkSession) as folder:
         search = _Search(folder, with_texts, similarity)
         sets = sketches.groupBy("digest").agg(F.min("unit").alias("first"), F.count("*").alias("n"))
-        repeated = splittable(sets.where("n > 1").drop("n"))
-        copies = materialize(
+        repeated = search.lookup(sets.where("n > 1").drop("n"))
+        copies = materialize_narrow(
             sketches.join(repeated, "digest")
             .where("unit != first")
             .groupBy("unit")
             .agg(F.min("first").alias("first"))
         )
+        copies = broadcast_if_small(copies)
         distinct = sketches.where("n_shingles > 0").join(copies, "unit", "left_anti")
         members = search.members(table_keys(distinct.select("unit", "n_shingles", "bands")))
         groups = materialize(search.groups(members).toDF("first", "group"))
     first = F.coalesce("first", "unit")
     grouped = sketches.join(copies, "unit", "left").withColumn("first", first)
-    grouped = grouped.join(groups, "first", "left")
+    grouped = grouped.join(broadcast_if_small(groups), "first", "left")
     return grouped.withColumn("group", F.coalesce("group", "first")).drop("first")
 
 
-def _shared(keys: DataFrame) -> DataFrame:
-    """The ``unit, key`` rows whose key others have too, with its ``size`` and its ``bucket``.
-
-    Keys with the same units have the same bucket.
-    """
-    buckets = keys.groupBy("key").agg(
-        F.count("*").alias("size"), F.bit_xor(F.xxhash64("unit")).alias("bucket")
-    )
-    return keys.join(splittable(buckets.where("size > 1")), "key")
+def _stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's links, replaced by one from each ``label`` to the smallest that they lead to."""
+    links = [np.column_stack([end.to_numpy() for end in batch.columns]) for batch in batches]
+    if not links:
+        return
+    labels, ends = np.unique(np.concatenate(links), return_inverse=True)
+    ends, root = ends.reshape(-1, 2), np.arange(len(labels))
+    while len(ends):
+        np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+        ends = ends[ends[:, 0] != ends[:, 1]]
+    moved = labels != labels[root]
+    yield pa.record_batch([labels[moved], labels[root][moved]], ["label", "root"])
 
 
 class _Search:
@@ -145,7 +154,21 @@ class _Search:
         self.similarity = similarity
 
     def store(self, rows: DataFrame) -> DataFrame:
-        return materialize(rows, next(self.paths))
+        return materialize_narrow(rows, next(self.paths))
+
+    def lookup(self, rows: DataFrame) -> DataFrame:
+        """Store narrow rows for a join, which takes no shuffle if they are few."""
+        return broadcast_if_small(self.store(rows))
+
+    def _shared(self, keys: DataFrame) -> DataFrame:
+        """The ``unit, key`` rows whose key others have too, with its ``size`` and its ``bucket``.
+
+        Keys with the same units have the same bucket. The rows are partitioned by unit.
+        """
+        buckets = keys.groupBy("key").agg(
+            F.count("*").alias("size"), F.bit_xor(F.xxhash64("unit")).alias("bucket")
+        )
+        return keys.join(self.store(buckets.where("size > 1")), "key").repartition("unit")
 
     def members(self, keys: DataFrame) -> DataFrame:
         """``bucket, unit, n_shingles, tables, mates`` for buckets of two or more units.
@@ -153,7 +176,7 @@ class _Search:
         Near copies meet in most tables, and ``tables`` says for how many a bucket stands.
         """
         merged = (
-            _shared(keys)
+            self._shared(keys)
             .groupBy("unit", "n_shingles", "bucket")
             .agg(F.count("*").alias("tables"), F.sum(F.col("size") - 1).alias("mates"))
         )
@@ -164,7 +187,7 @@ class _Search:
     def groups(self, members: DataFrame) -> DataFrame:
         """``unit, group`` for at least the units that do not name their own group."""
         trees = self._trees(members)
-        entries = members.join(trees, "unit", "left").select(
+        entries = members.join(broadcast_if_small(trees), "unit", "left").select(
             "bucket",
             "unit",
             "n_shingles",
@@ -179,10 +202,20 @@ class _Search:
         if not crowded.isEmpty():
             rare = self.store(self._mixed(self._by_rare_shingle(crowded)))
             pairs = pairs.union(self._pairs(rare.where("label != main"), rare))
-        roots = component_roots(self._links(pairs)).toDF("label", "root")
+        roots = self._roots(self._links(pairs))
         labelled = trees.where("label != unit").select("unit", "label")
-        joined = labelled.join(roots, "label", "left").select("unit", F.coalesce("root", "label"))
-        return joined.union(roots)
+        joined = labelled.join(broadcast_if_small(roots), "label", "left")
+        return joined.select("unit", F.coalesce("root", "label")).union(roots)
+
+    def _roots(self, links: DataFrame) -> DataFrame:
+        """``label, root`` for each label that ``links`` lead to a smaller one, and the smallest.
+
+        Each task settles a bounded share of the links. Joins are left to tie the shares together.
+        """
+        links = self.store(links)
+        tasks = max(math.ceil(links.count() / LINKS_PER_TASK), 1)
+        stars = links.repartition(tasks).mapInArrow(_stars, "label bigint, root bigint")
+        return self.store(stars) if tasks == 1 else component_roots(stars).toDF("label", "root")
 
     def _trees(self, members: DataFrame) -> DataFrame:
         """``unit, tried, label``: the mates that a unit proved unlike, and its tree's root.
@@ -195,9 +228,11 @@ class _Search:
             F.max("mates").alias("rank"), F.max(F.struct("mates", "unit"))["unit"].alias("right")
         )
         met = (
-            members.join(splittable(centres), "bucket")
-            .where(F.col("unit") != F.col("right"))
-            .groupBy(F.col("unit").alias("left"), "right", "rank")
+            members.join(self.lookup(centres), "bucket")
+            .withColumnRenamed("unit", "left")
+            .where(F.col("left") != F.col("right"))
+            .repartition("left")
+            .groupBy("left", "right", "rank")
             .agg(F.sum("tables").alias("tables"))
         )
         best = top_n(met, ["left"], [F.desc("tables"), "right"], CENTRES_PER_UNIT)
@@ -213,10 +248,11 @@ class _Search:
         )
         while True:
             parents = trees.where("label != unit").select("unit", "label").toDF("label", "above")
+            parents = broadcast_if_small(parents)
             for _ in range(CLIMBS_PER_PASS):
                 trees = trees.drop("above").join(parents, "label", "left")
                 trees = trees.withColumn("label", F.coalesce("above", "label"))
-            trees = self.store(trees)
+            trees = materialize(trees, next(self.paths))
             if trees.where("above is not null").isEmpty():
                 return trees
 
@@ -237,8 +273,9 @@ class _Search:
         )
         hopeful = self.similarity.reached(F.col("reach"), F.col("n_shingles") + F.col("smallest"))
         friends = F.when(F.col("label") == F.col("main"), F.col("main_size")).otherwise(1)
-        mixed = entries.join(splittable(buckets.where("size > main_size")), "bucket").where(hopeful)
-        return mixed.select(*entries.columns, "main", (F.col("size") - friends).alias("strangers"))
+        mixed = entries.join(self.lookup(buckets.where("size > main_size")), "bucket")
+        strangers = (F.col("size") - friends).alias("strangers")
+        return mixed.where(hopeful).select(*entries.columns, "main", strangers)
 
     def _pairs(self, asking: DataFrame, mixed: DataFrame) -> DataFrame:
         """Each asking entry with its bucket mates of other labels that could still be similar.
@@ -250,8 +287,8 @@ class _Search:
         fields, apart = ["unit", "label", "tried", "n_shingles", "reach"], F.lit(0)
         if "bitmap" in mixed.columns:
             fields.append("bitmap")
-            words = range(BITMAP_WORDS)
-            apart = sum(F.bit_count(a.bitmap[word].bitwiseXOR(b.bitmap[word])) for word in words)
+            differing = F.zip_with(a.bitmap, b.bitmap, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+            apart = F.aggregate(differing, apart, lambda total, bits: total + bits)
         untried = ~(F.array_contains(a.tried, b.unit) | F.array_contains(b.tried, a.unit))
         left, right = F.least(a, b), F.greatest(a, b)
         return (
@@ -272,6 +309,7 @@ class _Search:
         shingle flips one bit of the bitmap, so two sets differ at least as much as their bitmaps.
         """
         similarity, bits = self.similarity, 64 * BITMAP_WORDS
+        names = ["unit", "n_shingles", "tried", "label"]
 
         def describe(batch: pa.RecordBatch) -> list:
             sets = similarity.sets(batch["text"])
@@ -279,23 +317,21 @@ class _Search:
             np.logical_xor.at(flipped, (sets.owners, sets.values % bits), True)
             offsets = BITMAP_WORDS * np.arange(len(batch) + 1)
             return [
-                batch["unit"],
+                *(batch[name] for name in names),
                 Ragged(sets.values.view(np.int64), sets.offsets).to_lists(),
                 Ragged(np.packbits(flipped).view(np.int64), offsets).to_lists(),
             ]
 
-        units = self.store(entries.select("unit", "n_shingles", "tried", "label").distinct())
-        texts = self.with_texts(units).select("unit", "text")
-        schema = "unit bigint, shingles array<bigint>, bitmap array<bigint>"
-        sets = self.store(map_batches(texts, describe, schema))
+        units = self.store(entries.select(*names).distinct())
+        schema = f"{units.schema.toDDL()}, shingles array<bigint>, bitmap array<bigint>"
+        sets = materialize(map_batches(self.with_texts(units), describe, schema), next(self.paths))
         commonest_first = Window.partitionBy("unit").orderBy(F.desc("size"), "bucket")
         return self.store(
-            _shared(sets.select("unit", F.explode("shingles").alias("key")))
+            self._shared(sets.select("unit", F.explode("shingles").alias("key")))
             .select("bucket", "unit", F.count("*").over(commonest_first).alias("reach"))
             .distinct()
-            .join(units, "unit")
-            .where(100 * F.col("reach") >= similarity.percent * F.col("n_shingles"))
             .join(sets.drop("shingles"), "unit")
+            .where(100 * F.col("reach") >= similarity.percent * F.col("n_shingles"))
         )
 
     def _links(self, pairs: DataFrame) -> DataFrame:
@@ -306,8 +342,9 @@ class _Search:
         compared = self.store(self._compare(ranked.where(turn <= FIRST_TRIES).distinct()))
         outcomes = compared.groupBy(*labels).agg(F.max(F.struct("similar", turn)).alias("best"))
         undecided = outcomes.where(~F.col("best.similar") & (F.col("best.turn") == FIRST_TRIES))
+        undecided = self.store(undecided.select(*labels))
         if undecided.count():
-            everything = pairs.drop("apart").join(splittable(undecided), labels, "left_semi")
+            everything = pairs.drop("apart").join(broadcast_if_small(undecided), labels, "semi")
             compared = compared.drop("turn").unionByName(self._compare(everything.distinct()))
         return compared.where("similar").select(*labels)
 

@@ -128,3 +128,11 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     path = path or scratch_folder(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_narrow(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """``materialize`` short rows in one file per core.
+
+    Moving them once more costs less than a writer, and a tiny file, for every shuffle partition.
+    """
+    return materialize(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism), path)
