@@ -13,8 +13,8 @@ from clicktide.llm.corpus import texts_of, with_excerpts
 from clicktide.llm.pasted import pasted_passages
 from clicktide.llm.similarity import SKETCH_COLUMNS, Similarity, similar_groups, sketch
 from clicktide.llm.words import Words, hash_windows, mix, shingle_sets, split_words
-from clicktide.operators.joins import broadcast_if_small, splittable
-from clicktide.session import materialize
+from clicktide.operators.joins import broadcast_if_small
+from clicktide.session import materialize, materialize_narrow, short_lived_shuffles
 
 
 class _Paragraphs(NamedTuple):
@@ -38,12 +38,13 @@ def remove_repeated_passages(
     text comes back empty. A repeated row is cleaned each time, and is no repeat of itself.
     """
     texts = texts_of(docs)
-    spans = repeated_paragraphs(docs, min_words, similarity).union(pasted_passages(docs, min_words))
-    merged = materialize(_merge_overlaps(spans))
-    removals = merged.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("start", "end", "source_id"))).alias("removed")
-    )
-    marked = texts.join(broadcast_if_small(removals, merged), "doc_id", "left")
+    in_order = F.sort_array(F.collect_list(F.struct("start", "end", "source_id")))
+    with short_lived_shuffles(docs.sparkSession):
+        paragraphs = repeated_paragraphs(docs, min_words, similarity)
+        merged = _merge_overlaps(paragraphs.union(pasted_passages(docs, min_words)))
+        removals = materialize_narrow(merged.groupBy("doc_id").agg(in_order.alias("removed")))
+    spans = removals.select(F.explode("removed"))
+    marked = texts.join(broadcast_if_small(removals, spans), "doc_id", "left")
     removed = F.coalesce("removed", F.array())
     return marked.select(
         "doc_id",
@@ -99,8 +100,9 @@ def repeated_paragraphs(
     clusters = grouped.groupBy("group").agg(
         longest_of_first["place"].alias("source"), F.max("doc_id").alias("last_id")
     )
+    clusters = materialize_narrow(clusters.where("source.doc_id < last_id").drop("last_id"))
     repeats = materialize(
-        grouped.join(splittable(clusters.where("source.doc_id < last_id")), "group")
+        grouped.join(broadcast_if_small(clusters), "group")
         .where("doc_id > source.doc_id")
         .select(place.alias("copy"), "source", F.col("source.doc_id").alias("source_id"), "joined")
     )

@@ -11,14 +11,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.llm.batches import Ragged, map_batches, runs
 from clicktide.llm.corpus import texts_of
 from clicktide.llm.words import GOLDEN_GAMMA, hash_windows, mix, split_words
-from clicktide.operators.joins import broadcast_if_small, splittable
-from clicktide.session import materialize, temporary_folder
+from clicktide.operators.joins import broadcast_if_small
+from clicktide.session import materialize, materialize_narrow, temporary_folder
 
 
 class _Stretches(NamedTuple):
@@ -50,31 +50,36 @@ def pasted_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
             "anchor bigint, digest bigint, doc_id bigint, start int, `end` int",
         )
         stretches = materialize(stretches, f"{folder}/stretches")
-        shared = materialize(_in_several_documents(stretches, ["anchor"]).drop("source_id"))
-    firsts = materialize(shared.groupBy(*stretch).agg(F.min("doc_id").alias("doc_id")))
-    parts = _repeated_parts(_in_several_documents(firsts, ["anchor"]), texts, min_words)
-    earlier = parts.groupBy("doc_id", "digest").agg(F.min("source_id").alias("source_id"))
-    sources = firsts.join(earlier, ["doc_id", "digest"], "left").select(
-        *stretch,
-        F.col("doc_id").alias("first_id"),
-        F.coalesce("source_id", "doc_id").alias("source_id"),
+        varied = (F.min("digest") < F.max("digest")).alias("varied")
+        shared = _in_several_documents(stretches, ["anchor"], varied, f"{folder}/anchors")
+        shared = materialize_narrow(shared)
+    firsts = shared.groupBy(*stretch, "varied").agg(F.min("doc_id").alias("doc_id"))
+    firsts = materialize_narrow(firsts)
+    parts = _repeated_parts(firsts.where("varied"), texts, min_words)
+    sources = materialize_narrow(
+        firsts.withColumn("source_id", F.col("doc_id"))
+        .unionByName(parts, allowMissingColumns=True)
+        .groupBy(*stretch)
+        .agg(F.min("doc_id").alias("first_id"), F.min("source_id").alias("source_id"))
     )
-    copies = shared.join(splittable(sources), stretch).where("doc_id > first_id")
+    copies = shared.join(sources, stretch).where("doc_id > first_id")
     span = ["doc_id", "start", "end", "source_id"]
     return copies.select(*span).union(parts.select(*span))
 
 
-def _in_several_documents(rows: DataFrame, key: list[str]) -> DataFrame:
-    """The stored rows whose ``key`` several documents have, the first of them as ``source_id``."""
-    owners = rows.groupBy(*key).agg(
-        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
-    )
-    return rows.join(splittable(owners.where("source_id < last_id").drop("last_id")), key)
+def _in_several_documents(rows: DataFrame, key: list[str], summary: Column, path: str) -> DataFrame:
+    """The stored rows whose ``key`` several documents have, with a ``summary`` of that key's rows.
+
+    The keys are stored at ``path``, so the two shuffles of the rows need not be on disk together.
+    """
+    keys = rows.groupBy(*key).agg(summary, (F.min("doc_id") < F.max("doc_id")).alias("several"))
+    return rows.join(materialize_narrow(keys.where("several").drop("several"), path), key)
 
 
 def _repeated_parts(stretches: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
     """Wherever a stretch ``doc_id, digest`` occurs, the span of its windows that are repeats."""
-    wanted = materialize(stretches.groupBy("doc_id").agg(F.collect_list("digest").alias("digests")))
+    wanted = stretches.groupBy("doc_id").agg(F.collect_list("digest").alias("digests"))
+    wanted = materialize_narrow(wanted)
     holders = texts.join(broadcast_if_small(wanted.select("doc_id")), "doc_id", "left_semi")
     windows = map_batches(
         holders.join(wanted, "doc_id"),
@@ -84,10 +89,11 @@ def _repeated_parts(stretches: DataFrame, texts: DataFrame, min_words: int) -> D
     )
     with temporary_folder(texts.sparkSession) as folder:
         windows = materialize(windows, f"{folder}/windows")
-        return materialize(
-            _in_several_documents(windows, ["anchor", "hash"])
+        source = F.min("doc_id").alias("source_id")
+        return materialize_narrow(
+            _in_several_documents(windows, ["anchor", "hash"], source, f"{folder}/sources")
             .where("doc_id > source_id")
-            .groupBy("doc_id", "digest", "origin")
+            .groupBy("doc_id", "anchor", "digest", "origin")
             .agg(
                 F.min("start").alias("start"),
                 F.max("end").alias("end"),

@@ -10,6 +10,8 @@ their full shingle sets are similar, yet a bucket is never expanded into all of
 4. Units that have many, as when unrelated texts quote one passage, are bucketed anew by their
    rarest shingles (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008)
    and told apart by bitmaps (Sandes et al., "Bitmap Filter", 2020). Neither loses a similar pair.
+   A few representatives of each bucket join up what step 2 left of a family. Only units that are
+   still outside it then meet its other members, and only those of a size that could be similar.
 
 One link joins two groups, so their other pairs are compared only if the likeliest ones fail.
 """
@@ -17,6 +19,7 @@ One link joins two groups, so their other pairs are compared only if the likelie
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -35,6 +38,9 @@ SKETCH_COLUMNS = "n_shingles bigint, digest binary, bands array<bigint>"
 CENTRES_PER_UNIT = 3
 # A unit with more mates in other groups than this takes step 4 instead of step 3. Both are exact.
 FEW_STRANGERS = 16
+REPRESENTATIVES = 8
+# Sets of one size class differ in size by less than this factor.
+SIZE_CLASS_RATIO = 1.05
 FIRST_TRIES = 8
 BITMAP_WORDS = 32
 # Enough to reach the roots of most trees, and to see that they are roots, with one stored table.
@@ -126,6 +132,16 @@ def similar_groups(
     return grouped.withColumn("group", F.coalesce("group", "first")).drop("first")
 
 
+def _size_class(size: Column) -> Column:
+    return F.floor(F.log(SIZE_CLASS_RATIO, size))
+
+
+def _relabelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """``rows`` with each ``label`` replaced by its ``root``, if it has one."""
+    joined = rows.join(broadcast_if_small(roots), "label", "left")
+    return joined.withColumn("label", F.coalesce("root", "label")).select(*rows.columns)
+
+
 def _stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's links, replaced by one from each ``label`` to the smallest that they lead to."""
     links = [np.column_stack([end.to_numpy() for end in batch.columns]) for batch in batches]
@@ -197,15 +213,29 @@ class _Search:
         )
         is_crowded = F.sum("strangers").over(Window.partitionBy("unit")) > FEW_STRANGERS
         mixed = self.store(self._mixed(entries).withColumn("crowded", is_crowded))
-        pairs = self._pairs(mixed.where("not crowded"), mixed)
-        crowded = mixed.where("crowded")
+        crowded, links, pairs = mixed.where("crowded"), [], []
         if not crowded.isEmpty():
-            rare = self.store(self._mixed(self._by_rare_shingle(crowded)))
-            pairs = pairs.union(self._pairs(rare.where("label != main"), rare))
-        roots = self._roots(self._links(pairs))
-        labelled = trees.where("label != unit").select("unit", "label")
-        joined = labelled.join(broadcast_if_small(roots), "label", "left")
-        return joined.select("unit", F.coalesce("root", "label")).union(roots)
+            rare = self._by_rare_shingle(crowded)
+            merged = self._roots(self._links_to_representatives(rare))
+            mixed, rare = _relabelled(mixed, merged), self._mixed(_relabelled(rare, merged))
+            links.append(merged)
+            pairs.append(self._pairs(rare.where("label != main"), rare))
+        pairs.append(self._pairs(mixed.where("not crowded"), mixed))
+        links.append(self._links(self.store(reduce(DataFrame.union, pairs))))
+        roots = self._roots(reduce(DataFrame.union, links))
+        return _relabelled(trees.where("label != unit").select("unit", "label"), roots).union(roots)
+
+    def _links_to_representatives(self, entries: DataFrame) -> DataFrame:
+        """``left_label, right_label`` that a few comparisons per unit show to be linked.
+
+        A bucket is represented by the entries that have the fewest shingles out of their reach.
+        """
+        most_typical = [F.col("n_shingles") - F.col("reach"), F.xxhash64("bucket", "unit")]
+        chosen = top_n(entries, ["bucket"], most_typical, REPRESENTATIVES)
+        pairs = self._pairs(chosen, entries, F.col("b.unit")).repartition("unit").distinct()
+        best = top_n(pairs, ["unit"], ["apart", "left", "right"], CENTRES_PER_UNIT)
+        compared = self._compare(best.drop("unit", "rnk", "apart"))
+        return compared.where("similar").select("left_label", "right_label")
 
     def _roots(self, links: DataFrame) -> DataFrame:
         """``label, root`` for each label that ``links`` lead to a smaller one, and the smallest.
@@ -277,28 +307,44 @@ class _Search:
         strangers = (F.col("size") - friends).alias("strangers")
         return mixed.where(hopeful).select(*entries.columns, "main", strangers)
 
-    def _pairs(self, asking: DataFrame, mixed: DataFrame) -> DataFrame:
-        """Each asking entry with its bucket mates of other labels that could still be similar.
+    def _pairs(self, asking: DataFrame, mates: DataFrame, *also: Column) -> DataFrame:
+        """Each asking entry ``a`` with its bucket mates of other labels that could be similar.
 
-        ``apart`` is a number of shingles that surely only one of the two has.
+        ``apart`` is a number of shingles that surely only one of the two has. An entry meets only
+        the size classes that its reach allows, so it never passes over a family beyond them.
         """
-        a, b = F.col("a"), F.col("b")
-        sizes = a.n_shingles + b.n_shingles
-        fields, apart = ["unit", "label", "tried", "n_shingles", "reach"], F.lit(0)
-        if "bitmap" in mixed.columns:
-            fields.append("bitmap")
-            differing = F.zip_with(a.bitmap, b.bitmap, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+        percent, size = self.similarity.percent, F.col("n_shingles")
+        smallest = F.ceil(size * percent / 100)
+        largest = F.greatest(F.floor(F.col("reach") * (100 + percent) / percent) - size, smallest)
+        classes = F.sequence(_size_class(smallest), _size_class(largest))
+
+        def both(name: str) -> tuple[Column, Column]:
+            return F.col(f"a.{name}"), F.col(f"b.{name}")
+
+        (a, b), (a_label, b_label) = both("unit"), both("label")
+        sizes, apart = F.col("a.n_shingles") + F.col("b.n_shingles"), F.lit(0)
+        if "bitmap" in mates.columns:
+            differing = F.zip_with(*both("bitmap"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
             apart = F.aggregate(differing, apart, lambda total, bits: total + bits)
-        untried = ~(F.array_contains(a.tried, b.unit) | F.array_contains(b.tried, a.unit))
-        left, right = F.least(a, b), F.greatest(a, b)
+        possible = (
+            (a_label != b_label)
+            & self.similarity.reached(F.least(*both("reach")), sizes)
+            & ~(F.array_contains("a.tried", b) | F.array_contains("b.tried", a))
+            & ((100 + percent) * apart <= (100 - percent) * sizes)
+        )
+        asking = asking.withColumn("size_class", F.explode(classes)).alias("a")
+        mates = mates.withColumn("size_class", _size_class(size)).alias("b")
         return (
-            asking.select("bucket", F.struct(*fields).alias("a"))
-            .join(mixed.select("bucket", F.struct(*fields).alias("b")), "bucket")
-            .where((a.label != b.label) & untried)
-            .where(self.similarity.reached(F.least(a.reach, b.reach), sizes))
-            .where(100 * (sizes - apart) >= self.similarity.percent * (sizes + apart))
-            .select(left.unit, right.unit, left.label, right.label, apart)
-            .toDF("left", "right", "left_label", "right_label", "apart")
+            asking.join(mates, ["bucket", "size_class"])
+            .where(possible)
+            .select(
+                F.least(a, b).alias("left"),
+                F.greatest(a, b).alias("right"),
+                F.when(a < b, a_label).otherwise(b_label).alias("left_label"),
+                F.when(a < b, b_label).otherwise(a_label).alias("right_label"),
+                apart.alias("apart"),
+                *also,
+            )
         )
 
     def _by_rare_shingle(self, entries: DataFrame) -> DataFrame:

@@ -5,13 +5,14 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktide.sources.folders import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Settings that only a new session can take. The last two let micro-batches and iterations reuse
 # generated code instead of compiling it again.
@@ -61,6 +62,14 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a ``with`` block, have Spark drop a query's shuffle files as soon as the query ends.
+
+    They otherwise stay until the next garbage collection, so those of many steps pile up.
+    """
+    return settings(spark, unless_chosen(spark, {SHUFFLE_CLEANUP_SETTING: "true"}))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors' memory or on their disks for a ``with`` block."""
